@@ -1,0 +1,43 @@
+"""Plays that are loaded before their songs, and resolved when those arrive."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.model import facts
+from playmart.operators.joins import lookup_join
+from playmart.operators.rows import present
+from playmart.schemas import SECONDS, SONGPLAYS
+from playmart.sinks.warehouse import Change, Warehouse, append, overwrite
+
+# This fact remembers what was played, and keeps unresolved rows in folders of their own.
+REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by="int(song_id IS NULL)").with_columns(
+    event_id="bigint", artist="string", song="string", length=SECONDS, matched_late="boolean"
+)
+
+
+def new_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> Change:
+    """Append one fact row per play, resolved against a catalog; the event id is its id."""
+    played = facts.loadable_plays(events)
+    resolved = facts.resolve(played, facts.played_index(played, songs, artists))
+    rows = resolved.withColumns({"songplay_id": F.col("event_id"), "matched_late": F.lit(False)})
+    return append(REMATCHABLE_SONGPLAYS, rows)
+
+
+def rematch(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Fill in the unresolved plays that new song records match; returns all plays filled in late.
+
+    Only the folders of unresolved rows are read and replaced.
+    """
+    waiting = warehouse.read(REMATCHABLE_SONGPLAYS, _is_unresolved).drop(*facts.IDS)
+    retried = lookup_join(waiting, facts.record_index(records), facts.LOOKUP_KEY)
+    rows = retried.withColumn("matched_late", present("song_id"))
+    warehouse.commit(overwrite(REMATCHABLE_SONGPLAYS, rows, _is_unresolved))
+    return warehouse.read(REMATCHABLE_SONGPLAYS).where("matched_late")
+
+
+def _is_unresolved(partition: int | None) -> bool:
+    return partition == 1
