@@ -22,7 +22,7 @@ from playmart.quality.star_checks import Verdict
 from playmart.registry import Query, all_queries
 from playmart.schemas import DELIVERED_EVENTS, EVENT_EXPORT, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import build_session
-from playmart.sinks.database import Database, open_target
+from playmart.sinks.database import Database, open_warehouse
 from playmart.sources import files
 from playmart.sources.tables import read_table, stream_table
 from playmart.streaming import activity, ingest, star
@@ -46,7 +46,7 @@ def _reset(spark: SparkSession, database: str) -> None:
 
 def _load_exact(spark: SparkSession, songs: str, logs: str, warehouse: str) -> Verdict:
     """Rebuild the star from JSON files, resolving plays by artist, title and duration."""
-    return exact_load.load_exact(songs, logs, open_target(spark, warehouse))
+    return exact_load.load_exact(songs, logs, open_warehouse(spark, warehouse))
 
 
 def _load_staged(spark: SparkSession, config: str) -> Verdict:
@@ -56,7 +56,7 @@ def _load_staged(spark: SparkSession, config: str) -> Verdict:
 
 def _stage(spark: SparkSession, songs: str, logs: str, warehouse: str, json_paths: str = "") -> None:
     """Fill only the two staging tables from JSON files."""
-    open_target(spark, warehouse).commit(
+    open_warehouse(spark, warehouse).commit(
         staging.stage_events(spark, logs, json_paths), staging.stage_songs(spark, songs)
     )
 
@@ -66,13 +66,13 @@ def _append(
 ) -> None:
     """Merge the staging tables of a data folder into a star that already holds data."""
     events, records = (read_table(spark, staged, t) for t in (STAGING_EVENTS, STAGING_SONGS))
-    target = open_target(spark, warehouse)
+    target = open_warehouse(spark, warehouse)
     append_load.append_load(target, events, records, load_id, first_weekday).show()
 
 
 def _rematch(spark: SparkSession, staged: str, warehouse: str) -> None:
     """Fill in unresolved streamed plays from the staged songs of a data folder."""
-    rematch(open_target(spark, warehouse), read_table(spark, staged, STAGING_SONGS))
+    rematch(open_warehouse(spark, warehouse), read_table(spark, staged, STAGING_SONGS))
 
 
 def _archive(spark: SparkSession, staged: str, folder: str) -> None:
@@ -82,7 +82,7 @@ def _archive(spark: SparkSession, staged: str, folder: str) -> None:
 
 def _event_file(spark: SparkSession, exports: str, event_file: str, warehouse: str) -> None:
     """Merge CSV files into a new, fully quoted event file."""
-    export_load.build_event_file(exports, event_file, open_target(spark, warehouse))
+    export_load.build_event_file(exports, event_file, open_warehouse(spark, warehouse))
 
 
 def _load_query_tables(spark: SparkSession, exports: str, event_file: str, database: str) -> None:
@@ -97,17 +97,17 @@ def _drop_query_tables(spark: SparkSession, database: str) -> None:
 
 def _remove_duplicates(spark: SparkSession, warehouse: str) -> None:
     """Keep only the last inserted row of each artist and user."""
-    maintenance.remove_duplicates(open_target(spark, warehouse))
+    maintenance.remove_duplicates(open_warehouse(spark, warehouse))
 
 
 def _layout(spark: SparkSession, warehouse: str, slices: int = 16) -> None:
     """Rewrite the fact in slices by location, and the dimensions sorted by key."""
-    maintenance.apply_layout(open_target(spark, warehouse), slices)
+    maintenance.apply_layout(open_warehouse(spark, warehouse), slices)
 
 
 def _obsolete(spark: SparkSession, warehouse: str) -> None:
     """List the folders that no table uses any more."""
-    for folder in open_target(spark, warehouse).obsolete_folders():
+    for folder in open_warehouse(spark, warehouse).obsolete_folders():
         print(folder)
 
 
@@ -118,12 +118,12 @@ def _audit(spark: SparkSession, data: str) -> Verdict:
 
 def _stream_log_files(spark: SparkSession, inbox: str, warehouse: str, interval: str = "") -> None:
     """Ingest JSON log files as they land, each exactly once."""
-    ingest.ingest_log_files(inbox, open_target(spark, warehouse), interval).awaitTermination()
+    ingest.ingest_log_files(inbox, open_warehouse(spark, warehouse), interval).awaitTermination()
 
 
 def _stream(name: str, spark: SparkSession, inbox: str, warehouse: str, interval: str = "") -> None:
     table, job = _STREAMS[name]
-    job(stream_table(spark, inbox, table), open_target(spark, warehouse), interval).awaitTermination()
+    job(stream_table(spark, inbox, table), open_warehouse(spark, warehouse), interval).awaitTermination()
 
 
 def _run_query(query: Query, spark: SparkSession, output: str | None, **arguments) -> None:

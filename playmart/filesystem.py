@@ -48,12 +48,18 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
-    file_system, path = _locate(spark, location)
-    draft = path.suffix(f".{unique_name()}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{location}.{unique_name()}.draft"
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(location)
+    move(spark, draft, location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is still free."""
+    file_system, path = _locate(spark, target)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise FileExistsError(target)

@@ -7,13 +7,15 @@ files whose range holds its key. A later row with the same key overwrites an ear
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import parse_float, parse_whole_number
 from playmart.operators.dedup import keep_last
-from playmart.operators.rows import present, stack
+from playmart.operators.rows import stack
 from playmart.schemas import Table
 
 EXPORT_ORDER = ("row_id",)
@@ -76,8 +78,9 @@ def accepted_rows(
 ) -> DataFrame:
     """The typed ``columns`` of the plays with no bad number or empty key among those columns."""
     checked = [name for name in columns if name in table.key or name in NUMBER_PARSERS]
-    typed = exported_plays(export).withColumns({name: _usable(name) for name in checked})
-    return typed.where(present(*checked)).select(*columns, *kept)
+    accepted = exported_plays(export).where(reduce(and_, (_usable(c).isNotNull() for c in checked)))
+    typed = accepted.withColumns({name: _usable(name) for name in checked if name in NUMBER_PARSERS})
+    return typed.select(*columns, *kept)
 
 
 def table_rows(export: DataFrame, table: Table, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:

@@ -172,29 +172,29 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     fixed in the plan, so every pass and every retried task sees the same slices. ``_is_cut``
     marks the rows of a group that may continue in a neighbouring slice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(CUTS_PER_SHUFFLE_PARTITION * partitions, MAX_CUTS)
     group_hash = F.xxhash64(*keys) if keys else F.lit(0)
     placed = rows.withColumn("_place", F.struct(group_hash.alias(_GROUP), *order))
-    place = F.col("_place")
-
-    sample = placed.groupBy(F.pmod(F.hash(place), wanted)).agg(
-        F.min_by(place, F.xxhash64(place)).alias("cut")
-    )
-    encoded = sample.agg(F.to_json(F.collect_list("cut"))).first()[0]
+    cuts = _sample_places(placed)
     cut_list = ArrayType(placed.schema["_place"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(encoded), cut_list))
-
-    # A binary search for the number of cuts at or before the row.
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(wanted.bit_length()))))
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= place, n + stride).otherwise(n),
-    )
-    below, above = (F.get(cuts[_GROUP], F.col(_SLICE) + step) for step in (-1, 0))
-    return (
-        placed.withColumn(_SLICE, cuts_passed)
-        .withColumn(_IS_CUT, (below == place[_GROUP]) | (above == place[_GROUP]))
-        .drop("_place")
+
+    # A binary search, unrolled so that it compiles: each step halves the range of slices.
+    sliced = placed.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_list)
+        upper_half = F.when(F.get(pivots, _SLICE) <= F.col("_place"), 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + upper_half)
+
+    cut_groups = ", ".join({str(json.loads(cut)[_GROUP]) for cut in cuts}) or "NULL"
+    return sliced.withColumn(_IS_CUT, F.expr(f"_place.{_GROUP} IN ({cut_groups})")).drop("_place")
+
+
+def _sample_places(placed: DataFrame) -> list[str]:
+    """At most ``MAX_CUTS`` places in ascending order, as JSON: one from each hash bucket."""
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(CUTS_PER_SHUFFLE_PARTITION * partitions - 1, MAX_CUTS)
+    sample = placed.groupBy(F.pmod(F.hash("_place"), buckets)).agg(
+        F.min_by("_place", F.xxhash64("_place")).alias("cut")
     )
+    ascending = F.sort_array(F.collect_list("cut"))
+    return sample.agg(F.transform(ascending, lambda cut: F.to_json(cut))).collect()[0][0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from playmart.functions.calendar import utc_date
 from playmart.model.events import days_late
 from playmart.operators.rows import present
 from playmart.schemas import DELIVERED_EVENTS
+from playmart.session import side_by_side
 
 _ARCHIVED = DELIVERED_EVENTS.with_columns(event_date="date")
 
@@ -30,9 +33,12 @@ def add_to_archive(events: DataFrame, archive: str) -> None:
     if exists(spark, f"{archive}/quarantine"):
         undated = undated.join(read_quarantine(spark, archive), "event_id", "left_anti")
     # Rebalancing gives a quiet day one file and splits a busy day between tasks.
-    by_day = usable.hint("rebalance", "event_date")
-    by_day.write.parquet(f"{archive}/events", mode="append", partitionBy="event_date")
-    undated.write.parquet(f"{archive}/quarantine", mode="append")
+    by_day = usable.hint("rebalance", "event_date").write.partitionBy("event_date")
+    writes = [
+        partial(by_day.parquet, f"{archive}/events", mode="append"),
+        partial(undated.write.parquet, f"{archive}/quarantine", mode="append"),
+    ]
+    side_by_side(spark, writes)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

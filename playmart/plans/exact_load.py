@@ -23,8 +23,8 @@ from playmart.schemas import (
 )
 from playmart.scratch import materialize
 from playmart.sinks.warehouse import Warehouse, overwrite
-from playmart.sources.files import read_files, read_lines
-from playmart.sources.json_records import parse_log_lines, parse_song_files
+from playmart.sources.files import read_lines
+from playmart.sources.json_records import parse_log_lines, read_songs
 
 TIME_PER_PLAY = TIME.with_id("time_id")
 
@@ -41,7 +41,7 @@ def load_exact(song_source: str, log_source: str, warehouse: Warehouse) -> Verdi
 
 
 def _load_catalog(song_source: str, warehouse: Warehouse) -> None:
-    parsed = parse_song_files(read_files(warehouse.spark, song_source, ".json"))
+    parsed = read_songs(warehouse.spark, song_source, ".json")
     records, broken = _parse_once(with_unique_id(parsed, "stage_song_id"))
     warehouse.commit(
         overwrite(SONGS, dimensions.first_songs(records, ["path"])),

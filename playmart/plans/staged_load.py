@@ -27,7 +27,7 @@ from playmart.schemas import (
     TIME,
     USERS,
 )
-from playmart.sinks.database import open_target
+from playmart.sinks.database import open_warehouse
 from playmart.sinks.warehouse import Change, Warehouse, overwrite
 
 # Between two steps a user has a row per state, with helper columns that tell when it was last seen.
@@ -61,7 +61,7 @@ def load_staged(spark: SparkSession, config: StagedLoadConfig) -> Verdict:
             stage_songs(spark, config.song_source),
         ]
 
-    warehouse = open_target(spark, config.target)
+    warehouse = open_warehouse(spark, config.target)
     run_steps(warehouse, config.load_id, {"staging": stage, **STAR_STEPS})
     return judge(audit(warehouse.read, dimensions_only=True))
 

@@ -12,13 +12,8 @@ from playmart.schemas import (
     STAGING_EVENTS,
 )
 from playmart.sinks.warehouse import Change, overwrite
-from playmart.sources.files import read_files, read_lines
-from playmart.sources.json_records import (
-    LOG_KEYS,
-    parse_log_lines,
-    parse_song_files,
-    read_log_keys,
-)
+from playmart.sources.files import read_lines
+from playmart.sources.json_records import LOG_KEYS, parse_log_lines, read_log_keys, read_songs
 
 
 def stage_events(spark: SparkSession, log_source: str, json_paths: str | None = None) -> Change:
@@ -34,5 +29,5 @@ def stage_events(spark: SparkSession, log_source: str, json_paths: str | None =
 
 def stage_songs(spark: SparkSession, song_source: str) -> Change:
     """Stage every one-object file under ``song_source`` and quarantine the broken ones."""
-    parsed = with_unique_id(parse_song_files(read_files(spark, song_source)), "stage_song_id")
+    parsed = with_unique_id(read_songs(spark, song_source), "stage_song_id")
     return overwrite(STAGED_SONG_FILES, parsed, rejects=REJECTED_SONG_FILES)

@@ -111,7 +111,8 @@ def heavy_tracks(events: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "track", F.lit(counters)).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Spark fails on combining no sketches at all; a grouped aggregate is never asked to.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("plays").alias("total_plays"),
         F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"),
     )

@@ -95,7 +95,7 @@ class Database(Warehouse):
         return f"{self.root}/{{{relative}}}"
 
 
-def open_target(spark: SparkSession, target: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
     """The warehouse in a folder, or in the catalog if ``target`` is ``db:<database>``."""
     if target.startswith("db:"):
         return Database(spark, target.removeprefix("db:"))

@@ -28,6 +28,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, this is NUL, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -37,9 +39,8 @@ _DIALECT = {
 def write_event_file(plays: DataFrame, folder: str) -> None:
     """Write the plays to a new folder of CSV parts, under the export's own header names."""
     named = plays.select(*(F.col(name).alias(source_name(name)) for name in EVENT_FILE_COLUMNS))
-    named.write.options(quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_PART, **_DIALECT).csv(
-        folder
-    )
+    writer = named.write.options(quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_PART, **_DIALECT)
+    writer.csv(folder)
 
 
 def read_event_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from playmart import filesystem
 from playmart.operators.dedup import keep_last
 from playmart.operators.rows import stack
 from playmart.schemas import Table
+from playmart.session import side_by_side
 
 MAX_UPSERT_LAYERS = 16
 
@@ -124,9 +124,7 @@ class Warehouse:
         """Write the changes side by side, then publish them and the ``progress`` in one step."""
         state = self._latest()
         changes = [self._merged_if_due(change, state) for change in changes]
-        write = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor() as pool:
-            written = list(pool.map(write, changes))
+        written = side_by_side(self.spark, (partial(self._write, change) for change in changes))
         for change, new_parts in zip(changes, written):
             for name, parts in new_parts.items():
                 kept = [p for p in state.tables.get(name, []) if not change.supersedes(p.partition)]

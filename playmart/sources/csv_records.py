@@ -11,12 +11,13 @@ a record's position in its file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.operators.rows import evaluated_once
 from playmart.schemas import EXPORT_FIELDS
-from playmart.sources.files import read_files
+from playmart.sources.files import is_archive, read_chunks, read_files
 
 SHORT_RECORD = "short_record"
 
@@ -26,11 +27,23 @@ _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_OPEN = rf'\A(?:{_FIELD}(?:,|\r?\n))*+"{_INSIDE_QUOTES}\z'
 
 
-def read_export(spark: SparkSession, source: str) -> DataFrame:
-    """Every record of every file of a source; see ``parse_export``."""
-    return parse_export(split_records(read_files(spark, source)))
+def read_export(
+    spark: SparkSession, source: str, max_whole_bytes: int = 32 << 20, chunk_lines: int = 20_000
+) -> DataFrame:
+    """Every record of every file of a source; see ``parse_export``.
+
+    A file of up to ``max_whole_bytes`` is cut into records by one task, without a shuffle. Larger
+    files of a folder are worked on in chunks, so that their size is not limited.
+    """
+    files = read_files(spark, source)
+    small = F.col("size") <= max_whole_bytes
+    if is_archive(source) or files.where(~small).count() == 0:
+        return parse_export(split_records(files))
+    chunks = read_chunks(spark, source, max_whole_bytes, chunk_lines)
+    return parse_export(split_records(files.where(small)).unionByName(_split_chunks(chunks)))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -58,6 +71,73 @@ def parse_export(records: DataFrame) -> DataFrame:
     )
 
 
+def _split_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut chunks into the same records that their whole files would give."""
+    continued, index = F.col("starts_open").cast("int"), F.col("index")
+    pieces = (
+        lookup_join(chunks, _chunk_states(chunks), ["path", "chunk"])
+        .select("*", F.posexplode(_pieces(F.col("starts_open"))).alias("index", "piece"))
+        .select(
+            "path",
+            "chunk",
+            (F.col("first_position") + index - continued).alias("position"),
+            F.substr("piece", F.when(index < continued, 2).otherwise(1)).alias("raw_text"),
+            ((index < continued) | (index == F.col("open_index"))).alias("is_fragment"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "raw_text")))
+    rejoined = (
+        pieces.where("is_fragment")
+        .groupBy("path", "position")
+        .agg(F.array_join(in_order["raw_text"], "").alias("raw_text"))
+    )
+    whole = pieces.where(~F.col("is_fragment")).select(*rejoined.columns)
+    return whole.unionByName(rejoined).where(F.col("position") > 0)
+
+
+def _chunk_states(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``starts_open``, its ``first_position``, and the piece it leaves open.
+
+    A task cannot know whether its chunk starts inside quotes, so it reads the chunk both ways.
+    Either both readings end alike, which settles the state, or the chunk keeps or flips the state
+    that it starts in. The state after any chunk is the last settled one, flipped as often as since.
+    """
+    readings = {
+        name: F.struct(
+            _text(F.lit(starts_open)).rlike(_ENDS_OPEN).alias("ends_open"),
+            F.size(_pieces(F.lit(starts_open))).alias("pieces"),
+        )
+        for name, starts_open in {"outside": False, "inside": True}.items()
+    }
+    in_file = Window.partitionBy("path").orderBy("chunk")
+    outside, inside = F.col("outside.ends_open"), F.col("inside.ends_open")
+    settled = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True)
+    pieces = F.when(F.col("starts_open"), F.col("inside.pieces")).otherwise(F.col("outside.pieces"))
+    started = pieces - F.col("starts_open").cast("int")
+    return (
+        chunks.select("path", "chunk", *(value.alias(name) for name, value in readings.items()))
+        .withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(settled.over(in_file), F.lit(False)) != F.col("flipped"))
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(in_file))
+        .select(
+            "path",
+            "chunk",
+            "starts_open",
+            (F.sum(started).over(in_file) - started).alias("first_position"),
+            F.when(F.col("ends_open"), pieces - 1).otherwise(-1).alias("open_index"),
+        )
+    )
+
+
+def _text(starts_open: Column) -> Column:
+    """A chunk's text, after an opening quote if it continues a quoted field."""
+    return F.concat(F.when(starts_open, '"').otherwise(""), "text")
+
+
+def _pieces(starts_open: Column) -> Column:
+    return F.regexp_extract_all(_text(starts_open), F.lit(_RECORD), 0)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
     after_quotes = F.regexp_replace(field, rf"\A{_QUOTED}", "")

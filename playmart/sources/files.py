@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.filesystem import qualified
+from playmart.functions.numbers import floor_div
 from playmart.operators.joins import lookup_join
 from playmart.schemas import LOG_LINES, SONG_FILES
 
+TINY_SPLITS_PER_TASK = 256
+
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
@@ -25,18 +28,42 @@ def is_archive(source: str) -> bool:
 
 
 def read_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """``path``, ``modified_at`` and whole ``body`` of each file whose name ends in ``suffix``."""
+    """``path``, ``modified_at``, ``body`` and ``size`` of each file that ends in ``suffix``."""
     if is_archive(source):
         packed = spark.read.schema(SONG_FILES.ddl).parquet(source)
-        return packed.where(F.col("path").endswith(suffix))
+        sized = packed.withColumn("size", F.octet_length("body").cast("bigint"))
+        return sized.where(F.col("path").endswith(suffix))
     files = spark.read.format("binaryFile").options(**_search(suffix)).load(source)
     return files.select(
         _relative_path(spark, source),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
+        F.col("length").alias("size"),
     )
 
 
+def read_tiny_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
+    """As ``read_files``, with thousands of files per task.
+
+    Spark reckons each file at megabytes and gives a task only a few dozen. With files of one
+    record, that would make countless tasks, each writing a tiny file of its own.
+    """
+    files = read_files(spark, source, suffix)
+    if is_archive(source):
+        return files
+    tasks = files.rdd.getNumPartitions() // TINY_SPLITS_PER_TASK
+    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def read_chunks(spark: SparkSession, folder: str, larger_than: int, lines: int) -> DataFrame:
+    """Files above a size in bytes, as ``path``, ``chunk`` from 0 and ``text`` of ``lines`` lines."""
+    numbered = _number_lines(spark, folder, "", F.col("_metadata.file_size") > larger_than)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line", "ending")))
+    text = F.array_join(F.transform(in_order, lambda row: F.concat(row.line, row.ending)), "")
+    chunk = floor_div(F.col("line_no") - 1, lines).alias("chunk")
+    return numbered.groupBy("path", chunk).agg(text.alias("text"))
+
+
 def read_lines(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
     """``path`` and ``line`` for every line. Large files are split between tasks."""
     if is_archive(source):
@@ -50,21 +77,7 @@ def read_numbered_lines(spark: SparkSession, source: str, suffix: str = "") -> D
     if is_archive(source):
         packed = spark.read.schema(LOG_LINES.ddl).parquet(source)
         return packed.where(F.col("path").endswith(suffix))
-    text = spark.read.options(**_search(suffix)).text(source, lineSep="\n")
-    lines = text.select(
-        _relative_path(spark, source),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
-    blocks = lines.groupBy("path", "block").agg(
-        F.count("*").alias("lines"), F.max("read_order").alias("last_read")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = blocks.select("path", "block", (last_line_no - F.col("last_read")).alias("shift"))
-    return lookup_join(lines, shifts, ["path", "block"]).select(
-        "path", (F.col("read_order") + F.col("shift")).alias("line_no"), "line"
-    )
+    return _number_lines(spark, source, suffix, F.lit(True)).drop("ending")
 
 
 def stream_lines(
@@ -81,7 +94,7 @@ def stream_lines(
 
 def pack_files(spark: SparkSession, folder: str, archive: str) -> None:
     """Write all files of a folder to a new ``.parquet`` archive, one row each."""
-    read_files(spark, folder).hint("rebalance").write.parquet(archive)
+    read_tiny_files(spark, folder).drop("size").write.parquet(archive)
 
 
 def pack_lines(spark: SparkSession, folder: str, archive: str) -> None:
@@ -89,6 +102,36 @@ def pack_lines(spark: SparkSession, folder: str, archive: str) -> None:
     read_numbered_lines(spark, folder).write.parquet(archive)
 
 
+def _number_lines(spark: SparkSession, folder: str, suffix: str, files: Column) -> DataFrame:
+    """Number the lines of the chosen files from the line counts of their blocks.
+
+    ``ending`` is the line break, or '' after the last line of a file whose size leaves no room.
+    """
+    text = spark.read.options(**_search(suffix)).text(folder, lineSep="\n").where(files)
+    lines = text.select(
+        _relative_path(spark, folder),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("path", "size", "block").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.max("read_order").alias("last_read"),
+    )
+    so_far = Window.partitionBy("path").orderBy("block")
+    blocks = blocks.withColumns({name: F.sum(name).over(so_far) for name in ("lines", "bytes")})
+    still_to_read = F.col("last_read") - F.col("read_order")
+    unfinished = (still_to_read == 0) & (F.col("bytes") > F.col("size"))
+    return lookup_join(lines, blocks.drop("size"), ["path", "block"]).select(
+        "path",
+        (F.col("lines") - still_to_read).alias("line_no"),
+        "line",
+        F.when(unfinished, "").otherwise("\n").alias("ending"),
+    )
+
+
 def _search(suffix: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
 

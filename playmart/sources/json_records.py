@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.filesystem import read_text
 from playmart.operators.rows import evaluated_once
 from playmart.schemas import EVENT_FIELDS, LOG_JSON_PATHS, SONG_FIELDS, source_name
-from playmart.sources.files import is_archive
+from playmart.sources.files import is_archive, read_tiny_files
 
 BLANK = "blank"
 NOT_OBJECT = "not_object"
@@ -34,6 +34,11 @@ _STRICT = {
 }
 
 
+def read_songs(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
+    """The parsed song files of a source whose names end in ``suffix``."""
+    return parse_song_files(read_tiny_files(spark, source, suffix))
+
+
 def parse_log_lines(
     lines: DataFrame, keys: Mapping[str, str] = LOG_KEYS, keep_blank: bool = False
 ) -> DataFrame:
@@ -62,25 +67,22 @@ def parse_records(
     blank = ~raw.rlike(r"\S")
     parsed = records if keep_blank else records.where(~blank)
 
-    values = dict.fromkeys(columns, F.lit(None))
-    bad_number = F.lit(False)
+    values = dict.fromkeys(columns, "NULL")
+    faults = []
     for number, group in enumerate(_without_shared_keys(keys)):
-        envelope = F.col(f"_envelope_{number}")
-        parsed = parsed.withColumn(
-            f"_envelope_{number}", evaluated_once(_parse_enveloped(raw, group, columns))
-        )
-        bad_number |= envelope["mistyped"].isNotNull()
-        for column in group:
-            values[column] = F.get(envelope["items"], 0)[column]
-            if _parsed_as(columns[column]) == "double":
-                bad_number |= _overflows(values[column], columns[column])
-
-    items = F.col("_envelope_0.items")
-    one_object = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_ENVELOPE]
-    reason = (
-        F.when(one_object, F.when(bad_number, BAD_NUMBER)).when(blank, BLANK).otherwise(NOT_OBJECT)
+        envelope = f"_envelope_{number}"
+        parsed = parsed.withColumn(envelope, evaluated_once(_parse_enveloped(raw, group, columns)))
+        values.update({column: f"get({envelope}.items, 0).{column}" for column in group})
+        faults.append(f"{envelope}.mistyped IS NOT NULL")
+    faults += [_overflows(values[c], columns[c]) for c in keys if _parsed_as(columns[c]) == "double"]
+
+    one_object = F.expr(
+        "size(_envelope_0.items) = 2 AND get(_envelope_0.items, 0) IS NOT NULL "
+        f"AND get(_envelope_0.items, 1).{_ENVELOPE}"
     )
-    typed = (values[name].try_cast(data_type).alias(name) for name, data_type in columns.items())
+    bad_number = F.when(F.expr(" OR ".join(faults)), BAD_NUMBER)
+    reason = F.when(one_object, bad_number).when(blank, BLANK).otherwise(NOT_OBJECT)
+    typed = (F.expr(f"try_cast({values[name]} AS {columns[name]}) AS {name}") for name in columns)
     judged = parsed.select(*records.columns, reason.alias("reason"), *typed)
     return judged.withColumn("raw_text", F.when(F.col("reason").isNotNull(), raw)).drop(text)
 
@@ -128,9 +130,9 @@ def _parsed_as(data_type: str) -> str:
     return "double" if data_type.startswith("decimal") else data_type
 
 
-def _overflows(value: Column, data_type: str) -> Column:
-    too_wide = value.isNotNull() & value.try_cast(data_type).isNull()
-    return too_wide | (F.abs(value) == float("inf"))
+def _overflows(value: str, data_type: str) -> str:
+    too_wide = f"{value} IS NOT NULL AND try_cast({value} AS {data_type}) IS NULL"
+    return f"({too_wide}) OR abs({value}) = double('inf')"
 
 
 def _without_shared_keys(keys: Mapping[str, str]) -> list[dict[str, str]]:

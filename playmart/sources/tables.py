@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import STAR, Table
 from playmart.scratch import scratch_folder
+from playmart.sinks.database import open_warehouse
 from playmart.sinks.warehouse import Warehouse
 
 _STAR_NAMES = {table.name for table in STAR}
@@ -19,7 +20,7 @@ def dump_location(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table from a warehouse that the loads wrote, or from a folder of Parquet dumps."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     if warehouse.exists():
         return warehouse.read(table)
     return spark.read.schema(table.ddl).parquet(dump_location(data_dir, table))
@@ -42,7 +43,7 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
     Files are shared until a table is rewritten, so the copy is free and the original is safe.
     """
     copy = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    original = Warehouse(spark, data_dir)
+    original = open_warehouse(spark, data_dir)
     if original.exists():
         copy.clone_from(original, tables)
     else:
