@@ -1,7 +1,6 @@
 """The command line: ``python -m playmart COMMAND ...``, or the same through ``spark-submit``.
 
-Each command is a function whose parameters are its arguments. A command that checks something exits
-with status 1 if the check fails. A warehouse is given as a folder or as ``db:<database>``.
+The parameters of a command's function are its arguments, and its docstring is its help.
 """
 
 from __future__ import annotations
@@ -10,156 +9,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from typing import get_type_hints
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
-from playmart.plans import append_load, archive, exact_load, export_load, maintenance, staging
-from playmart.plans.rematch import rematch
-from playmart.plans.staged_load import StagedLoadConfig, load_staged
-from playmart.quality import star_checks
+from playmart.commands import COMMANDS, STREAMS
 from playmart.quality.star_checks import Verdict
-from playmart.registry import Query, all_queries
-from playmart.schemas import DELIVERED_EVENTS, EVENT_EXPORT, STAGING_EVENTS, STAGING_SONGS
+from playmart.registry import all_queries
 from playmart.session import build_session
-from playmart.sinks.database import Database, open_warehouse
-from playmart.sources import files
-from playmart.sources.tables import read_table, stream_table
-from playmart.streaming import activity, ingest, star
 
-# Each stream of typed rows: the table that its Parquet files follow, and its job.
-_STREAMS = {
-    "plays": (STAGING_EVENTS, star.load_plays),
-    "users": (STAGING_EVENTS, star.load_users),
-    "catalog": (STAGING_SONGS, star.load_catalog),
-    "query-tables": (EVENT_EXPORT, star.load_query_tables),
-    "unique-events": (STAGING_EVENTS, ingest.deduplicate_events),
-    "hourly-plays": (DELIVERED_EVENTS, activity.count_hourly_plays),
-    "listening-spells": (STAGING_EVENTS, activity.track_listening_spells),
-}
-
-
-def _reset(spark: SparkSession, database: str) -> None:
-    """Drop a database with all that it holds and create the seven tables empty."""
-    maintenance.reset_warehouse(spark, database)
-
-
-def _load_exact(spark: SparkSession, songs: str, logs: str, warehouse: str) -> Verdict:
-    """Rebuild the star from JSON files, resolving plays by artist, title and duration."""
-    return exact_load.load_exact(songs, logs, open_warehouse(spark, warehouse))
-
-
-def _load_staged(spark: SparkSession, config: str) -> Verdict:
-    """Run or resume the staged load that a TOML file describes."""
-    return load_staged(spark, StagedLoadConfig.from_toml(config))
-
-
-def _stage(spark: SparkSession, songs: str, logs: str, warehouse: str, json_paths: str = "") -> None:
-    """Fill only the two staging tables from JSON files."""
-    open_warehouse(spark, warehouse).commit(
-        staging.stage_events(spark, logs, json_paths), staging.stage_songs(spark, songs)
-    )
-
-
-def _append(
-    spark: SparkSession, staged: str, warehouse: str, load_id: str, first_weekday: str = "sunday"
-) -> None:
-    """Merge the staging tables of a data folder into a star that already holds data."""
-    events, records = (read_table(spark, staged, t) for t in (STAGING_EVENTS, STAGING_SONGS))
-    target = open_warehouse(spark, warehouse)
-    append_load.append_load(target, events, records, load_id, first_weekday).show()
-
-
-def _rematch(spark: SparkSession, staged: str, warehouse: str) -> None:
-    """Fill in unresolved streamed plays from the staged songs of a data folder."""
-    rematch(open_warehouse(spark, warehouse), read_table(spark, staged, STAGING_SONGS))
-
-
-def _archive(spark: SparkSession, staged: str, folder: str) -> None:
-    """Add the staged events of a data folder to an archive with one folder per day."""
-    archive.add_to_archive(read_table(spark, staged, DELIVERED_EVENTS), folder)
-
-
-def _event_file(spark: SparkSession, exports: str, event_file: str, warehouse: str) -> None:
-    """Merge CSV files into a new, fully quoted event file."""
-    export_load.build_event_file(exports, event_file, open_warehouse(spark, warehouse))
-
-
-def _load_query_tables(spark: SparkSession, exports: str, event_file: str, database: str) -> None:
-    """Rebuild the three query tables of a database from CSV files."""
-    export_load.load_query_tables(exports, event_file, Database(spark, database))
-
-
-def _drop_query_tables(spark: SparkSession, database: str) -> None:
-    """Drop the three query tables of a database."""
-    export_load.drop_query_tables(Database(spark, database))
-
-
-def _remove_duplicates(spark: SparkSession, warehouse: str) -> None:
-    """Keep only the last inserted row of each artist and user."""
-    maintenance.remove_duplicates(open_warehouse(spark, warehouse))
-
-
-def _layout(spark: SparkSession, warehouse: str, slices: int = 16) -> None:
-    """Rewrite the fact in slices by location, and the dimensions sorted by key."""
-    maintenance.apply_layout(open_warehouse(spark, warehouse), slices)
-
-
-def _obsolete(spark: SparkSession, warehouse: str) -> None:
-    """List the folders that no table uses any more."""
-    for folder in open_warehouse(spark, warehouse).obsolete_folders():
-        print(folder)
-
-
-def _audit(spark: SparkSession, data: str) -> Verdict:
-    """Check completeness, duplicates, foreign keys and resolved plays."""
-    return star_checks.judge(star_checks.audit(partial(read_table, spark, data)))
-
-
-def _stream_log_files(spark: SparkSession, inbox: str, warehouse: str, interval: str = "") -> None:
-    """Ingest JSON log files as they land, each exactly once."""
-    ingest.ingest_log_files(inbox, open_warehouse(spark, warehouse), interval).awaitTermination()
-
-
-def _stream(name: str, spark: SparkSession, inbox: str, warehouse: str, interval: str = "") -> None:
-    table, job = _STREAMS[name]
-    job(stream_table(spark, inbox, table), open_warehouse(spark, warehouse), interval).awaitTermination()
-
-
-def _run_query(query: Query, spark: SparkSession, output: str | None, **arguments) -> None:
-    rows = query(spark, **arguments)
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(50, truncate=60)
-
-
-_COMMANDS = {
-    "reset": _reset,
-    "load-exact": _load_exact,
-    "load-staged": _load_staged,
-    "stage": _stage,
-    "append": _append,
-    "rematch": _rematch,
-    "archive": _archive,
-    "event-file": _event_file,
-    "load-query-tables": _load_query_tables,
-    "drop-query-tables": _drop_query_tables,
-    "remove-duplicates": _remove_duplicates,
-    "layout": _layout,
-    "obsolete": _obsolete,
-    "pack-files": files.pack_files,
-    "pack-lines": files.pack_lines,
-    "audit": _audit,
-}
+SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it checks something and the check fails."""
     arguments = vars(_parser().parse_args(argv))
+    run, output = arguments.pop("run"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    outcome = arguments.pop("run")(build_session(), **arguments)
-    return int(isinstance(outcome, Verdict) and not outcome.passed)
+
+    outcome = run(build_session(), **arguments)
+    if output:
+        outcome.write.parquet(output)
+    elif isinstance(outcome, DataFrame):
+        outcome.show(SHOWN_ROWS, truncate=60)
+    return 1 if isinstance(outcome, Verdict) and not outcome.passed else 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,36 +43,35 @@ def _parser() -> argparse.ArgumentParser:
         epilog="A warehouse is a folder, or db:<database> for a database of Spark's catalog.",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in _COMMANDS.items():
-        _add_command(commands, name, command)
-
-    stream = commands.add_parser("stream", help="Work off an inbox, or watch it with --interval.")
-    streams = stream.add_subparsers(required=True, metavar="JOB")
-    _add_command(streams, "log-files", _stream_log_files)
-    for name, (_, job) in _STREAMS.items():
-        _add_command(streams, name, partial(_stream, name), described_by=job)
-
-    query = commands.add_parser("query", help="Show the result of a query, or write it.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in sorted(all_queries().items()):
-        command = _add_command(queries, name, function)
-        command.add_argument("--output", help="new folder for the whole result, as Parquet")
-        command.set_defaults(run=partial(_run_query, function))
+    for name, command in COMMANDS.items():
+        _add_command(commands, name, command, inspect.getdoc(command))
+
+    streams = commands.add_parser("stream", help="Work off an inbox, or watch it with --interval.")
+    jobs = streams.add_subparsers(required=True, metavar="JOB")
+    for name, stream in STREAMS.items():
+        _add_command(jobs, name, stream.run, inspect.getdoc(stream.start))
+
+    queries = commands.add_parser("query", help="Show the result of a query, or write it.")
+    names = queries.add_subparsers(required=True, metavar="NAME")
+    for name, query in sorted(all_queries().items()):
+        _add_command(names, name, query, inspect.getdoc(query))
     return parser
 
 
-def _add_command(
-    commands, name: str, run: Callable, described_by: Callable | None = None
-) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, run: Callable, description: str) -> None:
     """Offer the parameters of ``run`` as arguments; those with a default become options."""
-    description = inspect.getdoc(described_by or run)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    _, *parameters = inspect.signature(run).parameters.values()
+    command.set_defaults(run=run)
+    types = get_type_hints(run)
+    _session, *parameters = inspect.signature(run).parameters.values()
     for parameter in parameters:
+        convert = int if types[parameter.name] is int else str
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, type=convert)
         else:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, type=type(parameter.default), default=parameter.default)
-    command.set_defaults(run=run)
-    return command
+            command.add_argument(
+                option, type=convert, default=parameter.default, help="default: %(default)s"
+            )
+    if types["return"] is DataFrame:
+        command.add_argument("--output", help="new folder for the whole result, as Parquet")

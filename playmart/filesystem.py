@@ -36,6 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The location that comes last by name among those matching a glob pattern, if any does."""
+    file_system, path = _locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file, such as a commit record or a list of JSON paths."""
     file_system, path = _locate(spark, location)
@@ -63,3 +70,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _locate(spark, target)
     if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
         raise FileExistsError(target)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just written removed when the application ends."""
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)

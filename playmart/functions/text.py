@@ -7,7 +7,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GUEST_CREDIT = r"(?is)[ (\[]++(feat|ft|featuring)\.? .*"
+_GUEST_CREDIT = r"(?is)[ (\[](feat|ft|featuring)\.? .*"
 _EDITION_SUFFIX = r"(?s)(?<=\S)\s*+([(\[]|(?<=\s)- ).*"
 
 # Latin, Greek and Cyrillic letters that decompose into a base letter and accents.
@@ -17,6 +17,13 @@ _BASE_LETTERS = {
     if letter.islower() and len(decomposed := unicodedata.normalize("NFD", letter)) > 1
 }
 
+# The characters that Windows-1252 has in place of the control codes of Latin-1.
+_WINDOWS_CHARACTERS = {
+    character: chr(code)
+    for code in range(0x80, 0xA0)
+    if (character := bytes([code]).decode("cp1252", errors="ignore"))
+}
+
 
 def clean_name(text: Column) -> Column:
     """Lower-case, trim spaces and shorten runs of spaces. Accents still matter."""
@@ -24,16 +31,22 @@ def clean_name(text: Column) -> Column:
 
 
 def repair_encoding(text: Column) -> Column:
-    """Undo UTF-8 that was once read as Latin-1 ('TraorÃ©'); other text is left alone."""
-    latin_1 = F.when(~text.rlike(r"[^\x00-\xFF]"), text)
-    return F.coalesce(F.try_validate_utf8(F.encode(latin_1, "ISO-8859-1").cast("string")), text)
+    """Undo UTF-8 that was read as Latin-1 or Windows-1252 ('TraorÃ©'); other text stays."""
+    codes = _translate(text, _WINDOWS_CHARACTERS)
+    original_bytes = F.encode(F.when(~codes.rlike(r"[^\x00-\xFF]"), codes), "ISO-8859-1")
+    repaired = F.when(~_is_ascii(text), F.try_validate_utf8(original_bytes.cast("string")))
+    return F.coalesce(repaired, text)
+
 
+def without_case_and_accents(text: Column) -> Column:
+    """Lower-case base letters, whether accents were composed or decomposed."""
+    bare = F.regexp_replace(_translate(F.lower(text), _BASE_LETTERS), r"\p{M}+", "")
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(bare)
 
-def fold_name(text: Column) -> Column:
-    """Lower-case words without accents or punctuation; null if nothing is left."""
-    plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    words = F.regexp_replace(F.regexp_replace(plain, r"\p{M}+", ""), r"[^\p{L}\p{N}]+", " ")
-    return F.nullif(F.trim(words), F.lit(""))
+
+def only_words(text: Column) -> Column:
+    """The words and pictographs of a text, with one space between them."""
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}\p{So}]+", " "))
 
 
 def without_guests(artist: Column) -> Column:
@@ -46,11 +59,9 @@ def without_edition(title: Column) -> Column:
     return F.regexp_replace(title, _EDITION_SUFFIX, "")
 
 
-def trigram_similarity(left: Column, right: Column) -> Column:
-    """Share of three-letter runs that two whole texts have in common; 0 if either is null."""
-    ours, theirs = (
-        F.regexp_extract_all(F.concat(F.lit("  "), text, F.lit(" ")), F.lit("(?s)(?=(...))"))
-        for text in (left, right)
-    )
-    overlap = F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
-    return F.when(left == right, 1.0).when(left != right, overlap).otherwise(0.0)
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)
+
+
+def _translate(text: Column, characters: dict[str, str]) -> Column:
+    return F.translate(text, "".join(characters), "".join(characters.values()))

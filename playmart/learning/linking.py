@@ -1,142 +1,176 @@
 """Linking the plays that exact matching misses to the catalog songs that they most likely mean.
 
-Nobody has labelled such plays, so the catalog teaches the model: each of its entries is garbled the
-way logs garble them, looked up like an unresolved play, and every candidate found is labelled by
-whether it is the entry that the lookup started from.
+The evidence for a link is how far the names agree (a *rule*) and how far the lengths differ (a
+*band*). Nobody has labelled unresolved plays, so what each kind of evidence is worth is learned by
+target-decoy search (Elias and Gygi, Nature Methods, 2007). Every catalog entry is looked up among
+the other songs, as a decoy: whatever it finds is a coincidence. Evidence that the unresolved tracks
+show far more often than the decoys marks true links, and the excess is its probability. A larger
+catalog, in which coincidences are more common, thus asks for stronger evidence by itself.
+
+Stronger evidence never gets a lower probability. Under each rule the entry closest in length is
+therefore the best one, and a track gets the probability that scoring every entry would give.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+from decimal import Decimal
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import text
-from playmart.learning.classifier import fit_probability
 from playmart.model.facts import IDS, LOOKUP_KEY, catalog_entries
 from playmart.model.matching import played_tracks
 from playmart.operators.dedup import keep_first
 from playmart.operators.joins import unknown_to
-from playmart.operators.nearest import with_nearest
+from playmart.operators.ordered import first_after, last_before, scan
 from playmart.operators.rows import present, stack
-from playmart.schemas import SECONDS
 from playmart.scratch import materialize
 
-FEATURES = (
-    "lead_similarity",
-    "credit_similarity",
-    "core_similarity",
-    "title_similarity",
-    "no_artist",
-    "no_title",
-    "no_length",
-    "same_length",
-    "length_gap",
-)
+log = logging.getLogger(__name__)
+
+# The name forms that must agree under each rule, strictest first. ``lead`` is the ``credit``
+# without guests and ``core`` the ``title`` without its edition.
+RULES = {
+    "same_names": ("credit", "lead", "title", "core"),
+    "other_credit": ("lead", "title", "core"),
+    "other_edition": ("lead", "core"),
+    "artist_only": ("lead",),
+    "title_only": ("core",),
+}
+
+# The greatest difference in seconds within each band. A last band holds larger and unknown ones.
+BAND_LIMITS = tuple(map(Decimal, ("0", "0.01", "1", "5", "60")))
+
+Evidence = tuple[int, int]
 
 
 def link_unresolved(
     events: DataFrame, records: DataFrame, min_probability: float = 0.5
 ) -> DataFrame:
-    """One row per played track without an exact match, with its best catalog song.
+    """One row per played track without an exact match, with its most probable catalog song.
 
-    ``probability`` is that of the best candidate, or null if there was none. The two ids are
-    filled in only if it reaches ``min_probability``.
+    ``probability``, ``rule`` and ``length_gap`` describe the best candidate and are null if there
+    is none. The two ids are filled in only if it reaches ``min_probability``.
     """
     entries = catalog_entries(records).where(present(*LOOKUP_KEY))
-    catalog = materialize(_with_forms(keep_first(entries, LOOKUP_KEY, IDS, IDS)), "catalog")
-    unresolved = unknown_to(played_tracks(events), catalog, LOOKUP_KEY)
-    lookups = _with_forms(stack([unresolved, _garbled(catalog)]))
-    pairs = materialize(_with_features(_candidates(lookups, catalog)), "candidates")
-
-    examples = pairs.where(present("meant", "song_id")).withColumn(
-        "linked", F.col("meant") == F.col("song_id")
-    )
-    probability = fit_probability(examples, FEATURES, "linked", regularization=0.001)
-    scored = pairs.where(F.col("meant").isNull()).withColumn(
-        "probability", F.when(present("song_id"), probability)
+    tracks = _with_blocks(unknown_to(played_tracks(events), entries, LOOKUP_KEY))
+    # Re-releases with the same names and duration are one recording, and no decoys for each other.
+    catalog = keep_first(_with_blocks(entries), ["blocks", "length"], IDS, IDS)
+    lookups = materialize(
+        stack([tracks, catalog]).withColumn("lookup", F.monotonically_increasing_id()), "lookups"
     )
-    likeliest = [-F.coalesce("probability", F.lit(-1.0)), *IDS]
-    best = keep_first(scored, [*LOOKUP_KEY, "plays"], likeliest, [*IDS, "probability"])
-    trusted = F.col("probability") >= min_probability
-    return best.withColumns({name: F.when(trusted, F.col(name)) for name in IDS})
-
-
-def _with_forms(tracks: DataFrame) -> DataFrame:
-    """Add the folded credit and title, and both without guests and edition suffix."""
-    artist, song = (text.repair_encoding(F.col(name)) for name in ("artist", "song"))
-    return tracks.withColumns(
-        {
-            "credit": text.fold_name(artist),
-            "lead": text.fold_name(text.without_guests(artist)),
-            "title": text.fold_name(song),
-            "core": text.fold_name(text.without_edition(text.without_guests(song))),
-        }
+    candidates = materialize(_closest_under_each_rule(lookups), "candidates")
+
+    scored = candidates.where("is_track").withColumn("probability", _learn(lookups, candidates))
+    best = keep_first(scored, ["lookup"], [-F.col("probability"), "rule", "length_gap", *IDS])
+    unresolved = lookups.where(present("plays")).select("lookup", *LOOKUP_KEY, "plays")
+    return unresolved.join(best, "lookup", "left").select(
+        *LOOKUP_KEY,
+        "plays",
+        *(F.when(F.col("probability") >= min_probability, F.col(name)).alias(name) for name in IDS),
+        "probability",
+        F.get(F.lit(list(RULES)), "rule").alias("rule"),
+        "length_gap",
     )
 
 
-def _candidates(lookups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pair each lookup with the entries closest in length that share a name with it.
+def link_probabilities(
+    of_tracks: Mapping[Evidence, int], of_decoys: Mapping[Evidence, int], tracks_per_decoy: float
+) -> dict[Evidence, float]:
+    """The probability of a link for each (rule, band), from how often tracks and decoys show it.
 
-    A lookup gets two from each of its blocks, however large the block is, and also a row with a
-    null ``entry`` so that it is not lost if its blocks are empty.
+    The estimate is cautious: it reckons that every track can meet a coincidence, and adds one to
+    each count of decoys.
     """
-    blocks = (["lead", "core"], ["lead"], ["core"])
-    block = F.explode(
-        F.array(*(F.when(present(*keys), F.xxhash64(F.lit(str(keys)), *keys)) for keys in blocks))
-    )
-    blocked = {"block": block, "seconds": F.coalesce("length", F.lit(0))}
-    around = with_nearest(
-        lookups.withColumns(blocked), catalog.withColumns(blocked), ["block"], "seconds"
-    )
-    entry = F.explode(F.array("below", "above")).alias("entry")
-    return around.select(*lookups.columns, entry).distinct()
-
-
-def _with_features(pairs: DataFrame) -> DataFrame:
-    entry = F.col("entry")
-    gap = F.abs(F.col("length") - entry["length"]).cast("double")
-    features = {
-        **{
-            f"{form}_similarity": text.trigram_similarity(F.col(form), entry[form])
-            for form in ("lead", "credit", "core", "title")
-        },
-        "no_artist": F.col("credit").isNull(),
-        "no_title": F.col("title").isNull(),
-        "no_length": F.col("length").isNull(),
-        "same_length": gap.eqNullSafe(0),
-        "length_gap": F.coalesce(F.log1p(gap), F.lit(0)),
+    forms = [set(rule) for rule in RULES.values()]
+    excess = {
+        evidence: 1 - (of_decoys.get(evidence, 0) + 1) * tracks_per_decoy / count
+        for evidence, count in of_tracks.items()
     }
-    return pairs.select(
-        *LOOKUP_KEY,
-        "plays",
-        "meant",
-        *(entry[name].alias(name) for name in IDS),
-        *(features[name].cast("double").alias(name) for name in FEATURES),
+
+    def probability(rule: int, band: int) -> float:
+        implied = (p for (r, b), p in excess.items() if forms[r] <= forms[rule] and b >= band)
+        return max([0.0, *implied])
+
+    every_kind = product(range(len(RULES)), range(len(BAND_LIMITS) + 1))
+    return {evidence: probability(*evidence) for evidence in every_kind}
+
+
+def _learn(lookups: DataFrame, candidates: DataFrame) -> Column:
+    """The learned probability of a candidate, as an expression over its ``rule`` and ``band``."""
+    tracks, decoys = lookups.agg(F.count("plays"), F.count("song_id")).first()
+    counts: dict[bool, dict[Evidence, int]] = {True: {}, False: {}}
+    for is_track, rule, band, n in candidates.groupBy("is_track", "rule", "band").count().collect():
+        counts[is_track][rule, band] = n
+    learned = link_probabilities(counts[True], counts[False], tracks / max(decoys, 1))
+
+    by_rule = [[p for (r, _), p in learned.items() if r == rule] for rule in range(len(RULES))]
+    for name, by_band in zip(RULES, by_rule):
+        log.info("Link probability of %s by length band: %s", name, [round(p, 3) for p in by_band])
+    return F.lit(by_rule)[F.col("rule")][F.col("band")]
+
+
+def _with_blocks(tracks: DataFrame) -> DataFrame:
+    """Add ``blocks``: per rule, a hash of the forms that it compares, or null if one is empty."""
+    artist, song = F.col("plain_artist"), F.col("plain_song")
+    forms = {
+        "credit": artist,
+        "lead": text.without_guests(artist),
+        "title": song,
+        "core": text.without_edition(text.without_guests(song)),
+    }
+    blocks = (
+        F.when(~F.array_contains(F.array(*rule), ""), F.xxhash64(*rule)) for rule in RULES.values()
+    )
+    return (
+        tracks.withColumn("plain_artist", text.repair_encoding(F.col("artist")))
+        .withColumn("plain_song", text.repair_encoding(F.col("song")))
+        .withColumn("plain_artist", text.without_case_and_accents(artist))
+        .withColumn("plain_song", text.without_case_and_accents(song))
+        .withColumns({name: text.only_words(form) for name, form in forms.items()})
+        .select(*tracks.columns, F.array(*blocks).alias("blocks"))
     )
 
 
-def _garbled(catalog: DataFrame) -> DataFrame:
-    """A damaged copy of each catalog entry, with the song that it ``meant``."""
+def _closest_under_each_rule(lookups: DataFrame) -> DataFrame:
+    """For each track and decoy and each ``rule``, the other song that is closest in length.
 
-    def draw(purpose: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(purpose), *LOOKUP_KEY), 10_000) / 10_000
+    Tracks and entries are sorted together within each block, so no pairs are formed however many
+    songs share a name. A candidate counts only under the strictest rule that it meets.
+    """
+    in_blocks = lookups.select(
+        "lookup", "length", "blocks", *IDS, F.posexplode("blocks").alias("rule", "block")
+    ).where(present("block"))
+    entry = F.when(present("song_id"), F.struct("length", "blocks", *IDS))
+    around = scan(
+        in_blocks,
+        ["rule", "block"],
+        ["length", *IDS, "lookup"],
+        shorter=last_before(entry),
+        longer=first_after(entry),
+    )
 
-    def damaged(name: str, suffix: str) -> Column:
-        value, chance = F.col(name), draw(name)
-        letter = (draw(f"{name} letter") * F.length(value)).cast("int") + 1
-        return (
-            F.when(chance < 0.03, F.lit(None))
-            .when(chance < 0.13, F.overlay(value, F.lit("?"), letter))
-            .when(chance < 0.33, F.concat(value, F.lit(suffix)))
-            .otherwise(value)
+    def offer(side: Column) -> Column:
+        gap = F.abs(side["length"] - F.col("length")).alias("length_gap")
+        is_other_song = side.isNotNull() & ~side["song_id"].eqNullSafe(F.col("song_id"))
+        return F.when(is_other_song, F.struct(gap, *(side[c].alias(c) for c in (*IDS, "blocks"))))
+
+    closest = F.least(offer(F.col("shorter")), offer(F.col("longer")))
+    ours, theirs, gap = F.col("blocks"), F.col("closest.blocks"), F.col("closest.length_gap")
+    strictest_rule = F.coalesce(*(F.when(ours[n] == theirs[n], n) for n in range(len(RULES))))
+    bands = (F.when(gap <= limit, band) for band, limit in enumerate(BAND_LIMITS))
+    return (
+        around.withColumn("closest", closest)
+        .where(F.col("rule") == strictest_rule)
+        .select(
+            "lookup",
+            F.col("song_id").isNull().alias("is_track"),
+            "rule",
+            F.coalesce(*bands, F.lit(len(BAND_LIMITS))).alias("band"),
+            *(f"closest.{name}" for name in ("length_gap", *IDS)),
         )
-
-    chance = draw("length")
-    reach = F.when(chance < 0.05, 120).when(chance < 0.5, 5).otherwise(0)
-    length = F.col("length") + (reach * (2 * draw("error") - 1)).cast(SECONDS)
-    return catalog.select(
-        damaged("artist", " feat. A Guest").alias("artist"),
-        damaged("song", " (Radio Edit)").alias("song"),
-        F.when(chance < 0.97, length.try_cast(SECONDS)).alias("length"),
-        F.col("song_id").alias("meant"),
     )

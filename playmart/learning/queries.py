@@ -17,22 +17,35 @@ from playmart.sources.tables import read_table
 def song_recommendations(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-12-20"
 ) -> DataFrame:
-    """Ten unheard tracks for each listener, learned from the plays before the cutoff day."""
+    """Recommend ten unheard tracks to each listener, learned from the plays before a cutoff day.
+
+    Later plays are left out so that they can be used to judge the lists.
+    """
     return recommend(read_table(spark, data_dir, STAGING_EVENTS), date.fromisoformat(cutoff))
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-20") -> DataFrame:
-    """Each free user's chance of upgrading within three weeks of the cutoff day."""
+    """Estimate each free user's chance of upgrading within three weeks of a cutoff day.
+
+    The model sees only earlier events. What really happened is returned beside it.
+    """
     return upgrade_chances(read_table(spark, data_dir, STAGING_EVENTS), date.fromisoformat(cutoff))
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listeners in four segments by the time of day at which they play songs."""
+    """Cluster listeners into four segments by the time of day at which they play songs.
+
+    One row per listener, with their shares of night, morning, afternoon and evening plays.
+    """
     return segment_listeners(read_table(spark, data_dir, STAGING_EVENTS))
 
 
 def learned_play_linking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unresolved tracks linked to songs despite guests, editions, garbling and wrong lengths."""
+    """Link unresolved plays to songs despite guests, editions, garbled text and wrong lengths.
+
+    One row per unresolved artist, title and length, with the best song, the learned probability
+    that it is meant, and the evidence for it.
+    """
     return link_unresolved(
         read_table(spark, data_dir, STAGING_EVENTS), read_table(spark, data_dir, STAGING_SONGS)
     )

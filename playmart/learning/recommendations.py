@@ -42,7 +42,7 @@ def recommend(
     heard = _with_shard(heard, USER, TRACK, "user", shard_size)
     heard = materialize(_with_shard(heard, TRACK, USER, "item", shard_size), "heard")
     if heard.isEmpty():
-        return heard.select(*USER, F.lit(1).alias("list_position"), *TRACK, F.lit(0.0).alias("score"))
+        return heard.selectExpr(*USER, "1 AS list_position", *TRACK, "0D AS score")
 
     model = _factorizer(heard, tastes, seed).fit(heard.withColumn("rating", F.lit(1.0)))
     leanings = (

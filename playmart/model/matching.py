@@ -21,7 +21,7 @@ def played_tracks(events: DataFrame, *required: str) -> DataFrame:
     return plays(events, *required).groupBy(*LOOKUP_KEY).agg(F.count("*").alias("plays"))
 
 
-def tolerant_matches(events: DataFrame, records: DataFrame, max_gap: float = 2) -> DataFrame:
+def tolerant_matches(events: DataFrame, records: DataFrame, max_gap: int = 2) -> DataFrame:
     """Resolve played tracks despite other case, stray spaces and ``max_gap`` seconds of length.
 
     The closest duration wins, then the least song id, then the least artist id.
@@ -29,17 +29,13 @@ def tolerant_matches(events: DataFrame, records: DataFrame, max_gap: float = 2)
     cleaned = {"artist_key": clean_name(F.col("artist")), "song_key": clean_name(F.col("song"))}
     tracks = played_tracks(events, *LOOKUP_KEY).withColumns(cleaned)
     candidates = catalog_entries(records).withColumns(cleaned).select(*cleaned, "length", *IDS)
-
-    offers = []
-    for side in map(F.col, ("below", "above")):
-        gap = F.abs(side["length"] - F.col("length"))
-        offer = F.struct(gap.alias("gap"), *(side[name].alias(name) for name in IDS))
-        offers.append(F.when(gap <= max_gap, offer))
-    matched = with_nearest(tracks, candidates, list(cleaned), "length").withColumn(
-        "best", F.least(*offers)
+    return with_nearest(tracks, candidates, list(cleaned), "length", max_gap).select(
+        *LOOKUP_KEY,
+        "plays",
+        "nearest.song_id",
+        "nearest.artist_id",
+        F.col("nearest.distance").cast(SECONDS).alias("length_gap"),
     )
-    length_gap = F.col("best.gap").cast(SECONDS).alias("length_gap")
-    return matched.select(*LOOKUP_KEY, "plays", "best.song_id", "best.artist_id", length_gap)
 
 
 def artist_groups(records: DataFrame) -> DataFrame:

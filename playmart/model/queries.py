@@ -16,33 +16,50 @@ from playmart.schemas import (
     STAGING_SONGS,
     Table,
 )
-from playmart.sources.tables import read_table
+from playmart.sources.tables import is_warehouse, read_table
 
 
 def songs_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs dimension in which the first record of each song stays."""
+    """Build the songs dimension of the exact load, in which the first record of each song stays.
+
+    A later record neither overwrites a value nor fills a null, so redeliveries are harmless.
+    """
     return dimensions.first_songs(read_table(spark, data_dir, STAGING_SONGS))
 
 
 def artists_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists dimension in which the first record of each artist stays."""
+    """Build the artists dimension of the exact load, from the first record that credits each id.
+
+    Artists that share a name stay apart, and unknown coordinates stay null.
+    """
     return dimensions.first_artists(read_table(spark, data_dir, STAGING_SONGS))
 
 
 def users_level_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dimension with names as first played and the level as last played."""
+    """Build the users dimension of the exact load, with one row per user who played a song.
+
+    Names and gender are those of the first play and the level is that of the last. Event time
+    decides, so a late delivery cannot set a subscription back.
+    """
     return dimensions.users_from_plays(read_table(spark, data_dir, STAGING_EVENTS))
 
 
 def time_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar parts of every play, with Monday as weekday 0."""
+    """Build the time table of the exact load: the UTC calendar parts of every play.
+
+    Plays at the same instant each keep their row. Monday is weekday 0.
+    """
     played = facts.loadable_plays(read_table(spark, data_dir, STAGING_EVENTS))
     times = dimensions.time_rows(played, "monday", "event_id")
     return times.withColumnRenamed("event_id", "time_id")
 
 
 def songplays_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact row per play, resolved by exact artist name, title and duration."""
+    """Build the fact of the exact load, with exactly one row per play.
+
+    A play gets its ids from the song whose artist name, title and duration all equal its own, or
+    from the least song id if several do. Both ids are null without a match.
+    """
     records = read_table(spark, data_dir, STAGING_SONGS)
     index = facts.catalog_index(dimensions.first_songs(records), dimensions.first_artists(records))
     played = facts.loadable_plays(read_table(spark, data_dir, STAGING_EVENTS))
@@ -50,28 +67,45 @@ def songplays_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs dimension with only wholly repeated rows removed."""
+    """Build the songs dimension of the staged load, dropping only rows that are wholly repeated.
+
+    A song whose records disagree keeps one row per version; ``catalog_conflicts`` lists those.
+    """
     return dimensions.song_versions(read_table(spark, data_dir, STAGING_SONGS))
 
 
 def artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists dimension with one whole record per artist, independent of load order."""
+    """Build the artists dimension of the staged load, with one whole record per artist.
+
+    The record is chosen by its values, so that a parallel bulk load gives the same table every
+    time.
+    """
     records = read_table(spark, data_dir, STAGING_SONGS)
     return dimensions.greatest_artists(dimensions.named_artists(records))
 
 
 def users_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dimension with each user's latest whole record from any page."""
+    """Build the users dimension of the staged load from each user's latest event on any page.
+
+    Users who never played are included, and so is the logged-out id ''.
+    """
     return dimensions.latest_users(read_table(spark, data_dir, STAGING_EVENTS))
 
 
 def time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar parts of every distinct event time, with Sunday as weekday 0."""
+    """Build the time dimension of the staged load: the UTC calendar parts of each distinct time.
+
+    Events of all pages count. Sunday is weekday 0.
+    """
     return dimensions.distinct_times(read_table(spark, data_dir, STAGING_EVENTS))
 
 
 def songplays_loose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct fact rows, with artist name and song title matched independently."""
+    """Build the fact of the staged load, matching artist name and song title independently.
+
+    This resolves more plays than the exact rule, but a shared name or title gives a play several
+    rows. Rows that are equal in every column are stored once.
+    """
     return facts.loose_songplays(
         read_table(spark, data_dir, STAGING_EVENTS),
         songs_distinct(spark, data_dir),
@@ -80,7 +114,10 @@ def songplays_loose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplay_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive ids for new plays, in event order, after the highest stored id."""
+    """Number new plays without gaps, in event order, continuing after the highest stored id.
+
+    The numbers are the same in every run, however the input is partitioned.
+    """
     played = facts.loadable_plays(read_table(spark, data_dir, STAGING_EVENTS))
     highest = highest_id(read_table(spark, data_dir, SONGPLAYS), "songplay_id")
     numbered = with_consecutive_id(played.select(*EVENT_ORDER), "songplay_id", EVENT_ORDER, highest)
@@ -90,7 +127,10 @@ def songplay_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_item_lookup(
     spark: SparkSession, data_dir: str, session_id: int = 338, item_in_session: int = 4
 ) -> DataFrame:
-    """Artist, song and length heard at one item of a session."""
+    """Answer which artist, song and length were heard at one item of a session.
+
+    If the export corrected the item, its last row counts.
+    """
     table = _query_table(spark, data_dir, query_tables.SONGS_PER_SESSION)
     return query_tables.song_at(table, session_id, item_in_session)
 
@@ -98,7 +138,10 @@ def session_item_lookup(
 def user_session_playlist(
     spark: SparkSession, data_dir: str, user_id: int = 10, session_id: int = 182
 ) -> DataFrame:
-    """What a user heard in a session, in listening order."""
+    """Answer what a user heard in one session, in listening order and with the user's name.
+
+    If the export corrected an item, its last row counts.
+    """
     table = _query_table(spark, data_dir, query_tables.USER_SONGS_PER_SESSION)
     return query_tables.playlist(table, user_id, session_id)
 
@@ -106,22 +149,35 @@ def user_session_playlist(
 def song_listeners(
     spark: SparkSession, data_dir: str, title: str = "Paper Clocks Of Velmora"
 ) -> DataFrame:
-    """The users who listened to a song title."""
+    """Answer who listened to a song title.
+
+    One row per user in order of id, under the name that they last played it with.
+    """
     table = _query_table(spark, data_dir, query_tables.USERS_PER_SONG)
     return query_tables.listeners_of(table, title)
 
 
 def tolerant_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Played tracks resolved despite other case, stray spaces and slightly different lengths."""
+    """Resolve played tracks despite other case, stray spaces and up to two seconds of length.
+
+    One row per distinct artist, title and length, with its plays, the closest song and how far off
+    that song's duration is.
+    """
     return matching.tolerant_matches(
         read_table(spark, data_dir, STAGING_EVENTS), read_table(spark, data_dir, STAGING_SONGS)
     )
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist ids tied together by shared names, as candidates for merging."""
+    """Propose artist ids for merging: those tied together by shared names, however indirectly.
+
+    One row per id, with the least id of its group and the group's numbers of ids and names.
+    """
     return matching.artist_groups(read_table(spark, data_dir, STAGING_SONGS))
 
 
 def _query_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The stored table of a warehouse. A folder of dumps has only the export to derive it from."""
+    if is_warehouse(spark, data_dir):
+        return read_table(spark, data_dir, table)
     return query_tables.table_rows(read_table(spark, data_dir, EVENT_EXPORT), table)

@@ -79,8 +79,8 @@ def accepted_rows(
     """The typed ``columns`` of the plays with no bad number or empty key among those columns."""
     checked = [name for name in columns if name in table.key or name in NUMBER_PARSERS]
     accepted = exported_plays(export).where(reduce(and_, (_usable(c).isNotNull() for c in checked)))
-    typed = accepted.withColumns({name: _usable(name) for name in checked if name in NUMBER_PARSERS})
-    return typed.select(*columns, *kept)
+    numbers = {name: _usable(name) for name in checked if name in NUMBER_PARSERS}
+    return accepted.withColumns(numbers).select(*columns, *kept)
 
 
 def table_rows(export: DataFrame, table: Table, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:

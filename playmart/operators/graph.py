@@ -11,6 +11,9 @@ from playmart.scratch import materialize
 
 ITERATIONS_PER_WRITE = 5
 
+# Scores take 16 bytes a node. Up to this many are broadcast, so that the edges are never shuffled.
+MAX_BROADCAST_NODES = 4_000_000
+
 _HUB = -1
 
 
@@ -79,8 +82,9 @@ def page_rank(
     restart = F.when(F.col("id") == _HUB, 1 - damping).otherwise(0.0)
     received = F.sum(F.col("share") * (damping * F.col("score") + restart))
     for iteration in range(1, iterations + 1):
+        sent = F.broadcast(scores) if size <= MAX_BROADCAST_NODES else scores
         scores = (
-            lookup_join(flows, scores, ["id"])
+            lookup_join(flows, sent, ["id"])
             .groupBy(F.col("target").alias("id"))
             .agg(received.alias("score"))
         )

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.ordered import with_consecutive_id
 from playmart.operators.rows import stack
 
+# Gaps may use up the lower half of the bigint range; beyond it, every id is handed out.
+MAX_SPARSE_ID = 2**62
+
 
 def highest_id(rows: DataFrame, column: str) -> int:
     """The greatest id in use, or 0 if there is none."""
@@ -24,6 +28,19 @@ def with_unique_id(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return rows.select((F.monotonically_increasing_id() + after + 1).alias(name), "*")
 
 
+def with_unused_id(rows: DataFrame, name: str, unique: str, after: int) -> tuple[DataFrame, int]:
+    """Add a repeatable id above ``after`` that rises with a ``unique`` integer column.
+
+    Returns the rows and the highest id in use afterwards. The column is simply shifted, which
+    needs no shuffle, unless its gaps would take up too many ids.
+    """
+    count, least, greatest = rows.agg(F.count("*"), F.min(unique), F.max(unique)).first()
+    highest = after + greatest - least + 1 if count else after
+    if highest > MAX_SPARSE_ID or highest - after > MAX_SPARSE_ID:
+        return with_consecutive_id(rows, name, [unique], after), after + count
+    return rows.select((F.col(unique) - (least or 0) + after + 1).alias(name), "*"), highest
+
+
 def key_census(key: str, **tables: DataFrame) -> DataFrame:
     """One row per value of ``key``, null included, with its row count in each named table.
 

@@ -4,39 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.ordered import first_after, last_before, scan
 from playmart.operators.rows import present, stack
-from playmart.scratch import materialize
+
+# A cell spans this many times the greatest distance, so few candidates lie near enough to its edge
+# to be needed in two.
+CELL_WIDTH = 4
 
 
 def with_nearest(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], on: str
+    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], on: str, within: int
 ) -> DataFrame:
-    """Add the closest candidates of the same ``keys``, as the structs ``below`` and ``above``.
+    """Add the candidate of the same ``keys`` that is closest in ``on``, as the struct ``nearest``.
+
+    The struct holds the ``distance`` and the candidate's other columns, which also break ties. It
+    is null if no candidate lies ``within`` reach. Nulls match nothing.
 
-    ``below`` has the greatest value of ``on`` up to the row's own, ``above`` the least beyond it.
-    Among candidates with equal values, the least by their other columns is taken. Nulls match
-    nothing. Rows and candidates are merged into one sorted sequence, so the work is their sum and
-    not their product.
+    Rows and candidates are sorted together, so the work is their sum and not their product. The
+    range of ``on`` is cut into cells that are sorted apart. A cell has one candidate per value at
+    most; pass distinct ``rows`` to bound it on that side too.
     """
-    payload = [name for name in candidates.columns if name not in keys]
+    value = F.col(on)
+    details = [name for name in candidates.columns if name not in (*keys, on)]
+
+    def cell(position: Column) -> Column:
+        return F.floor(position / (CELL_WIDTH * max(within, 1)))
+
+    reached_cells = F.sequence(*(cell(value + step).cast("bigint") for step in (-within, within)))
     marks = (
         candidates.where(present(*keys, on))
         .groupBy(*keys, on)
-        .agg(F.min(F.struct(*payload)).alias("_candidate"))
+        .agg(F.min(F.struct(on, *details)).alias("_candidate"))
+        .withColumn("_cell", F.explode(reached_cells))
     )
-    # A candidate has no spread, which sorts it before the rows at the same value.
-    probes = rows.withColumn("_spread", F.xxhash64(*rows.columns))
-    scanned = scan(
-        materialize(stack([probes, marks]), "nearest"),
-        keys,
-        [on, "_spread"],
-        below=last_before(F.col("_candidate")),
-        above=first_after(F.col("_candidate")),
-    )
-    return scanned.where(present("_spread")).select(
-        *rows.columns, "below", F.when(present(on), F.col("above")).alias("above")
+    probes = rows.withColumn("_cell", cell(value).cast("bigint"))
+
+    def passed_last(direction: Column) -> Column:
+        in_cell = Window.partitionBy(*keys, "_cell").orderBy(direction)
+        return F.last("_candidate", ignorenulls=True).over(in_cell)
+
+    def offer(side: str) -> Column:
+        distance = F.abs(F.col(side)[on] - value)
+        fields = (F.col(side)[name].alias(name) for name in details)
+        return F.when(distance <= within, F.struct(distance.alias("distance"), *fields))
+
+    return (
+        stack([probes, marks])
+        .withColumns({"_below": passed_last(value.asc()), "_above": passed_last(value.desc())})
+        .where(F.col("_candidate").isNull())
+        .select(*rows.columns, F.least(offer("_below"), offer("_above")).alias("nearest"))
     )

@@ -14,16 +14,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from playmart.functions.numbers import floor_div
-
-CUTS_PER_SHUFFLE_PARTITION = 8
-MAX_CUTS = 65_535
-
-_SLICE = "_slice"
-_GROUP = "_group"
-_IS_CUT = "_is_cut"
+from playmart.operators.slices import SLICE, slice_groups
 
 
 @dataclass(frozen=True)
@@ -42,6 +35,7 @@ class Measure:
         return nearest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
     def running(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The measure over the rows of one window partition."""
         # Looking ahead reverses the order, because Spark recomputes a shrinking frame per row.
         direction = F.desc if self.looks_ahead else F.asc
         frame = (
@@ -49,11 +43,14 @@ class Measure:
             .orderBy(*map(direction, order))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return (F.sum(value) if self.additive else F.last(value, ignorenulls=True)).over(frame)
+        if self.additive:
+            return F.coalesce(F.sum(value).over(frame), F.lit(0))
+        return F.last(value, ignorenulls=True).over(frame)
 
     def combine(self, within_slice: Column, carried: Column) -> Column:
+        """The measure over the whole group, from its own slice and what the others hand on."""
         if self.additive:
-            return F.coalesce(within_slice, F.lit(0)) + F.coalesce(carried, F.lit(0))
+            return within_slice + F.coalesce(carried, F.lit(0))
         return F.coalesce(within_slice, carried)
 
 
@@ -82,31 +79,37 @@ def scan(
 ) -> DataFrame:
     """Add one column per measure, taken over the rows of the same ``keys`` in ``order``.
 
-    ``rows`` is read three times (for the cuts, the slice summaries and the result) but shuffled
-    only once, so pass a table scan or a materialized result.
+    ``rows`` is read up to three times (for the cuts, the slice summaries and the result) but
+    shuffled only once, so pass a table scan or a materialized result.
     """
-    sliced = _with_slices(rows, keys, order).withColumn(_GROUP, F.struct(*keys))
+    sliced, in_cut_group = slice_groups(rows, keys, order)
+    within_slices = sliced.withColumns(
+        {
+            name: measure.running(measure.value, [*keys, SLICE], order)
+            for name, measure in measures.items()
+        }
+    )
+    if in_cut_group is None:
+        return within_slices.drop(SLICE)
+
+    # As a struct, a key with nulls still joins with itself.
+    group = F.struct(*keys).alias("_group")
     summaries = (
-        sliced.where(_IS_CUT)
-        .groupBy(_GROUP, _SLICE)
+        sliced.where(in_cut_group)
+        .groupBy(group, SLICE)
         .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
     )
     carried = summaries.select(
-        _GROUP,
-        _SLICE,
+        "_group",
+        SLICE,
         *(
-            measure.running(F.col(name), [_GROUP], [_SLICE]).alias(f"_carried_{name}")
+            measure.running(F.col(name), ["_group"], [SLICE]).alias(f"_carried_{name}")
             for name, measure in measures.items()
         ),
     )
-    within_slices = sliced.withColumns(
-        {
-            name: measure.running(measure.value, [*keys, _SLICE], order)
-            for name, measure in measures.items()
-        }
-    )
-    # A slice shares a group with at most its two neighbours: two rows per cut at most.
-    return within_slices.join(F.broadcast(carried), [_GROUP, _SLICE], "left").select(
+    # Only groups with two or more cuts have summaries, so there are fewer than two per cut.
+    joined = within_slices.select("*", group).join(F.broadcast(carried), ["_group", SLICE], "left")
+    return joined.select(
         *rows.columns,
         *(
             measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
@@ -122,11 +125,11 @@ def with_consecutive_id(
 
     If the order has no ties, the numbers do not depend on how the input is partitioned.
     """
-    sliced = _with_slices(rows, [], order)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    sliced = slice_groups(rows, [], order).rows
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after)
-    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(_SLICE)]
-    within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(SLICE)]
+    within_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
     return sliced.select((offset + within_slice).alias(name), *rows.columns)
 
 
@@ -143,10 +146,10 @@ def neighbours(
     blocks = rows.select(
         *keys,
         position,
-        floor_div(F.col(position), block_size).alias(_SLICE),
+        floor_div(F.col(position), block_size).alias(SLICE),
         F.struct(*values).alias("current"),
     )
-    in_block = Window.partitionBy(*keys, _SLICE).orderBy(position)
+    in_block = Window.partitionBy(*keys, SLICE).orderBy(position)
     paired = blocks.withColumns(
         {
             "following": F.lead("current").over(in_block),
@@ -162,39 +165,3 @@ def neighbours(
     )
     pairs = paired.unionByName(across_blocks).where(F.col("following").isNotNull())
     return pairs.select(*keys, "current", "following")
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give each row a slice number that rises with ``order`` inside its group.
-
-    The cuts are a uniform sample of the rows, so slices have similar sizes however the rows are
-    spread over groups and over the order. Unlike the bounds of ``repartitionByRange`` they are
-    fixed in the plan, so every pass and every retried task sees the same slices. ``_is_cut``
-    marks the rows of a group that may continue in a neighbouring slice.
-    """
-    group_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    placed = rows.withColumn("_place", F.struct(group_hash.alias(_GROUP), *order))
-    cuts = _sample_places(placed)
-    cut_list = ArrayType(placed.schema["_place"].dataType)
-
-    # A binary search, unrolled so that it compiles: each step halves the range of slices.
-    sliced = placed.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        stride = 1 << bit
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_list)
-        upper_half = F.when(F.get(pivots, _SLICE) <= F.col("_place"), 1).otherwise(0)
-        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + upper_half)
-
-    cut_groups = ", ".join({str(json.loads(cut)[_GROUP]) for cut in cuts}) or "NULL"
-    return sliced.withColumn(_IS_CUT, F.expr(f"_place.{_GROUP} IN ({cut_groups})")).drop("_place")
-
-
-def _sample_places(placed: DataFrame) -> list[str]:
-    """At most ``MAX_CUTS`` places in ascending order, as JSON: one from each hash bucket."""
-    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(CUTS_PER_SHUFFLE_PARTITION * partitions - 1, MAX_CUTS)
-    sample = placed.groupBy(F.pmod(F.hash("_place"), buckets)).agg(
-        F.min_by("_place", F.xxhash64("_place")).alias("cut")
-    )
-    ascending = F.sort_array(F.collect_list("cut"))
-    return sample.agg(F.transform(ascending, lambda cut: F.to_json(cut))).collect()[0][0]

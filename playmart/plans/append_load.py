@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import FirstWeekday
 from playmart.model import dimensions, facts
-from playmart.model.events import EVENT_ORDER, plays
+from playmart.model.events import plays
 from playmart.operators.dedup import keep_last
 from playmart.operators.joins import lookup_join, unknown_to
 from playmart.operators.keys import highest_id, with_unique_id
-from playmart.operators.ordered import with_consecutive_id
 from playmart.operators.rows import lacking, stack
+from playmart.plans.songplays import new_songplays
 from playmart.plans.steps import run_steps
 from playmart.schemas import (
     ARTISTS,
@@ -26,7 +28,8 @@ from playmart.schemas import (
     TIME,
     USERS,
 )
-from playmart.sinks.warehouse import Change, Warehouse, append, overwrite
+from playmart.sinks.changes import Change, append, overwrite
+from playmart.sinks.warehouse import Warehouse
 
 
 def append_load(
@@ -45,19 +48,15 @@ def append_load(
     before[USERS.name] = dimensions.current_users(before[USERS.name])
 
     def add_plays(_: Warehouse) -> list[Change]:
-        played = facts.loadable_plays(events)
-        index = facts.played_index(played, warehouse.read(SONGS), warehouse.read(ARTISTS))
-        highest = highest_id(before[SONGPLAYS.name], "songplay_id")
-        numbered = with_consecutive_id(played, "songplay_id", EVENT_ORDER, highest)
         return [
             overwrite(USERS, dimensions.merge_users(before[USERS.name], events)),
-            append(TIME, dimensions.time_rows(played, first_weekday)),
-            append(SONGPLAYS, facts.resolve(numbered, index)),
+            append(TIME, dimensions.time_rows(facts.loadable_plays(events), first_weekday)),
+            new_songplays(warehouse, events, SONGPLAYS),
             append(REJECTED_EVENTS, lacking(plays(events), "ts", "user_id")),
         ]
 
     steps = {"catalog": lambda _: new_catalog_rows(warehouse, records), "plays": add_plays}
-    run_steps(warehouse, load_id, steps)
+    run_steps(warehouse, f"append/{load_id}", steps)
     return stack(_growth(table.name, before[table.name], warehouse.read(table)) for table in STAR)
 
 
@@ -87,11 +86,13 @@ def merge_catalog(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
 
 
-def new_catalog_rows(warehouse: Warehouse, records: DataFrame) -> list[Change]:
-    """The first record of each song and artist that is not stored yet. Stored rows never change."""
+def new_catalog_rows(
+    warehouse: Warehouse, records: DataFrame, order: Sequence[str] = dimensions.LOAD_ORDER
+) -> list[Change]:
+    """Append the first record of each song and artist that is not stored yet."""
     stored_artists = warehouse.read(KEYED_ARTISTS)
-    songs = unknown_to(dimensions.first_songs(records), warehouse.read(SONGS), SONGS.key)
-    artists = unknown_to(dimensions.first_artists(records), stored_artists, ARTISTS.key)
+    songs = unknown_to(dimensions.first_songs(records, order), warehouse.read(SONGS), SONGS.key)
+    artists = unknown_to(dimensions.first_artists(records, order), stored_artists, ARTISTS.key)
     highest = highest_id(stored_artists, "artist_key")
     return [
         append(SONGS, songs),

@@ -1,74 +1,72 @@
-"""The exact load: JSON files straight into the star, with one fact row per play."""
+"""The exact load: JSON files into the star, with one fact row per play."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.filesystem import unique_name
 from playmart.model import dimensions, facts
-from playmart.model.events import is_play, plays
-from playmart.operators.keys import with_unique_id
-from playmart.operators.rows import lacking, present
+from playmart.model.events import plays
+from playmart.operators.rows import lacking
+from playmart.plans.staging import stage_events, stage_songs
+from playmart.plans.steps import run_steps
 from playmart.quality.star_checks import Verdict, judge, resolved_plays
 from playmart.schemas import (
     ARTISTS,
     REJECTED_EVENTS,
-    REJECTED_LOG_LINES,
-    REJECTED_SONG_FILES,
     REJECTED_SONGS,
     SONGPLAYS,
     SONGS,
+    STAGED_SONG_FILES,
+    STAGING_EVENTS,
     TIME,
     USERS,
 )
-from playmart.scratch import materialize
-from playmart.sinks.warehouse import Warehouse, overwrite
-from playmart.sources.files import read_lines
-from playmart.sources.json_records import parse_log_lines, read_songs
+from playmart.sinks.changes import Change, overwrite
+from playmart.sinks.warehouse import Warehouse
 
 TIME_PER_PLAY = TIME.with_id("time_id")
 
 
-def load_exact(song_source: str, log_source: str, warehouse: Warehouse) -> Verdict:
+def load_exact(
+    song_source: str, log_source: str, warehouse: Warehouse, load_id: str | None = None
+) -> Verdict:
     """Rebuild the star from the ``.json`` files of both sources.
 
-    The catalog is committed first, because plays are resolved against it by artist name, title
-    and duration. The verdict fails if not a single play found its song.
+    The files are parsed once, into the staging tables. The catalog is committed next, because
+    plays are resolved against it by artist name, title and duration. The verdict fails if not a
+    single play found its song. Give a ``load_id`` to be able to resume the load after a stop.
     """
-    _load_catalog(song_source, warehouse)
-    _load_plays(log_source, warehouse)
+
+    def stage(_: Warehouse) -> list[Change]:
+        return [
+            stage_songs(warehouse.spark, song_source, suffix=".json"),
+            stage_events(warehouse.spark, log_source, suffix=".json"),
+        ]
+
+    steps = {"staging": stage, "catalog": _fill_catalog, "plays": _fill_plays}
+    run_steps(warehouse, f"exact/{load_id or unique_name()}", steps)
     return judge(resolved_plays(warehouse.read(SONGPLAYS)))
 
 
-def _load_catalog(song_source: str, warehouse: Warehouse) -> None:
-    parsed = read_songs(warehouse.spark, song_source, ".json")
-    records, broken = _parse_once(with_unique_id(parsed, "stage_song_id"))
-    warehouse.commit(
+def _fill_catalog(warehouse: Warehouse) -> list[Change]:
+    records = warehouse.read(STAGED_SONG_FILES)
+    return [
         overwrite(SONGS, dimensions.first_songs(records, ["path"])),
         overwrite(ARTISTS, dimensions.first_artists(records, ["path"])),
-        overwrite(REJECTED_SONG_FILES, broken),
         overwrite(REJECTED_SONGS, lacking(records, "song_id", "artist_id")),
-    )
+    ]
 
 
-def _load_plays(log_source: str, warehouse: Warehouse) -> None:
-    parsed = parse_log_lines(read_lines(warehouse.spark, log_source, ".json"))
-    needed = parsed.where(is_play() | present("reason"))
-    events, broken = _parse_once(with_unique_id(needed, "event_id"))
+def _fill_plays(warehouse: Warehouse) -> list[Change]:
+    events = warehouse.read(STAGING_EVENTS)
     played = facts.loadable_plays(events).withColumns(
         {"songplay_id": F.col("event_id"), "time_id": F.col("event_id")}
     )
     index = facts.catalog_index(warehouse.read(SONGS), warehouse.read(ARTISTS))
-    warehouse.commit(
+    return [
         overwrite(USERS, dimensions.users_from_plays(events)),
         overwrite(TIME_PER_PLAY, dimensions.time_rows(played, "monday", "time_id")),
         overwrite(SONGPLAYS, facts.resolve(played, index)),
-        overwrite(REJECTED_LOG_LINES, broken),
         overwrite(REJECTED_EVENTS, lacking(plays(events), "ts", "user_id")),
-    )
-
-
-def _parse_once(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable and the broken records, kept in scratch so that no table parses them again."""
-    stored = materialize(parsed, "parsed")
-    return stored.where(F.col("reason").isNull()), stored.where(present("reason"))
+    ]

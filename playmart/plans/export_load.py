@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.model import query_tables
 from playmart.model.query_tables import QUERY_TABLES, REJECTED_EXPORT_ROWS
 from playmart.operators.rows import present
 from playmart.schemas import REJECTED_CSV_RECORDS, Table
+from playmart.sinks.changes import overwrite
 from playmart.sinks.database import Database
 from playmart.sinks.event_file import EVENT_FILE_COLUMNS, read_event_file, write_event_file
-from playmart.sinks.warehouse import Warehouse, overwrite
+from playmart.sinks.warehouse import Warehouse
 from playmart.sources.csv_records import read_export
 
 log = logging.getLogger(__name__)

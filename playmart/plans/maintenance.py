@@ -1,4 +1,4 @@
-"""Jobs that look after a stored warehouse: reset, duplicate removal, layout and compaction."""
+"""Jobs that look after a stored warehouse: reset, removal of duplicates, repair and layout."""
 
 from __future__ import annotations
 
@@ -7,18 +7,28 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import FirstWeekday
 from playmart.model import dimensions
+from playmart.operators.joins import known_to, lookup_join, unknown_to
+from playmart.operators.keys import highest_id, with_unique_id
+from playmart.operators.rows import present, stack
 from playmart.schemas import (
     ARTISTS,
     DIMENSIONS,
     KEYED_ARTISTS,
     KEYED_USERS,
+    SONGPLAY_FIELDS,
     SONGPLAYS,
+    SONGS,
+    TIME,
     USERS,
     WAREHOUSE_TABLES,
+    Partitioning,
+    Table,
 )
+from playmart.sinks.changes import Change, append, overwrite
 from playmart.sinks.database import Database
-from playmart.sinks.warehouse import Warehouse, overwrite
+from playmart.sinks.warehouse import Warehouse
 
 
 def reset_warehouse(spark: SparkSession, name: str, parent: str | None = None) -> Database:
@@ -36,15 +46,69 @@ def remove_duplicates(warehouse: Warehouse) -> None:
     )
 
 
+def remove_repeated_plays(warehouse: Warehouse) -> None:
+    """Of fact rows that differ only in their id, keep the one with the lowest id."""
+    first_loaded = (
+        warehouse.read(SONGPLAYS)
+        .groupBy(*SONGPLAY_FIELDS)
+        .agg(F.min("songplay_id").alias("songplay_id"))
+    )
+    warehouse.commit(overwrite(SONGPLAYS, first_loaded))
+
+
+def repair_dimensions(
+    warehouse: Warehouse,
+    events: DataFrame,
+    records: DataFrame,
+    first_weekday: FirstWeekday = "sunday",
+) -> DataFrame:
+    """Add the dimension rows that the fact refers to in vain, wherever their values are known.
+
+    Times are worked out; users, songs and artists come from the staged ``events`` and song
+    ``records``. A key that those do not have gets no placeholder, which would keep a later load
+    from inserting its real row. Returns each key that was missing and whether it is ``repaired``.
+    """
+    songplays = warehouse.read(SONGPLAYS)
+    missing = {
+        table.name: unknown_to(
+            songplays.select(*table.key).dropna().distinct(), warehouse.read(table), table.key
+        )
+        for table in DIMENSIONS
+    }
+
+    def fill(table: Table, staged: DataFrame, helper_key: str | None = None) -> Change:
+        rows = known_to(staged, missing[table.name], table.key)
+        if helper_key:
+            rows = with_unique_id(rows, helper_key, highest_id(warehouse.read(table), helper_key))
+        return append(table, rows)
+
+    def outcome(table: Table) -> DataFrame:
+        stored = warehouse.read(table).select(*table.key, F.lit(True).alias("repaired")).distinct()
+        return lookup_join(missing[table.name], stored, table.key).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(*table.key).cast("string").alias("key_value"),
+            present("repaired").alias("repaired"),
+        )
+
+    warehouse.commit(
+        fill(KEYED_USERS, dimensions.latest_users(events), "user_key"),
+        fill(SONGS, dimensions.first_songs(records)),
+        fill(KEYED_ARTISTS, dimensions.first_artists(records), "artist_key"),
+        append(TIME, dimensions.time_rows(missing[TIME.name].toDF("ts"), first_weekday)),
+    )
+    return stack(map(outcome, DIMENSIONS))
+
+
 def apply_layout(warehouse: Warehouse, slices: int = 16) -> None:
     """Rewrite the star: the fact in slices by location and sorted by level, dimensions by key.
 
     A location lies in exactly one slice. A slice is written by as many tasks as its size calls
-    for, so a busy location makes more files and not one slow task.
+    for, so a busy location makes more files and not one slow task. Only the star's own columns
+    are kept, so plays that still wait for their song should be rematched first.
     """
     fact = replace(
         SONGPLAYS,
-        partition_by=f"pmod(xxhash64(location), {slices:d})",
+        partition_by=Partitioning("slice", f"pmod(xxhash64(location), {slices:d})"),
         sort_by=("level", "location", "songplay_id"),
     )
     tables = [fact, *(replace(table, sort_by=table.key) for table in DIMENSIONS)]
@@ -56,7 +120,17 @@ def fact_placement(warehouse: Warehouse) -> DataFrame:
     path = F.col("_metadata.file_path")
     return warehouse.read(SONGPLAYS).select(
         "*",
-        F.regexp_extract(path, r"/part=(\d+)/[^/]+$", 1).try_cast("int").alias("slice_id"),
+        F.regexp_extract(path, r"/slice=(\d+)/[^/]+$", 1).try_cast("int").alias("slice_id"),
         F.substring_index(path, "/", -2).alias("file_name"),
         F.col("_metadata.row_index").alias("row_in_file"),
     )
+
+
+def compact(warehouse: Warehouse, *tables: Table) -> None:
+    """Rewrite tables that streams have left in many small files. Their rows stay the same."""
+
+    def in_full_files(table: Table) -> DataFrame:
+        rows = warehouse.read(table)
+        return rows if table.sort_by else rows.hint("rebalance")
+
+    warehouse.commit(*(overwrite(table, in_full_files(table)) for table in tables))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from playmart.model import query_tables
 from playmart.model.events import days_late
 from playmart.operators.rows import stack
-from playmart.plans import append_load, archive, maintenance, rematch
+from playmart.plans import append_load, archive, maintenance, songplays
 from playmart.plans.staged_load import STAR_STEPS
 from playmart.plans.steps import run_steps
 from playmart.schemas import (
     ARTISTS,
     DELIVERED_EVENTS,
     EVENT_EXPORT,
+    SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
@@ -26,12 +27,17 @@ from playmart.schemas import (
     Table,
 )
 from playmart.scratch import scratch_folder
-from playmart.sinks.warehouse import Warehouse, overwrite
+from playmart.sinks.changes import overwrite
+from playmart.sinks.warehouse import Warehouse
 from playmart.sources.tables import read_table, working_copy
 
 
 def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged rows on top of the stored star, and count what each table gained."""
+    """Load the staged rows on top of the stored star, and count what each table gained.
+
+    Unknown songs and artists are inserted first, so that the new plays can resolve to them. Users
+    are upserted, and times and plays appended.
+    """
     return append_load.append_load(
         working_copy(spark, data_dir, *STAR),
         read_table(spark, data_dir, STAGING_EVENTS),
@@ -41,7 +47,11 @@ def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_staged_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the staged load after its dimensions, resume it, and count the rows of the star."""
+    """Rehearse a recovery: stop the staged load after its dimensions, then start it again.
+
+    The second start skips the committed step. Returns the row count of each table of the star,
+    which is that of an unbroken run.
+    """
     stopped = working_copy(spark, data_dir, STAGING_EVENTS, STAGING_SONGS)
     run_steps(stopped, "trial", STAR_STEPS, stop_after="dimensions")
     resumed = Warehouse(spark, stopped.root)
@@ -55,19 +65,28 @@ def star_staged_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the staged plays into the stored users, and show what happened to each user."""
+    """Upsert the staged plays into the stored users, and show what happened to each user.
+
+    Unknown users are inserted. Known ones keep their names and take only the latest level.
+    """
     warehouse = working_copy(spark, data_dir, USERS)
     return append_load.merge_users(warehouse, read_table(spark, data_dir, STAGING_EVENTS))
 
 
 def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged song records into the stored catalog, and show what was inserted."""
+    """Merge the staged song records into the stored catalog, without touching known ids.
+
+    Returns every merged song with its artist's name, and whether either of them is new.
+    """
     warehouse = working_copy(spark, data_dir, SONGS, ARTISTS)
     return append_load.merge_catalog(warehouse, read_table(spark, data_dir, STAGING_SONGS))
 
 
 def dimension_duplicates_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the stored artists and users of duplicates, and list the rows that remain."""
+    """Clean the stored artists and users of duplicates, and list the rows that remain.
+
+    The last inserted row of each id stays. The helper keys that told the order are dropped.
+    """
     warehouse = working_copy(spark, data_dir, ARTISTS, USERS)
     maintenance.remove_duplicates(warehouse)
     return stack(
@@ -78,15 +97,45 @@ def dimension_duplicates_delete(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def repeated_plays_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored fact of plays that were loaded more than once, and return what remains.
+
+    A delivery that is loaded twice gets new ids, so no key check finds it and every report counts
+    it double. The row with the lowest id stays.
+    """
+    warehouse = working_copy(spark, data_dir, SONGPLAYS)
+    maintenance.remove_repeated_plays(warehouse)
+    return warehouse.read(SONGPLAYS)
+
+
+def dimension_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the dimension rows that stored plays refer to but that were never loaded.
+
+    One row per missing key, telling whether the calendar or the staged rows could supply it.
+    """
+    return maintenance.repair_dimensions(
+        working_copy(spark, data_dir, *STAR),
+        read_table(spark, data_dir, STAGING_EVENTS),
+        read_table(spark, data_dir, STAGING_SONGS),
+    )
+
+
 def songplays_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the star in its declared layout, and show where each fact row went."""
+    """Write the star in its declared layout, and show the slice, file and position of each play.
+
+    The fact is sliced by location and sorted by level, and the dimensions are sorted by key, so
+    that filters on those columns skip most files.
+    """
     warehouse = working_copy(spark, data_dir, *STAR)
     maintenance.apply_layout(warehouse)
     return maintenance.fact_placement(warehouse)
 
 
 def event_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the punctual events by day, backfill the late ones, and count both per day."""
+    """Archive the punctual events by the day they happened, then add the late ones to their days.
+
+    One row per day of the archive, with how many of its rows came late and how late.
+    """
     events = read_table(spark, data_dir, DELIVERED_EVENTS)
     folder = scratch_folder(spark, "archive")
     late = F.coalesce(days_late() > 0, F.lit(False))
@@ -96,26 +145,38 @@ def event_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_song_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load plays against the stored catalog, then list those that the staged songs fill in."""
+    """Load plays against the stored catalog, then list those that the staged songs fill in.
+
+    Songs are often delivered after their first plays. Plays that were resolved never change.
+    """
     warehouse = working_copy(spark, data_dir, SONGS, ARTISTS)
     events = read_table(spark, data_dir, STAGING_EVENTS)
-    warehouse.commit(rematch.new_songplays(events, warehouse.read(SONGS), warehouse.read(ARTISTS)))
-    filled_in = rematch.rematch(warehouse, read_table(spark, data_dir, STAGING_SONGS))
+    warehouse.commit(songplays.new_songplays(warehouse, events))
+    filled_in = songplays.rematch(warehouse, read_table(spark, data_dir, STAGING_SONGS))
     return filled_in.select("event_id", "start_time", "song_id", "artist_id")
 
 
 def songs_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table that tells which song was heard at an item of a session."""
+    """Write the table that tells which song was heard at an item of a session, and return it.
+
+    It is sorted by session, item and song. The last exported row of each such key wins.
+    """
     return _write_query_table(spark, data_dir, query_tables.SONGS_PER_SESSION)
 
 
 def user_songs_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table that lists what a user heard in a session."""
+    """Write the table that lists what a user heard in a session, and return it.
+
+    It is sorted by user, session and item. The last exported row of each such key wins.
+    """
     return _write_query_table(spark, data_dir, query_tables.USER_SONGS_PER_SESSION)
 
 
 def users_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table that lists every listener of a title once."""
+    """Write the table that lists every listener of a title once, and return it.
+
+    It is sorted by title and user. The last exported row of each such key gives the name.
+    """
     return _write_query_table(spark, data_dir, query_tables.USERS_PER_SONG)
 
 

@@ -27,8 +27,9 @@ from playmart.schemas import (
     TIME,
     USERS,
 )
+from playmart.sinks.changes import Change, overwrite
 from playmart.sinks.database import open_warehouse
-from playmart.sinks.warehouse import Change, Warehouse, overwrite
+from playmart.sinks.warehouse import Warehouse
 
 # Between two steps a user has a row per state, with helper columns that tell when it was last seen.
 _USER_VERSIONS = USERS.with_columns(ts="bigint", event_id="bigint")
@@ -62,7 +63,7 @@ def load_staged(spark: SparkSession, config: StagedLoadConfig) -> Verdict:
         ]
 
     warehouse = open_warehouse(spark, config.target)
-    run_steps(warehouse, config.load_id, {"staging": stage, **STAR_STEPS})
+    run_steps(warehouse, f"staged/{config.load_id}", {"staging": stage, **STAR_STEPS})
     return judge(audit(warehouse.read, dimensions_only=True))
 
 

@@ -11,23 +11,26 @@ from playmart.schemas import (
     STAGED_SONG_FILES,
     STAGING_EVENTS,
 )
-from playmart.sinks.warehouse import Change, overwrite
+from playmart.sinks.changes import Change, overwrite
 from playmart.sources.files import read_lines
 from playmart.sources.json_records import LOG_KEYS, parse_log_lines, read_log_keys, read_songs
 
 
-def stage_events(spark: SparkSession, log_source: str, json_paths: str | None = None) -> Change:
-    """Stage every line under ``log_source`` and quarantine the broken ones, in one pass.
+def stage_events(
+    spark: SparkSession, log_source: str, json_paths: str | None = None, suffix: str = ""
+) -> Change:
+    """Stage the lines of all files that end in ``suffix``, and quarantine the broken ones.
 
     ``json_paths`` locates a positional list that maps log keys to columns; without one, each
-    column is filled from its camel-case key. Pass the result to ``Warehouse.commit``.
+    column is filled from its camel-case key. Pass the result to ``Warehouse.commit``, which fills
+    both tables in one pass.
     """
     keys = read_log_keys(spark, json_paths) if json_paths else LOG_KEYS
-    parsed = parse_log_lines(read_lines(spark, log_source), keys)
+    parsed = parse_log_lines(read_lines(spark, log_source, suffix), keys)
     return overwrite(STAGING_EVENTS, with_unique_id(parsed, "event_id"), rejects=REJECTED_LOG_LINES)
 
 
-def stage_songs(spark: SparkSession, song_source: str) -> Change:
-    """Stage every one-object file under ``song_source`` and quarantine the broken ones."""
-    parsed = with_unique_id(read_songs(spark, song_source), "stage_song_id")
+def stage_songs(spark: SparkSession, song_source: str, suffix: str = "") -> Change:
+    """Stage all one-object files that end in ``suffix``, and quarantine the broken ones."""
+    parsed = with_unique_id(read_songs(spark, song_source, suffix), "stage_song_id")
     return overwrite(STAGED_SONG_FILES, parsed, rejects=REJECTED_SONG_FILES)

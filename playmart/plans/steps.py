@@ -10,7 +10,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from playmart.sinks.warehouse import Change, Warehouse
+from playmart.sinks.changes import Change
+from playmart.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

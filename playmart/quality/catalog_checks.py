@@ -88,7 +88,8 @@ def unmatched_tracks(events: DataFrame, records: DataFrame) -> DataFrame:
     """Each played track that no record matches exactly, with the reason and its plays."""
     entries = catalog_entries(records)
     tracks = unknown_to(played_tracks(events), entries, LOOKUP_KEY)
-    for flag, key in {"paired": ["artist", "song"], "named": ["artist"], "titled": ["song"]}.items():
+    partial_keys = {"paired": ["artist", "song"], "named": ["artist"], "titled": ["song"]}
+    for flag, key in partial_keys.items():
         known = entries.select(*key).distinct().withColumn(flag, F.lit(True))
         tracks = lookup_join(tracks, known, key)
     reason = (

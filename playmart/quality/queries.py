@@ -5,13 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.quality import catalog_checks, feed_checks, star_checks
+from playmart.operators.rows import stack
+from playmart.quality import catalog_checks, delivery_checks, feed_checks, star_checks
 from playmart.schemas import (
+    DELIVERED_EVENTS,
     EVENT_EXPORT,
     LOG_LINES,
     SONG_FILES,
     SONGPLAYS,
+    SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
 )
@@ -19,83 +23,182 @@ from playmart.sources.tables import read_table
 
 
 def resolved_play_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the load resolved at least one play, and how many it missed."""
+    """Check that the load resolved at least one play, which fails if the catalog was missing.
+
+    One row, with the numbers of plays that have both ids, only one, or none.
+    """
     return star_checks.resolved_plays(read_table(spark, data_dir, SONGPLAYS))
 
 
 def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct keys of the staging tables against the rows of the stored dimensions."""
+    """Check that users, songs and artists each have as many rows as there are staged keys.
+
+    Gaps and surpluses can cancel out, so the keys that only one side has are counted as well.
+    """
     return star_checks.completeness(partial(read_table, spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that occur more than once in the four stored dimensions."""
+    """List the keys that occur more than once in a dimension, where they would multiply joins.
+
+    A key with one version has mere copies; with more, its rows disagree.
+    """
     return star_checks.duplicate_keys(partial(read_table, spark, data_dir))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values in the fact table that no dimension row backs."""
+    """List the user, song, artist and time values in the fact that no dimension row backs.
+
+    One row per column and value, with the plays that an inner join would lose.
+    """
     return star_checks.orphans(partial(read_table, spark, data_dir))
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that would break each required column of the star."""
+    """Before a load, count the staged rows that would leave a required column of the star null.
+
+    One row per required column. An empty string is a value.
+    """
     return star_checks.required_columns(*_staged(spark, data_dir))
 
 
 def warehouse_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, duplicate, foreign-key and resolved-play checks; the verdict is logged."""
+    """Run the completeness, duplicate, foreign-key and resolved-play checks as one report.
+
+    One row per check and subject, with its violations. All checks run even if some fail, and the
+    overall verdict is logged.
+    """
     return star_checks.judge(star_checks.audit(partial(read_table, spark, data_dir))).findings
 
 
 def json_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log lines and song files that cannot be loaded, with the reason."""
+    """List the log lines and song files that cannot be loaded, so that they can be sent again.
+
+    Each comes with its place, its whole text and the reason: it is not one JSON object, or a number
+    field holds something else.
+    """
     return feed_checks.json_rejects(
         read_table(spark, data_dir, LOG_LINES), read_table(spark, data_dir, SONG_FILES)
     )
 
 
 def export_number_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of exported plays that do not convert to numbers."""
+    """List the ids and lengths of exported plays that are not the numbers a query table needs.
+
+    One row per row and field, telling whether the value is missing, empty or malformed.
+    """
     return feed_checks.number_rejects(read_table(spark, data_dir, EVENT_EXPORT))
 
 
 def query_table_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many plays each query table's key overwrites, and how large its groups grow."""
+    """Test the design of the three query tables against the exported plays.
+
+    One row per table: how many plays its key would overwrite, and how many rows its largest group
+    would hold.
+    """
     return feed_checks.query_table_keys(read_table(spark, data_dir, EVENT_EXPORT))
 
 
 def export_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session items on which the CSV export and the JSON log disagree."""
+    """List the items of exported sessions on which the CSV export and the JSON log disagree.
+
+    An item is either in one feed only, or differs in the fields that its row names.
+    """
     return feed_checks.reconcile_export(
         read_table(spark, data_dir, EVENT_EXPORT), read_table(spark, data_dir, STAGING_EVENTS)
     )
 
 
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs and artists whose records disagree, so that keeping one record loses information."""
+    """List the songs and artists whose records disagree, where keeping one loses information.
+
+    One row per id and attribute, with how many records differ from the first one.
+    """
     return catalog_checks.conflicts(read_table(spark, data_dir, STAGING_SONGS))
 
 
 def staged_records_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged records and songs per artist id, to account for the rows of the artists table."""
+    """Count the staged records and songs of each artist id, to account for the artists table.
+
+    Records without an artist id form a row of their own.
+    """
     return catalog_checks.records_per_artist(read_table(spark, data_dir, STAGING_SONGS))
 
 
 def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How matching name and title separately inflates play counts, per location and level."""
+    """Show what the exact and the loose match would each make of the same plays.
+
+    One row per location and level: the plays that each rule resolves, and the fact rows that the
+    loose rule would inflate them to.
+    """
     return catalog_checks.compare_match_rules(*_staged(spark, data_dir))
 
 
 def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why plays find no song in the catalog, and how many plays each gap costs."""
+    """Explain why plays find no song, so that the costliest gaps in the catalog are closed first.
+
+    One row per unmatched artist, title and length, with its plays and the part that failed.
+    """
     return catalog_checks.unmatched_tracks(*_staged(spark, data_dir))
 
 
 def ambiguous_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names, titles and full lookup keys that point to several ids."""
+    """List the names, titles and full lookup keys that point to several ids.
+
+    These are where the exact match has to pick one and the loose match multiplies rows. Each comes
+    with the number of plays that it affects.
+    """
     return catalog_checks.ambiguous_keys(*_staged(spark, data_dir))
 
 
+def mispaired_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where the fact pairs a song with an artist whom the catalog does not credit for it.
+
+    The loose match does this when artists share a name or songs a title. One row per pair.
+    """
+    return star_checks.mispaired_plays(
+        read_table(spark, data_dir, SONGPLAYS), read_table(spark, data_dir, SONGS)
+    )
+
+
+def unread_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the JSON keys that are delivered but never loaded, as a warning of schema drift.
+
+    One row per feed and key, with the known key that it may be a misspelling of.
+    """
+    return delivery_checks.unread_keys(
+        read_table(spark, data_dir, LOG_LINES), read_table(spark, data_dir, SONG_FILES)
+    )
+
+
+def overlapping_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the log files that repeat lines of another file, and would load those events twice.
+
+    One row per such file, with its lines and how many of them an earlier file has too.
+    """
+    return delivery_checks.overlapping_files(read_table(spark, data_dir, LOG_LINES))
+
+
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which far fewer or far more events than usual were delivered, or none.
+
+    One row per delivery day, compared with the median of the week before it.
+    """
+    return delivery_checks.daily_volumes(read_table(spark, data_dir, DELIVERED_EVENTS))
+
+
+def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the staging tables, to see what a load is about to take in.
+
+    One row per column: nulls, empty and padded text, the longest text and the range of numbers.
+    """
+    return stack(
+        delivery_checks.column_profile(read_table(spark, data_dir, table)).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table in (STAGING_EVENTS, STAGING_SONGS)
+    )
+
+
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, STAGING_EVENTS), read_table(spark, data_dir, STAGING_SONGS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.model.events import plays
-from playmart.operators.joins import unknown_to
+from playmart.operators.joins import lookup_join, unknown_to
 from playmart.operators.keys import key_census, repeated_keys
 from playmart.operators.rows import present, stack
 from playmart.schemas import (
@@ -115,6 +115,21 @@ def orphans(read: TableReader) -> DataFrame:
     return stack(map(missing_from, _DIMENSIONS))
 
 
+def mispaired_plays(songplays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The pairs of song and artist in the fact where the catalog credits the song to others only.
+
+    Foreign keys cannot show these, because each of the two ids is valid by itself.
+    """
+    ids = ["song_id", "artist_id"]
+    pairs = (
+        songplays.where(present(*ids))
+        .groupBy(*ids)
+        .agg(F.count("*").alias("plays"), F.min("songplay_id").alias("first_songplay_id"))
+    )
+    credited = songs.groupBy("song_id").agg(F.min("artist_id").alias("credited_artist_id"))
+    return lookup_join(unknown_to(pairs, songs, ids), credited, ["song_id"], "inner")
+
+
 def required_columns(events: DataFrame, records: DataFrame) -> DataFrame:
     """Before a load: how many staged rows would leave each required column of the star null."""
     from_plays = {

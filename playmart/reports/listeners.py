@@ -32,13 +32,14 @@ def listening_profiles(events: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
     )
     credited = present("artist")
+    most_played_first = F.when(credited, F.struct(-F.col("plays"), "artist"))
     taste = per_artist.groupBy("user_id").agg(
         F.sum("plays").alias("plays"),
         F.sum(F.when(credited, F.col("tracks")).otherwise(0)).alias("tracks"),
         total_seconds("length").alias("seconds"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.min_by("artist", F.when(credited, F.struct(-F.col("plays"), "artist"))).alias("top_artist"),
+        F.min_by("artist", most_played_first).alias("top_artist"),
     )
     visits = (
         played.select("user_id", "session_id", epoch_day(F.col("ts")).alias("day"))

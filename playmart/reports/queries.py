@@ -15,126 +15,198 @@ from playmart.schemas import (
     TIME,
 )
 from playmart.scratch import scratch_folder
-from playmart.sinks.warehouse import Warehouse, append
+from playmart.sinks.changes import append
+from playmart.sinks.warehouse import Warehouse
 from playmart.sources.tables import read_table
 
 
 def played_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct songs that occur in the fact table, in order."""
+    """List the distinct song ids of the fact in ascending order.
+
+    A final null row shows that some plays are unresolved.
+    """
     return star.played_song_ids(read_table(spark, data_dir, SONGPLAYS))
 
 
 def plays_by_location_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays per location and subscription level."""
+    """Count plays per location and subscription level, to show where listeners pay.
+
+    Rows are sorted by level, descending. Plays without a level are listed but count as 0.
+    """
     return star.plays_by_location_level(read_table(spark, data_dir, SONGPLAYS))
 
 
 def song_drilldown(
     spark: SparkSession, data_dir: str, song_id: str = "SOJWVWMY7E5D0C052F"
 ) -> DataFrame:
-    """Every play of one song, with the details of the song and its artist."""
+    """Show every play of one song, with the details of the song and of the play's artist.
+
+    Repeated dimension rows do not multiply plays, and missing ones do not hide any.
+    """
     tables = (read_table(spark, data_dir, table) for table in (SONGPLAYS, SONGS, KEYED_ARTISTS))
     return star.plays_of_song(*tables, song_id)
 
 
+def artist_overview(spark: SparkSession, data_dir: str, artist_id: str | None = None) -> DataFrame:
+    """Show each artist's details with their number of songs, plays and listeners.
+
+    Give ``artist_id`` to look up a single artist.
+    """
+    tables = (read_table(spark, data_dir, table) for table in (KEYED_ARTISTS, SONGS, SONGPLAYS))
+    overview = star.artist_overview(*tables)
+    return overview if artist_id is None else overview.where(overview["artist_id"] == artist_id)
+
+
 def users_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The first rows that were inserted into the users dimension."""
+    """Preview the users dimension by the rows that were inserted first."""
     return read_table(spark, data_dir, KEYED_USERS).orderBy("user_key", "user_id").limit(rows)
 
 
 def time_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The earliest rows of the time dimension."""
+    """Preview the time dimension by its earliest rows."""
     return read_table(spark, data_dir, TIME).orderBy("start_time").limit(rows)
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most played artists of each listener location."""
+    """Chart the five most played artists of each listener location.
+
+    The share is of the location's plays that have an artist id. Ties go to the lesser id.
+    """
     return star.top_artists_by_location(
         read_table(spark, data_dir, SONGPLAYS), read_table(spark, data_dir, KEYED_ARTISTS)
     )
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When people listen: plays by weekday, hour, gender and level."""
+    """Show when people listen: plays and listeners by weekday, hour, gender and level.
+
+    Plays whose time or user is not in its dimension count under null, so the total is that of the
+    fact.
+    """
     tables = (read_table(spark, data_dir, table) for table in (SONGPLAYS, TIME, KEYED_USERS))
     return star.plays_by_weekday_hour(*tables)
 
 
 def catalog_reach_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the stored catalog is ever played, per release decade."""
+    """Show how much of the stored catalog is ever played, per release decade.
+
+    Songs whose year is unknown are counted under a null decade.
+    """
     return star.reach_by_decade(
         read_table(spark, data_dir, SONGS), read_table(spark, data_dir, SONGPLAYS)
     )
 
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each resolved song, the ten songs that most often share a session with it."""
+    """Find for each resolved song the ten songs that most often share a session with it.
+
+    The overlap relates the shared sessions to those that hold either song, which discounts hits.
+    """
     return star.played_together(read_table(spark, data_dir, SONGPLAYS))
 
 
 def top_songs_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played tracks of every week, whether or not the catalog knows them."""
+    """Chart the ten most played tracks of every week, whether or not the catalog knows them.
+
+    Weeks start on Monday, UTC. Each entry has its listeners and its position a week earlier.
+    """
     return trends.weekly_chart(_events(spark, data_dir))
 
 
 def plays_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, listeners and played seconds by day, month, year and overall."""
+    """Total plays, paid plays, listeners and seconds by UTC day, month, year and overall.
+
+    Listeners are distinct within each period, so unlike the other figures they do not add up.
+    """
     return trends.calendar_totals(_events(spark, data_dir))
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, 7-day and 28-day active listeners for every day."""
+    """Count new, daily, 7-day and 28-day active listeners for every day with plays.
+
+    The counts are exact, and each span ends on the row's UTC day.
+    """
     return trends.active_users(_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each week's first-time listeners that plays again in later weeks."""
+    """Show what share of each week's first-time listeners plays again in each later week.
+
+    A listener who returns after a pause counts again.
+    """
     return trends.cohort_retention(_events(spark, data_dir))
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's volume, variety, active days and favourite artist."""
+    """Summarize each user's listening in one row: volume, variety, span and favourite artist.
+
+    Logged-out plays belong to nobody and are left out.
+    """
     return listeners.listening_profiles(_events(spark, data_dir))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's periods of free and paid subscription."""
+    """Recover each user's periods of free and paid subscription, which the users table overwrites.
+
+    One numbered row per unbroken period. It ends where the next begins; the last one is open.
+    """
     return listeners.level_history(_events(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free listeners on their way through the upgrade pages to a first paid play."""
+    """Follow free listeners through the offer and the submitted upgrade to a first paid play.
+
+    One row per user who played for free, with the time at which each stage was first reached.
+    """
     return listeners.upgrade_funnel(_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session's span, plays, entry and exit page, and lost or repeated items."""
+    """Summarize every app session in one row: its span, plays, users, and entry and exit page.
+
+    The items of a session are numbered, so the row also tells how many were lost or sent twice.
+    """
     return sessions.session_summaries(_events(spark, data_dir))
 
 
 def logged_out_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged-out events, credited to the user signed in around them in the same session."""
+    """Credit each logged-out event to the user who was signed in around it in the same session.
+
+    The closest earlier user is preferred to a later one, and ``basis`` tells which was found.
+    """
     return sessions.attribute_logged_out(_events(spark, data_dir))
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which track follows which within sessions, with the chance of each next track."""
+    """Count which track follows which within sessions, with the chance of each next track.
+
+    Other pages between two plays do not break the sequence, and a redelivered item counts once.
+    """
     return sessions.song_transitions(_events(spark, data_dir))
 
 
 def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists scored by how listening flows to them from other artists."""
+    """Score artists by how listening flows to them from other artists within sessions.
+
+    The score is a weighted PageRank after twenty iterations, and all scores sum to 1.
+    """
     return sessions.artist_flow(_events(spark, data_dir))
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct keys of the staging tables: a cheap completeness figure."""
+    """Estimate the distinct users, sessions, times, songs and artists of the staging tables.
+
+    This takes one scan and shuffles no keys, so it suits loads too large for an exact check.
+    """
     records = read_table(spark, data_dir, STAGING_SONGS)
     return estimates.key_counts(_events(spark, data_dir), records)
 
 
 def approx_listeners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated listeners per location and period, answered from stored daily sketches."""
+    """Estimate each location's distinct listeners per day, week and month.
+
+    A small sketch is stored per day and location, and all periods are answered from those alone.
+    """
     store = Warehouse(spark, scratch_folder(spark, "sketches"))
     daily = estimates.daily_listeners(_events(spark, data_dir))
     store.commit(append(estimates.DAILY_LISTENERS, daily))
@@ -142,12 +214,18 @@ def approx_listeners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail lengths of played songs per month and level."""
+    """Estimate the median, 90th and 99th percentile of the played lengths per month and level.
+
+    Each estimate is a length that was really played.
+    """
     return estimates.length_quantiles(_events(spark, data_dir))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks that draw at least a thousandth of all plays, with estimated counts."""
+    """Find the tracks that draw at least a thousandth of all plays, with estimated counts.
+
+    None of them is missed, and the long tail of tracks is never shuffled.
+    """
     return estimates.heavy_tracks(_events(spark, data_dir))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.model.dimensions import current_artists
 from playmart.model.events import listener
 from playmart.operators.cooccurrence import top_companions
 from playmart.operators.dedup import keep_first, keep_last, nulls_last
@@ -42,6 +43,22 @@ def plays_of_song(
     )
 
 
+def artist_overview(artists: DataFrame, songs: DataFrame, songplays: DataFrame) -> DataFrame:
+    """Each stored artist's current row, with their songs in the catalog, plays and listeners."""
+    catalog = songs.groupBy("artist_id").agg(F.count_distinct("song_id").alias("songs"))
+    heard = (
+        songplays.where(present("artist_id"))
+        .groupBy("artist_id")
+        .agg(F.count("*").alias("plays"), F.count_distinct(listener()).alias("listeners"))
+    )
+    return (
+        current_artists(artists)
+        .join(catalog, "artist_id", "left")
+        .join(heard, "artist_id", "left")
+        .fillna(0, ["songs", "plays", "listeners"])
+    )
+
+
 def top_artists_by_location(songplays: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played artists of each location, with their share of its resolved plays."""
     counts = (

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+
+class Partitioning(NamedTuple):
+    """One folder ``name=value`` for each value of an integer SQL ``expression``."""
+
+    name: str
+    expression: str
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table: its columns and how its files are arranged.
 
-    ``key`` identifies a row for upserts. ``partition_by`` is an integer SQL expression whose
-    values each get a folder, so that a job can read or replace some of them alone. ``sort_by``
-    orders the rows across and within files, so that filters on its leading columns skip files.
+    ``key`` identifies a row for upserts. ``partition_by`` divides the rows into folders, so that a
+    job can read or replace some of them alone. ``sort_by`` orders the rows across and within files,
+    so that filters on its leading columns skip files.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
-    partition_by: str | None = None
+    partition_by: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -34,9 +42,9 @@ class Table:
         return replace(self, columns={**self.columns, **columns})
 
 
-def by_day(millis: str) -> str:
-    """A ``partition_by`` that numbers the UTC days of a column of epoch milliseconds."""
-    return f"({millis} - pmod({millis}, 86400000)) div 86400000"
+def by_day(millis: str) -> Partitioning:
+    """One partition per UTC day of a column of epoch milliseconds."""
+    return Partitioning("epoch_day", f"{millis} div 86400000 - int({millis} % 86400000 < 0)")
 
 
 SECONDS = "decimal(10,5)"
@@ -161,3 +169,10 @@ REJECTED_SONG_FILES = Table("rejected_song_files", _RAW_REJECT)
 REJECTED_CSV_RECORDS = Table("rejected_csv_records", {**_RAW_REJECT, "position": "bigint"})
 REJECTED_EVENTS = Table("rejected_events", {**STAGING_EVENTS.columns, "reason": "string"})
 REJECTED_SONGS = Table("rejected_songs", {**STAGING_SONGS.columns, "reason": "string"})
+QUARANTINE = (
+    REJECTED_LOG_LINES,
+    REJECTED_SONG_FILES,
+    REJECTED_CSV_RECORDS,
+    REJECTED_EVENTS,
+    REJECTED_SONGS,
+)

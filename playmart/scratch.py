@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.filesystem import unique_name
+from playmart.filesystem import remove_at_exit, unique_name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -17,11 +17,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back.
 
-    This cuts the lineage and gives the optimizer a measured size to plan joins with.
+    This cuts the lineage and gives the optimizer a measured size to plan joins with. The table is
+    a new folder, which lasts until the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

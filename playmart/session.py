@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Past 2,000 reducers Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Song folders branch 26 ways, and by default only more than 32 are listed by the executors.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

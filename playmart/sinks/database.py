@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from playmart.filesystem import unique_name
 from playmart.operators.rows import stack
 from playmart.schemas import Table
-from playmart.sinks.warehouse import Change, Warehouse
+from playmart.sinks.changes import Change
+from playmart.sinks.warehouse import Warehouse
 
 
 class Database(Warehouse):
@@ -34,7 +35,10 @@ class Database(Warehouse):
     def recreate(cls, spark: SparkSession, name: str, parent: str | None = None) -> Database:
         """Have the catalog drop the database with all that it holds, and create it anew."""
         spark.sql(f"DROP DATABASE IF EXISTS {_quoted(name)} CASCADE")
-        return cls(spark, name, parent)
+        database = cls(spark, name, parent)
+        # A catalog that lives only as long as its session leaves the folder of a database behind.
+        database.clear()
+        return database
 
     def create_tables(self, *tables: Table) -> None:
         """Declare the tables that the catalog lacks; existing ones stay as they are."""
@@ -58,8 +62,6 @@ class Database(Warehouse):
         return stack(_describe(name, self.table(name)) for name in self.table_names())
 
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
-        if any(change.by_key for change in changes):
-            raise ValueError("Catalog tables cannot hide superseded rows: upsert into a Warehouse.")
         super().commit(*changes, progress=progress)
         for change in changes:
             self.refresh(*filter(None, [change.table, change.rejects]))
@@ -83,6 +85,10 @@ class Database(Warehouse):
             self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table.name)}")
         super().drop(*tables)
 
+    def _merge_is_due(self, change: Change) -> bool:
+        """SQL users read the files as they are, so no superseded row may stay in them."""
+        return change.mode == "upsert"
+
     def _identifier(self, table_name: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(table_name)}"
 

@@ -1,17 +1,21 @@
 """Parquet tables that jobs change whole or not at all.
 
 Plain Parquet has no transactions, and a job cannot overwrite a table that it is reading. So every
-write goes to a new folder, and one small record under ``_commits`` then names the folders that make
-up each table. Readers follow the newest record: they never see a failed or unfinished job, and a
-DataFrame that was read earlier stays valid. Nothing is ever deleted here.
+write goes to a new folder under ``data``, and one small record under ``_commits`` then names the
+folders that make up each table. Readers follow the newest record: they never see a failed or
+unfinished job, and a DataFrame that was read earlier stays valid. Nothing is ever deleted here.
 
-A warehouse takes one writer at a time.
+A warehouse takes one writing application at a time. Within it, jobs that change different tables
+may run together.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+import logging
+import threading
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -21,81 +25,51 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.dedup import keep_last
+from playmart.operators.keys import highest_id
 from playmart.operators.rows import stack
-from playmart.schemas import Table
+from playmart.schemas import Partitioning, Table
 from playmart.session import side_by_side
+from playmart.sinks.changes import Change, PartitionFilter, overwrite
 
-MAX_UPSERT_LAYERS = 16
-
-PartitionFilter = Callable[[int | None], bool]
-
-
-def _every(partition: int | None) -> bool:
-    return True
-
-
-def _none(partition: int | None) -> bool:
-    return False
-
-
-@dataclass(frozen=True)
-class Change:
-    """New rows for a table, and which of its stored partitions they supersede."""
-
-    table: Table
-    rows: DataFrame
-    supersedes: PartitionFilter
-    by_key: bool = False
-    rejects: Table | None = None
-
-
-def overwrite(
-    table: Table,
-    rows: DataFrame,
-    partitions: PartitionFilter = _every,
-    rejects: Table | None = None,
-) -> Change:
-    """Put ``rows`` in place of the table, or of the chosen partitions.
-
-    With ``rejects``, rows that have a ``reason`` go to that table instead, in the same pass.
-    """
-    return Change(table, rows, partitions, rejects=rejects)
-
-
-def append(table: Table, rows: DataFrame, rejects: Table | None = None) -> Change:
-    """Add ``rows`` to the table; ``rejects`` works as in ``overwrite``."""
-    return Change(table, rows, _none, rejects=rejects)
-
+log = logging.getLogger(__name__)
 
-def upsert(table: Table, rows: DataFrame) -> Change:
-    """Add ``rows``, one per key, in place of the stored rows with the same key.
+# An upsert writes only its own rows, which hide older ones when the table is read. After this many
+# of them, the next one rewrites the table.
+MAX_UPSERT_LAYERS = 16
 
-    Only the new rows are written, as a layer that hides older ones when the table is read. Once
-    there are ``MAX_UPSERT_LAYERS``, the next upsert merges them.
-    """
-    return Change(table, rows, _none, by_key=True)
+_BY_REJECTION = Partitioning("rejected", "int(reason IS NOT NULL)")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_publishing = threading.Lock()
 
 
-def partitions_of(table: Table, rows: DataFrame) -> PartitionFilter:
-    """Select the partitions of ``table`` that ``rows`` fall into."""
-    touched = {value for (value,) in rows.selectExpr(table.partition_by).distinct().collect()}
-    return touched.__contains__
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed the same table first. Nothing of this commit was published."""
 
 
-class Part(NamedTuple):
-    """One folder of a table's files, relative to the warehouse unless it was adopted."""
+class _Folder(NamedTuple):
+    """Some of a table's files; ``path`` is relative to the warehouse unless it lies elsewhere."""
 
-    folder: str
-    partition: int | None = None
+    path: str
     layer: int = 0
 
+    def is_among(self, partitions: PartitionFilter | None, by: Partitioning | None) -> bool:
+        """A folder that was written with another partitioning is only in the table as a whole."""
+        if partitions is None:
+            return True
+        name, _, value = self.path.rpartition("/")[2].partition("=")
+        return name == by.name and partitions(None if value == _NULL_PARTITION else int(value))
+
 
 @dataclass
-class _Commit:
+class _Record:
     number: int = 0
-    tables: dict[str, list[Part]] = field(default_factory=dict)
+    tables: dict[str, list[_Folder]] = field(default_factory=dict)
+    highest_ids: dict[str, int | None] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def put(self, name: str, folders: list[_Folder], highest_id: int | None = None) -> None:
+        self.tables[name], self.highest_ids[name] = folders, highest_id
+
 
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty."""
@@ -107,123 +81,152 @@ class Warehouse:
     def exists(self) -> bool:
         return filesystem.exists(self.spark, f"{self.root}/_commits")
 
-    def read(self, table: Table, partitions: PartitionFilter = _every) -> DataFrame:
+    def read(self, table: Table, partitions: PartitionFilter | None = None) -> DataFrame:
         """The committed rows. Folders of other partitions are not even listed."""
-        parts = self._latest().tables.get(table.name, [])
-        return self._read(table, [part for part in parts if partitions(part.partition)])
-
-    def folders(self, table: Table) -> list[str]:
+        folders = self._folders(table, partitions)
+        layers = [
+            [self._locate(folder) for folder in folders if folder.layer == layer]
+            for layer in sorted({0, *(folder.layer for folder in folders)})
+        ]
+        reader = self.spark.read.schema(table.ddl)
+        return _newest_rows(table, [reader.parquet(*locations) for locations in layers])
+
+    def folders(self, table: Table, partitions: PartitionFilter | None = None) -> list[str]:
         """The folders that hold the table now."""
-        return [self._locate(part) for part in self._latest().tables.get(table.name, [])]
+        return [self._locate(folder) for folder in self._folders(table, partitions)]
 
     def progress(self, job: str) -> int:
         """How many steps or batches of ``job`` are committed."""
         return self._latest().progress.get(job, 0)
 
+    def highest_id(self, table: Table) -> int:
+        """The greatest surrogate key of a table, or 0 if it has none."""
+        noted = self._latest().highest_ids.get(table.name, 0)
+        return highest_id(self.read(table), *table.key) if noted is None else noted
+
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then publish them and the ``progress`` in one step."""
-        state = self._latest()
-        changes = [self._merged_if_due(change, state) for change in changes]
+        seen = self._latest().tables
+        changes = [self._merged(c) if self._merge_is_due(c) else c for c in changes]
         written = side_by_side(self.spark, (partial(self._write, change) for change in changes))
-        for change, new_parts in zip(changes, written):
-            for name, parts in new_parts.items():
-                kept = [p for p in state.tables.get(name, []) if not change.supersedes(p.partition)]
-                layer = max((part.layer + change.by_key for part in kept), default=0)
-                state.tables[name] = kept + [part._replace(layer=layer) for part in parts]
-        state.progress.update(progress or {})
-        self._publish(state)
+        names = [name for tables in written for name in tables]
+        with self._next_record() as record:
+            if changed := [name for name in names if record.tables.get(name) != seen.get(name)]:
+                raise ConcurrentChangeError(f"{changed} in {self.root} changed during this commit.")
+            for change, tables in zip(changes, written):
+                for name, paths in tables.items():
+                    folders = _folders_after(change, record.tables.get(name, []), paths)
+                    record.put(name, folders, change.highest_id)
+            record.progress.update(progress or {})
+        log.info("Commit %d of %s changed %s", record.number, self.root, names)
 
     def adopt(self, locations: Mapping[str, str]) -> None:
         """Start the named tables from Parquet data that lies elsewhere and is never changed."""
-        state = self._latest()
-        for name, location in locations.items():
-            state.tables[name] = [Part(filesystem.qualified(self.spark, location))]
-        self._publish(state)
+        with self._next_record() as record:
+            for name, location in locations.items():
+                record.put(name, [_Folder(filesystem.qualified(self.spark, location))])
 
     def clone_from(self, other: Warehouse, tables: Iterable[Table]) -> None:
         """Start tables from their present state in another warehouse, sharing its files."""
-        state, theirs = self._latest(), other._latest()
-        for table in tables:
-            state.tables[table.name] = [
-                part._replace(folder=filesystem.qualified(self.spark, other._locate(part)))
-                for part in theirs.tables.get(table.name, [])
-            ]
-        self._publish(state)
+
+        def shared(folder: _Folder) -> _Folder:
+            return folder._replace(path=filesystem.qualified(self.spark, other._locate(folder)))
+
+        theirs = other._latest().tables
+        with self._next_record() as record:
+            for table in tables:
+                record.put(table.name, [shared(folder) for folder in theirs.get(table.name, [])])
 
     def drop(self, *tables: Table) -> None:
-        """Forget tables. Their folders become ``obsolete_folders``."""
-        state = self._latest()
-        for table in tables:
-            state.tables.pop(table.name, None)
-        self._publish(state)
+        """Empty the tables. Their folders become ``obsolete_folders``."""
+        with self._next_record() as record:
+            for table in tables:
+                record.put(table.name, [])
+
+    def clear(self) -> None:
+        """Empty all tables and forget the progress of all jobs."""
+        with self._next_record() as record:
+            record.tables, record.highest_ids, record.progress = {}, {}, {}
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of superseded or failed writes, for removal once no job or copy reads them."""
-        parts = (part for parts in self._latest().tables.values() for part in parts)
-        in_use = {part.folder.split("/")[1] for part in parts if part.folder.startswith("data/")}
+        """Folders of superseded or failed writes, for removal once no job or copy uses them."""
+        paths = (folder.path for folders in self._latest().tables.values() for folder in folders)
+        in_use = {path.split("/")[1] for path in paths if path.startswith("data/")}
         names = filesystem.list_names(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{name}" for name in names if name not in in_use]
 
-    def _read(self, table: Table, parts: list[Part]) -> DataFrame:
-        def read_layer(layer: int) -> DataFrame:
-            folders = [self._locate(part) for part in parts if part.layer == layer]
-            return self.spark.read.schema(table.ddl).parquet(*folders)
-
-        top = max((part.layer for part in parts), default=0)
-        return _newest_rows(table, [read_layer(layer) for layer in range(top + 1)])
+    def _merge_is_due(self, change: Change) -> bool:
+        if change.mode != "upsert":
+            return False
+        return len({folder.layer for folder in self._folders(change.table)}) >= MAX_UPSERT_LAYERS
 
-    def _merged_if_due(self, change: Change, state: _Commit) -> Change:
-        table, parts = change.table, state.tables.get(change.table.name, [])
-        if not change.by_key or len({part.layer for part in parts}) < MAX_UPSERT_LAYERS:
-            return change
-        return overwrite(table, _newest_rows(table, [self._read(table, parts), change.rows]))
+    def _merged(self, upsert: Change) -> Change:
+        table = upsert.table
+        return overwrite(table, _newest_rows(table, [self.read(table), upsert.rows]))
 
-    def _write(self, change: Change) -> dict[str, list[Part]]:
+    def _write(self, change: Change) -> dict[str, list[str]]:
+        """Write the rows of a change, and return the new folders of each table that it fills."""
         table, rejects = change.table, change.rejects
         if rejects and table.partition_by:
             raise ValueError(f"{table.name} is partitioned: write its rejects as a second change.")
         columns = {**table.columns, **(rejects.columns if rejects else {})}
-        split_by = "int(reason IS NOT NULL)" if rejects else table.partition_by
-        folder = f"data/{table.name}-{filesystem.unique_name()}"
+        split = _BY_REJECTION if rejects else table.partition_by
+        path = f"data/{table.name}-{filesystem.unique_name()}"
 
         rows = change.rows.selectExpr(
             *(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items())
         )
-        if split_by:
-            rows = rows.withColumn("part", F.expr(split_by))
+        if split:
+            rows = rows.withColumn(split.name, F.expr(split.expression))
         if table.sort_by:
             # Ranges, unlike hashing, let a large partition or a hot key spread over many files.
-            order = ["part", *table.sort_by] if split_by else table.sort_by
+            order = [split.name, *table.sort_by] if split else table.sort_by
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy="part" if split_by else None)
+        rows.write.parquet(f"{self.root}/{path}", partitionBy=split.name if split else None)
 
-        if not split_by:
-            return {table.name: [Part(folder)]}
-        names = filesystem.list_names(self.spark, f"{self.root}/{folder}")
-        parts = [Part(f"{folder}/{n}", _partition_of(n)) for n in names if n.startswith("part=")]
+        if not split:
+            return {table.name: [path]}
+        names = filesystem.list_names(self.spark, f"{self.root}/{path}")
+        paths = [f"{path}/{name}" for name in names if name.startswith(f"{split.name}=")]
         if not rejects:
-            return {table.name: parts}
+            return {table.name: paths}
         return {
-            target.name: [Part(part.folder) for part in parts if part.partition == route]
-            for route, target in enumerate([table, rejects])
+            table.name: [path for path in paths if path.endswith("=0")],
+            rejects.name: [path for path in paths if path.endswith("=1")],
         }
 
-    def _locate(self, part: Part) -> str:
-        return f"{self.root}/{part.folder}" if part.folder.startswith("data/") else part.folder
+    def _folders(self, table: Table, partitions: PartitionFilter | None = None) -> list[_Folder]:
+        folders = self._latest().tables.get(table.name, [])
+        return [folder for folder in folders if folder.is_among(partitions, table.partition_by)]
+
+    def _locate(self, folder: _Folder) -> str:
+        return f"{self.root}/{folder.path}" if folder.path.startswith("data/") else folder.path
+
+    def _latest(self) -> _Record:
+        newest = filesystem.last_match(self.spark, f"{self.root}/_commits/*.json")
+        if newest is None:
+            return _Record()
+        record = _Record(**json.loads(filesystem.read_text(self.spark, newest)))
+        for name, folders in record.tables.items():
+            record.tables[name] = [_Folder(*folder) for folder in folders]
+        return record
 
-    def _latest(self) -> _Commit:
-        folder = f"{self.root}/_commits"
-        names = [n for n in filesystem.list_names(self.spark, folder) if n.endswith(".json")]
-        if not names:
-            return _Commit()
-        state = _Commit(**json.loads(filesystem.read_text(self.spark, f"{folder}/{names[-1]}")))
-        state.tables = {name: [Part(*p) for p in parts] for name, parts in state.tables.items()}
-        return state
+    @contextmanager
+    def _next_record(self) -> Iterator[_Record]:
+        """The newest record, which is published as the next one once the caller has changed it."""
+        with _publishing:
+            record = self._latest()
+            record.number += 1
+            yield record
+            location = f"{self.root}/_commits/{record.number:012d}.json"
+            filesystem.publish_text(self.spark, location, json.dumps(vars(record)))
 
-    def _publish(self, state: _Commit) -> None:
-        state.number += 1
-        record = f"{self.root}/_commits/{state.number:012d}.json"
-        filesystem.publish_text(self.spark, record, json.dumps(vars(state)))
+
+def _folders_after(change: Change, stored: list[_Folder], written: list[str]) -> list[_Folder]:
+    if change.mode == "overwrite":
+        stored = [f for f in stored if not f.is_among(change.partitions, change.table.partition_by)]
+    layer = max((folder.layer + (change.mode == "upsert") for folder in stored), default=0)
+    return stored + [_Folder(path, layer) for path in written]
 
 
 def _newest_rows(table: Table, layers: list[DataFrame]) -> DataFrame:
@@ -232,8 +235,3 @@ def _newest_rows(table: Table, layers: list[DataFrame]) -> DataFrame:
     numbered = stack(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
     values = [name for name in table.columns if name not in table.key]
     return keep_last(numbered, table.key, ["_layer"], values).select(*table.columns)
-
-
-def _partition_of(folder_name: str) -> int | None:
-    value = folder_name.removeprefix("part=")
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else int(value)

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.rows import evaluated_once
 from playmart.schemas import EXPORT_FIELDS
-from playmart.sources.files import is_archive, read_chunks, read_files
+from playmart.sources.files import is_archive, read_chunks, read_files, read_tiny_files
 
 SHORT_RECORD = "short_record"
 
+BYTES_PER_TASK = 128 << 20
+
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
@@ -39,11 +41,21 @@ def read_export(
     files of a folder are worked on in chunks, so that their size is not limited.
     """
     files = read_files(spark, source)
-    small = F.col("size") <= max_whole_bytes
-    if is_archive(source) or files.where(~small).count() == 0:
+    if is_archive(source):
         return parse_export(split_records(files))
-    chunks = read_chunks(spark, source, max_whole_bytes, chunk_lines)
-    return parse_export(split_records(files.where(small)).unionByName(_split_chunks(chunks)))
+
+    is_small = F.col("size") <= max_whole_bytes
+    small_bytes, large_files = (
+        read_tiny_files(spark, source)
+        .agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small))
+        .first()
+    )
+    tasks = max((small_bytes or 0) // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    records = split_records(files.where(is_small).coalesce(tasks))
+    if large_files:
+        chunks = read_chunks(spark, source, max_whole_bytes, chunk_lines)
+        records = records.unionByName(_split_chunks(chunks))
+    return parse_export(records)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -55,22 +67,31 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def parse_export(records: DataFrame) -> DataFrame:
-    """Add the export's columns as unchanged text; fields beyond them are ignored.
+    """Add the declared ``EXPORT_FIELDS`` as unchanged text; fields beyond them are ignored.
 
     A record with too few fields gets a ``reason``, and only such a record keeps its ``raw_text``.
     """
     fields = F.regexp_extract_all(F.concat(F.lit(","), "raw_text"), F.lit(f",({_FIELD})"))
-    split = records.withColumn("fields", evaluated_once(F.transform(fields, _unquote)))
     short = F.size("fields") < len(EXPORT_FIELDS)
-    return split.select(
+    return records.withColumn("fields", evaluated_once(fields)).select(
         "path",
         "position",
         F.when(short, SHORT_RECORD).alias("reason"),
         F.when(short, F.col("raw_text")).alias("raw_text"),
-        *(F.get("fields", index).alias(name) for index, name in enumerate(EXPORT_FIELDS)),
+        *(_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(EXPORT_FIELDS)),
     )
 
 
+def has_all_fields(raw_text: Column) -> Column:
+    """Whether a record has every field of the export. This is cheaper than splitting it."""
+    return raw_text.rlike(rf"\A(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}")
+
+
+def starts_empty(raw_text: Column) -> Column:
+    """Whether the first of a record's several fields is empty."""
+    return raw_text.startswith(",") | raw_text.startswith('"",')
+
+
 def _split_chunks(chunks: DataFrame) -> DataFrame:
     """Cut chunks into the same records that their whole files would give."""
     continued, index = F.col("starts_open").cast("int"), F.col("index")
@@ -117,7 +138,7 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
     return (
         chunks.select("path", "chunk", *(value.alias(name) for name, value in readings.items()))
         .withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
-        .withColumn("ends_open", F.coalesce(settled.over(in_file), F.lit(False)) != F.col("flipped"))
+        .withColumn("ends_open", settled.over(in_file).eqNullSafe(True) != F.col("flipped"))
         .withColumn("starts_open", F.lag("ends_open", default=False).over(in_file))
         .select(
             "path",

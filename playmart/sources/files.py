@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.filesystem import qualified
 from playmart.functions.numbers import floor_div
 from playmart.operators.joins import lookup_join
-from playmart.schemas import LOG_LINES, SONG_FILES
+from playmart.schemas import LOG_LINES, SONG_FILES, Table
 
 TINY_SPLITS_PER_TASK = 256
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+_Reader = DataFrameReader | DataStreamReader
 
 
 def is_archive(source: str) -> bool:
@@ -29,17 +33,7 @@ def is_archive(source: str) -> bool:
 
 def read_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
     """``path``, ``modified_at``, ``body`` and ``size`` of each file that ends in ``suffix``."""
-    if is_archive(source):
-        packed = spark.read.schema(SONG_FILES.ddl).parquet(source)
-        sized = packed.withColumn("size", F.octet_length("body").cast("bigint"))
-        return sized.where(F.col("path").endswith(suffix))
-    files = spark.read.format("binaryFile").options(**_search(suffix)).load(source)
-    return files.select(
-        _relative_path(spark, source),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-        F.col("length").alias("size"),
-    )
+    return _whole_files(spark, spark.read, source, suffix)
 
 
 def read_tiny_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
@@ -56,7 +50,7 @@ def read_tiny_files(spark: SparkSession, source: str, suffix: str = "") -> DataF
 
 
 def read_chunks(spark: SparkSession, folder: str, larger_than: int, lines: int) -> DataFrame:
-    """Files above a size in bytes, as ``path``, ``chunk`` from 0 and ``text`` of ``lines`` lines."""
+    """Files above a size in bytes, as ``path``, ``chunk`` from 0 and the ``text`` of its lines."""
     numbered = _number_lines(spark, folder, "", F.col("_metadata.file_size") > larger_than)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line", "ending")))
     text = F.array_join(F.transform(in_order, lambda row: F.concat(row.line, row.ending)), "")
@@ -66,30 +60,30 @@ def read_chunks(spark: SparkSession, folder: str, larger_than: int, lines: int)
 
 def read_lines(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
     """``path`` and ``line`` for every line. Large files are split between tasks."""
-    if is_archive(source):
-        return read_numbered_lines(spark, source, suffix).drop("line_no")
-    text = spark.read.options(**_search(suffix)).text(source, lineSep="\n")
-    return text.select(_relative_path(spark, source), F.col("value").alias("line"))
+    return _lines(spark, spark.read, source, suffix)
 
 
 def read_numbered_lines(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
     """As ``read_lines``, with ``line_no`` from 1. This reads a folder twice."""
     if is_archive(source):
-        packed = spark.read.schema(LOG_LINES.ddl).parquet(source)
-        return packed.where(F.col("path").endswith(suffix))
+        return _archived(spark.read, source, LOG_LINES, suffix)
     return _number_lines(spark, source, suffix, F.lit(True)).drop("ending")
 
 
+def stream_files(
+    spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 100_000
+) -> DataFrame:
+    """As ``read_files``, for files as they land in a folder or are added to an archive."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch)
+    return _whole_files(spark, reader, source, suffix)
+
+
 def stream_lines(
-    spark: SparkSession, folder: str, suffix: str = "", max_files_per_batch: int = 10_000
+    spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """``path`` and ``line`` of files as they land. All lines of a file come in the same batch."""
-    text = (
-        spark.readStream.schema("value string")
-        .options(maxFilesPerTrigger=max_files_per_batch, **_search(suffix))
-        .text(folder, lineSep="\n")
-    )
-    return text.select(_relative_path(spark, folder), F.col("value").alias("line"))
+    """As ``read_lines``, for files as they land. Those of a folder come whole, in one batch."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch)
+    return _lines(spark, reader, source, suffix)
 
 
 def pack_files(spark: SparkSession, folder: str, archive: str) -> None:
@@ -102,6 +96,31 @@ def pack_lines(spark: SparkSession, folder: str, archive: str) -> None:
     read_numbered_lines(spark, folder).write.parquet(archive)
 
 
+def _archived(reader: _Reader, archive: str, layout: Table, suffix: str) -> DataFrame:
+    packed = reader.schema(layout.ddl).options(recursiveFileLookup=True).parquet(archive)
+    return packed.where(F.col("path").endswith(suffix))
+
+
+def _whole_files(spark: SparkSession, reader: _Reader, source: str, suffix: str) -> DataFrame:
+    if is_archive(source):
+        packed = _archived(reader, source, SONG_FILES, suffix)
+        return packed.withColumn("size", F.octet_length("body").cast("bigint"))
+    files = reader.format("binaryFile").schema(_BINARY_FILE).options(**_search(suffix)).load(source)
+    return files.select(
+        _relative_path(spark, source),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+        F.col("length").alias("size"),
+    )
+
+
+def _lines(spark: SparkSession, reader: _Reader, source: str, suffix: str) -> DataFrame:
+    if is_archive(source):
+        return _archived(reader, source, LOG_LINES, suffix).drop("line_no")
+    text = reader.schema("value string").options(**_search(suffix)).text(source, lineSep="\n")
+    return text.select(_relative_path(spark, source), F.col("value").alias("line"))
+
+
 def _number_lines(spark: SparkSession, folder: str, suffix: str, files: Column) -> DataFrame:
     """Number the lines of the chosen files from the line counts of their blocks.
 

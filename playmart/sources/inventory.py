@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.csv_records import parse_export, split_records
+from playmart.sources.csv_records import has_all_fields, split_records, starts_empty
 
 
 def folder_totals(files: DataFrame) -> DataFrame:
     """Files, loadable JSON files, bytes and last change beneath every folder, at any depth."""
     depth = F.size(F.split("path", "/")) - 1
     under_folders = files.where(depth > 0).select(
-        F.explode(F.sequence(F.lit(1), depth)).alias("depth"),
-        "path",
-        "modified_at",
-        F.octet_length("body").alias("bytes"),
+        F.explode(F.sequence(F.lit(1), depth)).alias("depth"), "path", "modified_at", "size"
     )
     folder = F.expr("concat(substring_index(path, '/', depth), '/')")
     return under_folders.groupBy(folder.alias("folder")).agg(
         F.count("*").alias("files"),
         F.count_if(F.col("path").endswith(".json")).alias("json_files"),
-        F.sum("bytes").alias("total_bytes"),
+        F.sum("size").alias("total_bytes"),
         F.max("modified_at").alias("last_modified"),
     )
 
@@ -33,18 +30,18 @@ def files_containing(files: DataFrame, text: str) -> DataFrame:
 
 def csv_file_counts(files: DataFrame) -> DataFrame:
     """Lines, records, short records and plays of each CSV file: what a load keeps and drops."""
-    body = F.col("body")
+    body, record = F.col("body"), F.col("raw_text")
+    line_breaks = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n")))
     unfinished_line = ((body != "") & ~body.endswith("\n")).cast("bigint")
-    lines = files.select(
-        "path", (F.regexp_count(body, F.lit("\n")) + unfinished_line).alias("lines")
-    )
+    lines = files.select("path", (line_breaks + unfinished_line).alias("lines"))
     records = (
-        parse_export(split_records(files))
+        split_records(files)
+        .withColumns({"whole": has_all_fields(record), "credited": ~starts_empty(record)})
         .groupBy("path")
         .agg(
             F.count("*").alias("records"),
-            F.count("reason").alias("short_records"),
-            F.count_if(F.col("reason").isNull() & (F.col("artist") != "")).alias("plays"),
+            F.count_if(~F.col("whole")).alias("short_records"),
+            F.count_if(F.col("whole") & F.col("credited")).alias("plays"),
         )
     )
     return lines.join(records, "path", "left").fillna(0)

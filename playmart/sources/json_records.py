@@ -7,6 +7,7 @@ fit their type. Keys are case-sensitive; missing ones give null and unknown ones
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Mapping
 
@@ -64,29 +65,36 @@ def parse_records(
     the record for repair, and the typed columns mean nothing. The ``text`` column is dropped.
     """
     raw = F.col(text)
-    blank = ~raw.rlike(r"\S")
-    parsed = records if keep_blank else records.where(~blank)
+    parsed = records if keep_blank else records.where(~is_blank(raw))
 
-    values = dict.fromkeys(columns, "NULL")
-    faults = []
+    values = dict.fromkeys(columns, F.lit(None))
+    bad_number = F.lit(False)
     for number, group in enumerate(_without_shared_keys(keys)):
         envelope = f"_envelope_{number}"
         parsed = parsed.withColumn(envelope, evaluated_once(_parse_enveloped(raw, group, columns)))
-        values.update({column: f"get({envelope}.items, 0).{column}" for column in group})
-        faults.append(f"{envelope}.mistyped IS NOT NULL")
-    faults += [_overflows(values[c], columns[c]) for c in keys if _parsed_as(columns[c]) == "double"]
-
-    one_object = F.expr(
-        "size(_envelope_0.items) = 2 AND get(_envelope_0.items, 0) IS NOT NULL "
-        f"AND get(_envelope_0.items, 1).{_ENVELOPE}"
+        values |= {column: F.expr(f"get({envelope}.items, 0).{column}") for column in group}
+        bad_number |= F.col(f"{envelope}.mistyped").isNotNull()
+    for column in keys:
+        if _parsed_as(columns[column]) == "double":
+            bad_number |= _overflows(values[column], columns[column])
+
+    items = F.col("_envelope_0.items")
+    one_object = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_ENVELOPE]
+    reason = (
+        F.when(one_object, F.when(bad_number, BAD_NUMBER))
+        .when(is_blank(raw), BLANK)
+        .otherwise(NOT_OBJECT)
     )
-    bad_number = F.when(F.expr(" OR ".join(faults)), BAD_NUMBER)
-    reason = F.when(one_object, bad_number).when(blank, BLANK).otherwise(NOT_OBJECT)
-    typed = (F.expr(f"try_cast({values[name]} AS {columns[name]}) AS {name}") for name in columns)
+    typed = (values[name].try_cast(data_type).alias(name) for name, data_type in columns.items())
     judged = parsed.select(*records.columns, reason.alias("reason"), *typed)
     return judged.withColumn("raw_text", F.when(F.col("reason").isNotNull(), raw)).drop(text)
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a record is empty or only white space. Loads skip those without a complaint."""
+    return ~text.rlike(r"\S")
+
+
 def read_log_keys(spark: SparkSession, json_paths: str) -> dict[str, str]:
     """Map event columns to log keys from a positional list of paths such as ``$['firstName']``.
 
@@ -130,9 +138,9 @@ def _parsed_as(data_type: str) -> str:
     return "double" if data_type.startswith("decimal") else data_type
 
 
-def _overflows(value: str, data_type: str) -> str:
-    too_wide = f"{value} IS NOT NULL AND try_cast({value} AS {data_type}) IS NULL"
-    return f"({too_wide}) OR abs({value}) = double('inf')"
+def _overflows(value: Column, data_type: str) -> Column:
+    too_wide = value.isNotNull() & value.try_cast(data_type).isNull()
+    return too_wide | (F.abs(value) == math.inf)
 
 
 def _without_shared_keys(keys: Mapping[str, str]) -> list[dict[str, str]]:

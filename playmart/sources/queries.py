@@ -6,19 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import EXPORT_FILES, SONG_FILES
 from playmart.sources import inventory
-from playmart.sources.tables import read_table
+from playmart.sources.files import read_files
+from playmart.sources.tables import dump_location, read_table
 
 
 def object_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, loadable JSON files and bytes under every folder of the song tree."""
-    return inventory.folder_totals(read_table(spark, data_dir, SONG_FILES))
+    """Show what was delivered under every folder of the song tree, before anything is loaded.
+
+    One row per folder, covering all depths beneath it: files, those that the exact load would read,
+    bytes and the latest change.
+    """
+    return inventory.folder_totals(read_files(spark, dump_location(data_dir, SONG_FILES)))
 
 
 def object_search(spark: SparkSession, data_dir: str, text: str = "Clocks") -> DataFrame:
-    """The raw song files that contain a text."""
+    """Find the raw song files that contain a text, to trace a song back to its delivery.
+
+    The search is literal and case-sensitive, and covers broken files and all endings too.
+    """
     return inventory.files_containing(read_table(spark, data_dir, SONG_FILES), text)
 
 
 def export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, records and plays of every CSV file."""
+    """Account for what a load keeps and drops of each CSV file.
+
+    One row per file: its lines, its records after the header, the records that lack fields, and the
+    plays. Lines and records differ where quoted fields hold line breaks.
+    """
     return inventory.csv_file_counts(read_table(spark, data_dir, EXPORT_FILES))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.filesystem import exists
 from playmart.schemas import STAR, Table
 from playmart.scratch import scratch_folder
 from playmart.sinks.database import open_warehouse
@@ -18,14 +21,25 @@ def dump_location(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{prefix}{table.name}.parquet"
 
 
+def is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the loads wrote ``data_dir``; otherwise it is taken for a folder of dumps."""
+    return open_warehouse(spark, data_dir).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table from a warehouse that the loads wrote, or from a folder of Parquet dumps."""
-    warehouse = open_warehouse(spark, data_dir)
-    if warehouse.exists():
-        return warehouse.read(table)
+    if is_warehouse(spark, data_dir):
+        return open_warehouse(spark, data_dir).read(table)
     return spark.read.schema(table.ddl).parquet(dump_location(data_dir, table))
 
 
+def create_views(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
+    """Make tables of a data folder available to ``spark.sql`` under their own names."""
+    for table in tables:
+        if is_warehouse(spark, data_dir) or exists(spark, dump_location(data_dir, table)):
+            read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -43,9 +57,8 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
     Files are shared until a table is rewritten, so the copy is free and the original is safe.
     """
     copy = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    original = open_warehouse(spark, data_dir)
-    if original.exists():
-        copy.clone_from(original, tables)
+    if is_warehouse(spark, data_dir):
+        copy.clone_from(open_warehouse(spark, data_dir), tables)
     else:
         copy.adopt({table.name: dump_location(data_dir, table) for table in tables})
     return copy

@@ -12,7 +12,8 @@ from playmart.functions.calendar import MILLIS_PER_DAY, hour_start
 from playmart.model.events import days_late, plays, signed_in
 from playmart.operators.intervals import merge_intervals
 from playmart.schemas import DELIVERED_EVENTS, TOTAL_SECONDS, Table, by_day
-from playmart.sinks.warehouse import Change, Warehouse, append, overwrite, partitions_of
+from playmart.sinks.changes import Change, append, overwrite, partitions_of
+from playmart.sinks.warehouse import Warehouse
 from playmart.streaming.runner import start_stream
 
 _AMOUNTS = {"plays": "bigint", "seconds": TOTAL_SECONDS}

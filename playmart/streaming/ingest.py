@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model.events import is_play
+from playmart.operators.joins import known_to
 from playmart.schemas import EVENT_FIELDS, REJECTED_LOG_LINES, STAGING_EVENTS, Table, by_day
-from playmart.sinks.warehouse import Change, Warehouse, append, partitions_of
+from playmart.sinks.changes import Change, append, partitions_of
+from playmart.sinks.warehouse import Warehouse
 from playmart.sources.files import stream_lines
 from playmart.sources.json_records import BLANK, parse_log_lines
 from playmart.streaming.runner import start_stream
@@ -61,14 +63,16 @@ def deduplicate_events(
     """Store each event once, under the id of its first delivery, however late a repeat comes.
 
     A repeat has the same time as its original, so a batch is compared only with the stored days
-    that it has events for. The comparison is on all fields and not on a hash of them.
+    that it has events for. A hash narrows those down to a few suspects, and all fields decide.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
         content = F.struct(*EVENT_FIELDS).alias("content")
+        digest = F.xxhash64(*EVENT_FIELDS).alias("digest")
         stored = warehouse.read(UNIQUE_EVENTS, partitions_of(UNIQUE_EVENTS, batch))
+        suspects = known_to(stored.select(content, digest), batch.select(digest), ["digest"])
         delivered = batch.groupBy(content).agg(F.min("event_id").alias("event_id"))
-        unseen = delivered.join(stored.select(content), "content", "left_anti")
+        unseen = delivered.join(suspects, "content", "left_anti")
         return [append(UNIQUE_EVENTS, unseen.select("event_id", "content.*"))]
 
     deliveries = events.select(*STAGING_EVENTS.columns)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.sinks.warehouse import Change, Warehouse
+from playmart.sinks.changes import Change
+from playmart.sinks.warehouse import Warehouse
 
 
 def start_stream(

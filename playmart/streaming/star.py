@@ -1,7 +1,9 @@
-"""Continuous loads of the star and of the query tables."""
+"""Continuous loads of the star and of the query tables, from staged rows or from raw files."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,11 +12,15 @@ from playmart.model import dimensions, facts, query_tables
 from playmart.model.events import plays
 from playmart.model.query_tables import QUERY_TABLES, REJECTED_EXPORT_ROWS
 from playmart.operators.joins import known_to
-from playmart.operators.rows import lacking
+from playmart.operators.keys import with_unique_id
+from playmart.operators.rows import lacking, present
 from playmart.plans.append_load import new_catalog_rows
-from playmart.plans.rematch import new_songplays
-from playmart.schemas import ARTISTS, REJECTED_EVENTS, SONGS, TIME, USERS
-from playmart.sinks.warehouse import Change, Warehouse, append, upsert
+from playmart.plans.songplays import new_songplays
+from playmart.schemas import REJECTED_EVENTS, REJECTED_LOG_LINES, REJECTED_SONG_FILES, TIME, USERS
+from playmart.sinks.changes import Change, append, upsert
+from playmart.sinks.warehouse import Warehouse
+from playmart.sources.files import stream_files, stream_lines
+from playmart.sources.json_records import parse_log_lines, parse_song_files
 from playmart.streaming.runner import start_stream
 
 # Users with the positions of their first and last play, by which late plays are put in order.
@@ -32,20 +38,29 @@ def load_plays(
     """Append plays and their times and upsert their users, resolving against the stored catalog.
 
     The catalog is read anew for every batch. Plays that it does not know yet can be filled in
-    later with ``plans.rematch``.
+    later with ``plans.songplays.rematch``.
     """
+    changes_for = partial(_play_changes, warehouse, first_weekday)
+    return start_stream("plays", plays(events), warehouse, changes_for, interval)
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        spans = dimensions.user_spans(batch)
-        stored_spans = known_to(warehouse.read(USER_SPANS), batch, USERS.key)
+
+def load_log_files(
+    folder: str,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    first_weekday: FirstWeekday = "monday",
+) -> StreamingQuery:
+    """Continue the exact load with the plays of each ``.json`` log file that lands in a folder."""
+
+    def changes_for(lines: DataFrame) -> list[Change]:
+        events = with_unique_id(lines.where(~present("reason")), "event_id")
         return [
-            new_songplays(batch, warehouse.read(SONGS), warehouse.read(ARTISTS)),
-            append(TIME, dimensions.time_rows(facts.loadable_plays(batch), first_weekday)),
-            upsert(USER_SPANS, dimensions.combine_user_spans(stored_spans, spans)),
-            append(REJECTED_EVENTS, lacking(batch, "ts", "user_id")),
+            *_play_changes(warehouse, first_weekday, plays(events)),
+            append(REJECTED_LOG_LINES, lines.where(present("reason"))),
         ]
 
-    return start_stream("plays", plays(events), warehouse, changes_for, interval)
+    parsed = parse_log_lines(stream_lines(warehouse.spark, folder, ".json"))
+    return start_stream("plays_from_files", parsed, warehouse, changes_for, interval)
 
 
 def load_users(
@@ -70,9 +85,24 @@ def load_catalog(
     records: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Insert the songs and artists of arriving records; the first record of each id stays."""
-    return start_stream(
-        "catalog", records, warehouse, lambda batch: new_catalog_rows(warehouse, batch), interval
-    )
+    changes_for = partial(new_catalog_rows, warehouse)
+    return start_stream("catalog", records, warehouse, changes_for, interval)
+
+
+def load_song_files(
+    folder: str, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Continue the exact load with the song and artist of each ``.json`` file that lands."""
+
+    def changes_for(files: DataFrame) -> list[Change]:
+        records = with_unique_id(files.where(~present("reason")), "stage_song_id")
+        return [
+            *new_catalog_rows(warehouse, records, order=["path"]),
+            append(REJECTED_SONG_FILES, files.where(present("reason"))),
+        ]
+
+    parsed = parse_song_files(stream_files(warehouse.spark, folder, ".json"))
+    return start_stream("catalog_from_files", parsed, warehouse, changes_for, interval)
 
 
 def load_query_tables(
@@ -88,3 +118,16 @@ def load_query_tables(
 
     exported = query_tables.exported_plays(export).select("row_id", *query_tables.COLUMN_TYPES)
     return start_stream("query_tables", exported, warehouse, changes_for, interval)
+
+
+def _play_changes(
+    warehouse: Warehouse, first_weekday: FirstWeekday, played: DataFrame
+) -> list[Change]:
+    stored_spans = known_to(warehouse.read(USER_SPANS), played, USERS.key)
+    spans = dimensions.combine_user_spans(stored_spans, dimensions.user_spans(played))
+    return [
+        new_songplays(warehouse, played),
+        append(TIME, dimensions.time_rows(facts.loadable_plays(played), first_weekday)),
+        upsert(USER_SPANS, spans),
+        append(REJECTED_EVENTS, lacking(played, "ts", "user_id")),
+    ]

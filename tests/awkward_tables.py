@@ -105,7 +105,7 @@ def write_awkward_tables(folder: Path, rows: int, seed: int = 1) -> str:
 
     def exported() -> dict:
         row = record(schemas.STAGING_EVENTS)
-        row = {name: None if row[name] is None else str(row[name]) for name in schemas.EXPORT_FIELDS}
+        row = {c: None if row[c] is None else str(row[c]) for c in schemas.EXPORT_FIELDS}
         return row | {name: pick(values) for name, values in _EXPORTED_VALUES.items()}
 
     def numbered(table: Table, count: int, make=None) -> list[dict]:

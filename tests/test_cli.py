@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -44,3 +45,21 @@ def test_reset_and_load_a_database_from_a_configuration(spark, run, songs, logs,
 
 def test_a_failed_audit_gives_a_failing_exit_status(run, awkward_dir):
     assert run("audit", awkward_dir) == 1
+
+
+def test_stream_compact_and_ask_in_sql(spark, run, songs, logs, tmp_path):
+    star, result = tmp_path / "star", tmp_path / "result"
+    assert run("stream", "song-files", songs, star) == 0
+    assert run("stream", "log-files", logs, star) == 0
+    assert run("compact", "log-files", star) == 0
+    sql = "SELECT title, weekday FROM songplays NATURAL JOIN songs JOIN time USING (start_time)"
+    assert run("sql", star, sql, "--output", result) == 0
+    assert tuples(spark.read.parquet(str(result))) == [("Echo", 3)]
+
+
+def test_delivered_files_can_be_listed_and_searched(run, songs, capsys):
+    assert run("list-files", Path(songs).parent) == 0
+    assert "songs/" in capsys.readouterr().out
+    for text, is_found in [("Echo", True), ("echo", False)]:
+        assert run("search-files", songs, text) == 0
+        assert ("t.json" in capsys.readouterr().out) is is_found

@@ -82,8 +82,8 @@ def test_heavy_songs(spark, data_dir):
 
 def test_heavy_songs_among_far_more_tracks_than_counters(spark):
     title = F.when(F.col("id") % 2 == 0, F.floor(F.sqrt(F.col("id") / 80))).otherwise(F.col("id"))
-    events = spark.range(200_000, numPartitions=5).select(
-        F.lit("NextSong").alias("page"), F.lit("é").alias("artist"), title.cast("string").alias("song")
+    events = spark.range(200_000, numPartitions=5).withColumns(
+        {"page": F.lit("NextSong"), "artist": F.lit("é"), "song": title.cast("string")}
     )
     counts = {row[:2]: row[2] for row in tuples(events.groupBy("artist", "song").count())}
     rows = tuples(estimates.heavy_tracks(events, share=0.01))

@@ -3,6 +3,7 @@ import pytest
 
 from playmart.filesystem import unique_name
 from playmart.model import query_tables
+from playmart.model.queries import song_listeners
 from playmart.plans import export_load
 from playmart.schemas import EXPORT_FIELDS, REJECTED_CSV_RECORDS, source_name
 from playmart.sinks.database import Database
@@ -17,6 +18,7 @@ def csv_text(*events):
 
 @pytest.fixture
 def source(tmp_path):
+    corrected = play(2, item_in_session="02", length="495.3073", first_name="Anna")
     # The damaged length and the cut-off record are made up for the test.
     files = {
         "a.csv": csv_text(
@@ -26,8 +28,7 @@ def source(tmp_path):
             play(3, artist=""),
             play(9, song="Reed", length='"245,3"'),
         ),
-        "resent/a.csv": csv_text(play(2, item_in_session="02", length="495.3073", first_name="Anna"))
-        + "Nova,Logged",
+        "resent/a.csv": csv_text(corrected) + "Nova,Logged",
     }
     return write_files(tmp_path / "export", files)
 
@@ -50,6 +51,7 @@ def test_query_tables_answer_their_questions_and_can_be_torn_down(spark, source,
     assert tuples(playlist, "item_in_session", "song") == [(2, "Echo"), (9, "Reed"), (10, "Tide")]
     listeners = query_tables.listeners_of(namespace.table("users_per_song"), "Echo")
     assert tuples(listeners) == [(1, "Anna", "Lee")]
+    assert tuples(song_listeners(spark, f"db:{namespace.name}", "Echo")) == tuples(listeners)
     assert tuples(namespace.table("rejected_export_rows"), "origin", "reason") == [
         ('{"path":"a.csv","position":5}', "unusable length")
     ]

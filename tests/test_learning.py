@@ -151,7 +151,9 @@ def test_linking_recovers_damaged_plays_and_leaves_unknown_songs_alone(spark):
     events = [play(n, artist=a, song=t, length=s) for n, (a, t, s) in enumerate(meant)]
     catalog = songs[:700]
 
-    linked = link_unresolved(frame(spark, STAGING_EVENTS, events), frame(spark, STAGING_SONGS, catalog))
+    linked = link_unresolved(
+        frame(spark, STAGING_EVENTS, events), frame(spark, STAGING_SONGS, catalog)
+    )
     links = [
         meant[artist, title, float(seconds)] == song_id
         for artist, title, seconds, song_id in tuples(linked, "artist", "song", "length", "song_id")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart import schemas
-from playmart.plans import append_load, archive, maintenance, queries, rematch
+from playmart.plans import append_load, archive, maintenance, queries, songplays
 from playmart.schemas import (
     KEYED_ARTISTS,
     KEYED_USERS,
@@ -19,7 +19,7 @@ from playmart.schemas import (
     TIME,
     USERS,
 )
-from playmart.sinks.warehouse import overwrite
+from playmart.sinks.changes import overwrite
 from playmart.sources.tables import read_table, working_copy
 from tests.support import bag, frame, play, song, tuples
 
@@ -106,17 +106,43 @@ def test_removing_duplicates_drops_the_helper_keys_and_can_be_repeated(spark, st
 
 
 def test_rematch_leaves_the_files_of_resolved_plays_alone(stored, events, records):
-    fact = rematch.REMATCHABLE_SONGPLAYS
+    fact = songplays.REMATCHABLE_SONGPLAYS
     stored.drop(fact)
-    stored.commit(rematch.new_songplays(events, stored.read(SONGS), stored.read(KEYED_ARTISTS)))
+    stored.commit(songplays.new_songplays(stored, events))
     resolved_file = tuples(stored.read(fact).where("song_id = 'S1'"), "_metadata.file_path")
 
     for _ in range(2):
-        assert tuples(rematch.rematch(stored, records), "event_id", "song_id") == [(2, "S2")]
-    assert sorted(tuples(stored.read(fact), "event_id", "song_id")) == [(1, "S1"), (2, "S2"), (3, None)]
+        assert tuples(songplays.rematch(stored, records), "event_id", "song_id") == [(2, "S2")]
+    song_ids = tuples(stored.read(fact), "event_id", "song_id")
+    assert sorted(song_ids) == [(1, "S1"), (2, "S2"), (3, None)]
     assert tuples(stored.read(fact).where("song_id = 'S1'"), "_metadata.file_path") == resolved_file
 
 
+def test_rematch_after_a_new_layout_keeps_every_resolved_play(spark, stored, records):
+    events = frame(spark, STAGING_EVENTS, [play(n, location=f"Town {n}") for n in range(12)])
+    stored.drop(SONGPLAYS)
+    stored.commit(songplays.new_songplays(stored, events))
+    maintenance.apply_layout(stored, slices=2)
+    songplays.rematch(stored, records)
+    assert bag(stored.read(SONGPLAYS), "song_id") == {("S1",): 12}
+
+
+def test_repair_adds_the_rows_that_are_known_and_no_placeholders(spark, stored, events, records):
+    orphans = [
+        {"start_time": 1, "user_id": "2", "song_id": "S2", "artist_id": "A2"},
+        {"start_time": 1, "user_id": "1", "song_id": "S9"},
+    ]
+    stored.commit(overwrite(SONGPLAYS, frame(spark, SONGPLAYS, orphans)))
+    first, again = (maintenance.repair_dimensions(stored, events, records) for _ in range(2))
+    assert sorted(key for _, key, repaired in tuples(first) if repaired) == ["1", "2", "A2", "S2"]
+    assert tuples(again) == [("songs", "S9", False)]
+
+    assert tuples(stored.read(TIME)) == [(1, 0, 1, 1, 1, 1970, 4)]
+    assert sorted(tuples(stored.read(SONGS), "title")) == [("Echo",), ("Tide",)]
+    assert max(tuples(stored.read(KEYED_USERS)))[1:] == ("2", "Ann", "Lee", "F", "free")
+    assert max(tuples(stored.read(KEYED_ARTISTS)))[1:3] == ("A2", "Reed")
+
+
 def test_backfill_touches_only_its_days_and_can_be_repeated(spark, tmp_path):
     day = 86_400_000
     punctual = [play(1, ts=0), play(2, ts=day), play(3, ts=None)]

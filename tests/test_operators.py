@@ -13,6 +13,7 @@ from playmart.operators.dedup import first_and_last, keep_first, keep_last, null
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.intervals import merge_intervals
 from playmart.operators.joins import known_to, lookup_join, unknown_to
+from playmart.operators.keys import with_unused_id
 from playmart.operators.nearest import with_nearest
 from playmart.operators.rows import lacking
 from tests.support import bag, power_iteration, tuples
@@ -89,6 +90,18 @@ def test_consecutive_ids_do_not_depend_on_partitioning(spark, partitions):
     assert sorted(tuples(numbered, "number", "id")) == list(enumerate(in_order, start=2**40 + 1))
 
 
+@pytest.mark.parametrize(
+    ("uniques", "ids"),
+    [([], []), ([-5, 0, 70], [11, 16, 86]), ([-(2**63), 0, 2**63 - 1], [11, 12, 13])],
+    ids=["no rows", "shifted", "too far apart to shift"],
+)
+def test_unused_ids_continue_after_the_highest_one(spark, uniques, ids):
+    rows = spark.createDataFrame([(n,) for n in uniques], "event bigint")
+    numbered, highest = with_unused_id(rows, "id", "event", after=10)
+    assert sorted(tuples(numbered)) == list(zip(ids, uniques))
+    assert highest == max(ids, default=10)
+
+
 @pytest.mark.parametrize("block_size", [1, 5, 4_096])
 def test_neighbours_are_found_across_blocks(spark, block_size):
     rng = random.Random(2)
@@ -101,24 +114,22 @@ def test_neighbours_are_found_across_blocks(spark, block_size):
     assert bag(pairs, "key", "current.value", "following.value") == Counter(expected)
 
 
-def test_nearest_candidates_on_both_sides(spark):
+@pytest.mark.parametrize("within", [0, 1, 3, 100])
+def test_the_nearest_candidate_is_found_across_cells(spark, within):
     rng = random.Random(3)
     rows, candidates = (
-        [(skewed_key(rng), rng.choice([None, *range(30)]), n) for n in range(size)]
+        [(skewed_key(rng), rng.choice([None, *range(-30, 30)]), n) for n in range(size)]
         for size in (300, 80)
     )
-    schema = "key string, at int, id int"
-    found = with_nearest(
-        spark.createDataFrame(rows, schema), spark.createDataFrame(candidates, schema), ["key"], "at"
-    )
+    frames = (spark.createDataFrame(r, "key string, at int, id int") for r in (rows, candidates))
+    found = with_nearest(*frames, ["key"], "at", within)
 
     expected = []
     for key, at, row_id in rows:
         own = [c for c in candidates if c[0] == key and None not in (key, at, c[1])]
-        below = min(((-c[1], c[2]) for c in own if c[1] <= at), default=(None, None))
-        above = min(((c[1], c[2]) for c in own if c[1] > at), default=(None, None))
-        expected.append((row_id, below[1], above[1]))
-    assert bag(found, "id", "below.id", "above.id") == Counter(expected)
+        in_reach = [(abs(c[1] - at), c[2]) for c in own if abs(c[1] - at) <= within]
+        expected.append((row_id, *min(in_reach, default=(None, None))))
+    assert bag(found, "id", "nearest.distance", "nearest.id") == Counter(expected)
 
 
 def test_intervals_merge_up_to_exactly_the_gap(spark):
@@ -150,7 +161,9 @@ def test_components_follow_long_chains(spark):
     ],
     ids=["dead ends", "no dead ends", "no edges"],
 )
-def test_page_rank_equals_power_iteration(spark, weights):
+@pytest.mark.parametrize("broadcast_up_to", [0, 100])
+def test_page_rank_equals_power_iteration(spark, monkeypatch, weights, broadcast_up_to):
+    monkeypatch.setattr("playmart.operators.graph.MAX_BROADCAST_NODES", broadcast_up_to)
     edges = [(*edge, weight) for edge, weight in weights.items()]
     scores = page_rank(
         spark.range(6).toDF("node"),
@@ -169,7 +182,8 @@ def test_companions_are_exact_whichever_baskets_count_as_large(
     rng = random.Random(5)
     sizes = [110, 60, 60, 30, 20, 12, 9, *(rng.randint(1, 6) for _ in range(60))]
     rows = [(b, item) for b, size in enumerate(sizes) for item in rng.sample(range(150), size)]
-    found = top_companions(spark.createDataFrame(rows + rows[:9], "basket int, item int"), 3, tile_size)
+    memberships = spark.createDataFrame(rows + rows[:9], "basket int, item int")
+    found = top_companions(memberships, 3, tile_size)
 
     baskets = defaultdict(set)
     for basket, item in rows:

@@ -70,7 +70,8 @@ def test_the_play_filter_and_the_column_choice_reach_the_scan(spark, sample_dir,
     assert "EqualTo(page,NextSong)" in plan
     assert "ReadSchema: struct<event_id:bigint,page:string,ts:bigint,user_id:string>" in plan
     assert "Exchange" not in plan
-    assert "EqualTo(song,Paper Clocks Of Velmora)" in plan_of(model.song_listeners(spark, sample_dir))
+    lookup = model.song_listeners(spark, sample_dir)
+    assert "EqualTo(song,Paper Clocks Of Velmora)" in plan_of(lookup)
 
 
 @pytest.mark.parametrize(
@@ -82,7 +83,8 @@ def test_a_dimension_takes_one_shuffle_of_reduced_rows(spark, sample_dir, query)
 
 
 @pytest.mark.parametrize(
-    "query", [reports.top_songs_weekly, reports.top_artists_by_location, reports.songs_played_together]
+    "query",
+    [reports.top_songs_weekly, reports.top_artists_by_location, reports.songs_played_together],
 )
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))

@@ -58,7 +58,8 @@ def test_exact_load(spark, sources, warehouse):
     assert load_exact(*sources, warehouse).passed
 
     read = warehouse.read
-    assert dict(tuples(read(SONGS), "song_id", "title")) == {"S1": "Echo", "S2": "Echo", "S3": "Tide"}
+    titles = tuples(read(SONGS), "song_id", "title")
+    assert sorted(titles) == [("S1", "Echo"), ("S2", "Echo"), ("S3", "Tide")]
     assert sorted(tuples(read(ARTISTS), "artist_id", "location")) == [("A1", "Oslo"), ("A2", "")]
     assert sorted(tuples(read(USERS), "first_name", "level")) == [("Ann", "paid"), ("Bo", "paid")]
     assert bag(read(TIME)) == {
@@ -104,7 +105,8 @@ def test_staged_load(spark, config, warehouse):
     assert dict(tuples(read(ARTISTS), "artist_id", "location")) == {"A1": "Oslo", "A2": "Bergen"}
     users = spark.read.parquet(*warehouse.folders(USERS))
     assert users.columns == list(USERS.columns)
-    assert sorted(tuples(users, "user_id", "first_name")) == [("", None), ("1", "Anna"), ("2", "Bo")]
+    names = tuples(users, "user_id", "first_name")
+    assert sorted(names) == [("", None), ("1", "Anna"), ("2", "Bo")]
     assert sorted(tuples(read(TIME), "start_time", "week", "year", "weekday")) == [
         (THURSDAY, 44, 2018, 4),
         (FRIDAY, 44, 2018, 5),

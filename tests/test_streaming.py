@@ -1,5 +1,6 @@
 """Streams are stopped after every batch, and made to repeat it as if they had crashed."""
 
+import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from playmart import schemas
 from playmart.model import dimensions, query_tables
-from playmart.plans.rematch import REMATCHABLE_SONGPLAYS
+from playmart.plans.songplays import REMATCHABLE_SONGPLAYS
 from playmart.schemas import ARTISTS, DELIVERED_EVENTS, SONGS, STAGING_EVENTS, TIME, USERS
-from playmart.sinks.warehouse import overwrite
+from playmart.sinks.changes import overwrite
 from playmart.sources.tables import read_table, stream_table
 from playmart.streaming import activity, ingest, star
 from tests.support import bag, frame, log_text, play, song, tuples, write_files
@@ -81,6 +82,35 @@ def test_plays_are_loaded_once_and_stored_users_keep_their_names(spark, warehous
     assert tuples(warehouse.read(schemas.REJECTED_EVENTS), "event_id") == [(4,)]
 
 
+def test_streamed_plays_do_not_reuse_the_ids_of_stored_ones(spark, warehouse, deliver):
+    fact = schemas.SONGPLAYS
+    warehouse.commit(overwrite(fact, frame(spark, fact, [{"songplay_id": 1}, {"songplay_id": 3}])))
+    deliver(star.load_plays, STAGING_EVENTS, [play(3), play(4)], [play(1), play(2)])
+    assert list(bag(warehouse.read(fact), "songplay_id").values()) == [1] * 6
+
+
+def test_raw_files_continue_the_star_as_they_land(warehouse, tmp_path):
+    tide = song(2, song_id="S2", title="Tide")
+    # The two cut-off records are made up for the test.
+    days = [
+        ({"A/1.json": json.dumps(song(1))}, {"1.json": log_text([play(1), play(2, song="Tide")])}),
+        (
+            {"A/0.json": json.dumps(song(1, year=1)), "B/2.json": json.dumps(tide), "3.json": "{"},
+            {"2.json": log_text([play(3, song="Tide", level="paid")]) + "{"},
+        ),
+    ]
+    for songs, logs in days:
+        star.load_song_files(write_files(tmp_path / "songs", songs), warehouse).awaitTermination()
+        star.load_log_files(write_files(tmp_path / "logs", logs), warehouse).awaitTermination()
+
+    in_id_order = sorted(tuples(warehouse.read(schemas.SONGPLAYS), "songplay_id", "song_id"))
+    assert [song_id for _, song_id in in_id_order] == ["S1", None, "S2"]
+    assert sorted(tuples(warehouse.read(SONGS), "song_id", "year")) == [("S1", 2001), ("S2", 2001)]
+    assert tuples(warehouse.read(USERS), "level") == [("paid",)]
+    assert tuples(warehouse.read(schemas.REJECTED_SONG_FILES), "path") == [("3.json",)]
+    assert tuples(warehouse.read(schemas.REJECTED_LOG_LINES), "path") == [("2.json",)]
+
+
 def in_ranges(rows):
     """Three consecutive ranges of a table's first column, and an empty batch between them."""
     position = rows[rows.columns[0]]
@@ -121,7 +151,8 @@ def test_repeats_are_removed_however_late_they_come(warehouse, deliver):
         [play(4, ts=400 * DAY)],
         [again(5, old), again(6, timeless), again(7, old | {"level": None})],
     )
-    assert sorted(tuples(warehouse.read(ingest.UNIQUE_EVENTS), "event_id")) == [(1,), (2,), (4,), (7,)]
+    stored = warehouse.read(ingest.UNIQUE_EVENTS)
+    assert sorted(tuples(stored, "event_id")) == [(1,), (2,), (4,), (7,)]
 
 
 def test_hourly_counts_take_late_plays_and_set_aside_later_ones(warehouse, deliver):

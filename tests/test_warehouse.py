@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.filesystem import publish_text, unique_name
-from playmart.plans.maintenance import reset_warehouse
-from playmart.schemas import KEYED_USERS, USERS, WAREHOUSE_TABLES, Table
+from playmart.plans.maintenance import compact, reset_warehouse
+from playmart.schemas import KEYED_USERS, USERS, WAREHOUSE_TABLES, Partitioning, Table
 from playmart.scratch import scratch_folder
+from playmart.sinks.changes import append, overwrite, partitions_of, upsert
 from playmart.sinks.database import Database
-from playmart.sinks.warehouse import Warehouse, append, overwrite, partitions_of, upsert
-from tests.support import frame, tuples
+from playmart.sinks.warehouse import ConcurrentChangeError, Warehouse
+from tests.support import bag, frame, tuples
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
 COPIES = replace(NOTES, name="copies")
@@ -40,13 +42,38 @@ def test_a_table_can_be_rewritten_from_itself_while_old_readers_go_on(warehouse,
 
 def test_a_failed_write_publishes_nothing(warehouse, notes):
     warehouse.commit(append(NOTES, notes("a", 1)))
-    failing = notes("b", 2).withColumn("text", F.raise_error("lost"))
+    failing = append(COPIES, notes("b", 2).withColumn("text", F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
-        warehouse.commit(overwrite(NOTES, notes("b", 2)), append(COPIES, failing), progress={"j": 1})
+        warehouse.commit(overwrite(NOTES, notes("b", 2)), failing, progress={"j": 1})
     assert tuples(warehouse.read(NOTES)) == [(1, "a")]
     assert warehouse.progress("j") == 0
 
 
+@pytest.mark.parametrize("their_table", [NOTES, COPIES], ids=["same table", "other table"])
+def test_a_commit_that_comes_in_between_is_never_lost(spark, warehouse, notes, their_table):
+    def write_then_be_overtaken(session, writes):
+        written = [write() for write in writes]
+        patch.undo()
+        Warehouse(spark, warehouse.root).commit(append(their_table, notes("theirs", 1)))
+        return written
+
+    outcome = pytest.raises(ConcurrentChangeError) if their_table is NOTES else nullcontext()
+    with pytest.MonkeyPatch.context() as patch, outcome:
+        patch.setattr("playmart.sinks.warehouse.side_by_side", write_then_be_overtaken)
+        warehouse.commit(overwrite(NOTES, notes("ours", 2)))
+        assert tuples(warehouse.read(NOTES)) == [(2, "ours")]
+    assert tuples(warehouse.read(their_table)) == [(1, "theirs")]
+
+
+def test_compaction_merges_files_and_keeps_the_rows(warehouse, notes):
+    for n in range(3):
+        warehouse.commit(append(COPIES, notes("a", n, 9)), upsert(NOTES, notes(str(n), n, 9)))
+    before = [bag(warehouse.read(table)) for table in (NOTES, COPIES)]
+    compact(warehouse, NOTES, COPIES)
+    assert [bag(warehouse.read(table)) for table in (NOTES, COPIES)] == before
+    assert [len(warehouse.read(table).inputFiles()) for table in (NOTES, COPIES)] == [1, 1]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     publish_text(spark, str(tmp_path / "record"), "first")
     with pytest.raises(FileExistsError):
@@ -55,7 +82,7 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_only_the_chosen_partitions_are_replaced(warehouse, notes):
-    table = replace(NOTES, partition_by="id div 10")
+    table = replace(NOTES, partition_by=Partitioning("tens", "id div 10"))
     warehouse.commit(append(table, notes("old", 1, 2, 11, -11, None)))
     before = set(warehouse.folders(table))
     new = notes("new", 3, None)
@@ -92,6 +119,13 @@ def test_sql_sees_every_commit_to_a_database(spark, tmp_path):
     assert tuples(spark.table(f"{database.name}.users")) == [("7", None, None, None, None)]
 
 
+def test_sql_sees_no_row_that_an_upsert_has_superseded(spark, notes):
+    database = Database(spark, f"d{unique_name()}")
+    database.commit(upsert(NOTES, notes("old", 1, 2)))
+    database.commit(upsert(NOTES, notes("new", 2)))
+    assert sorted(tuples(database.table("notes"))) == [(1, "old"), (2, "new")]
+
+
 def test_a_reset_empties_its_own_database_and_no_other(spark, notes):
     ours, theirs = (Database(spark, f"d{unique_name()}") for _ in range(2))
     for database in (ours, theirs):
@@ -110,6 +144,14 @@ def test_a_reset_empties_its_own_database_and_no_other(spark, notes):
     assert theirs.table("notes").count() == 1
 
 
+def test_a_reset_also_empties_a_database_that_the_catalog_has_forgotten(spark):
+    name = f"d{unique_name()}"
+    left_behind = Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db")
+    left_behind.commit(append(USERS, frame(spark, USERS, [{"user_id": "7"}])), progress={"load": 1})
+    database = reset_warehouse(spark, name)
+    assert (database.table("users").count(), database.progress("load")) == (0, 0)
+
+
 def session_with(master, **settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
