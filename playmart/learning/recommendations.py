@@ -1,9 +1,9 @@
-"""Song recommendations from tastes learned by non-negative matrix factorization.
+"""Song recommendations: what listeners of the same taste have heard and this one has not.
 
-Each factor of the model is a taste: it weighs every track, and every user leans towards it to some
-degree. A user is served from the ranking of their strongest taste. Someone who has heard ``h``
-tracks finds their best ``k`` unheard ones among its first ``h + k``, so the lists are exact while
-the work grows with the plays and not with users times tracks.
+Matrix factorization places users who hear the same tracks close together, and k-means groups them
+into tastes. Each taste has a chart of the tracks that its members heard. Someone who has heard
+``h`` tracks finds their best ``k`` unheard ones among its first ``h + k``, so the lists are exact
+while the work grows with the plays and not with users times tracks.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from playmart.model.events import TRACK, plays, signed_in
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import rows_before, scan
 from playmart.operators.ranking import top_k
+from playmart.operators.rows import stack
 from playmart.scratch import materialize
 
 USER = ("user_id",)
@@ -32,11 +36,15 @@ def recommend(
     events: DataFrame,
     before: date,
     k: int = 10,
-    tastes: int = 10,
+    tastes: int = 16,
     seed: int = 1,
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """For each user, ``k`` tracks that others played ``before`` a day and they did not."""
+    """For each user, ``k`` tracks that others played ``before`` a day and they did not.
+
+    ``score`` is the share of the users with the same taste who heard the track. Among equal
+    scores, tracks with more listeners overall come first.
+    """
     earlier = signed_in(plays(events, *TRACK)).where(F.col("ts") < start_of_day(before))
     heard = earlier.select(*USER, *TRACK).distinct()
     heard = _with_shard(heard, USER, TRACK, "user", shard_size)
@@ -44,39 +52,15 @@ def recommend(
     if heard.isEmpty():
         return heard.selectExpr(*USER, "1 AS list_position", *TRACK, "0D AS score")
 
-    model = _factorizer(heard, tastes, seed).fit(heard.withColumn("rating", F.lit(1.0)))
-    leanings = (
-        _weights(heard, model.userFactors, USER, "user")
-        .groupBy(*USER, "user_rows")
-        .agg(F.max(F.struct("weight", "taste")).alias("strongest"))
-        .select(*USER, "user_rows", "strongest.taste", F.col("strongest.weight").alias("leaning"))
-    )
-    offers = lookup_join(
-        _first_ranks(leanings, F.col("user_rows") + k, shard_size),
-        _rankings(_weights(heard, model.itemFactors, TRACK, "item")),
-        ["taste", "rank"],
-        "inner",
-    )
+    users = materialize(_learn_tastes(heard, tastes, seed), "tastes")
+    wanted = _first_ranks(users, F.col("user_rows") + k, shard_size)
+    offers = lookup_join(wanted, _charts(heard, users, k), ["taste", "rank"], "inner")
     unheard = offers.join(heard, [*USER, *TRACK], "left_anti")
-    score = (F.col("leaning") * F.col("weight")).alias("score")
-    return top_k(unheard, USER, ["rank"], k, "list_position").select(
-        *USER, "list_position", *TRACK, score
-    )
-
-
-def _factorizer(heard: DataFrame, tastes: int, seed: int) -> ALS:
-    blocks = heard.rdd.getNumPartitions()
-    return ALS(
-        rank=tastes,
-        maxIter=8,
-        regParam=0.05,
-        alpha=4.0,
-        implicitPrefs=True,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
+    lists = top_k(unheard, USER, ["rank"], k, "list_position")
+    # There is one row per taste to broadcast.
+    members = F.broadcast(users.groupBy("taste").agg(F.count("*").alias("members")))
+    score = (F.col("fans") / F.col("members")).alias("score")
+    return lists.join(members, "taste").select(*USER, "list_position", *TRACK, score)
 
 
 def _with_shard(
@@ -92,23 +76,55 @@ def _with_shard(
     return lookup_join(heard, rows, owner, "inner").withColumn(name, F.hash(*owner, shard))
 
 
-def _weights(heard: DataFrame, factors: DataFrame, owner: Sequence[str], name: str) -> DataFrame:
-    """The ``weight`` of each ``taste`` for each owner, averaged over its shards."""
-    shards = heard.select(*owner, f"{name}_rows", F.col(name).alias("id")).distinct()
-    return (
-        shards.join(factors, "id")
-        .select("*", F.posexplode("features").alias("taste", "weight"))
-        .groupBy(*owner, f"{name}_rows", "taste")
-        .agg(F.avg("weight").alias("weight"))
+def _learn_tastes(heard: DataFrame, tastes: int, seed: int) -> DataFrame:
+    """Each user's ``taste``. Factors are scaled to one length, so that volume does not matter."""
+    blocks = heard.rdd.getNumPartitions()
+    factorizer = ALS(
+        rank=12,
+        maxIter=5,
+        regParam=0.05,
+        alpha=4.0,
+        implicitPrefs=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=seed,
+    )
+    model = factorizer.fit(heard.withColumn("rating", F.lit(1)))
+    factors = materialize(model.userFactors, "factors")
+    directions = Normalizer(inputCol="factor", outputCol="features").transform(
+        factors.select("id", array_to_vector(F.col("features")).alias("factor"))
     )
+    clusters = KMeans(k=tastes, maxIter=8, seed=seed, predictionCol="taste").fit(directions)
+    # The shards of a user are random parts of the same listening, so any one tells their taste.
+    users = heard.groupBy(*USER, "user_rows").agg(F.min("user").alias("id"))
+    return users.join(clusters.transform(directions), "id").select(*USER, "user_rows", "taste")
 
 
-def _rankings(track_weights: DataFrame) -> DataFrame:
-    """The ``rank`` of every track in every taste, from 0; listeners break ties."""
-    descending = {"lighter": -F.col("weight"), "rarer": -F.col("item_rows")}
-    weights = materialize(track_weights.withColumns(descending), "tastes")
-    ranked = scan(weights, ["taste"], [*descending, *TRACK], rank=rows_before())
-    return ranked.select("taste", "rank", *TRACK, "weight")
+def _charts(heard: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """Per taste, its ``fans`` of each track and that track's ``rank``, from 0.
+
+    A chart that would leave some member with fewer than ``k`` unheard tracks goes on with those
+    that only other tastes know.
+    """
+    charts = materialize(
+        lookup_join(heard, users.select(*USER, "taste"), USER, "inner")
+        .groupBy("taste", *TRACK, "item_rows")
+        .agg(F.count("*").alias("fans"), F.max("user_rows").alias("most_heard")),
+        "charts",
+    )
+    spare = charts.groupBy("taste").agg((F.count("*") - F.max("most_heard")).alias("spare"))
+    if too_short := [taste for taste, unheard in spare.collect() if unheard < k]:
+        others = (
+            charts.select(*TRACK, "item_rows")
+            .distinct()
+            .withColumns({"taste": F.explode(F.lit(too_short)), "fans": F.lit(0)})
+            .join(charts, ["taste", *TRACK], "left_anti")
+        )
+        charts = materialize(stack([charts, others]), "charts")
+    descending = {"fewer_fans": -F.col("fans"), "fewer_listeners": -F.col("item_rows")}
+    order = [*descending, *TRACK]
+    ranked = scan(charts.withColumns(descending), ["taste"], order, rank=rows_before())
+    return ranked.select("taste", "rank", *TRACK, "fans")
 
 
 def _first_ranks(users: DataFrame, wanted: Column, shard_size: int) -> DataFrame:

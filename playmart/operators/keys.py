@@ -28,17 +28,20 @@ def with_unique_id(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return rows.select((F.monotonically_increasing_id() + after + 1).alias(name), "*")
 
 
-def with_unused_id(rows: DataFrame, name: str, unique: str, after: int) -> tuple[DataFrame, int]:
-    """Add a repeatable id above ``after`` that rises with a ``unique`` integer column.
+def with_unused_id(
+    rows: DataFrame, name: str, unique: str, after: int | None
+) -> tuple[DataFrame, int | None]:
+    """Add a repeatable id above ``after``; returns the rows and the highest id then in use.
 
-    Returns the rows and the highest id in use afterwards. The column is simply shifted, which
-    needs no shuffle, unless its gaps would take up too many ids.
+    The id is the ``unique`` integer column, shifted only as far as it has to be, which needs no
+    shuffle. If its gaps would take up too many ids, the rows are numbered consecutively instead.
     """
     count, least, greatest = rows.agg(F.count("*"), F.min(unique), F.max(unique)).first()
-    highest = after + greatest - least + 1 if count else after
-    if highest > MAX_SPARSE_ID or highest - after > MAX_SPARSE_ID:
-        return with_consecutive_id(rows, name, [unique], after), after + count
-    return rows.select((F.col(unique) - (least or 0) + after + 1).alias(name), "*"), highest
+    shift = max(after + 1 - least, 0) if count and after is not None else 0
+    if count and max(greatest, 0) + shift > MAX_SPARSE_ID:
+        return with_consecutive_id(rows, name, [unique], after or 0), (after or 0) + count
+    shifted = rows.select((F.col(unique) + shift).alias(name), "*")
+    return shifted, greatest + shift if count else after
 
 
 def key_census(key: str, **tables: DataFrame) -> DataFrame:

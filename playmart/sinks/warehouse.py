@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.dedup import keep_last
-from playmart.operators.keys import highest_id
 from playmart.operators.rows import stack
 from playmart.schemas import Partitioning, Table
 from playmart.session import side_by_side
@@ -99,10 +98,12 @@ class Warehouse:
         """How many steps or batches of ``job`` are committed."""
         return self._latest().progress.get(job, 0)
 
-    def highest_id(self, table: Table) -> int:
-        """The greatest surrogate key of a table, or 0 if it has none."""
-        noted = self._latest().highest_ids.get(table.name, 0)
-        return highest_id(self.read(table), *table.key) if noted is None else noted
+    def highest_id(self, table: Table) -> int | None:
+        """The greatest surrogate key of a table. It is searched for unless an append noted it."""
+        noted = self._latest().highest_ids.get(table.name)
+        if noted is None and self._folders(table):
+            return self.read(table).agg(F.max(*table.key)).first()[0]
+        return noted
 
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then publish them and the ``progress`` in one step."""

@@ -82,14 +82,27 @@ def parse_export(records: DataFrame) -> DataFrame:
     )
 
 
-def has_all_fields(raw_text: Column) -> Column:
-    """Whether a record has every field of the export. This is cheaper than splitting it."""
-    return raw_text.rlike(rf"\A(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}")
+def count_records(files: DataFrame) -> DataFrame:
+    """Add each file's numbers of ``records``, ``short_records`` and ``plays``.
 
-
-def starts_empty(raw_text: Column) -> Column:
-    """Whether the first of a record's several fields is empty."""
-    return raw_text.startswith(",") | raw_text.startswith('"",')
+    This needs neither a shuffle nor the fields themselves: a play is a record that has all of
+    them and does not start with an empty one.
+    """
+    all_fields = rf"\A(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}"
+    with_header = F.regexp_extract_all("body", F.lit(_RECORD), 0)
+    records = F.filter(with_header, lambda _, position: position > 0)
+    complete = F.filter("_records", lambda record: record.rlike(all_fields))
+    plays = F.filter("_complete", lambda record: ~record.rlike(r'\A(?:"")?,'))
+    return (
+        files.withColumn("_records", records)
+        .withColumn("_complete", complete)
+        .select(
+            *files.columns,
+            F.size("_records").cast("bigint").alias("records"),
+            (F.size("_records") - F.size("_complete")).cast("bigint").alias("short_records"),
+            F.size(plays).cast("bigint").alias("plays"),
+        )
+    )
 
 
 def _split_chunks(chunks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.csv_records import has_all_fields, split_records, starts_empty
+from playmart.sources.csv_records import count_records
 
 
 def folder_totals(files: DataFrame) -> DataFrame:
@@ -30,18 +30,8 @@ def files_containing(files: DataFrame, text: str) -> DataFrame:
 
 def csv_file_counts(files: DataFrame) -> DataFrame:
     """Lines, records, short records and plays of each CSV file: what a load keeps and drops."""
-    body, record = F.col("body"), F.col("raw_text")
+    body = F.col("body")
     line_breaks = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n")))
     unfinished_line = ((body != "") & ~body.endswith("\n")).cast("bigint")
-    lines = files.select("path", (line_breaks + unfinished_line).alias("lines"))
-    records = (
-        split_records(files)
-        .withColumns({"whole": has_all_fields(record), "credited": ~starts_empty(record)})
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(~F.col("whole")).alias("short_records"),
-            F.count_if(F.col("whole") & F.col("credited")).alias("plays"),
-        )
-    )
-    return lines.join(records, "path", "left").fillna(0)
+    lines = (line_breaks + unfinished_line).alias("lines")
+    return count_records(files).select("path", lines, "records", "short_records", "plays")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from playmart.session import build_session
 from playmart.sinks.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +77,20 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three kinds of data folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(spark, request):
+    """``assert_matches_sql`` for the ``query`` and ``folder`` of each selected test, as futures.
+
+    A query on a few rows keeps one core busy at most, so several are run at a time.
+    """
+    cases = [
+        (test.callspec.params["query"], test.callspec.params["folder"])
+        for test in request.session.items
+        if test.module is request.module and "sql_comparisons" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        compare = partial(pool.submit, assert_matches_sql, spark)
+        yield {(q, folder): compare(q, request.getfixturevalue(folder)) for q, folder in cases}
+        pool.shutdown(cancel_futures=True)

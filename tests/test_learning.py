@@ -4,13 +4,14 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import islice
 
 import numpy as np
 import pytest
 
 from playmart.functions.calendar import start_of_day
 from playmart.learning import queries
-from playmart.learning.linking import link_unresolved
+from playmart.learning.linking import RULES, link_probabilities, link_unresolved
 from playmart.learning.propensity import upgrade_chances
 from playmart.learning.recommendations import recommend
 from playmart.quality.queries import unmatched_play_reasons
@@ -52,20 +53,25 @@ def test_recommendations_are_full_lists_of_unheard_tracks(spark, data_dir):
     assert_valid_lists(tuples(queries.song_recommendations(spark, data_dir)), before)
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_size": 60}], ids=["whole", "sharded"])
-def test_recommendations_beat_popularity_on_later_plays(spark, sample_dir, options):
-    before, after = heard_before_and_after(sample_dir)
-    rows = tuples(recommend(read_table(spark, sample_dir, STAGING_EVENTS), CUTOFF_DAY, **options))
+@pytest.mark.parametrize(
+    ("folder", "options"),
+    [("sample_dir", {}), ("sample_dir", {"shard_size": 60}), ("large_sample_dir", {})],
+    ids=["whole", "sharded", "large"],
+)
+def test_recommendations_beat_popularity_on_later_plays(spark, request, folder, options):
+    data_dir = request.getfixturevalue(folder)
+    before, after = heard_before_and_after(data_dir)
+    rows = tuples(recommend(read_table(spark, data_dir, STAGING_EVENTS), CUTOFF_DAY, **options))
     assert_valid_lists(rows, before)
 
     listeners = Counter(track for heard in before.values() for track in heard)
     popular = sorted(listeners, key=lambda track: (-listeners[track], track))
     baseline = sum(
-        len(after[user] & set([track for track in popular if track not in heard][:10]))
+        len(after[user] & set(islice((track for track in popular if track not in heard), 10)))
         for user, heard in before.items()
     )
     hits = sum((artist, title) in after[user] for user, _, artist, title, _ in rows)
-    assert hits >= 1.25 * baseline
+    assert hits >= 1.4 * baseline
 
 
 def test_propensity_covers_exactly_the_free_users(spark, data_dir):
@@ -161,3 +167,45 @@ def test_linking_recovers_damaged_plays_and_leaves_unknown_songs_alone(spark):
     ]
     assert sum(links) >= 0.97 * len(catalog)
     assert sum(links) >= 0.99 * len(links)
+
+
+def test_no_catalog_entry_has_stronger_evidence_than_the_chosen_one(spark):
+    rng = random.Random(2)
+
+    def track():
+        artist = rng.choice(["Various", "Various", *"abcdef"]) + rng.choice(["", "", " feat. g"])
+        title = f"t{rng.randrange(25)}" + rng.choice(["", "", " (Live)"])
+        return artist, title, rng.randrange(100, 400)
+
+    def agreeing(one, other):
+        ours, theirs = (
+            {("credit", a), ("lead", a.split()[0]), ("title", t), ("core", t.split()[0])}
+            for a, t, _ in (one, other)
+        )
+        return {form for form, _ in ours & theirs}
+
+    catalog = [track() for _ in range(150)]
+    played = [track() for _ in range(100)] + [(a, t, s + 1) for a, t, s in catalog[:60]]
+    records = [
+        song(n, song_id=f"S{n}", artist_name=a, title=t, duration=s)
+        for n, (a, t, s) in enumerate(catalog)
+    ]
+    events = [play(n, artist=a, song=t, length=s) for n, (a, t, s) in enumerate(played)]
+    linked = link_unresolved(
+        frame(spark, STAGING_EVENTS, events), frame(spark, STAGING_SONGS, records)
+    )
+    rows = tuples(linked, "artist", "song", "length", "rule", "length_gap")
+    assert len(rows) == len(set(played) - set(catalog))
+    for *logged, rule, gap in rows:
+        rivals = [entry for entry in catalog if agreeing(logged, entry) >= set(RULES[rule])]
+        assert gap == min(abs(seconds - logged[2]) for _, _, seconds in rivals)
+
+
+def test_evidence_is_worth_what_tracks_show_of_it_beyond_decoys():
+    same_names, _, _, artist_only, title_only = range(len(RULES))
+    of_tracks = {(artist_only, 0): 100, (artist_only, 3): 50, (same_names, 2): 20}
+    of_decoys = {(artist_only, 0): 1, (artist_only, 3): 120, (same_names, 2): 9}
+    learned = link_probabilities(of_tracks, of_decoys, tracks_per_decoy=0.5)
+    assert [learned[artist_only, band] for band in range(4)] == [0.99, 0, 0, 0]
+    assert [learned[same_names, band] for band in range(4)] == [0.99, 0.75, 0.75, 0]
+    assert learned[title_only, 0] == 0

@@ -92,8 +92,12 @@ def test_consecutive_ids_do_not_depend_on_partitioning(spark, partitions):
 
 @pytest.mark.parametrize(
     ("uniques", "ids"),
-    [([], []), ([-5, 0, 70], [11, 16, 86]), ([-(2**63), 0, 2**63 - 1], [11, 12, 13])],
-    ids=["no rows", "shifted", "too far apart to shift"],
+    [
+        pytest.param([], [], id="no rows"),
+        pytest.param([12, 70], [12, 70], id="unused as they are"),
+        pytest.param([-5, 0, 70], [11, 16, 86], id="shifted"),
+        pytest.param([-(2**63), 0, 2**63 - 1], [11, 12, 13], id="too far apart to shift"),
+    ],
 )
 def test_unused_ids_continue_after_the_highest_one(spark, uniques, ids):
     rows = spark.createDataFrame([(n,) for n in uniques], "event bigint")

@@ -3,11 +3,9 @@
 import pytest
 
 from playmart.registry import all_queries, equivalent_sql
-from tests.support import assert_matches_sql
 
-WITH_SQL = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(spark, WITH_SQL[name], data_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("query", list(filter(equivalent_sql, all_queries().values())))
+def test_query_matches_its_sql(sql_comparisons, query, folder):
+    sql_comparisons[query, folder].result()
