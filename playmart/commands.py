@@ -61,10 +61,21 @@ STREAMS = {
     "spells": Stream(activity.track_listening_spells, STAGING_EVENTS, (activity.LISTENING_SPELLS,)),
 }
 
+# Every table by name. Where a stream keeps more columns than the star declares, the star's count.
+TABLES = {
+    table.name: table
+    for table in (
+        *(table for stream in STREAMS.values() for table in stream.writes),
+        schemas.EVENT_EXPORT,
+        *schemas.QUARANTINE,
+        *schemas.WAREHOUSE_TABLES,
+    )
+}
+
 
-def reset(spark: SparkSession, database: str) -> None:
+def reset(spark: SparkSession, database: str) -> DataFrame:
     """Drop a database with all that it holds and create the seven tables empty."""
-    maintenance.reset_warehouse(spark, database)
+    return maintenance.reset_and_report(spark, database)
 
 
 def load_exactly(
@@ -148,6 +159,14 @@ def compact(spark: SparkSession, stream: str, warehouse: str) -> None:
     maintenance.compact(open_warehouse(spark, warehouse), *STREAMS[stream].writes)
 
 
+def status(spark: SparkSession, warehouse: str) -> None:
+    """List the tables of a warehouse, the quarantine included, with their rows and folders."""
+    stored = open_warehouse(spark, warehouse)
+    for name, table in sorted(TABLES.items()):
+        if folders := stored.folders(table):
+            print(f"{name}: {stored.read(table).count()} rows in {len(folders)} folders")
+
+
 def list_obsolete(spark: SparkSession, warehouse: str) -> None:
     """List the folders that no table uses any more."""
     for folder in open_warehouse(spark, warehouse).obsolete_folders():
@@ -171,10 +190,7 @@ def audit(spark: SparkSession, data: str) -> Verdict:
 
 def run_sql(spark: SparkSession, data: str, statement: str) -> DataFrame:
     """Run Spark SQL on the tables of a warehouse or of a folder of dumps."""
-    streamed = (table for stream in STREAMS.values() for table in stream.writes)
-    known = (*streamed, schemas.EVENT_EXPORT, *schemas.QUARANTINE, *schemas.WAREHOUSE_TABLES)
-    named = {table.name: table for table in known if table.name in statement.lower()}
-    create_views(spark, data, named.values())
+    create_views(spark, data, (t for name, t in TABLES.items() if name in statement.lower()))
     return spark.sql(statement)
 
 
@@ -198,6 +214,7 @@ COMMANDS = {
     "repair": repair,
     "layout": layout,
     "compact": compact,
+    "status": status,
     "obsolete": list_obsolete,
     "list-files": list_files,
     "search-files": search_files,

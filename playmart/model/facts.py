@@ -15,6 +15,7 @@ from playmart.operators.dedup import keep_first
 from playmart.operators.joins import known_to, lookup_join
 from playmart.operators.rows import present
 from playmart.schemas import SONGPLAY_FIELDS
+from playmart.scratch import materialize
 
 LOOKUP_KEY = ("artist", "song", "length")
 IDS = ("song_id", "artist_id")
@@ -56,8 +57,15 @@ def record_index(records: DataFrame) -> DataFrame:
     return keep_first(entries, LOOKUP_KEY, LOAD_ORDER, IDS)
 
 
-def resolve(played: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``start_time`` and the two ids to each play; the ids are null without a match."""
+def resolve(played: DataFrame, index: DataFrame, measure_index: bool = True) -> DataFrame:
+    """Add ``start_time`` and the two ids to each play; the ids are null without a match.
+
+    Spark takes an index that comes from a join for huge, and would shuffle all plays to meet it.
+    Written out first, it has a measured size and is broadcast if that is under the session's
+    threshold. Turn ``measure_index`` off if there are too few plays for that to pay.
+    """
+    if measure_index:
+        index = materialize(index, "song-index")
     return lookup_join(played, index, LOOKUP_KEY).withColumn("start_time", F.col("ts"))
 
 

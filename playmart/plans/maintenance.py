@@ -26,6 +26,7 @@ from playmart.schemas import (
     Partitioning,
     Table,
 )
+from playmart.session import side_by_side
 from playmart.sinks.changes import Change, append, overwrite
 from playmart.sinks.database import Database
 from playmart.sinks.warehouse import Warehouse
@@ -38,6 +39,23 @@ def reset_warehouse(spark: SparkSession, name: str, parent: str | None = None) -
     return database
 
 
+def reset_and_report(spark: SparkSession, name: str, parent: str | None = None) -> DataFrame:
+    """Reset a database, and list its new columns with their table's rows before and after."""
+    old = Database(spark, name, parent)
+    counts = side_by_side(spark, (old.read(table).count for table in WAREHOUSE_TABLES))
+    names = [table.name for table in WAREHOUSE_TABLES]
+    rows_before = F.map_from_arrays(F.lit(names), F.lit(counts))
+    described = reset_warehouse(spark, name, parent).describe()
+    return described.select(
+        "table_name",
+        "column_name",
+        "ordinal",
+        "data_type",
+        rows_before[F.col("table_name")].cast("bigint").alias("rows_before"),
+        F.col("row_count").alias("rows_after"),
+    )
+
+
 def remove_duplicates(warehouse: Warehouse) -> None:
     """Keep only the last inserted row of each artist and user, and drop the helper keys."""
     warehouse.commit(

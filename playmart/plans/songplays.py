@@ -28,14 +28,17 @@ REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by=_BY_WAITING).with_column
 
 
 def new_songplays(
-    warehouse: Warehouse, events: DataFrame, fact: Table = REMATCHABLE_SONGPLAYS
+    warehouse: Warehouse,
+    events: DataFrame,
+    fact: Table = REMATCHABLE_SONGPLAYS,
+    measure_index: bool = True,
 ) -> Change:
     """Append one row per play, resolved against the stored catalog, under ids not used before."""
     played = facts.loadable_plays(events)
     index = facts.played_index(played, warehouse.read(SONGS), warehouse.read(ARTISTS))
     stored_up_to = warehouse.highest_id(fact)
     numbered, highest = with_unused_id(played, "songplay_id", "event_id", stored_up_to)
-    rows = facts.resolve(numbered, index).withColumn("matched_late", F.lit(False))
+    rows = facts.resolve(numbered, index, measure_index).withColumn("matched_late", F.lit(False))
     return append(fact, rows, highest_id=highest)
 
 

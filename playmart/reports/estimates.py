@@ -18,6 +18,9 @@ HLL_BITS = 14
 # Sketches are merged in this many groups first, so that no task receives one from every task.
 MERGE_GROUPS = 256
 
+# Quantile sketches can only be merged in one step, so the number of tasks making them is limited.
+MAX_QUANTILE_SKETCHES = 20_000
+
 DAILY_LISTENERS = Table(
     "daily_listeners",
     {"day": "date", "location": "string", "plays": "bigint", "listeners": "binary"},
@@ -87,6 +90,7 @@ def length_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame
     estimate = F.percentile_approx("length", list(quantiles.values()), math.ceil(1 / rank_error))
     return (
         plays(events, "ts", "length")
+        .coalesce(MAX_QUANTILE_SKETCHES)
         .groupBy(F.trunc(utc_date(F.col("ts")), "month").alias("month_start"), "level")
         .agg(
             F.count("*").alias("plays"),

@@ -43,6 +43,12 @@ def plays_of_song(
     )
 
 
+def songs_with_artists(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The catalog as one table: each song with the name and location of its artist."""
+    joined = _with_artist(songs, artists, "name", "location")
+    return joined.select(*songs.columns, "artist_name", "artist_location")
+
+
 def artist_overview(artists: DataFrame, songs: DataFrame, songplays: DataFrame) -> DataFrame:
     """Each stored artist's current row, with their songs in the catalog, plays and listeners."""
     catalog = songs.groupBy("artist_id").agg(F.count_distinct("song_id").alias("songs"))

@@ -47,6 +47,12 @@ def by_day(millis: str) -> Partitioning:
     return Partitioning("epoch_day", f"{millis} div 86400000 - int({millis} % 86400000 < 0)")
 
 
+def by_month(millis: str) -> Partitioning:
+    """One partition per UTC month, numbered like 202411."""
+    day = f"date_from_unix_date(try_cast({by_day(millis).expression} AS int))"
+    return Partitioning("year_month", f"100 * year({day}) + month({day})")
+
+
 SECONDS = "decimal(10,5)"
 TOTAL_SECONDS = "decimal(20,5)"
 
@@ -117,7 +123,10 @@ SONGPLAY_FIELDS = {
     "location": "string",
     "user_agent": "string",
 }
-SONGPLAYS = Table("songplays", SONGPLAY_FIELDS, key=("songplay_id",)).with_id("songplay_id")
+# No file of the fact spans two months, so a filter on start_time skips those of other months.
+SONGPLAYS = Table(
+    "songplays", SONGPLAY_FIELDS, key=("songplay_id",), partition_by=by_month("start_time")
+).with_id("songplay_id")
 USERS = Table(
     "users",
     dict.fromkeys(["user_id", "first_name", "last_name", "gender", "level"], "string"),

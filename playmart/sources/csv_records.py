@@ -21,7 +21,8 @@ from playmart.sources.files import is_archive, read_chunks, read_files, read_tin
 
 SHORT_RECORD = "short_record"
 
-BYTES_PER_TASK = 128 << 20
+MIN_BYTES_PER_TASK = 512 << 10
+MAX_BYTES_PER_TASK = 128 << 20
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -37,24 +38,22 @@ def read_export(
 ) -> DataFrame:
     """Every record of every file of a source; see ``parse_export``.
 
-    A file of up to ``max_whole_bytes`` is cut into records by one task, without a shuffle. Larger
-    files of a folder are worked on in chunks, so that their size is not limited.
+    Ordinary files are packed into tasks and parsed without a shuffle. The records of a file with
+    more than one task's share of the bytes are dealt out to all tasks. If a file of a folder is
+    over ``max_whole_bytes``, such files are also read in chunks, so their size is not limited.
     """
-    files = read_files(spark, source)
-    if is_archive(source):
-        return parse_export(split_records(files))
-
-    is_small = F.col("size") <= max_whole_bytes
-    small_bytes, large_files = (
-        read_tiny_files(spark, source)
-        .agg(F.sum(F.when(is_small, F.col("size"))), F.count_if(~is_small))
-        .first()
-    )
-    tasks = max((small_bytes or 0) // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    records = split_records(files.where(is_small).coalesce(tasks))
-    if large_files:
-        chunks = read_chunks(spark, source, max_whole_bytes, chunk_lines)
+    files, size = read_files(spark, source), F.col("size")
+    total, largest = read_tiny_files(spark, source).agg(F.sum(size), F.max(size)).fillna(0).first()
+    tasks = max(total // MAX_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    ordinary = min(max(total // tasks, MIN_BYTES_PER_TASK), max_whole_bytes)
+
+    records = split_records(files.where(size <= ordinary).coalesce(tasks))
+    if largest > max_whole_bytes and not is_archive(source):
+        chunks = read_chunks(spark, source, ordinary, chunk_lines)
         records = records.unionByName(_split_chunks(chunks))
+    elif largest > ordinary:
+        of_large_files = split_records(files.where(size > ordinary))
+        records = records.unionByName(of_large_files.repartition(tasks, "path", "position"))
     return parse_export(records)
 
 

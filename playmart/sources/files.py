@@ -70,20 +70,27 @@ def read_numbered_lines(spark: SparkSession, source: str, suffix: str = "") -> D
     return _number_lines(spark, source, suffix, F.lit(True)).drop("ending")
 
 
+def inbox_reader(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every new file.
+
+    By default Spark ignores files that were last modified over a week before the newest one, as a
+    late delivery that is moved into the inbox may well be.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+
+
 def stream_files(
     spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 100_000
 ) -> DataFrame:
     """As ``read_files``, for files as they land in a folder or are added to an archive."""
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch)
-    return _whole_files(spark, reader, source, suffix)
+    return _whole_files(spark, inbox_reader(spark, max_files_per_batch), source, suffix)
 
 
 def stream_lines(
     spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """As ``read_lines``, for files as they land. Those of a folder come whole, in one batch."""
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch)
-    return _lines(spark, reader, source, suffix)
+    return _lines(spark, inbox_reader(spark, max_files_per_batch), source, suffix)
 
 
 def pack_files(spark: SparkSession, folder: str, archive: str) -> None:

@@ -11,6 +11,7 @@ from playmart.schemas import STAR, Table
 from playmart.scratch import scratch_folder
 from playmart.sinks.database import open_warehouse
 from playmart.sinks.warehouse import Warehouse
+from playmart.sources.files import inbox_reader
 
 _STAR_NAMES = {table.name for table in STAR}
 
@@ -44,11 +45,8 @@ def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files of a table as they land in a folder or its subfolders."""
-    return (
-        spark.readStream.schema(table.ddl)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-        .parquet(folder)
-    )
+    reader = inbox_reader(spark, max_files_per_batch)
+    return reader.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:

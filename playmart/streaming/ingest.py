@@ -54,7 +54,7 @@ def ingest_log_files(
         ]
 
     parsed = parse_log_lines(stream_lines(warehouse.spark, folder, ".json"), keep_blank=True)
-    return start_stream("log_files", parsed, warehouse, changes_for, interval)
+    return start_stream("log_files", parsed, warehouse, changes_for, interval, cache=True)
 
 
 def deduplicate_events(

@@ -17,6 +17,8 @@ def start_stream(
     warehouse: Warehouse,
     changes_for: Callable[[DataFrame], Iterable[Change]],
     interval: str | None = None,
+    *,
+    cache: bool = False,
     stateful: bool = False,
 ) -> StreamingQuery:
     """Commit the changes for each batch of ``source`` together with the batch's number.
@@ -24,29 +26,29 @@ def start_stream(
     Spark offers its last batch again after a crash; if that one was committed, it is skipped. The
     checkpoint lies inside the warehouse, so that the two are always kept or lost together.
 
-    A ``stateful`` source is a streaming aggregate: its batches hold the rows that changed, and must
-    be used exactly once. Other batches are cached, so that they can feed several tables.
+    ``cache`` pays for batches that are parsed from text or feed many tables; reading Parquet two
+    or three times is cheaper. A ``stateful`` source is a streaming aggregate, whose batches hold
+    the rows that changed.
     """
     job = f"stream/{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         committed = warehouse.progress(job)
-        if batch_id == committed:
-            if not stateful:
-                batch.persist()
-            try:
-                warehouse.commit(*changes_for(batch), progress={job: batch_id + 1})
-            finally:
-                batch.unpersist()
-        elif batch_id == committed - 1:
+        if batch_id == committed - 1:
             if stateful:
                 # Running the batch is what brings the state store up to date.
                 batch.write.format("noop").mode("append").save()
-        else:
+            return
+        if batch_id != committed:
             raise RuntimeError(
                 f"The checkpoint of {name} is at batch {batch_id}, "
                 f"but {warehouse.root} holds {committed} batches."
             )
+        try:
+            changes = changes_for(batch.persist() if cache else batch)
+            warehouse.commit(*changes, progress={job: batch_id + 1})
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -41,7 +41,7 @@ def load_plays(
     later with ``plans.songplays.rematch``.
     """
     changes_for = partial(_play_changes, warehouse, first_weekday)
-    return start_stream("plays", plays(events), warehouse, changes_for, interval)
+    return start_stream("plays", plays(events), warehouse, changes_for, interval, cache=True)
 
 
 def load_log_files(
@@ -60,7 +60,7 @@ def load_log_files(
         ]
 
     parsed = parse_log_lines(stream_lines(warehouse.spark, folder, ".json"))
-    return start_stream("plays_from_files", parsed, warehouse, changes_for, interval)
+    return start_stream("plays_from_files", parsed, warehouse, changes_for, interval, cache=True)
 
 
 def load_users(
@@ -102,7 +102,7 @@ def load_song_files(
         ]
 
     parsed = parse_song_files(stream_files(warehouse.spark, folder, ".json"))
-    return start_stream("catalog_from_files", parsed, warehouse, changes_for, interval)
+    return start_stream("catalog_from_files", parsed, warehouse, changes_for, interval, cache=True)
 
 
 def load_query_tables(
@@ -117,7 +117,7 @@ def load_query_tables(
         ]
 
     exported = query_tables.exported_plays(export).select("row_id", *query_tables.COLUMN_TYPES)
-    return start_stream("query_tables", exported, warehouse, changes_for, interval)
+    return start_stream("query_tables", exported, warehouse, changes_for, interval, cache=True)
 
 
 def _play_changes(
@@ -126,7 +126,7 @@ def _play_changes(
     stored_spans = known_to(warehouse.read(USER_SPANS), played, USERS.key)
     spans = dimensions.combine_user_spans(stored_spans, dimensions.user_spans(played))
     return [
-        new_songplays(warehouse, played),
+        new_songplays(warehouse, played, measure_index=False),
         append(TIME, dimensions.time_rows(facts.loadable_plays(played), first_weekday)),
         upsert(USER_SPANS, spans),
         append(REJECTED_EVENTS, lacking(played, "ts", "user_id")),

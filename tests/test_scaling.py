@@ -10,7 +10,8 @@ from playmart.operators import cooccurrence, ordered
 from playmart.operators.joins import lookup_join
 from playmart.registry import all_queries
 from playmart.reports import queries as reports
-from tests.support import tuples
+from playmart.sources.csv_records import read_export
+from tests.support import bag, tuples, write_files
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -74,6 +75,21 @@ def test_the_play_filter_and_the_column_choice_reach_the_scan(spark, sample_dir,
     assert "EqualTo(song,Paper Clocks Of Velmora)" in plan_of(lookup)
 
 
+def test_plays_are_shuffled_only_if_the_song_index_is_too_large(spark, sample_dir, settings):
+    assert "Exchange hashpartitioning" not in plan_of(model.songplays_exact(spark, sample_dir))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert "Broadcast" not in plan_of(model.songplays_exact(spark, sample_dir))
+
+
+def test_the_records_of_one_large_csv_file_are_parsed_by_many_tasks(spark, tmp_path):
+    sizes = {"large.csv": 30_000, **{f"{n}.csv": 100 for n in range(20)}}
+    bodies = {path: "header\n" + ("field," * 16 + "\n") * size for path, size in sizes.items()}
+    records = read_export(spark, write_files(tmp_path, bodies))
+    per_task = bag(records.select(F.spark_partition_id()))
+    assert len(bag(records, "path", "position")) == per_task.total() == 32_000
+    assert max(per_task.values()) < 1.2 * 32_000 / spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
     "query", [model.songs_first_wins, model.users_level_upsert, model.users_last_wins]
 )

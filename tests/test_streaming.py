@@ -1,6 +1,7 @@
 """Streams are stopped after every batch, and made to repeat it as if they had crashed."""
 
 import json
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -60,6 +61,15 @@ def test_each_log_file_is_ingested_once(warehouse, tmp_path):
     assert tuples(warehouse.read(schemas.REJECTED_LOG_LINES), "raw_text") == [('{"ts": 1',)]
 
 
+def test_a_file_that_was_written_long_ago_is_ingested_when_it_lands(warehouse, tmp_path):
+    inbox = write_files(tmp_path / "logs", {"new.json": log_text([play(1)])})
+    ingest.ingest_log_files(inbox, warehouse).awaitTermination()
+    write_files(Path(inbox), {"old.json": log_text([play(2)])})
+    os.utime(f"{inbox}/old.json", (10**9, 10**9))
+    ingest.ingest_log_files(inbox, warehouse).awaitTermination()
+    assert warehouse.read(ingest.FILE_LEDGER).count() == 2
+
+
 def test_plays_are_loaded_once_and_stored_users_keep_their_names(spark, warehouse, deliver):
     warehouse.commit(
         overwrite(SONGS, frame(spark, SONGS, [song(0), song(0), song(0, song_id="S9")])),
