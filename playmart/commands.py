@@ -185,7 +185,7 @@ def search_files(spark: SparkSession, source: str, text: str) -> DataFrame:
 
 def audit(spark: SparkSession, data: str) -> Verdict:
     """Check completeness, duplicates, foreign keys and resolved plays."""
-    return star_checks.judge(star_checks.audit(partial(read_table, spark, data)))
+    return star_checks.verdict_on(star_checks.audit(partial(read_table, spark, data)))
 
 
 def run_sql(spark: SparkSession, data: str, statement: str) -> DataFrame:

@@ -36,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The location that comes last by name among those matching a glob pattern, if any does."""
     file_system, path = _locate(spark, pattern)

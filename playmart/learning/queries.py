@@ -19,7 +19,7 @@ def song_recommendations(
 ) -> DataFrame:
     """Recommend ten unheard tracks to each listener, learned from the plays before a cutoff day.
 
-    Later plays are left out so that they can be used to judge the lists.
+    Later plays are left out so that they can be used to evaluate the lists.
     """
     return recommend(read_table(spark, data_dir, STAGING_EVENTS), date.fromisoformat(cutoff))
 

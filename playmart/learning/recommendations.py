@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import start_of_day
+from playmart.learning.clustering import with_cluster
 from playmart.model.events import TRACK, plays, signed_in
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import rows_before, scan
@@ -94,10 +94,10 @@ def _learn_tastes(heard: DataFrame, tastes: int, seed: int) -> DataFrame:
     directions = Normalizer(inputCol="factor", outputCol="features").transform(
         factors.select("id", array_to_vector(F.col("features")).alias("factor"))
     )
-    clusters = KMeans(k=tastes, maxIter=8, seed=seed, predictionCol="taste").fit(directions)
+    grouped = with_cluster(directions, "taste", tastes, [seed], iterations=8)
     # The shards of a user are random parts of the same listening, so any one tells their taste.
     users = heard.groupBy(*USER, "user_rows").agg(F.min("user").alias("id"))
-    return users.join(clusters.transform(directions), "id").select(*USER, "user_rows", "taste")
+    return users.join(grouped, "id").select(*USER, "user_rows", "taste")
 
 
 def _charts(heard: DataFrame, users: DataFrame, k: int) -> DataFrame:

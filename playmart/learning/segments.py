@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_hour
+from playmart.learning.clustering import with_cluster
 from playmart.model.events import plays, signed_in
 from playmart.scratch import materialize
-from playmart.session import side_by_side
 
 # First and last UTC hour of each part of the day.
 DAY_PARTS = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
@@ -33,15 +31,9 @@ def day_part_shares(events: DataFrame) -> DataFrame:
 def segment_listeners(
     events: DataFrame, segments: int = 4, seeds: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
-    """Add a k-means ``segment`` to each user's shares; every user weighs the same.
-
-    K-means can settle on a poor grouping, so it starts once per seed and the tightest is kept.
-    """
+    """Add a k-means ``segment`` to each user's shares; every user weighs the same."""
     shares = materialize(day_part_shares(events), "day-parts")
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(shares)
-    starts = (KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in seeds)
-    models = side_by_side(events.sparkSession, (partial(start.fit, points) for start in starts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return with_cluster(points, "segment", segments, seeds)

@@ -46,7 +46,8 @@ def played_index(played: DataFrame, songs: DataFrame, artists: DataFrame) -> Dat
     'various artists'. Instead, tracks find songs by title and length and then confirm the name.
     """
     tracks = played.select(*LOOKUP_KEY).distinct()
-    candidates = lookup_join(tracks, _titles(songs).distinct(), ["song", "length"], "inner")
+    first_releases = keep_first(_titles(songs), ["song", "length", "artist_id"], ["song_id"])
+    candidates = lookup_join(tracks, first_releases, ["song", "length"], "inner")
     confirmed = known_to(candidates, _names(artists), ["artist_id", "artist"])
     return keep_first(confirmed, LOOKUP_KEY, IDS, IDS)
 

@@ -27,8 +27,10 @@ def add_to_archive(events: DataFrame, archive: str) -> None:
     dated = events.withColumn("event_date", utc_date(F.col("ts")))
     usable, undated = dated.where(present("event_date")), dated.where(~present("event_date"))
     if exists(spark, f"{archive}/events"):
-        days = [day for (day,) in usable.select("event_date").distinct().collect()]
-        stored = read_archive(spark, archive).where(F.col("event_date").isin(days))
+        # Days are fetched as numbers, because a wrong clock can give dates that Python lacks.
+        day_number = F.unix_date("event_date")
+        days = [day for (day,) in usable.select(day_number).distinct().collect()]
+        stored = read_archive(spark, archive).where(day_number.isin(days))
         usable = usable.join(stored, "event_id", "left_anti")
     if exists(spark, f"{archive}/quarantine"):
         undated = undated.join(read_quarantine(spark, archive), "event_id", "left_anti")

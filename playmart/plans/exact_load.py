@@ -10,7 +10,7 @@ from playmart.model.events import plays
 from playmart.operators.rows import lacking
 from playmart.plans.staging import stage_events, stage_songs
 from playmart.plans.steps import run_steps
-from playmart.quality.star_checks import Verdict, judge, resolved_plays
+from playmart.quality.star_checks import Verdict, resolved_plays, verdict_on
 from playmart.schemas import (
     ARTISTS,
     REJECTED_EVENTS,
@@ -46,7 +46,7 @@ def load_exact(
 
     steps = {"staging": stage, "catalog": _fill_catalog, "plays": _fill_plays}
     run_steps(warehouse, f"exact/{load_id or unique_name()}", steps)
-    return judge(resolved_plays(warehouse.read(SONGPLAYS)))
+    return verdict_on(resolved_plays(warehouse.read(SONGPLAYS)))
 
 
 def _fill_catalog(warehouse: Warehouse) -> list[Change]:

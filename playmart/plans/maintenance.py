@@ -145,10 +145,18 @@ def fact_placement(warehouse: Warehouse) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, *tables: Table) -> None:
-    """Rewrite tables that streams have left in many small files. Their rows stay the same."""
+    """Rewrite what streams have left in many small files. The rows stay the same.
 
-    def in_full_files(table: Table) -> DataFrame:
-        rows = warehouse.read(table)
-        return rows if table.sort_by else rows.hint("rebalance")
+    Of a partitioned table, only the partitions with more than one folder are rewritten.
+    """
+
+    def rewrite(table: Table) -> Change:
+        scattered = None
+        if table.partition_by:
+            stored = warehouse.partitions(table)
+            scattered = {value for value, folders in stored.items() if folders > 1}.__contains__
+        # Sorting brings the rows of a partition together, in files of even size.
+        in_order = replace(table, sort_by=table.sort_by or table.key or tuple(table.columns))
+        return overwrite(in_order, warehouse.read(table, scattered), scattered)
 
-    warehouse.commit(*(overwrite(table, in_full_files(table)) for table in tables))
+    warehouse.commit(*(rewrite(table) for table in tables if len(warehouse.folders(table)) > 1))

@@ -16,13 +16,15 @@ from playmart.sinks.changes import Change, append, overwrite
 from playmart.sinks.warehouse import Warehouse
 
 # A play waits if it has no song yet, and names one fully enough for a later record to match it.
-_BY_WAITING = Partitioning(
-    "waiting",
-    "int(song_id IS NULL AND artist IS NOT NULL AND song IS NOT NULL AND length IS NOT NULL)",
+_WAITS = "song_id IS NULL AND artist IS NOT NULL AND song IS NOT NULL AND length IS NOT NULL"
+_WAITING_PARTITION = 0
+_BY_MONTH_UNLESS_WAITING = Partitioning(
+    SONGPLAYS.partition_by.name,
+    f"if({_WAITS}, {_WAITING_PARTITION}, {SONGPLAYS.partition_by.expression})",
 )
 
-# This fact remembers what was played, and keeps the waiting plays in folders of their own.
-REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by=_BY_WAITING).with_columns(
+# This fact remembers what was played, and keeps the waiting plays in a partition of their own.
+REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by=_BY_MONTH_UNLESS_WAITING).with_columns(
     event_id="bigint", artist="string", song="string", length=SECONDS, matched_late="boolean"
 )
 
@@ -55,4 +57,4 @@ def rematch(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def _is_waiting(partition: int | None) -> bool:
-    return partition == 1
+    return partition == _WAITING_PARTITION

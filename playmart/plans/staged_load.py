@@ -15,7 +15,7 @@ from playmart.operators.keys import with_unique_id
 from playmart.operators.rows import lacking
 from playmart.plans.staging import stage_events, stage_songs
 from playmart.plans.steps import Step, run_steps
-from playmart.quality.star_checks import Verdict, audit, judge
+from playmart.quality.star_checks import Verdict, audit, verdict_on
 from playmart.schemas import (
     ARTISTS,
     REJECTED_EVENTS,
@@ -64,7 +64,7 @@ def load_staged(spark: SparkSession, config: StagedLoadConfig) -> Verdict:
 
     warehouse = open_warehouse(spark, config.target)
     run_steps(warehouse, f"staged/{config.load_id}", {"staging": stage, **STAR_STEPS})
-    return judge(audit(warehouse.read, dimensions_only=True))
+    return verdict_on(audit(warehouse.read, dimensions_only=True))
 
 
 def _fill_dimensions(warehouse: Warehouse) -> list[Change]:

@@ -68,7 +68,8 @@ def warehouse_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per check and subject, with its violations. All checks run even if some fail, and the
     overall verdict is logged.
     """
-    return star_checks.judge(star_checks.audit(partial(read_table, spark, data_dir))).findings
+    checks = star_checks.audit(partial(read_table, spark, data_dir))
+    return star_checks.verdict_on(checks).findings
 
 
 def json_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

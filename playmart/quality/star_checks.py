@@ -37,7 +37,7 @@ class Verdict(NamedTuple):
     findings: DataFrame
 
 
-def judge(checks: DataFrame) -> Verdict:
+def verdict_on(checks: DataFrame) -> Verdict:
     """Run checks that give one row each, log them, and pass only if all have ``passed``."""
     results = checks.toArrow()
     findings = results.to_pylist()

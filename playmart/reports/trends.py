@@ -12,20 +12,21 @@ from playmart.model.events import TRACK, listener, plays, signed_in, total_secon
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_k
 from playmart.operators.rows import stack
+from playmart.scratch import materialize
 
 
 def weekly_chart(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played tracks of each week, with their listeners and last week's position.
 
     Listeners are counted in a second pass for the charted tracks alone, which spares shuffling
-    every pair of track and user.
+    every pair of track and user. The chart is written out so that Spark sees how small it is.
     """
     entry = ["week_start", *TRACK]
     played = plays(events, "ts", *TRACK).withColumn("week_start", week_start(F.col("ts")))
     counts = played.groupBy(*entry).agg(F.count("*").alias("plays"))
     chart = top_k(counts, ["week_start"], [F.desc("plays"), *TRACK], k, "chart_position")
     chart = (
-        lookup_join(played, chart, entry, "inner")
+        lookup_join(played, materialize(chart, "chart"), entry, "inner")
         .groupBy("week_start", "chart_position", *TRACK, "plays")
         .agg(F.count_distinct(listener()).alias("listeners"))
     )

@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Song folders branch 26 ways, and by default only more than 32 are listed by the executors.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
+    # The default state store keeps every user of a stream on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.filesystem import unique_name
+from playmart.filesystem import list_names, make_folder, unique_name
 from playmart.operators.rows import stack
 from playmart.schemas import Table
 from playmart.sinks.changes import Change
@@ -19,6 +19,7 @@ class Database(Warehouse):
 
     A new database gets a folder of its own under ``parent``, or else under the catalog's default
     location. Every commit points the catalog's tables at the committed files; no rows are copied.
+    To SQL clients the tables are for reading only.
     """
 
     def __init__(self, spark: SparkSession, name: str, parent: str | None = None) -> None:
@@ -45,7 +46,7 @@ class Database(Warehouse):
         for table in tables:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._identifier(table.name)} ({table.ddl}) "
-                "USING parquet LOCATION :folder",
+                "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :folder",
                 {"folder": self._location(table)},
             )
 
@@ -63,8 +64,7 @@ class Database(Warehouse):
 
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         super().commit(*changes, progress=progress)
-        for change in changes:
-            self.refresh(*filter(None, [change.table, change.rejects]))
+        self.refresh(*(table for c in changes for table in (c.table, c.rejects) if table))
 
     def refresh(self, *tables: Table) -> None:
         """Bring the catalog's entries in line with the last commit."""
@@ -93,10 +93,17 @@ class Database(Warehouse):
         return f"{_quoted(self.name)}.{_quoted(table_name)}"
 
     def _location(self, table: Table) -> str:
-        """The table's folder, or a pattern for all of its folders after appends."""
-        folders = self.folders(table) or [f"{self.root}/empty/{table.name}"]
+        """The one folder that holds the table, or else a pattern for all of its folders."""
+        folders = self.folders(table)
+        if not folders:
+            folders = [f"{self.root}/empty/{table.name}"]
+            make_folder(self.spark, *folders)
         if len(folders) == 1:
             return folders[0]
+        parent = folders[0].rpartition("/")[0]
+        partitions = [f"{parent}/{name}" for name in list_names(self.spark, parent) if "=" in name]
+        if partitions == folders:
+            return parent
         relative = ",".join(folder.removeprefix(f"{self.root}/") for folder in folders)
         return f"{self.root}/{{{relative}}}"
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import threading
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -51,12 +52,17 @@ class _Folder(NamedTuple):
     path: str
     layer: int = 0
 
+    @property
+    def partition(self) -> int | None:
+        value = self.path.rpartition("=")[2]
+        return None if value == _NULL_PARTITION else int(value)
+
+    def follows(self, by: Partitioning) -> bool:
+        return self.path.rpartition("/")[2].startswith(f"{by.name}=")
+
     def is_among(self, partitions: PartitionFilter | None, by: Partitioning | None) -> bool:
         """A folder that was written with another partitioning is only in the table as a whole."""
-        if partitions is None:
-            return True
-        name, _, value = self.path.rpartition("/")[2].partition("=")
-        return name == by.name and partitions(None if value == _NULL_PARTITION else int(value))
+        return partitions is None or (self.follows(by) and partitions(self.partition))
 
 
 @dataclass
@@ -94,6 +100,10 @@ class Warehouse:
         """The folders that hold the table now."""
         return [self._locate(folder) for folder in self._folders(table, partitions)]
 
+    def partitions(self, table: Table) -> Counter[int | None]:
+        """The stored partitions of a partitioned table, and how many folders each has."""
+        return Counter(f.partition for f in self._folders(table) if f.follows(table.partition_by))
+
     def progress(self, job: str) -> int:
         """How many steps or batches of ``job`` are committed."""
         return self._latest().progress.get(job, 0)

@@ -5,6 +5,7 @@ import pytest
 
 from playmart import cli
 from playmart.filesystem import unique_name
+from playmart.registry import all_queries
 from tests.support import log_text, play, song, tuples, write_files
 
 
@@ -24,11 +25,12 @@ def logs(tmp_path):
     return write_files(tmp_path / "logs", {"a.json": log_text([play(1), play(2, song="Tide")])})
 
 
-def test_load_append_and_query_a_folder(spark, run, songs, logs, tmp_path):
+def test_load_append_and_query_a_folder(spark, run, songs, logs, tmp_path, capsys):
     star, staged, result = (tmp_path / name for name in ("star", "staged", "result"))
     assert run("load-exact", songs, logs, star) == 0
     assert run("stage", songs, logs, staged) == 0
     assert run("append", staged, star, "second day", "--first-weekday", "monday") == 0
+    assert run("status", star) == 0 and "songplays: 4 rows" in capsys.readouterr().out
     assert run("query", "song_drilldown", star, "--song-id", "S1", "--output", result) == 0
     assert tuples(spark.read.parquet(str(result)), "title", "artist_name") == [("Echo", "Nova")] * 2
 
@@ -63,3 +65,8 @@ def test_delivered_files_can_be_listed_and_searched(run, songs, capsys):
     for text, is_found in [("Echo", True), ("echo", False)]:
         assert run("search-files", songs, text) == 0
         assert ("t.json" in capsys.readouterr().out) is is_found
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in listed] == []

@@ -14,6 +14,7 @@ from playmart.learning import queries
 from playmart.learning.linking import RULES, link_probabilities, link_unresolved
 from playmart.learning.propensity import upgrade_chances
 from playmart.learning.recommendations import recommend
+from playmart.learning.segments import segment_listeners
 from playmart.quality.queries import unmatched_play_reasons
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.tables import read_table
@@ -121,6 +122,13 @@ def test_segments_explain_most_of_the_variance(spark, sample_dir):
     assert sum(scatter(shares[segments == n]) for n in range(4)) <= 0.2 * scatter(shares)
 
 
+def test_models_cope_with_fewer_users_than_clusters(spark):
+    events = frame(spark, STAGING_EVENTS, [play(1), play(2, user_id="2", song="Tide")])
+    assert bag(segment_listeners(events), "segment") == {(0,): 2}
+    lists = recommend(events, CUTOFF_DAY)
+    assert sorted(tuples(lists, "user_id", "song")) == [("1", "Tide"), ("2", "Echo")]
+
+
 def test_linking_reports_every_unresolved_track_once(spark, data_dir):
     columns = ("artist", "song", "length", "plays")
     linked = queries.learned_play_linking(spark, data_dir)

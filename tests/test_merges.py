@@ -167,6 +167,13 @@ def test_backfill_touches_only_its_days_and_can_be_repeated(spark, tmp_path):
     assert tuples(archive.read_quarantine(spark, str(tmp_path)), "event_id") == [(3,)]
 
 
+def test_events_from_a_wrong_clock_are_archived_once(spark, tmp_path):
+    events = frame(spark, schemas.DELIVERED_EVENTS, [play(1, ts=-6 * 10**13), play(2, ts=10**15)])
+    for _ in range(2):
+        archive.add_to_archive(events, str(tmp_path))
+    assert bag(archive.read_archive(spark, str(tmp_path)), "event_id") == {(1,): 1, (2,): 1}
+
+
 def test_layout_keeps_locations_together_and_levels_in_order(spark, data_dir):
     placed = queries.songplays_layout_write(spark, data_dir)
     assert bag(placed, *SONGPLAYS.columns) == bag(read_table(spark, data_dir, SONGPLAYS))

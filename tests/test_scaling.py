@@ -102,7 +102,9 @@ def test_a_dimension_takes_one_shuffle_of_reduced_rows(spark, sample_dir, query)
     "query",
     [reports.top_songs_weekly, reports.top_artists_by_location, reports.songs_played_together],
 )
-def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, query):
+def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, monkeypatch, query):
+    # The weekly chart is written out, which would take its ranking out of the final plan.
+    monkeypatch.setattr("playmart.reports.trends.materialize", lambda rows, purpose: rows)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))
 
 

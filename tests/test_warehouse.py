@@ -17,6 +17,7 @@ from tests.support import bag, frame, tuples
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
 COPIES = replace(NOTES, name="copies")
+BY_TENS = replace(NOTES, partition_by=Partitioning("tens", "id div 10"))
 
 
 @pytest.fixture
@@ -74,6 +75,15 @@ def test_compaction_merges_files_and_keeps_the_rows(warehouse, notes):
     assert [len(warehouse.read(table).inputFiles()) for table in (NOTES, COPIES)] == [1, 1]
 
 
+def test_compaction_leaves_tidy_partitions_alone(warehouse, notes):
+    warehouse.commit(append(BY_TENS, notes("a", 1, 11)))
+    warehouse.commit(append(BY_TENS, notes("b", 12)))
+    tidy, *_ = warehouse.folders(BY_TENS)
+    compact(warehouse, BY_TENS)
+    assert warehouse.partitions(BY_TENS) == {0: 1, 1: 1} and tidy in warehouse.folders(BY_TENS)
+    assert sorted(tuples(warehouse.read(BY_TENS))) == [(1, "a"), (11, "a"), (12, "b")]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     publish_text(spark, str(tmp_path / "record"), "first")
     with pytest.raises(FileExistsError):
@@ -82,7 +92,7 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_only_the_chosen_partitions_are_replaced(warehouse, notes):
-    table = replace(NOTES, partition_by=Partitioning("tens", "id div 10"))
+    table = BY_TENS
     warehouse.commit(append(table, notes("old", 1, 2, 11, -11, None)))
     before = set(warehouse.folders(table))
     new = notes("new", 3, None)
@@ -119,6 +129,14 @@ def test_sql_sees_every_commit_to_a_database(spark, tmp_path):
     assert tuples(spark.table(f"{database.name}.users")) == [("7", None, None, None, None)]
 
 
+def test_sql_sees_the_live_partitions_and_no_partition_column(spark, notes):
+    database = Database(spark, f"d{unique_name()}")
+    database.commit(append(BY_TENS, notes("old", 1, 11, 21)))
+    assert sorted(tuples(database.table("notes"))) == [(1, "old"), (11, "old"), (21, "old")]
+    database.commit(overwrite(BY_TENS, notes("none"), lambda tens: tens == 1))
+    assert sorted(tuples(database.table("notes"))) == [(1, "old"), (21, "old")]
+
+
 def test_sql_sees_no_row_that_an_upsert_has_superseded(spark, notes):
     database = Database(spark, f"d{unique_name()}")
     database.commit(upsert(NOTES, notes("old", 1, 2)))
