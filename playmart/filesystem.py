@@ -42,6 +42,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
+    """Create a folder with a new name after ``prefix``. It is removed when the application ends."""
+    folder = f"{prefix}-{unique_name()}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The location that comes last by name among those matching a glob pattern, if any does."""
     file_system, path = _locate(spark, pattern)
@@ -76,9 +85,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _locate(spark, target)
     if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
         raise FileExistsError(target)
-
-
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application has just written removed when the application ends."""
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)

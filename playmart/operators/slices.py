@@ -59,6 +59,7 @@ def _draw_places(placed: DataFrame) -> list[str]:
     drawn = placed.groupBy(F.pmod(F.hash(_PLACE), buckets)).agg(
         F.min_by(_PLACE, F.xxhash64(_PLACE)).alias(_PLACE)
     )
+    # The limit drops nothing; it lets Spark sort these few rows without another shuffle.
     ascending = drawn.orderBy(_PLACE).limit(buckets).select(F.to_json(_PLACE))
     return [place for (place,) in ascending.collect()]
 

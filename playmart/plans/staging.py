@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.keys import with_unique_id
 from playmart.schemas import (
+    DELIVERED_EVENTS,
     REJECTED_LOG_LINES,
     REJECTED_SONG_FILES,
     STAGED_SONG_FILES,
-    STAGING_EVENTS,
 )
 from playmart.sinks.changes import Change, overwrite
 from playmart.sources.files import read_lines
 from playmart.sources.json_records import LOG_KEYS, parse_log_lines, read_log_keys, read_songs
 
+_DATE_IN_FILE_NAME = r"(\d{4}-\d\d-\d\d)[^/]*$"
+
 
 def stage_events(
     spark: SparkSession, log_source: str, json_paths: str | None = None, suffix: str = ""
@@ -22,12 +25,14 @@ def stage_events(
     """Stage the lines of all files that end in ``suffix``, and quarantine the broken ones.
 
     ``json_paths`` locates a positional list that maps log keys to columns; without one, each
-    column is filled from its camel-case key. Pass the result to ``Warehouse.commit``, which fills
-    both tables in one pass.
+    column is filled from its camel-case key. A date in a file's name becomes the ``file_date`` of
+    its events. Pass the result to ``Warehouse.commit``, which fills both tables in one pass.
     """
     keys = read_log_keys(spark, json_paths) if json_paths else LOG_KEYS
     parsed = parse_log_lines(read_lines(spark, log_source, suffix), keys)
-    return overwrite(STAGING_EVENTS, with_unique_id(parsed, "event_id"), rejects=REJECTED_LOG_LINES)
+    file_date = F.regexp_extract("path", _DATE_IN_FILE_NAME, 1).try_cast("date")
+    events = with_unique_id(parsed, "event_id").withColumn("file_date", file_date)
+    return overwrite(DELIVERED_EVENTS, events, rejects=REJECTED_LOG_LINES)
 
 
 def stage_songs(spark: SparkSession, song_source: str, suffix: str = "") -> Change:

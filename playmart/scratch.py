@@ -6,12 +6,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.filesystem import remove_at_exit, unique_name
+from playmart.filesystem import make_temporary_folder, unique_name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir`` that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/playmart-{purpose}-{unique_name()}"
+    return f"{_prefix(spark, purpose)}-{unique_name()}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -21,10 +21,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     a new folder, which lasts until the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, mode="errorifexists")
-    remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = f"{make_temporary_folder(spark, _prefix(spark, purpose))}/rows"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def _prefix(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/playmart-{purpose}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

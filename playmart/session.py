@@ -19,8 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Past 2,000 reducers Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Song folders branch 26 ways, and by default only more than 32 are listed by the executors.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
+    # Keeps the generated code of a stream's many small jobs from one batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The default state store keeps every user of a stream on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

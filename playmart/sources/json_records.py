@@ -80,8 +80,10 @@ def parse_records(
 
     items = F.col("_envelope_0.items")
     one_object = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_ENVELOPE]
+    # Spark reports a broken escape in a text field as it does a mistyped value, so look again.
+    fault = F.when(F.json_object_keys(raw).isNull(), NOT_OBJECT).otherwise(BAD_NUMBER)
     reason = (
-        F.when(one_object, F.when(bad_number, BAD_NUMBER))
+        F.when(one_object, F.when(bad_number, fault))
         .when(is_blank(raw), BLANK)
         .otherwise(NOT_OBJECT)
     )

@@ -35,6 +35,8 @@ REASONS = {
     "{'ts': 1}": "not_object",
     '{"length": NaN}': "not_object",
     '{"ts": true, "song": "cut': "not_object",
+    r'{"song": "\u00e"}': "not_object",
+    r'{"song": "\x}': "not_object",
     '{"ts": "1"}': "bad_number",
     '{"ts": ""}': "bad_number",
     '{"ts": 1.5}': "bad_number",
@@ -62,6 +64,12 @@ def test_each_kind_of_damage_gets_its_reason(spark, settings, ansi):
     assert all(row.raw_text == (line if row.reason else None) for line, row in parsed.items())
 
 
+def test_a_line_that_is_cut_off_anywhere_is_no_object(spark):
+    line = r'{"song": "Caf\u00e9 \"A\/B\"", "x": {"ts": [1, {}]}, "length": 1.5e2, "userId": "7"}'
+    parsed = parse(spark, [line[:end] for end in range(1, len(line))])
+    assert {row.reason for row in parsed.values()} == {"not_object"}
+
+
 def test_values_are_decoded_and_otherwise_unchanged(spark):
     line = r'{"userId": 8, "song": " A\/B é🎵 ", "artist": "", "length": 1.000005}'
     row = parse(spark, [line])[line]

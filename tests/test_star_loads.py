@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -9,6 +10,7 @@ from playmart import schemas
 from playmart.plans import staged_load
 from playmart.plans.exact_load import TIME_PER_PLAY, load_exact
 from playmart.plans.staged_load import StagedLoadConfig, load_staged
+from playmart.plans.staging import stage_events
 from playmart.reports.queries import played_song_ids, plays_by_location_level
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR, TIME, USERS
 from tests.support import bag, log_text, play, song, tuples, write_files
@@ -54,6 +56,14 @@ def config(sources, warehouse):
     )
 
 
+def test_staged_events_are_dated_by_the_name_of_their_file(spark, warehouse, tmp_path):
+    names = ["2018-11-03-events.json", "2018-11-04/events.json", "2018-13-45.json"]
+    logs = write_files(tmp_path / "logs", {name: log_text([play(1)]) for name in names})
+    warehouse.commit(stage_events(spark, logs))
+    dates = bag(warehouse.read(schemas.DELIVERED_EVENTS), "file_date")
+    assert dates == {(date(2018, 11, 3),): 1, (None,): 2}
+
+
 def test_exact_load(spark, sources, warehouse):
     assert load_exact(*sources, warehouse).passed
 
