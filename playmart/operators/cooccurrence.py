@@ -71,14 +71,19 @@ def _meet_members(visitors: DataFrame, members: DataFrame, tile_size: int) -> Da
     """Give each visitor of a basket one row per member ``item``, named ``other``.
 
     Both sides carry the number of members as ``size``. Members are packed into tiles of about
-    ``tile_size``, and the tiles of one basket go to different tasks.
+    ``tile_size``, and the tiles of one basket go to different tasks. The number of tasks is fixed,
+    because Spark would choose it by the size of the rows before they multiply.
     """
-    tiles = F.ceil(F.col("size") / tile_size)
-    packed = members.groupBy("basket", F.pmod(F.xxhash64("item"), tiles).alias("tile")).agg(
-        F.collect_list("item").alias("others")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles, tile = F.ceil(F.col("size") / tile_size), ["basket", "tile"]
+    packed = (
+        members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("item").alias("others"))
     )
     visits = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
-    met = lookup_join(visits, packed, ["basket", "tile"], "inner")
+    met = visits.repartition(tasks, *tile).join(packed, tile)
     return met.select(*visitors.columns, F.explode("others").alias("other"))
 
 

@@ -198,6 +198,16 @@ def test_a_late_play_joins_two_spells_across_midnight(warehouse, deliver):
     ]
 
 
+def test_an_old_play_finds_a_spell_of_several_days_and_leaves_later_days_alone(warehouse, deliver):
+    table, job = activity.LISTENING_SPELLS, activity.track_listening_spells
+    for_days = [play(n, ts=n * 30 * MINUTE) for n in range(200)]
+    deliver(job, STAGING_EVENTS, [*for_days, play(200, ts=9 * DAY)])
+    later_day = warehouse.folders(table, lambda day: day == 9)
+    deliver(job, STAGING_EVENTS, [play(201, ts=DAY + 1)])
+    assert later_day and warehouse.folders(table, lambda day: day == 9) == later_day
+    assert sorted(tuples(warehouse.read(table), "start_ts", "plays")) == [(0, 201), (9 * DAY, 1)]
+
+
 def test_a_checkpoint_that_does_not_fit_the_warehouse_is_refused(warehouse, deliver):
     warehouse.commit(progress={"stream/listening_spells": 5})
     with pytest.raises(StreamingQueryException, match="holds 5 batches"):
