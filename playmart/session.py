@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A stream looks up the files of each batch again, by default with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -82,8 +82,9 @@ def inbox_reader(spark: SparkSession, max_files_per_batch: int) -> DataStreamRea
 def stream_files(
     spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 100_000
 ) -> DataFrame:
-    """As ``read_files``, for files as they land in a folder or are added to an archive."""
-    return _whole_files(spark, inbox_reader(spark, max_files_per_batch), source, suffix)
+    """As ``read_tiny_files``, for files as they land in a folder or are added to an archive."""
+    files = _whole_files(spark, inbox_reader(spark, max_files_per_batch), source, suffix)
+    return files.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def stream_lines(
