@@ -59,6 +59,27 @@ def test_stream_compact_and_ask_in_sql(spark, run, songs, logs, tmp_path):
     assert tuples(spark.read.parquet(str(result))) == [("Echo", 3)]
 
 
+def test_a_delivery_that_was_loaded_twice_is_cleaned_up(run, songs, logs, tmp_path, capsys):
+    star, staged, packed = (tmp_path / name for name in ("star", "staged", "songs.parquet"))
+    commands = [
+        ("pack-files", songs, packed),
+        ("stage", packed, logs, staged),
+        ("archive", staged, tmp_path / "archive"),
+        ("append", staged, star, "first"),
+        ("append", staged, star, "by mistake"),
+        ("rematch", staged, star),
+        ("remove-repeated-plays", star),
+        ("remove-duplicates", star),
+        ("repair", staged, star),
+        ("layout", star, "--slices", 2),
+        ("obsolete", star),
+        ("status", star),
+    ]
+    assert [run(*command) for command in commands] == [0] * len(commands)
+    shown = capsys.readouterr().out
+    assert "songplays: 2 rows" in shown and f"{star}/data/songplays-" in shown
+
+
 def test_delivered_files_can_be_listed_and_searched(run, songs, capsys):
     assert run("list-files", Path(songs).parent) == 0
     assert "songs/" in capsys.readouterr().out
