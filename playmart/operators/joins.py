@@ -7,9 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 _KEY_HASH = "_key_hash"
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and ask for a broadcast only if there are few.
+
+    This spares the wide side of a join its shuffle. With more rows, Spark shuffles both sides.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -64,9 +64,14 @@ def first_after(value: Column) -> Measure:
     return Measure(value, additive=False, looks_ahead=True)
 
 
+def sum_before(value: Column) -> Measure:
+    """The total of a value over the earlier rows."""
+    return Measure(value, additive=True, looks_ahead=False)
+
+
 def rows_before() -> Measure:
     """The number of earlier rows."""
-    return Measure(F.lit(1), additive=True, looks_ahead=False)
+    return sum_before(F.lit(1))
 
 
 def rows_after() -> Measure:

@@ -14,7 +14,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_prefix(spark, purpose)}-{unique_name()}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back.
 
     This cuts the lineage and gives the optimizer a measured size to plan joins with. The table is
@@ -22,7 +22,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     table = f"{make_temporary_folder(spark, _prefix(spark, purpose))}/rows"
-    rows.write.parquet(table)
+    rows.write.parquet(table, compression=compression)
     return spark.read.schema(rows.schema).parquet(table)
 
 
