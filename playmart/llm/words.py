@@ -11,7 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# For lower-cased text. Java matches this about three times as fast as the negated class.
+WORD_PATTERN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 _FOLDED_BYTES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
