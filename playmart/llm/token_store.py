@@ -43,7 +43,7 @@ from playmart.scratch import materialize
 BLOCKS_PER_READING_TASK = 64
 
 _FREQUENCIES = "frequencies.json"
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 32 << 20
 _CHECKPOINTS = pa.schema(
     {"file": pa.string(), **dict.fromkeys(["offset", "bytes", "documents", "tokens"], pa.int64())}
 )
@@ -150,7 +150,7 @@ def _tokenize(
         for batch in batches:
             for run in chunks(batch["text"], _CHUNK_BYTES):
                 ids = [own + ending for own in encoder.encode(as_list(batch["text"][run]))]
-                counts += np.bincount(np.frombuffer(b"".join(ids), id_type), minlength=id_count)
+                np.add.at(counts, np.frombuffer(b"".join(ids), id_type), 1)
                 doc_ids, absent = batch["doc_id"][run], [None] * len(ids)
                 yield pa.record_batch([doc_ids, ids, absent, absent], schema=_TOKENIZED)
         seen = np.flatnonzero(counts)

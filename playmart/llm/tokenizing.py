@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +11,9 @@ from tokenizers import Tokenizer
 
 from playmart.llm.batches import as_list, offsets_of
 
-MAX_REMEMBERED_PIECES = 600_000
-MAX_REMEMBERED_BYTES = 16 << 20
-
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL = 64
+_CALLS_PER_BATCH = 64
+_WINDOW_BYTES = 1 << 16
 
 
 def is_plain_byte_level(definition: str) -> bool:
@@ -42,7 +40,7 @@ class TextEncoder:
     """Gives each text the ids that the tokenizer gives it without special tokens, as bytes.
 
     With ``by_pieces``, which needs ``is_plain_byte_level``, texts are cut where the tokenizer would
-    split them anyway. The library then sees each distinct piece once and not each occurrence.
+    split them anyway. The library then sees each distinct piece of a batch only once.
     """
 
     def __init__(self, definition: str, id_type: str, by_pieces: bool):
@@ -54,8 +52,6 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self._by_pieces:
@@ -63,44 +59,35 @@ class TextEncoder:
         joined = b"".join(texts)
         text_offsets = offsets_of([len(text) for text in texts])
         cuts = _cuts(np.frombuffer(joined, np.uint8), text_offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        numbered = pieces.dictionary_encode()
-
-        known = pa.array(self._recall(as_list(numbered.dictionary)), pa.large_binary())
-        _, piece_offsets, ids = known.take(numbered.indices).buffers()
-        bounds = np.frombuffer(piece_offsets, np.int64)[cuts.searchsorted(text_offsets)]
-        return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of distinct pieces, from memory where possible."""
-        if (
-            len(self._remembered) > MAX_REMEMBERED_PIECES
-            or self._remembered_bytes > MAX_REMEMBERED_BYTES
-        ):
-            self._remembered, self._remembered_bytes = {}, 0
-        remembered = self._remembered
-        new = [piece for piece in pieces if piece not in remembered]
-        words = [piece for piece in new if piece[0] == 0x20 and 0x20 < piece[-1] < 0x7F]
-        remembered.update(zip(words, self._encode_together(words)))
-        others = [piece for piece in new if piece not in remembered]
-        remembered.update(zip(others, self._encode_each(others)))
-        self._remembered_bytes += sum(map(len, new))
-        return [remembered[piece] for piece in pieces]
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        """Words with a leading space do not merge, so many of them can share one call."""
-        runs = (words[n : n + _PIECES_PER_CALL] for n in range(0, len(words), _PIECES_PER_CALL))
-        ids = b"".join(self._encode_each([b"".join(run) for run in runs]))
+        pieces = _cut_up(joined, cuts).dictionary_encode()
+        ids, piece_offsets = _contents(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        return as_list(_cut_up(ids, piece_offsets[cuts.searchsorted(text_offsets)]))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Pieces that would be cut apart again in any order are encoded many to a call."""
+        content, offsets = _contents(pieces)
+        is_word = _is_gap(content[offsets[:-1]]) & _ends_visible(content)[offsets[1:] - 1]
+        of_words = self._encode_together(pieces.filter(is_word))
+        of_others = pa.array(self._encode_each(as_list(pieces.filter(~is_word))), pa.large_binary())
+        places = np.where(is_word, np.cumsum(is_word), len(of_words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([of_words, of_others]).take(places)
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        content, offsets = _contents(words)
+        runs = _cut_up(content, np.append(offsets[:-1:_PIECES_PER_CALL], offsets[-1]))
+        ids = b"".join(self._encode_each(as_list(runs)))
         token_offsets = offsets_of(self._token_bytes[np.frombuffer(ids, self._id_type)])
-        first_tokens = token_offsets.searchsorted(offsets_of([len(word) for word in words]))
-        bounds = first_tokens * self._id_type.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        return _cut_up(ids, token_offsets.searchsorted(offsets) * self._id_type.itemsize)
 
     def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
+        return [
+            np.array(encoding.ids, self._id_type).tobytes()
+            for first in range(0, len(texts), _CALLS_PER_BATCH)
+            for encoding in self._tokenizer.encode_batch_fast(
+                [text.decode() for text in texts[first : first + _CALLS_PER_BATCH]],
+                add_special_tokens=False,
+            )
+        ]
 
 
 def _cuts(text: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -109,12 +96,34 @@ def _cuts(text: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     These are the ends of the texts, a space or line break after a character that is surely not
     white space, and a full stop or comma after an ASCII letter.
     """
-    before, after = text[:-1], text[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    visible[1:] |= (text[:-2] >= 0xC3) & (text[:-2] <= 0xDF)
-    letter = (before | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(text) + 1, bool)
-    is_cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    for first in range(0, len(text), _WINDOW_BYTES):
+        window = text[first : first + _WINDOW_BYTES + 1]
+        before, after = window[:-1], window[1:]
+        letter = (before | 0x20) - np.uint8(ord("a")) < 26
+        stop = letter & ((after == ord(".")) | (after == ord(",")))
+        is_cut[first + 1 : first + len(window)] = stop | (_ends_visible(before) & _is_gap(after))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _is_gap(text: np.ndarray) -> np.ndarray:
+    return (text == ord(" ")) | (text == ord("\n"))
+
+
+def _ends_visible(text: np.ndarray) -> np.ndarray:
+    """Which bytes end a character from U+0021 to U+007E or from U+00C0 to U+07FF."""
+    visible = (text > 0x20) & (text < 0x7F)
+    visible[1:] |= (text[:-1] >= 0xC3) & (text[:-1] <= 0xDF)
+    return visible
+
+
+def _cut_up(content: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``_cut_up``."""
+    _, offsets, content = values.buffers()
+    return np.frombuffer(content, np.uint8), np.frombuffer(offsets, np.int64, len(values) + 1)
