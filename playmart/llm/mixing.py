@@ -20,6 +20,8 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import rows_before, scan, with_consecutive_id
 from playmart.scratch import materialize
 
+_BETWEEN_WHITE_SPACE = r"[\x21-\x{10FFFF}\x00-\x08\x0E-\x1F]+"
+
 
 def plan_mixture(
     documents: DataFrame,
@@ -43,7 +45,7 @@ def plan_mixture(
     never cut. Repeated rows and rows without an id count like any other. Other columns are
     ignored, and no documents give no rows.
     """
-    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if size is None else size
+    size = F.regexp_count("text", F.lit(_BETWEEN_WHITE_SPACE)) if size is None else size
     sized = documents.select(
         document_key().alias("key"),
         _origin(),

@@ -69,8 +69,9 @@ def test_odd_rows_and_a_hot_source(spark):
     rng = random.Random(7)
     sources = ["b", "B", "é", "", None, "\U0001f600", "\uffff"]
     rows = [(n, prose(n, rng.randint(1, 200)), rng.choice(sources)) for n in range(600)]
-    rows += [(n, "seven words\tin\nevery\u00a0one of these copies", "hot") for n in range(600, 4_000)]
-    rows += [(-1, None, "void"), (-2, " ", "b"), (None, "x", "tiny"), (-3, prose(0, 30_000), "long")]
+    rows += [(n, "seven words\tin\nevery\u00a0one of the rows", "hot") for n in range(600, 4_000)]
+    rows += [(-1, None, "void"), (-2, " ", "b"), (None, "x", "tiny")]
+    rows += [(-3, prose(0, 30_000), "long")]
     documents = table(spark, DOCUMENTS, rows + rows[:9])
     weights = cycling_weights(documents)
     plan = plan_mixture(documents, weights).collect()
