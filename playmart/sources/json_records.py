@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,10 @@ LOG_KEYS = {column: source_name(column) for column in EVENT_FIELDS}
 SONG_KEYS = {column: column for column in SONG_FIELDS}
 
 _TOP_LEVEL_KEY = re.compile(r"\$\['([^']*)'\]")
-_ENVELOPE = "_playmart_envelope"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# Random, so that no record can bring a marker of its own.
+_ENVELOPE = f"_{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,9 +39,9 @@ _STRICT = {
 }
 
 
-def read_songs(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """The parsed song files of a source whose names end in ``suffix``."""
-    return parse_song_files(read_tiny_files(spark, source, suffix))
+def read_songs(spark: SparkSession, source: str, suffix: str = "", prefix: str = "") -> DataFrame:
+    """The parsed song files of a source whose paths have the given ends."""
+    return parse_song_files(read_tiny_files(spark, source, suffix, prefix))
 
 
 def parse_log_lines(
@@ -121,6 +125,7 @@ def _parse_enveloped(raw: Column, keys: Mapping[str, str], types: Mapping[str, s
     Spark's parser stops after the first value and ignores what follows. Inside the list, anything
     that follows either breaks the syntax or displaces the marker.
     """
+    raw = _with_numbers_quoted(raw, [key for name, key in keys.items() if types[name] == "string"])
     text = F.concat(F.lit(f'{{"{_ENVELOPE}":['), raw, F.lit(f',{{"{_ENVELOPE}":true}}]}}'))
 
     def schema(list_name: str, names: Mapping[str, str]) -> str:
@@ -135,6 +140,15 @@ def _parse_enveloped(raw: Column, keys: Mapping[str, str], types: Mapping[str, s
     return F.from_json(text, schema(_ENVELOPE, keys), _STRICT).cast(by_column)
 
 
+def _with_numbers_quoted(raw: Column, text_keys: list[str]) -> Column:
+    """Keep a number in a text field as it was written; Spark would turn 0.0001 into 1.0E-4."""
+    if not text_keys:
+        return raw
+    names = "|".join(re.escape(json.dumps(key, ensure_ascii=False)[1:-1]) for key in text_keys)
+    member = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(raw, member, '$1"$2"')
+
+
 def _parsed_as(data_type: str) -> str:
     """Decimals are read as doubles, because Spark would accept quoted digits for a decimal."""
     return "double" if data_type.startswith("decimal") else data_type

@@ -12,12 +12,24 @@ from decimal import ROUND_HALF_UP, Decimal
 _INTEGER_BITS = {"int": 31, "bigint": 63}
 
 
+class _Fraction(Decimal):
+    """A number with a point or an exponent, which remembers how it was written."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+    def __str__(self) -> str:
+        return self.text
+
+
 def parse_json(text: str, columns: Mapping[str, str], keys: Mapping[str, str]) -> dict | str:
     """The typed columns of a record, or the reason why there are none."""
     if not text.strip(" \t\r\n"):
         return "blank"
     try:
-        document = json.loads(text, parse_float=Decimal, parse_constant=int)
+        document = json.loads(text, parse_float=_Fraction, parse_constant=int)
     except ValueError:
         return "not_object"
     if not isinstance(document, dict):
@@ -36,9 +48,9 @@ def _typed(value, kind: str):
     if type(value) is int and kind in _INTEGER_BITS:
         if -(2 ** _INTEGER_BITS[kind]) <= value < 2 ** _INTEGER_BITS[kind]:
             return value
-    elif type(value) in (int, Decimal) and kind == "double" and math.isfinite(value):
+    elif type(value) in (int, _Fraction) and kind == "double" and math.isfinite(value):
         return float(value)
-    elif type(value) in (int, Decimal) and kind.startswith("decimal"):
+    elif type(value) in (int, _Fraction) and kind.startswith("decimal"):
         rounded = Decimal(value).quantize(Decimal("0.00001"), ROUND_HALF_UP)
         if abs(rounded) < 100_000:
             return rounded

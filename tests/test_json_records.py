@@ -31,6 +31,9 @@ REASONS = {
     '{"ts": 1}{"ts": 2}': "not_object",
     '{"ts": 1},{"ts": 2}': "not_object",
     '{"ts": 1},{}]}': "not_object",
+    '{"page":"NextSong"},{"_playmart_envelope":true}]} junk': "not_object",
+    '{"song": 01}': "not_object",
+    '{"song": 1.}': "not_object",
     '{"ts": 1,}': "not_object",
     "{'ts': 1}": "not_object",
     '{"length": NaN}': "not_object",
@@ -104,3 +107,13 @@ def test_song_files_parse_as_in_plain_python(spark, data_dir):
     parsed = {row.path: outcome(row, SONG_FIELDS) for row in parse_song_files(files).collect()}
     for path, _, body in files.collect():
         assert parsed.get(path, "blank") == parse_json(body, SONG_FIELDS, SONG_KEYS)
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["12345678.5", "0.0001", "12.50", "-1e3", "7"]
+    lines = {f'{{"song" : {n} , "length": 1.5, "userId":{n}}}': n for n in numbers}
+    for line, row in parse(spark, lines).items():
+        assert row.song == row.user_id == lines[line]
+        assert outcome(row, EVENT_FIELDS) == parse_json(line, EVENT_FIELDS, LOG_KEYS)
+    title = '{"song": 1.50}'
+    assert [row.song for row in parse(spark, [json.dumps({"song": title})]).values()] == [title]
