@@ -51,11 +51,9 @@ def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
     return folder
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The location that comes last by name among those matching a glob pattern, if any does."""
-    file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -20,7 +20,8 @@ class Table:
 
     ``key`` identifies a row for upserts. ``partition_by`` divides the rows into folders, so that a
     job can read or replace some of them alone. ``sort_by`` orders the rows across and within files,
-    so that filters on its leading columns skip files.
+    so that filters on its leading columns skip files. An upserted row that meets the SQL condition
+    ``deleted_if`` removes its key.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    deleted_if: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -167,6 +169,10 @@ TIME = Table(
 KEYED_USERS = USERS.with_id("user_key")
 KEYED_ARTISTS = ARTISTS.with_id("artist_key")
 
+# Loaded from files, these two remember which file each row came from.
+FILED_SONGS = SONGS.with_columns(path="string")
+FILED_ARTISTS = KEYED_ARTISTS.with_columns(path="string")
+
 DIMENSIONS = (KEYED_USERS, SONGS, KEYED_ARTISTS, TIME)
 STAR = (SONGPLAYS, *DIMENSIONS)
 WAREHOUSE_TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR)

@@ -23,6 +23,7 @@ class Change:
     partitions: PartitionFilter | None = None
     rejects: Table | None = None
     highest_id: int | None = None
+    replaces_layers_from: int | None = None
 
 
 def overwrite(

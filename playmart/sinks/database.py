@@ -85,9 +85,9 @@ class Database(Warehouse):
             self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table.name)}")
         super().drop(*tables)
 
-    def _merge_is_due(self, change: Change) -> bool:
+    def _first_layer_to_merge(self, table: Table) -> int | None:
         """SQL users read the files as they are, so no superseded row may stay in them."""
-        return change.mode == "upsert"
+        return 0
 
     def _identifier(self, table_name: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(table_name)}"
@@ -115,6 +115,18 @@ def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
     return Warehouse(spark, target)
 
 
+def warehouse_exists(spark: SparkSession, target: str) -> bool:
+    """Whether the loads wrote to a folder or database. This creates neither."""
+    if not target.startswith("db:"):
+        return Warehouse(spark, target).exists()
+    name = target.removeprefix("db:")
+    # A catalog that lives only as long as its session knows nothing of an earlier one's folder.
+    usual_folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.lower()}.db"
+    if not (spark.catalog.databaseExists(_quoted(name)) or Warehouse(spark, usual_folder).exists()):
+        raise FileNotFoundError(f"There is no database {name}.")
+    return True
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

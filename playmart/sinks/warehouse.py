@@ -17,7 +17,7 @@ import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.dedup import keep_last
+from playmart.operators.joins import known_to
 from playmart.operators.rows import stack
 from playmart.schemas import Partitioning, Table
 from playmart.session import side_by_side
@@ -34,8 +35,9 @@ from playmart.sinks.changes import Change, PartitionFilter, overwrite
 log = logging.getLogger(__name__)
 
 # An upsert writes only its own rows, which hide older ones when the table is read. After this many
-# of them, the next one rewrites the table.
+# layers, the newest are merged: down to the first that is much larger than all of them together.
 MAX_UPSERT_LAYERS = 16
+MUCH_LARGER = 2
 
 _BY_REJECTION = Partitioning("rejected", "int(reason IS NOT NULL)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -82,19 +84,30 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, f"{self.root}/_commits")
 
-    def read(self, table: Table, partitions: PartitionFilter | None = None) -> DataFrame:
-        """The committed rows. Folders of other partitions are not even listed."""
-        folders = self._folders(table, partitions)
-        layers = [
-            [self._locate(folder) for folder in folders if folder.layer == layer]
-            for layer in sorted({0, *(folder.layer for folder in folders)})
-        ]
-        reader = self.spark.read.schema(table.ddl)
-        return _newest_rows(table, [reader.parquet(*locations) for locations in layers])
+    def read(
+        self, table: Table, partitions: PartitionFilter | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The committed rows. Folders of other partitions are not even listed.
+
+        ``only`` has some columns of the key; other rows are left out before layers are merged.
+        """
+        layers = self._layers(table, partitions)
+        rows = [self._scan(table, folders) for folders in layers.values() or [[]]]
+        if only is not None:
+            rows = [known_to(layer, only, only.columns) for layer in rows]
+        return _undeleted(table, _newest_rows(table, rows))
+
+    def as_stored(self, table: Table) -> Table:
+        """The table with any further columns that its files have, which a rewrite must keep."""
+        if not (folders := self.folders(table)):
+            return table
+        files = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
+        return table.with_columns(**{**dict(files.dtypes), **table.columns})
 
     def folders(self, table: Table, partitions: PartitionFilter | None = None) -> list[str]:
         """The folders that hold the table now."""
@@ -118,7 +131,7 @@ class Warehouse:
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then publish them and the ``progress`` in one step."""
         seen = self._latest().tables
-        changes = [self._merged(c) if self._merge_is_due(c) else c for c in changes]
+        changes = [self._merged(c) if c.mode == "upsert" else c for c in changes]
         written = side_by_side(self.spark, (partial(self._write, change) for change in changes))
         names = [name for tables in written for name in tables]
         with self._next_record() as record:
@@ -166,14 +179,38 @@ class Warehouse:
         names = filesystem.list_names(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{name}" for name in names if name not in in_use]
 
-    def _merge_is_due(self, change: Change) -> bool:
-        if change.mode != "upsert":
-            return False
-        return len({folder.layer for folder in self._folders(change.table)}) >= MAX_UPSERT_LAYERS
+    def _layers(self, table: Table, partitions: PartitionFilter | None = None) -> dict[int, list]:
+        """The locations of each layer, from the oldest layer on."""
+        layers: dict[int, list[str]] = {}
+        for folder in sorted(self._folders(table, partitions), key=lambda folder: folder.layer):
+            layers.setdefault(folder.layer, []).append(self._locate(folder))
+        return layers
+
+    def _scan(self, table: Table, locations: list[str]) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(*locations)
+
+    def _first_layer_to_merge(self, table: Table) -> int | None:
+        layers = self._layers(table)
+        if len(layers) < MAX_UPSERT_LAYERS:
+            return None
+        newer_bytes = 0
+        for layer, locations in reversed(layers.items()):
+            size = sum(filesystem.total_bytes(self.spark, location) for location in locations)
+            if 0 < MUCH_LARGER * newer_bytes < size:
+                return layer + 1
+            newer_bytes += size
+        return 0
 
     def _merged(self, upsert: Change) -> Change:
-        table = upsert.table
-        return overwrite(table, _newest_rows(table, [self.read(table), upsert.rows]))
+        """The upsert together with the layers that it is due to be merged with, if any."""
+        table, first = upsert.table, self._first_layer_to_merge(upsert.table)
+        if first is None:
+            return upsert
+        newer = [self._scan(table, at) for n, at in self._layers(table).items() if n >= first]
+        rows = _newest_rows(table, [*newer, upsert.rows])
+        if first == 0:
+            return overwrite(table, _undeleted(table, rows))
+        return replace(upsert, rows=rows, replaces_layers_from=first)
 
     def _write(self, change: Change) -> dict[str, list[str]]:
         """Write the rows of a change, and return the new folders of each table that it fills."""
@@ -213,11 +250,21 @@ class Warehouse:
     def _locate(self, folder: _Folder) -> str:
         return f"{self.root}/{folder.path}" if folder.path.startswith("data/") else folder.path
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
+
     def _latest(self) -> _Record:
-        newest = filesystem.last_match(self.spark, f"{self.root}/_commits/*.json")
-        if newest is None:
+        """Commits are numbered without gaps, so a few probes find the newest without a listing."""
+        newest, step = self._last_seen, 1
+        while step:
+            if filesystem.exists(self.spark, self._commit_file(newest + step)):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = newest
+        if not newest:
             return _Record()
-        record = _Record(**json.loads(filesystem.read_text(self.spark, newest)))
+        record = _Record(**json.loads(filesystem.read_text(self.spark, self._commit_file(newest))))
         for name, folders in record.tables.items():
             record.tables[name] = [_Folder(*folder) for folder in folders]
         return record
@@ -229,17 +276,23 @@ class Warehouse:
             record = self._latest()
             record.number += 1
             yield record
-            location = f"{self.root}/_commits/{record.number:012d}.json"
+            location = self._commit_file(record.number)
             filesystem.publish_text(self.spark, location, json.dumps(vars(record)))
 
 
 def _folders_after(change: Change, stored: list[_Folder], written: list[str]) -> list[_Folder]:
     if change.mode == "overwrite":
         stored = [f for f in stored if not f.is_among(change.partitions, change.table.partition_by)]
+    if change.replaces_layers_from is not None:
+        stored = [folder for folder in stored if folder.layer < change.replaces_layers_from]
     layer = max((folder.layer + (change.mode == "upsert") for folder in stored), default=0)
     return stored + [_Folder(path, layer) for path in written]
 
 
+def _undeleted(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT ({table.deleted_if})") if table.deleted_if else rows
+
+
 def _newest_rows(table: Table, layers: list[DataFrame]) -> DataFrame:
     if len(layers) == 1:
         return layers[0]

@@ -111,6 +111,26 @@ def test_upserts_hide_older_rows_and_are_merged_in_time(warehouse, notes, monkey
         assert len(warehouse.folders(NOTES)) <= 3
 
 
+def test_small_upserts_are_merged_with_each_other_and_not_with_a_large_table(
+    spark, warehouse, notes, monkeypatch
+):
+    monkeypatch.setattr("playmart.sinks.warehouse.MAX_UPSERT_LAYERS", 3)
+    many = spark.range(20_000).selectExpr("id", "sha1(string(id))").toDF(*NOTES.columns)
+    warehouse.commit(append(NOTES, many))
+    (large,) = warehouse.folders(NOTES)
+    for n, text in enumerate("abcde"):
+        warehouse.commit(upsert(NOTES, notes(text, n, n + 1)))
+        assert warehouse.folders(NOTES)[0] == large and len(warehouse.folders(NOTES)) <= 3
+    stored = sorted(tuples(warehouse.read(NOTES)))
+    assert len(stored) == 20_000 and stored[:6] == list(enumerate("abcdee"))
+
+
+def test_the_newest_commit_is_found_from_any_starting_point(spark, warehouse):
+    for number in range(1, 20):
+        warehouse.commit(progress={"job": number})
+        assert Warehouse(spark, warehouse.root).progress("job") == number
+
+
 def test_a_clone_changes_without_its_original(spark, warehouse, notes, tmp_path):
     warehouse.commit(append(NOTES, notes("a", 1)))
     clone = Warehouse(spark, str(tmp_path / "clone"))
