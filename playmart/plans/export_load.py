@@ -31,10 +31,7 @@ def build_event_file(source: str, event_file: str, warehouse: Warehouse) -> int:
     The files are parsed once: their plays are staged in ``warehouse`` and short records
     quarantined there. The count comes from reading the written files back.
     """
-    records = read_export(warehouse.spark, source)
-    needed = records.where(present("reason") | (F.col("artist") != ""))
-    warehouse.commit(overwrite(STAGING_PLAYS, needed, rejects=REJECTED_CSV_RECORDS))
-    write_event_file(warehouse.read(STAGING_PLAYS), event_file)
+    _stage_and_write(source, event_file, warehouse)
     rows = read_event_file(warehouse.spark, event_file).count()
     log.info("Wrote %d plays to %s", rows, event_file)
     return rows
@@ -46,7 +43,7 @@ def load_query_tables(source: str, event_file: str, namespace: Database) -> None
     The last record of a key wins: by path, then by position in the file.
     """
     namespace.create_tables(*QUERY_TABLES)
-    build_event_file(source, event_file, namespace)
+    _stage_and_write(source, event_file, namespace)
     plays = namespace.read(STAGING_PLAYS)
     namespace.commit(
         *(overwrite(t, query_tables.table_rows(plays, t, FILE_ORDER)) for t in QUERY_TABLES),
@@ -57,3 +54,10 @@ def load_query_tables(source: str, event_file: str, namespace: Database) -> None
 def drop_query_tables(namespace: Database) -> None:
     """Tear the three query tables down; the namespace and its quarantine stay."""
     namespace.drop(*QUERY_TABLES)
+
+
+def _stage_and_write(source: str, event_file: str, warehouse: Warehouse) -> None:
+    records = read_export(warehouse.spark, source)
+    needed = records.where(present("reason") | (F.col("artist") != ""))
+    warehouse.commit(overwrite(STAGING_PLAYS, needed, rejects=REJECTED_CSV_RECORDS))
+    write_event_file(warehouse.read(STAGING_PLAYS), event_file)

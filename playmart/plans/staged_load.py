@@ -13,7 +13,7 @@ from playmart.model import dimensions, facts
 from playmart.model.events import is_play
 from playmart.operators.keys import with_unique_id
 from playmart.operators.rows import lacking
-from playmart.plans.staging import stage_events, stage_songs
+from playmart.plans.staging import stage_both
 from playmart.plans.steps import Step, run_steps
 from playmart.quality.star_checks import Verdict, audit, verdict_on
 from playmart.schemas import (
@@ -57,10 +57,7 @@ def load_staged(spark: SparkSession, config: StagedLoadConfig) -> Verdict:
     """Stage both sources, rebuild the star, and check the dimensions for gaps and duplicates."""
 
     def stage(_: Warehouse) -> list[Change]:
-        return [
-            stage_events(spark, config.log_source, config.log_json_paths),
-            stage_songs(spark, config.song_source),
-        ]
+        return stage_both(spark, config.log_source, config.song_source, config.log_json_paths)
 
     warehouse = open_warehouse(spark, config.target)
     run_steps(warehouse, f"staged/{config.load_id}", {"staging": stage, **STAR_STEPS})

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import with_unique_id
+from playmart.operators.keys import highest_id, with_unique_id
+from playmart.plans.steps import run_steps
 from playmart.schemas import (
     DELIVERED_EVENTS,
     REJECTED_LOG_LINES,
     REJECTED_SONG_FILES,
     STAGED_SONG_FILES,
 )
-from playmart.sinks.changes import Change, overwrite
+from playmart.session import side_by_side
+from playmart.sinks.changes import Change, append, overwrite
+from playmart.sinks.warehouse import Warehouse
 from playmart.sources.files import read_lines
 from playmart.sources.json_records import LOG_KEYS, parse_log_lines, read_log_keys, read_songs
 
@@ -28,10 +33,7 @@ def stage_events(
     column is filled from its camel-case key. A date in a file's name becomes the ``file_date`` of
     its events. Pass the result to ``Warehouse.commit``, which fills both tables in one pass.
     """
-    keys = read_log_keys(spark, json_paths) if json_paths else LOG_KEYS
-    parsed = parse_log_lines(read_lines(spark, log_source, suffix), keys)
-    file_date = F.regexp_extract("path", _DATE_IN_FILE_NAME, 1).try_cast("date")
-    events = with_unique_id(parsed, "event_id").withColumn("file_date", file_date)
+    events = with_unique_id(_delivered_events(spark, log_source, json_paths, suffix), "event_id")
     return overwrite(DELIVERED_EVENTS, events, rejects=REJECTED_LOG_LINES)
 
 
@@ -39,3 +41,54 @@ def stage_songs(spark: SparkSession, song_source: str, suffix: str = "") -> Chan
     """Stage all one-object files that end in ``suffix``, and quarantine the broken ones."""
     parsed = with_unique_id(read_songs(spark, song_source, suffix), "stage_song_id")
     return overwrite(STAGED_SONG_FILES, parsed, rejects=REJECTED_SONG_FILES)
+
+
+def stage_both(
+    spark: SparkSession,
+    log_source: str,
+    song_source: str,
+    json_paths: str | None = None,
+    suffix: str = "",
+) -> list[Change]:
+    """``stage_events`` and ``stage_songs``, with the two sources listed at the same time."""
+    events = partial(stage_events, spark, log_source, json_paths, suffix)
+    return side_by_side(spark, [events, partial(stage_songs, spark, song_source, suffix)])
+
+
+def append_delivery(
+    warehouse: Warehouse,
+    log_source: str,
+    song_source: str,
+    delivery_id: str,
+    json_paths: str | None = None,
+    log_prefix: str = "",
+    song_prefix: str = "",
+) -> None:
+    """Add the files whose paths begin with the prefixes to both staging tables, in one commit.
+
+    Stored rows are not rewritten, and new ones get ids above theirs. Broken records go to the
+    quarantine. A ``delivery_id`` is appended once, so a failed run can simply be started again.
+    """
+
+    def add(_: Warehouse) -> list[Change]:
+        events = _delivered_events(warehouse.spark, log_source, json_paths, prefix=log_prefix)
+        songs = read_songs(warehouse.spark, song_source, prefix=song_prefix)
+        feeds = [
+            (DELIVERED_EVENTS, events, "event_id", REJECTED_LOG_LINES),
+            (STAGED_SONG_FILES, songs, "stage_song_id", REJECTED_SONG_FILES),
+        ]
+        return [
+            append(table, with_unique_id(rows, key, highest_id(warehouse.read(table), key)), bad)
+            for table, rows, key, bad in feeds
+        ]
+
+    run_steps(warehouse, f"delivery/{delivery_id}", {"staging": add})
+
+
+def _delivered_events(
+    spark: SparkSession, source: str, json_paths: str | None, suffix: str = "", prefix: str = ""
+) -> DataFrame:
+    keys = read_log_keys(spark, json_paths) if json_paths else LOG_KEYS
+    parsed = parse_log_lines(read_lines(spark, source, suffix, prefix), keys)
+    file_date = F.regexp_extract("path", _DATE_IN_FILE_NAME, 1).try_cast("date")
+    return parsed.withColumn("file_date", file_date)

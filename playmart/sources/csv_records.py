@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.rows import evaluated_once
 from playmart.schemas import EXPORT_FIELDS
-from playmart.sources.files import is_archive, read_chunks, read_files, read_tiny_files
+from playmart.sources.files import in_few_tasks, is_archive, read_chunks, read_files
 
 SHORT_RECORD = "short_record"
 
@@ -43,7 +43,8 @@ def read_export(
     over ``max_whole_bytes``, such files are also read in chunks, so their size is not limited.
     """
     files, size = read_files(spark, source), F.col("size")
-    total, largest = read_tiny_files(spark, source).agg(F.sum(size), F.max(size)).fillna(0).first()
+    sized = files if is_archive(source) else in_few_tasks(files)
+    total, largest = sized.agg(F.sum(size), F.max(size)).fillna(0).first()
     tasks = max(total // MAX_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     ordinary = min(max(total // tasks, MIN_BYTES_PER_TASK), max_whole_bytes)
 

@@ -2,8 +2,8 @@
 
 A source is either a folder, searched to any depth, or a ``.parquet`` archive of such a folder
 written by ``pack_files`` or ``pack_lines``. Millions of tiny song files are slow to list and open;
-packed once, they load as fast as any table. As everywhere in Spark, empty files and names that
-start with '.' or '_' are not seen in a folder.
+packed once, they load as fast as any table. Every file of a folder is read, whatever its name:
+by Spark's readers, or through ``listing`` if those overlook it.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playmart.filesystem import qualified
+from playmart.filesystem import exists, qualified
 from playmart.functions.numbers import floor_div
 from playmart.operators.joins import lookup_join
 from playmart.schemas import LOG_LINES, SONG_FILES, Table
+from playmart.sources import listing
 
 TINY_SPLITS_PER_TASK = 256
+OVERLOOKED_BYTES_PER_TASK = 32 << 20
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,43 +33,73 @@ def is_archive(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def read_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """``path``, ``modified_at``, ``body`` and ``size`` of each file that ends in ``suffix``."""
-    return _whole_files(spark, spark.read, source, suffix)
+def read_files(spark: SparkSession, source: str, suffix: str = "", prefix: str = "") -> DataFrame:
+    """``path``, ``modified_at``, ``body`` and ``size`` of each file whose path has both ends."""
+    if is_archive(source):
+        packed = _archived(spark, source, SONG_FILES, suffix, prefix)
+        return packed.withColumn("size", F.octet_length("body").cast("bigint"))
+    files = _whole_files(spark, spark.read, source, suffix, prefix)
+    others = overlooked_files(spark, source, suffix, prefix)
+    return files if others is None else files.unionByName(listing.with_bodies(others, source))
+
+
+def read_tiny_files(
+    spark: SparkSession, source: str, suffix: str = "", prefix: str = ""
+) -> DataFrame:
+    """As ``read_files``, with thousands of files per task."""
+    files = read_files(spark, source, suffix, prefix)
+    return files if is_archive(source) else in_few_tasks(files)
 
 
-def read_tiny_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """As ``read_files``, with thousands of files per task.
+def in_few_tasks(files: DataFrame) -> DataFrame:
+    """Give each task thousands of files.
 
     Spark reckons each file at megabytes and gives a task only a few dozen. With files of one
     record, that would make countless tasks, each writing a tiny file of its own.
     """
-    files = read_files(spark, source, suffix)
-    if is_archive(source):
-        return files
     tasks = files.rdd.getNumPartitions() // TINY_SPLITS_PER_TASK
-    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return files.coalesce(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
+
+
+def overlooked_files(
+    spark: SparkSession, folder: str, suffix: str = "", prefix: str = ""
+) -> DataFrame | None:
+    """The listing of the files that Spark's readers pass over, or None if there are none."""
+    listed = listing.list_files(spark, folder, [prefix], only_overlooked=True)
+    listed = listed.where(F.col("path").endswith(suffix))
+    (size,) = listed.agg(F.sum("size")).first()
+    if size is None:
+        return None
+    return listed.repartition(
+        max(size // OVERLOOKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "path"
+    )
 
 
 def read_chunks(spark: SparkSession, folder: str, larger_than: int, lines: int) -> DataFrame:
     """Files above a size in bytes, as ``path``, ``chunk`` from 0 and the ``text`` of its lines."""
-    numbered = _number_lines(spark, folder, "", F.col("_metadata.file_size") > larger_than)
+    numbered = _number_lines(spark, folder, "", larger_than)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line", "ending")))
     text = F.array_join(F.transform(in_order, lambda row: F.concat(row.line, row.ending)), "")
     chunk = floor_div(F.col("line_no") - 1, lines).alias("chunk")
     return numbered.groupBy("path", chunk).agg(text.alias("text"))
 
 
-def read_lines(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
+def read_lines(spark: SparkSession, source: str, suffix: str = "", prefix: str = "") -> DataFrame:
     """``path`` and ``line`` for every line. Large files are split between tasks."""
-    return _lines(spark, spark.read, source, suffix)
+    if is_archive(source):
+        return _archived(spark, source, LOG_LINES, suffix, prefix).drop("line_no")
+    lines = _lines(spark, spark.read, source, suffix, prefix)
+    others = overlooked_files(spark, source, suffix, prefix)
+    if others is None:
+        return lines
+    return lines.union(listing.lines_of(others, source).select(*lines.columns))
 
 
 def read_numbered_lines(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
     """As ``read_lines``, with ``line_no`` from 1. This reads a folder twice."""
     if is_archive(source):
-        return _archived(spark.read, source, LOG_LINES, suffix)
-    return _number_lines(spark, source, suffix, F.lit(True)).drop("ending")
+        return _archived(spark, source, LOG_LINES, suffix)
+    return _number_lines(spark, source, suffix, larger_than=0).drop("ending")
 
 
 def inbox_reader(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
@@ -82,7 +114,7 @@ def inbox_reader(spark: SparkSession, max_files_per_batch: int) -> DataStreamRea
 def stream_files(
     spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 100_000
 ) -> DataFrame:
-    """As ``read_tiny_files``, for files as they land in a folder or are added to an archive."""
+    """As ``read_tiny_files``, for files as they land in a folder, but for overlooked ones."""
     files = _whole_files(spark, inbox_reader(spark, max_files_per_batch), source, suffix)
     return files.coalesce(spark.sparkContext.defaultParallelism)
 
@@ -90,7 +122,7 @@ def stream_files(
 def stream_lines(
     spark: SparkSession, source: str, suffix: str = "", max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """As ``read_lines``, for files as they land. Those of a folder come whole, in one batch."""
+    """As ``read_lines``, for files as they land, but for overlooked ones. Each comes whole."""
     return _lines(spark, inbox_reader(spark, max_files_per_batch), source, suffix)
 
 
@@ -104,37 +136,53 @@ def pack_lines(spark: SparkSession, folder: str, archive: str) -> None:
     read_numbered_lines(spark, folder).write.parquet(archive)
 
 
-def _archived(reader: _Reader, archive: str, layout: Table, suffix: str) -> DataFrame:
-    packed = reader.schema(layout.ddl).options(recursiveFileLookup=True).parquet(archive)
-    return packed.where(F.col("path").endswith(suffix))
+def _archived(
+    spark: SparkSession, archive: str, layout: Table, suffix: str, prefix: str = ""
+) -> DataFrame:
+    packed = spark.read.schema(layout.ddl).options(recursiveFileLookup=True).parquet(archive)
+    return _starting_with(packed.where(F.col("path").endswith(suffix)), prefix)
 
 
-def _whole_files(spark: SparkSession, reader: _Reader, source: str, suffix: str) -> DataFrame:
-    if is_archive(source):
-        packed = _archived(reader, source, SONG_FILES, suffix)
-        return packed.withColumn("size", F.octet_length("body").cast("bigint"))
-    files = reader.format("binaryFile").schema(_BINARY_FILE).options(**_search(suffix)).load(source)
-    return files.select(
-        _relative_path(spark, source),
+def _whole_files(
+    spark: SparkSession, reader: _Reader, folder: str, suffix: str, prefix: str = ""
+) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(**_search(suffix))
+    files = reader.load(_narrowed(spark, folder, prefix)).select(
+        _relative_path(spark, folder),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
         F.col("length").alias("size"),
     )
+    return _starting_with(files, prefix)
 
 
-def _lines(spark: SparkSession, reader: _Reader, source: str, suffix: str) -> DataFrame:
-    if is_archive(source):
-        return _archived(reader, source, LOG_LINES, suffix).drop("line_no")
-    text = reader.schema("value string").options(**_search(suffix)).text(source, lineSep="\n")
-    return text.select(_relative_path(spark, source), F.col("value").alias("line"))
+def _lines(
+    spark: SparkSession, reader: _Reader, folder: str, suffix: str, prefix: str = ""
+) -> DataFrame:
+    reader = reader.schema("value string").options(**_search(suffix))
+    text = reader.text(_narrowed(spark, folder, prefix), lineSep="\n")
+    lines = text.select(_relative_path(spark, folder), F.col("value").alias("line"))
+    return _starting_with(lines, prefix)
+
+
+def _starting_with(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.where(F.col("path").startswith(prefix)) if prefix else rows
+
+
+def _narrowed(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The deepest plainly named folder that holds everything under a prefix."""
+    subfolder = re.match(r"([^\W_][\w-]*/)*", prefix, re.ASCII)[0]
+    narrowed = f"{folder}/{subfolder}"
+    return narrowed if subfolder and exists(spark, narrowed) else folder
 
 
-def _number_lines(spark: SparkSession, folder: str, suffix: str, files: Column) -> DataFrame:
-    """Number the lines of the chosen files from the line counts of their blocks.
+def _number_lines(spark: SparkSession, folder: str, suffix: str, larger_than: int) -> DataFrame:
+    """Number the lines of the files above a size from the line counts of their blocks.
 
     ``ending`` is the line break, or '' after the last line of a file whose size leaves no room.
     """
-    text = spark.read.options(**_search(suffix)).text(folder, lineSep="\n").where(files)
+    text = spark.read.options(**_search(suffix)).text(folder, lineSep="\n")
+    text = text.where(F.col("_metadata.file_size") > larger_than)
     lines = text.select(
         _relative_path(spark, folder),
         F.col("_metadata.file_size").alias("size"),
@@ -151,12 +199,16 @@ def _number_lines(spark: SparkSession, folder: str, suffix: str, files: Column)
     blocks = blocks.withColumns({name: F.sum(name).over(so_far) for name in ("lines", "bytes")})
     still_to_read = F.col("last_read") - F.col("read_order")
     unfinished = (still_to_read == 0) & (F.col("bytes") > F.col("size"))
-    return lookup_join(lines, blocks.drop("size"), ["path", "block"]).select(
+    numbered = lookup_join(lines, blocks.drop("size"), ["path", "block"]).select(
         "path",
         (F.col("lines") - still_to_read).alias("line_no"),
         "line",
         F.when(unfinished, "").otherwise("\n").alias("ending"),
     )
+    others = overlooked_files(spark, folder, suffix)
+    if others is None:
+        return numbered
+    return numbered.union(listing.lines_of(others.where(F.col("size") > larger_than), folder))
 
 
 def _search(suffix: str) -> dict[str, str]:
@@ -165,7 +217,5 @@ def _search(suffix: str) -> dict[str, str]:
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     prefix = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder)).rstrip("/") + "/"
-    escaped = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    below_folder = F.substr(path, F.lit(len(prefix) + 1))
-    return F.when(path.startswith(prefix), below_folder).otherwise(path).alias("path")
+    path = listing.percent_decoded(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
+    return listing.delivered_path(F.substr(path, F.lit(len(prefix) + 1)), folder).alias("path")

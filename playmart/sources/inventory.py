@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.sources.csv_records import count_records
+from playmart.sources.listing import list_files, with_bodies
+
+
+def files_by_prefix(spark: SparkSession, store: str, prefixes: Sequence[str]) -> DataFrame:
+    """One row per ``prefix`` and file of a folder whose ``path`` begins with it.
+
+    A prefix is literal and may end inside a name. Each file has its ``size_bytes`` and its
+    unchanged ``body``, which is read only if that column is used.
+    """
+    return (
+        with_bodies(list_files(spark, store, prefixes), store)
+        .withColumn("prefix", F.explode(F.lit(sorted(set(prefixes))).cast("array<string>")))
+        .where(F.col("path").startswith(F.col("prefix")))
+        .select("prefix", "path", F.col("size").alias("size_bytes"), "body")
+    )
 
 
 def folder_totals(files: DataFrame) -> DataFrame:

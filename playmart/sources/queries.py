@@ -1,13 +1,13 @@
-"""Queries over the archives of delivered files in a data folder."""
+"""Queries over the delivered files of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.schemas import EXPORT_FILES, SONG_FILES
 from playmart.sources import inventory
-from playmart.sources.files import read_files
-from playmart.sources.tables import dump_location, read_table
+from playmart.sources.tables import read_table
 
 
 def object_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,8 @@ def object_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per folder, covering all depths beneath it: files, those that the exact load would read,
     bytes and the latest change.
     """
-    return inventory.folder_totals(read_files(spark, dump_location(data_dir, SONG_FILES)))
+    files = read_table(spark, data_dir, SONG_FILES)
+    return inventory.folder_totals(files.withColumn("size", F.octet_length("body")))
 
 
 def object_search(spark: SparkSession, data_dir: str, text: str = "Clocks") -> DataFrame:

@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.filesystem import exists
-from playmart.schemas import STAR, Table
-from playmart.scratch import scratch_folder
-from playmart.sinks.database import open_warehouse
+from playmart.operators.ordered import with_consecutive_id
+from playmart.schemas import EVENT_EXPORT, EXPORT_FILES, LOG_LINES, SONG_FILES, STAR, Table
+from playmart.scratch import materialize, scratch_folder
+from playmart.sinks.database import open_warehouse, warehouse_exists
 from playmart.sinks.warehouse import Warehouse
-from playmart.sources.files import inbox_reader
+from playmart.sources.csv_records import read_export
+from playmart.sources.files import inbox_reader, read_files, read_numbered_lines, read_tiny_files
 
 _STAR_NAMES = {table.name for table in STAR}
 
 
+def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    records = materialize(read_export(spark, folder), "export")
+    return with_consecutive_id(records, "row_id", ["path", "position"])
+
+
+# The feeds as they are delivered: the folder of each in a delivery, and how it is read.
+_FEEDS = {
+    LOG_LINES.name: ("log_data", read_numbered_lines),
+    SONG_FILES.name: ("song_data", read_tiny_files),
+    EXPORT_FILES.name: ("event_data", read_files),
+    EVENT_EXPORT.name: ("event_data", _export_rows),
+}
+
+
 def dump_location(data_dir: str, table: Table) -> str:
     """A dump holds one ``<name>.parquet`` per table; star tables have the prefix ``dw_``."""
     prefix = "dw_" if table.name in _STAR_NAMES else ""
@@ -24,20 +41,32 @@ def dump_location(data_dir: str, table: Table) -> str:
 
 def is_warehouse(spark: SparkSession, data_dir: str) -> bool:
     """Whether the loads wrote ``data_dir``; otherwise it is taken for a folder of dumps."""
-    return open_warehouse(spark, data_dir).exists()
+    return warehouse_exists(spark, data_dir)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table from a warehouse that the loads wrote, or from a folder of Parquet dumps."""
+    """Read a table from a warehouse that the loads wrote, or from a folder of Parquet dumps.
+
+    A raw feed can also be read from a delivery: a folder with ``log_data``, ``song_data`` or
+    ``event_data`` in it. A feed that is in none of these places is an error, and never empty.
+    """
+    subfolder, read_feed = _FEEDS.get(table.name, (None, None))
     if is_warehouse(spark, data_dir):
-        return open_warehouse(spark, data_dir).read(table)
-    return spark.read.schema(table.ddl).parquet(dump_location(data_dir, table))
+        warehouse = open_warehouse(spark, data_dir)
+        if not subfolder or warehouse.folders(table):
+            return warehouse.read(table)
+    elif exists(spark, dump := dump_location(data_dir, table)):
+        return spark.read.schema(table.ddl).parquet(dump)
+    elif subfolder and exists(spark, f"{data_dir}/{subfolder}"):
+        return read_feed(spark, f"{data_dir}/{subfolder}").select(*table.columns)
+    advice = f" Name a delivery with a folder {subfolder} instead." if subfolder else ""
+    raise FileNotFoundError(f"{data_dir} has no table {table.name}.{advice}")
 
 
 def create_views(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
-    """Make tables of a data folder available to ``spark.sql`` under their own names."""
+    """Make the tables that a data folder has available to ``spark.sql`` under their own names."""
     for table in tables:
-        if is_warehouse(spark, data_dir) or exists(spark, dump_location(data_dir, table)):
+        with suppress(FileNotFoundError):
             read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
 
 

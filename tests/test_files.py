@@ -1,6 +1,12 @@
 from collections import Counter
 
+import pytest
+
+from playmart.plans.staging import stage_both
+from playmart.quality.queries import json_load_rejects
+from playmart.schemas import REJECTED_LOG_LINES, REJECTED_SONG_FILES
 from playmart.sources import files
+from playmart.sources.inventory import files_by_prefix
 from tests.support import bag, write_files
 
 TREE = {
@@ -36,3 +42,55 @@ def test_an_archive_reads_like_its_folder(spark, tmp_path):
     files.pack_lines(spark, folder, by_line)
     for read, archive in [(files.read_files, by_file), (files.read_lines, by_line)]:
         assert bag(read(spark, archive, ".json")) == bag(read(spark, folder, ".json"))
+
+
+HIDDEN = {
+    "A/a.json": "plain\n",
+    "A/_b.json": "\N{BYTE ORDER MARK}one\r\n\ntwo",
+    "_late/c.json": "late\n",
+    ".dot/d.json": "dot\n",
+    "_metadata/e.json": "seen by Spark\n",
+    "_day=1/f.json": "seen too\n",
+    "A/empty.json": "",
+}
+
+
+def test_no_file_is_skipped_or_read_twice_for_its_name(spark, tmp_path):
+    folder = write_files(tmp_path, HIDDEN)
+    assert bag(files.read_files(spark, folder), "path", "body") == Counter(HIDDEN.items())
+    lines = [
+        (path, number, line)
+        for path, body in HIDDEN.items()
+        for number, line in enumerate(body.strip("\N{BYTE ORDER MARK}\n").split("\n"), 1)
+        if body
+    ]
+    assert bag(files.read_numbered_lines(spark, folder)) == Counter(lines)
+    assert bag(files.read_lines(spark, folder)) == Counter((path, line) for path, _, line in lines)
+
+
+def test_a_prefix_selects_files_literally(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playmart.sources.listing.FOLDERS_TO_SHARE", 2)
+    tree, prefixes = TREE | HIDDEN, ["", "A/", "A/_", "a", "deep/e", "deep/er/b 100%", "d*", "_"]
+    folder = write_files(tmp_path, tree)
+    assert bag(files_by_prefix(spark, folder, prefixes)) == Counter(
+        (prefix, path, len(body.encode()), body)
+        for prefix in prefixes
+        for path, body in tree.items()
+        if path.startswith(prefix)
+    )
+    for prefix, path in [("deep/e", "deep/er/b 100% +é.json"), ("_l", "_late/c.json")]:
+        assert bag(files.read_lines(spark, folder, prefix=prefix), "path") == {(path,): 1}
+
+
+def test_feed_checks_read_a_delivery_and_refuse_a_place_without_one(spark, warehouse, tmp_path):
+    # The broken records are made up for the test.
+    tree = {"log_data/_a.json": '{}\n{"ts": "x"}\n', "song_data/b.json": "[", "song_data/c": "{}"}
+    delivery = write_files(tmp_path / "delivery", tree)
+    warehouse.commit(*stage_both(spark, f"{delivery}/log_data", f"{delivery}/song_data"))
+    quarantined = warehouse.read(REJECTED_LOG_LINES).union(warehouse.read(REJECTED_SONG_FILES))
+    assert quarantined.count() == 2
+    assert bag(json_load_rejects(spark, delivery), *quarantined.columns) == bag(quarantined)
+    for place in (warehouse.root, str(tmp_path / "nowhere"), "db:mistyped"):
+        with pytest.raises(FileNotFoundError):
+            json_load_rejects(spark, place)
+    assert not spark.catalog.databaseExists("mistyped")
