@@ -17,12 +17,12 @@ from playmart import schemas
 from playmart.model.query_tables import QUERY_TABLES, REJECTED_EXPORT_ROWS
 from playmart.plans import append_load, archive, exact_load, export_load, maintenance, songplays
 from playmart.plans.staged_load import StagedLoadConfig, load_staged
-from playmart.plans.staging import stage_events, stage_songs
+from playmart.plans.staging import append_delivery, stage_both
 from playmart.quality import star_checks
 from playmart.quality.star_checks import Verdict
 from playmart.schemas import DELIVERED_EVENTS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sinks.database import Database, open_warehouse
-from playmart.sources import files, inventory
+from playmart.sources import files, inventory, listing
 from playmart.sources.tables import create_views, read_table, stream_table
 from playmart.streaming import activity, ingest, star
 
@@ -94,8 +94,22 @@ def stage(
     spark: SparkSession, songs: str, logs: str, warehouse: str, json_paths: str | None = None
 ) -> None:
     """Fill only the two staging tables from JSON files."""
-    changes = stage_events(spark, logs, json_paths), stage_songs(spark, songs)
-    open_warehouse(spark, warehouse).commit(*changes)
+    open_warehouse(spark, warehouse).commit(*stage_both(spark, logs, songs, json_paths))
+
+
+def stage_delivery(
+    spark: SparkSession,
+    songs: str,
+    logs: str,
+    warehouse: str,
+    delivery_id: str,
+    json_paths: str | None = None,
+    log_prefix: str = "",
+    song_prefix: str = "",
+) -> None:
+    """Add the JSON files under two path prefixes to the staging tables, once per delivery id."""
+    target = open_warehouse(spark, warehouse)
+    append_delivery(target, logs, songs, delivery_id, json_paths, log_prefix, song_prefix)
 
 
 def append(
@@ -107,10 +121,16 @@ def append(
 
 
 def rematch(spark: SparkSession, data: str, warehouse: str) -> None:
-    """Fill in the streamed plays that were waiting for one of the staged songs."""
+    """Fill in the plays that were waiting for one of the staged songs."""
     songplays.rematch(open_warehouse(spark, warehouse), read_table(spark, data, STAGING_SONGS))
 
 
+def upkeep(spark: SparkSession, data: str, warehouse: str, slices: int = 16) -> None:
+    """Remove repeated plays, lay the fact out, and rematch it against the staged songs."""
+    late_songs = read_table(spark, data, STAGING_SONGS)
+    maintenance.keep_up_fact(open_warehouse(spark, warehouse), late_songs, slices)
+
+
 def archive_events(spark: SparkSession, data: str, folder: str) -> None:
     """Add staged events to an archive with one folder per day."""
     archive.add_to_archive(read_table(spark, data, DELIVERED_EVENTS), folder)
@@ -175,7 +195,13 @@ def list_obsolete(spark: SparkSession, warehouse: str) -> None:
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """Count the files and bytes under every folder of a delivery."""
-    return inventory.folder_totals(files.read_tiny_files(spark, source)).orderBy("folder")
+    listed = (files.read_files if files.is_archive(source) else listing.list_files)(spark, source)
+    return inventory.folder_totals(listed).orderBy("folder")
+
+
+def show_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Show the size and text of each file whose path begins with a prefix."""
+    return inventory.files_by_prefix(spark, folder, [prefix]).drop("prefix")
 
 
 def search_files(spark: SparkSession, source: str, text: str) -> DataFrame:
@@ -203,8 +229,10 @@ COMMANDS = {
     "load-exact": load_exactly,
     "load-staged": load_as_configured,
     "stage": stage,
+    "stage-delivery": stage_delivery,
     "append": append,
     "rematch": rematch,
+    "upkeep": upkeep,
     "archive": archive_events,
     "event-file": build_event_file,
     "load-query-tables": load_query_tables,
@@ -217,6 +245,7 @@ COMMANDS = {
     "status": status,
     "obsolete": list_obsolete,
     "list-files": list_files,
+    "show-files": show_files,
     "search-files": search_files,
     "pack-files": files.pack_files,
     "pack-lines": files.pack_lines,

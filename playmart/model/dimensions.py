@@ -25,9 +25,9 @@ _SONG_DETAILS = ("title", "artist_id", "year", "duration")
 _ARTIST_DETAILS = ("name", "location", "latitude", "longitude")
 
 
-def first_songs(records: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """One row per song id, from its first record."""
-    return keep_first(records.where(present("song_id")), SONGS.key, order, _SONG_DETAILS)
+def first_songs(records: DataFrame, order: Sequence[str] = LOAD_ORDER, *kept: str) -> DataFrame:
+    """One row per song id, from its first record, followed by that record's ``kept`` columns."""
+    return keep_first(records.where(present("song_id")), SONGS.key, order, [*_SONG_DETAILS, *kept])
 
 
 def song_versions(records: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def song_versions(records: DataFrame) -> DataFrame:
     return complete.select(*SONGS.columns).distinct()
 
 
-def first_artists(records: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """One row per artist id, from the first song record that credits it."""
-    return keep_first(_credited_artists(records), ARTISTS.key, order, _ARTIST_DETAILS)
+def first_artists(records: DataFrame, order: Sequence[str] = LOAD_ORDER, *kept: str) -> DataFrame:
+    """One row per artist id, from the first song record that credits it; see ``first_songs``."""
+    return keep_first(_credited_artists(records), ARTISTS.key, order, [*_ARTIST_DETAILS, *kept])
 
 
 def named_artists(records: DataFrame) -> DataFrame:

@@ -6,28 +6,46 @@ pair of ids, so joining it can never change the number of plays.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.model.dimensions import LOAD_ORDER
 from playmart.model.events import plays
 from playmart.operators.dedup import keep_first
-from playmart.operators.joins import known_to, lookup_join
-from playmart.operators.rows import present
+from playmart.operators.joins import known_to, lookup_join, unknown_to
+from playmart.operators.rows import lacking, present
 from playmart.schemas import SONGPLAY_FIELDS
 from playmart.scratch import materialize
 
 LOOKUP_KEY = ("artist", "song", "length")
 IDS = ("song_id", "artist_id")
 
+# The songs of an artist with more names than this are not spelled out under each of them.
+MAX_SPELLED_NAMES = 16
+
 _AS_LOGGED = {"artist_name": "artist", "name": "artist", "title": "song", "duration": "length"}
 
 
+class SongIndex(NamedTuple):
+    """An index of the ordinary artists, and the names and songs of those with very many names."""
+
+    spelled_out: DataFrame
+    aliases: DataFrame
+    aliased_songs: DataFrame
+
+
 def loadable_plays(events: DataFrame) -> DataFrame:
     """The plays that the exact load accepts: those with a time and a user id."""
     return plays(events, "ts", "user_id")
 
 
+def incomplete_plays(events: DataFrame) -> DataFrame:
+    """The plays that the fact or the users table cannot take, with the ``reason``."""
+    return lacking(plays(events), "ts", "user_id", "last_name")
+
+
 def catalog_entries(records: DataFrame) -> DataFrame:
     """Song records that have both ids, with name, title and duration called as in the log."""
     return records.where(present(*IDS)).withColumnsRenamed(_AS_LOGGED)
@@ -39,17 +57,30 @@ def catalog_index(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return keep_first(entries.where(present(*LOOKUP_KEY)), LOOKUP_KEY, IDS, IDS)
 
 
-def played_index(played: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Index the tracks of ``played`` against a catalog in which an artist may have many names.
+def index_catalog(songs: DataFrame, artists: DataFrame) -> SongIndex:
+    """Index a catalog in which an artist may have many names, in rows linear in its size.
 
-    Spelling out every song under every name of its artist would be quadratic for an id such as
-    'various artists'. Instead, tracks find songs by title and length and then confirm the name.
+    Spelling out every song under every name would be quadratic for an id such as 'various artists'.
     """
+    names = _names(artists).dropna().distinct()
+    prolific = names.groupBy("artist_id").count().where(F.col("count") > MAX_SPELLED_NAMES)
+    their_songs = known_to(_titles(songs), prolific, ["artist_id"])
+    return SongIndex(
+        catalog_index(songs, unknown_to(names, prolific, ["artist_id"])),
+        known_to(names, prolific, ["artist_id"]),
+        keep_first(their_songs, ["artist_id", "song", "length"], ["song_id"]),
+    )
+
+
+def played_index(played: DataFrame, index: SongIndex) -> DataFrame:
+    """One index for the tracks of ``played``. An alias leads to its artist, and that to a song."""
+    if index.aliases.isEmpty():
+        return index.spelled_out
     tracks = played.select(*LOOKUP_KEY).distinct()
-    first_releases = keep_first(_titles(songs), ["song", "length", "artist_id"], ["song_id"])
-    candidates = lookup_join(tracks, first_releases, ["song", "length"], "inner")
-    confirmed = known_to(candidates, _names(artists), ["artist_id", "artist"])
-    return keep_first(confirmed, LOOKUP_KEY, IDS, IDS)
+    credited = lookup_join(tracks, index.aliases, ["artist"], "inner")
+    by_alias = lookup_join(credited, index.aliased_songs, ["artist_id", "song", "length"], "inner")
+    by_name = lookup_join(index.spelled_out, tracks, LOOKUP_KEY, "left_semi")
+    return keep_first(by_name.unionByName(by_alias), LOOKUP_KEY, IDS, IDS)
 
 
 def record_index(records: DataFrame) -> DataFrame:
@@ -63,7 +94,7 @@ def resolve(played: DataFrame, index: DataFrame, measure_index: bool = True) ->
 
     Spark takes an index that comes from a join for huge, and would shuffle all plays to meet it.
     Written out first, it has a measured size and is broadcast if that is under the session's
-    threshold. Turn ``measure_index`` off if there are too few plays for that to pay.
+    threshold. Turn ``measure_index`` off for an index that is stored already.
     """
     if measure_index:
         index = materialize(index, "song-index")

@@ -7,12 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.ordered import with_consecutive_id
 from playmart.operators.rows import stack
 
-# Gaps may use up the lower half of the bigint range; beyond it, every id is handed out.
-MAX_SPARSE_ID = 2**62
-
 
 def highest_id(rows: DataFrame, column: str) -> int:
     """The greatest id in use, or 0 if there is none."""
@@ -28,22 +24,6 @@ def with_unique_id(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return rows.select((F.monotonically_increasing_id() + after + 1).alias(name), "*")
 
 
-def with_unused_id(
-    rows: DataFrame, name: str, unique: str, after: int | None
-) -> tuple[DataFrame, int | None]:
-    """Add a repeatable id above ``after``; returns the rows and the highest id then in use.
-
-    The id is the ``unique`` integer column, shifted only as far as it has to be, which needs no
-    shuffle. If its gaps would take up too many ids, the rows are numbered consecutively instead.
-    """
-    count, least, greatest = rows.agg(F.count("*"), F.min(unique), F.max(unique)).first()
-    shift = max(after + 1 - least, 0) if count and after is not None else 0
-    if count and max(greatest, 0) + shift > MAX_SPARSE_ID:
-        return with_consecutive_id(rows, name, [unique], after or 0), (after or 0) + count
-    shifted = rows.select((F.col(unique) + shift).alias(name), "*")
-    return shifted, greatest + shift if count else after
-
-
 def key_census(key: str, **tables: DataFrame) -> DataFrame:
     """One row per value of ``key``, null included, with its row count in each named table.
 

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import FirstWeekday
 from playmart.model import dimensions, facts
-from playmart.model.events import plays
 from playmart.operators.dedup import keep_last
 from playmart.operators.joins import lookup_join, unknown_to
 from playmart.operators.keys import highest_id, with_unique_id
-from playmart.operators.rows import lacking, stack
+from playmart.operators.rows import lacking, present, stack
 from playmart.plans.songplays import new_songplays
 from playmart.plans.steps import run_steps
 from playmart.schemas import (
     ARTISTS,
+    FILED_ARTISTS,
+    FILED_SONGS,
     KEYED_ARTISTS,
     KEYED_USERS,
     REJECTED_EVENTS,
     REJECTED_SONGS,
-    SONGPLAYS,
     SONGS,
     STAR,
     TIME,
     USERS,
+    Table,
 )
-from playmart.sinks.changes import Change, append, overwrite
+from playmart.scratch import materialize
+from playmart.sinks.changes import Change, append, overwrite, upsert
 from playmart.sinks.warehouse import Warehouse
 
 
@@ -49,10 +49,10 @@ def append_load(
 
     def add_plays(_: Warehouse) -> list[Change]:
         return [
-            overwrite(USERS, dimensions.merge_users(before[USERS.name], events)),
+            _merged_users(warehouse, events),
             append(TIME, dimensions.time_rows(facts.loadable_plays(events), first_weekday)),
-            new_songplays(warehouse, events, SONGPLAYS),
-            append(REJECTED_EVENTS, lacking(plays(events), "ts", "user_id")),
+            new_songplays(warehouse, events),
+            append(REJECTED_EVENTS, facts.incomplete_plays(events)),
         ]
 
     steps = {"catalog": lambda _: new_catalog_rows(warehouse, records), "plays": add_plays}
@@ -63,7 +63,7 @@ def append_load(
 def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Upsert the users of new plays; returns the stored table with the ``action`` per user."""
     before = dimensions.current_users(warehouse.read(KEYED_USERS))
-    warehouse.commit(overwrite(USERS, dimensions.merge_users(before, events)))
+    warehouse.commit(_merged_users(warehouse, events))
     return _with_action(warehouse.read(USERS), before)
 
 
@@ -86,13 +86,11 @@ def merge_catalog(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
 
 
-def new_catalog_rows(
-    warehouse: Warehouse, records: DataFrame, order: Sequence[str] = dimensions.LOAD_ORDER
-) -> list[Change]:
+def new_catalog_rows(warehouse: Warehouse, records: DataFrame) -> list[Change]:
     """Append the first record of each song and artist that is not stored yet."""
     stored_artists = warehouse.read(KEYED_ARTISTS)
-    songs = unknown_to(dimensions.first_songs(records, order), warehouse.read(SONGS), SONGS.key)
-    artists = unknown_to(dimensions.first_artists(records, order), stored_artists, ARTISTS.key)
+    songs = unknown_to(dimensions.first_songs(records), warehouse.read(SONGS), SONGS.key)
+    artists = unknown_to(dimensions.first_artists(records), stored_artists, ARTISTS.key)
     highest = highest_id(stored_artists, "artist_key")
     return [
         append(SONGS, songs),
@@ -101,6 +99,37 @@ def new_catalog_rows(
     ]
 
 
+def filed_catalog_rows(warehouse: Warehouse, records: DataFrame) -> list[Change]:
+    """Keep each song and artist as the record with the least ``path`` has it, whenever that came.
+
+    Stored rows that did not come from a file stay as they are.
+    """
+
+    def least_paths(table: Table, rows: DataFrame) -> Change:
+        stored = warehouse.read(table, only=records.select(*table.key))
+        paths = stored.groupBy(*table.key).agg(F.min(F.coalesce("path", F.lit(""))).alias("stored"))
+        better = rows.join(paths, list(table.key), "left").where("stored IS NULL OR path < stored")
+        better = materialize(better, table.name)
+        return (append if better.where(present("stored")).isEmpty() else upsert)(table, better)
+
+    artists = dimensions.first_artists(records, ["path"], "path")
+    highest = highest_id(warehouse.read(KEYED_ARTISTS), "artist_key")
+    return [
+        least_paths(FILED_SONGS, dimensions.first_songs(records, ["path"], "path")),
+        least_paths(FILED_ARTISTS, with_unique_id(artists, "artist_key", highest)),
+        append(REJECTED_SONGS, lacking(records, "song_id", "artist_id")),
+    ]
+
+
+def _merged_users(warehouse: Warehouse, events: DataFrame) -> Change:
+    """Write the new and changed users; all of them only while duplicates remain to be removed."""
+    keyed = warehouse.read(KEYED_USERS)
+    if "user_key" in warehouse.as_stored(USERS).columns:
+        return overwrite(USERS, dimensions.merge_users(dimensions.current_users(keyed), events))
+    stored = warehouse.read(USERS, only=events.select(*USERS.key))
+    return upsert(USERS, dimensions.merge_users(stored, events).subtract(stored))
+
+
 def _with_action(users: DataFrame, before: DataFrame) -> DataFrame:
     stored = F.col("stored")
     action = (

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from playmart.filesystem import unique_name
 from playmart.model import dimensions, facts
-from playmart.model.events import plays
 from playmart.operators.rows import lacking
-from playmart.plans.staging import stage_events, stage_songs
+from playmart.plans.songplays import REMATCHABLE_SONGPLAYS
+from playmart.plans.staging import stage_both
 from playmart.plans.steps import run_steps
 from playmart.quality.star_checks import Verdict, resolved_plays, verdict_on
 from playmart.schemas import (
     ARTISTS,
+    FILED_SONGS,
     REJECTED_EVENTS,
     REJECTED_SONGS,
     SONGPLAYS,
@@ -27,6 +28,8 @@ from playmart.sinks.warehouse import Warehouse
 
 TIME_PER_PLAY = TIME.with_id("time_id")
 
+_UNKEYED_ARTISTS = ARTISTS.with_columns(path="string")
+
 
 def load_exact(
     song_source: str, log_source: str, warehouse: Warehouse, load_id: str | None = None
@@ -39,10 +42,7 @@ def load_exact(
     """
 
     def stage(_: Warehouse) -> list[Change]:
-        return [
-            stage_songs(warehouse.spark, song_source, suffix=".json"),
-            stage_events(warehouse.spark, log_source, suffix=".json"),
-        ]
+        return stage_both(warehouse.spark, log_source, song_source, suffix=".json")
 
     steps = {"staging": stage, "catalog": _fill_catalog, "plays": _fill_plays}
     run_steps(warehouse, f"exact/{load_id or unique_name()}", steps)
@@ -52,21 +52,20 @@ def load_exact(
 def _fill_catalog(warehouse: Warehouse) -> list[Change]:
     records = warehouse.read(STAGED_SONG_FILES)
     return [
-        overwrite(SONGS, dimensions.first_songs(records, ["path"])),
-        overwrite(ARTISTS, dimensions.first_artists(records, ["path"])),
+        overwrite(FILED_SONGS, dimensions.first_songs(records, ["path"], "path")),
+        overwrite(_UNKEYED_ARTISTS, dimensions.first_artists(records, ["path"], "path")),
         overwrite(REJECTED_SONGS, lacking(records, "song_id", "artist_id")),
     ]
 
 
 def _fill_plays(warehouse: Warehouse) -> list[Change]:
     events = warehouse.read(STAGING_EVENTS)
-    played = facts.loadable_plays(events).withColumns(
-        {"songplay_id": F.col("event_id"), "time_id": F.col("event_id")}
-    )
+    ids = dict.fromkeys(["songplay_id", "time_id"], F.col("event_id"))
+    played = facts.loadable_plays(events).withColumns({**ids, "matched_late": F.lit(False)})
     index = facts.catalog_index(warehouse.read(SONGS), warehouse.read(ARTISTS))
     return [
         overwrite(USERS, dimensions.users_from_plays(events)),
         overwrite(TIME_PER_PLAY, dimensions.time_rows(played, "monday", "time_id")),
-        overwrite(SONGPLAYS, facts.resolve(played, index)),
-        overwrite(REJECTED_EVENTS, lacking(plays(events), "ts", "user_id")),
+        overwrite(REMATCHABLE_SONGPLAYS, facts.resolve(played, index)),
+        overwrite(REJECTED_EVENTS, facts.incomplete_plays(events)),
     ]

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import FirstWeekday
-from playmart.model import dimensions
+from playmart.model import dimensions, facts
+from playmart.operators.dedup import keep_first
 from playmart.operators.joins import known_to, lookup_join, unknown_to
 from playmart.operators.keys import highest_id, with_unique_id
 from playmart.operators.rows import present, stack
+from playmart.plans.songplays import LAYOUT_SLICES, REMATCHABLE_SONGPLAYS, rematch, sliced_songplays
 from playmart.schemas import (
     ARTISTS,
     DIMENSIONS,
@@ -23,9 +26,9 @@ from playmart.schemas import (
     TIME,
     USERS,
     WAREHOUSE_TABLES,
-    Partitioning,
     Table,
 )
+from playmart.scratch import materialize
 from playmart.session import side_by_side
 from playmart.sinks.changes import Change, append, overwrite
 from playmart.sinks.database import Database
@@ -65,13 +68,26 @@ def remove_duplicates(warehouse: Warehouse) -> None:
 
 
 def remove_repeated_plays(warehouse: Warehouse) -> None:
-    """Of fact rows that differ only in their id, keep the one with the lowest id."""
-    first_loaded = (
-        warehouse.read(SONGPLAYS)
-        .groupBy(*SONGPLAY_FIELDS)
-        .agg(F.min("songplay_id").alias("songplay_id"))
-    )
-    warehouse.commit(overwrite(SONGPLAYS, first_loaded))
+    """Keep one whole row of each play: a resolved one if there is any, and then the first loaded.
+
+    Plays are told apart by the track that they name. Where the fact has none, the ids count.
+    """
+    fact = warehouse.as_stored(REMATCHABLE_SONGPLAYS)
+    names_no_track = F.coalesce(*(F.col(name).cast("string") for name in facts.LOOKUP_KEY)).isNull()
+    stored = warehouse.read(fact).withColumn("_ids", F.when(names_no_track, F.struct(*facts.IDS)))
+    play = [*(name for name in SONGPLAY_FIELDS if name not in facts.IDS), *facts.LOOKUP_KEY, "_ids"]
+    kept = keep_first(stored, play, [F.col("song_id").isNull(), "songplay_id"])
+    warehouse.commit(overwrite(fact, kept))
+
+
+def keep_up_fact(warehouse: Warehouse, late_songs: DataFrame, slices: int = 16) -> None:
+    """Remove repeated plays, lay the fact out, and fill in the plays that late songs match.
+
+    Each step is a commit of its own and keeps every column. Running them again changes no row.
+    """
+    remove_repeated_plays(warehouse)
+    apply_layout(warehouse, slices, with_dimensions=False)
+    rematch(warehouse, late_songs)
 
 
 def repair_dimensions(
@@ -87,12 +103,12 @@ def repair_dimensions(
     from inserting its real row. Returns each key that was missing and whether it is ``repaired``.
     """
     songplays = warehouse.read(SONGPLAYS)
-    missing = {
-        table.name: unknown_to(
-            songplays.select(*table.key).dropna().distinct(), warehouse.read(table), table.key
-        )
-        for table in DIMENSIONS
-    }
+
+    def gaps(table: Table) -> tuple[str, DataFrame]:
+        used = songplays.select(*table.key).dropna().distinct()
+        return table.name, materialize(unknown_to(used, warehouse.read(table), table.key), "gaps")
+
+    missing = dict(side_by_side(warehouse.spark, (partial(gaps, table) for table in DIMENSIONS)))
 
     def fill(table: Table, staged: DataFrame, helper_key: str | None = None) -> Change:
         rows = known_to(staged, missing[table.name], table.key)
@@ -117,20 +133,16 @@ def repair_dimensions(
     return stack(map(outcome, DIMENSIONS))
 
 
-def apply_layout(warehouse: Warehouse, slices: int = 16) -> None:
+def apply_layout(warehouse: Warehouse, slices: int = 16, with_dimensions: bool = True) -> None:
     """Rewrite the star: the fact in slices by location and sorted by level, dimensions by key.
 
     A location lies in exactly one slice. A slice is written by as many tasks as its size calls
-    for, so a busy location makes more files and not one slow task. Only the star's own columns
-    are kept, so plays that still wait for their song should be rematched first.
+    for, so a busy location makes more files and not one slow task. Every stored column is kept.
     """
-    fact = replace(
-        SONGPLAYS,
-        partition_by=Partitioning("slice", f"pmod(xxhash64(location), {slices:d})"),
-        sort_by=("level", "location", "songplay_id"),
-    )
-    tables = [fact, *(replace(table, sort_by=table.key) for table in DIMENSIONS)]
-    warehouse.commit(*(overwrite(table, warehouse.read(table)) for table in tables))
+    by_key = [replace(table, sort_by=table.key) for table in DIMENSIONS if with_dimensions]
+    described = (partial(warehouse.as_stored, t) for t in [sliced_songplays(slices), *by_key])
+    changes = (overwrite(t, warehouse.read(t)) for t in side_by_side(warehouse.spark, described))
+    warehouse.commit(*changes, progress={LAYOUT_SLICES: slices})
 
 
 def fact_placement(warehouse: Warehouse) -> DataFrame:
@@ -151,7 +163,7 @@ def compact(warehouse: Warehouse, *tables: Table) -> None:
     """
 
     def rewrite(table: Table) -> Change:
-        scattered = None
+        table, scattered = warehouse.as_stored(table), None
         if table.partition_by:
             stored = warehouse.partitions(table)
             scattered = {value for value, folders in stored.items() if folders > 1}.__contains__

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,52 +10,93 @@ from pyspark.sql import functions as F
 
 from playmart.model import facts
 from playmart.operators.joins import lookup_join
-from playmart.operators.keys import with_unused_id
-from playmart.operators.rows import present
+from playmart.operators.ordered import with_consecutive_id
 from playmart.schemas import ARTISTS, SECONDS, SONGPLAYS, SONGS, Partitioning, Table
-from playmart.sinks.changes import Change, append, overwrite
+from playmart.scratch import materialize
+from playmart.sinks.changes import Change, PartitionFilter, append, overwrite, partitions_of
 from playmart.sinks.warehouse import Warehouse
 
+# Noted with a commit: the slices of the last layout, and the catalog that the index was made from.
+LAYOUT_SLICES = "layout/slices"
+_INDEXED_CATALOG = "song_index/catalog"
+
+_TRACK = {"artist": "string", "song": "string", "length": SECONDS}
+_IDS = dict.fromkeys(facts.IDS, "string")
+_INDEX_TABLES = (
+    Table("song_index", _TRACK | _IDS),
+    Table("song_index_aliases", {"artist": "string", "artist_id": "string"}),
+    Table("song_index_aliased_songs", {"song": "string", "length": SECONDS, **_IDS}),
+)
+
 # A play waits if it has no song yet, and names one fully enough for a later record to match it.
 _WAITS = "song_id IS NULL AND artist IS NOT NULL AND song IS NOT NULL AND length IS NOT NULL"
-_WAITING_PARTITION = 0
-_BY_MONTH_UNLESS_WAITING = Partitioning(
-    SONGPLAYS.partition_by.name,
-    f"if({_WAITS}, {_WAITING_PARTITION}, {SONGPLAYS.partition_by.expression})",
+_MONTH = SONGPLAYS.partition_by.expression
+_BY_MONTH_AND_WAITING = Partitioning(
+    SONGPLAYS.partition_by.name, f"if({_WAITS}, -abs({_MONTH}), {_MONTH})"
 )
 
-# This fact remembers what was played, and keeps the waiting plays in a partition of their own.
-REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by=_BY_MONTH_UNLESS_WAITING).with_columns(
-    event_id="bigint", artist="string", song="string", length=SECONDS, matched_late="boolean"
+# The fact of all exact-match loads. It remembers what was played, and keeps the waiting plays of
+# each month in a partition of their own, numbered like -202411.
+REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by=_BY_MONTH_AND_WAITING).with_columns(
+    event_id="bigint", **_TRACK, matched_late="boolean"
 )
 
 
-def new_songplays(
-    warehouse: Warehouse,
-    events: DataFrame,
-    fact: Table = REMATCHABLE_SONGPLAYS,
-    measure_index: bool = True,
-) -> Change:
-    """Append one row per play, resolved against the stored catalog, under ids not used before."""
+def sliced_songplays(slices: int) -> Table:
+    """The fact in slices by location, each sorted by level."""
+    return replace(
+        REMATCHABLE_SONGPLAYS,
+        partition_by=Partitioning("slice", f"pmod(xxhash64(location), {slices:d})"),
+        sort_by=("level", "location", "songplay_id"),
+    )
+
+
+def song_index(warehouse: Warehouse) -> facts.SongIndex:
+    """The index of the stored catalog. It is stored too, and made anew only after a change."""
+    folders = "\n".join([*warehouse.folders(SONGS), *warehouse.folders(ARTISTS)])
+    catalog = int.from_bytes(hashlib.sha256(folders.encode()).digest()[:8])
+    if warehouse.progress(_INDEXED_CATALOG) != catalog:
+        parts = facts.index_catalog(warehouse.read(SONGS), warehouse.read(ARTISTS))
+        changes = map(overwrite, _INDEX_TABLES, parts)
+        warehouse.commit(*changes, progress={_INDEXED_CATALOG: catalog})
+    return facts.SongIndex(*map(warehouse.read, _INDEX_TABLES))
+
+
+def new_songplays(warehouse: Warehouse, events: DataFrame) -> Change:
+    """Append one row per play, resolved against the stored catalog, under the next unused ids."""
     played = facts.loadable_plays(events)
-    index = facts.played_index(played, warehouse.read(SONGS), warehouse.read(ARTISTS))
-    stored_up_to = warehouse.highest_id(fact)
-    numbered, highest = with_unused_id(played, "songplay_id", "event_id", stored_up_to)
-    rows = facts.resolve(numbered, index, measure_index).withColumn("matched_late", F.lit(False))
-    return append(fact, rows, highest_id=highest)
+    index = facts.played_index(played, song_index(warehouse))
+    stored_up_to = warehouse.highest_id(REMATCHABLE_SONGPLAYS) or 0
+    numbered = with_consecutive_id(played, "songplay_id", ["event_id"], stored_up_to)
+    rows = facts.resolve(numbered, index, measure_index=False)
+    return append(
+        REMATCHABLE_SONGPLAYS,
+        rows.withColumn("matched_late", F.lit(False)),
+        highest_id=stored_up_to + played.count(),
+    )
 
 
 def rematch(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Fill in the waiting plays that new song records match; returns all plays filled in late.
 
-    Only the folders of waiting plays are read and replaced, so a resolved play never changes.
+    Only partitions with such a play are rewritten, in the layout that they have. A resolved play
+    never changes.
     """
-    waiting = warehouse.read(REMATCHABLE_SONGPLAYS, _is_waiting).drop(*facts.IDS)
-    retried = lookup_join(waiting, facts.record_index(records), facts.LOOKUP_KEY)
-    rows = retried.withColumn("matched_late", present("song_id"))
-    warehouse.commit(overwrite(REMATCHABLE_SONGPLAYS, rows, _is_waiting))
-    return warehouse.read(REMATCHABLE_SONGPLAYS).where("matched_late")
+    index = facts.record_index(records).select(*facts.LOOKUP_KEY, F.struct(*facts.IDS).alias("ids"))
+    index = materialize(index, "late-songs")
+    found = F.expr(_WAITS) & F.col("ids").isNotNull()
+    filled_in = {name: F.col("ids")[name] for name in facts.IDS} | {"matched_late": F.lit(True)}
 
+    def rewrite(fact: Table, may_wait: PartitionFilter) -> Change:
+        waiting = warehouse.read(fact, may_wait).where(_WAITS)
+        changed = partitions_of(fact, lookup_join(waiting, index, facts.LOOKUP_KEY, "left_semi"))
+        rows = lookup_join(warehouse.read(fact, changed), index, facts.LOOKUP_KEY).withColumns(
+            {name: F.when(found, value).otherwise(F.col(name)) for name, value in filled_in.items()}
+        )
+        return overwrite(fact, rows, changed)
 
-def _is_waiting(partition: int | None) -> bool:
-    return partition == _WAITING_PARTITION
+    changes = [rewrite(REMATCHABLE_SONGPLAYS, lambda month: month is None or month <= 0)]
+    if slices := warehouse.progress(LAYOUT_SLICES):
+        changes.append(rewrite(sliced_songplays(slices), lambda _: True))
+    warehouse.commit(*changes)
+    return warehouse.read(REMATCHABLE_SONGPLAYS).where("matched_late")

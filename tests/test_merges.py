@@ -1,5 +1,6 @@
 """Jobs that change stored tables: what they leave alone matters as much as what they write."""
 
+import json
 from collections import defaultdict
 from pathlib import Path
 
@@ -7,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart import schemas
-from playmart.plans import append_load, archive, maintenance, queries, songplays
+from playmart.plans import append_load, archive, maintenance, queries, songplays, staging
+from playmart.plans.exact_load import load_exact
 from playmart.schemas import (
     KEYED_ARTISTS,
     KEYED_USERS,
@@ -21,7 +23,7 @@ from playmart.schemas import (
 )
 from playmart.sinks.changes import overwrite
 from playmart.sources.tables import read_table, working_copy
-from tests.support import bag, frame, play, song, tuples
+from tests.support import bag, frame, log_text, play, song, tuples, write_files
 
 
 @pytest.fixture
@@ -127,6 +129,70 @@ def test_rematch_after_a_new_layout_keeps_every_resolved_play(spark, stored, rec
     assert bag(stored.read(SONGPLAYS), "song_id") == {("S1",): 12}
 
 
+@pytest.mark.parametrize("event_ids", [[], [-5, 0, 70], [-(2**63), 0, 2**63 - 1]])
+def test_new_plays_take_the_next_ids_whatever_their_event_ids(spark, stored, event_ids):
+    events = frame(spark, STAGING_EVENTS, [play(1) | {"event_id": n} for n in event_ids])
+    stored.commit(songplays.new_songplays(stored, events))
+    ids = tuples(stored.read(songplays.REMATCHABLE_SONGPLAYS), "songplay_id", "event_id")
+    assert sorted(ids) == list(enumerate([None, *event_ids], 40))
+    assert stored.highest_id(SONGPLAYS) == 40 + len(event_ids)
+
+
+def test_a_play_without_a_last_name_is_quarantined_and_stays_in_the_fact(spark, stored, records):
+    events = frame(spark, STAGING_EVENTS, [play(1, user_id="9", last_name=None)])
+    append_load.append_load(stored, events, records, "one")
+    assert tuples(stored.read(schemas.REJECTED_EVENTS), "reason") == [("missing last_name",)]
+    assert bag(stored.read(SONGPLAYS), "user_id")[("9",)] == 1
+
+
+def test_the_song_index_is_made_once_for_each_catalog(stored, records):
+    first, again = (songplays.song_index(stored).spelled_out.inputFiles() for _ in range(2))
+    assert first == again
+    append_load.merge_catalog(stored, records)
+    assert ("Tide",) in bag(songplays.song_index(stored).spelled_out, "song")
+
+
+def test_rematch_rewrites_only_the_months_with_a_match(spark, stored, records):
+    fact = songplays.REMATCHABLE_SONGPLAYS
+    waiting = [play(1, song="Unknown", ts=0), play(2, song="Tide", artist="Reed")]
+    stored.commit(songplays.new_songplays(stored, frame(spark, STAGING_EVENTS, waiting)))
+    untouched = stored.folders(fact, lambda month: month == -197001)
+    assert tuples(songplays.rematch(stored, records), "event_id") == [(2,)]
+    assert untouched == stored.folders(fact, lambda month: month < 0) != []
+
+
+def test_no_upkeep_step_loses_what_a_later_one_needs(spark, warehouse, records, tmp_path):
+    fact = songplays.REMATCHABLE_SONGPLAYS
+    at_one_instant = [play(1), play(1, song="Tide", artist="Reed"), play(1, song="Unknown")]
+    songs = write_files(tmp_path / "songs", {"a.json": json.dumps(song(1))})
+    logs = write_files(tmp_path / "logs", {"a.json": log_text(at_one_instant)})
+    load_exact(songs, logs, warehouse)
+    loaded = bag(warehouse.read(fact), "songplay_id", "event_id", "song")
+    append_load.append_load(warehouse, warehouse.read(STAGING_EVENTS), records.limit(0), "again")
+
+    for _ in range(2):
+        maintenance.keep_up_fact(warehouse, records, slices=2)
+        assert bag(warehouse.read(fact), "songplay_id", "event_id", "song") == loaded
+        song_ids = dict(tuples(warehouse.read(fact), "song", "song_id"))
+        assert song_ids == {"Echo": "S1", "Tide": "S2", "Unknown": None}
+        assert all("/slice=" in folder for folder in warehouse.folders(fact))
+
+
+def test_a_delivery_is_appended_to_staging_once(warehouse, events, tmp_path):
+    warehouse.commit(overwrite(STAGING_EVENTS, events))
+    (stored_folder,) = warehouse.folders(STAGING_EVENTS)
+    # The cut-off line is made up for the test.
+    tree = {"logs/day-1": log_text([play(8)]), "logs/day-2": log_text([play(9)]) + "{", "s/1": "{}"}
+    store, prefixes = write_files(tmp_path / "store", tree), ("logs/day-2", "s/")
+    for _ in range(2):
+        staging.append_delivery(warehouse, store, store, "day 2", None, *prefixes)
+    added = warehouse.read(STAGING_EVENTS).where("event_id > 5")
+    assert tuples(added, "item_in_session") == [(9,)]
+    assert warehouse.folders(STAGING_EVENTS)[0] == stored_folder
+    assert tuples(warehouse.read(schemas.STAGED_SONG_FILES), "path") == [("s/1",)]
+    assert tuples(warehouse.read(schemas.REJECTED_LOG_LINES), "path") == [("logs/day-2",)]
+
+
 def test_repair_adds_the_rows_that_are_known_and_no_placeholders(spark, stored, events, records):
     orphans = [
         {"start_time": 1, "user_id": "2", "song_id": "S2", "artist_id": "A2"},

@@ -13,7 +13,6 @@ from playmart.operators.dedup import first_and_last, keep_first, keep_last, null
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.intervals import merge_intervals
 from playmart.operators.joins import known_to, lookup_join, unknown_to
-from playmart.operators.keys import with_unused_id
 from playmart.operators.nearest import with_nearest
 from playmart.operators.rows import lacking
 from tests.support import bag, power_iteration, tuples
@@ -90,22 +89,6 @@ def test_consecutive_ids_do_not_depend_on_partitioning(spark, partitions):
     assert sorted(tuples(numbered, "number", "id")) == list(enumerate(in_order, start=2**40 + 1))
 
 
-@pytest.mark.parametrize(
-    ("uniques", "ids"),
-    [
-        pytest.param([], [], id="no rows"),
-        pytest.param([12, 70], [12, 70], id="unused as they are"),
-        pytest.param([-5, 0, 70], [11, 16, 86], id="shifted"),
-        pytest.param([-(2**63), 0, 2**63 - 1], [11, 12, 13], id="too far apart to shift"),
-    ],
-)
-def test_unused_ids_continue_after_the_highest_one(spark, uniques, ids):
-    rows = spark.createDataFrame([(n,) for n in uniques], "event bigint")
-    numbered, highest = with_unused_id(rows, "id", "event", after=10)
-    assert sorted(tuples(numbered)) == list(zip(ids, uniques))
-    assert highest == max(ids, default=10)
-
-
 @pytest.mark.parametrize("block_size", [1, 5, 4_096])
 def test_neighbours_are_found_across_blocks(spark, block_size):
     rng = random.Random(2)
