@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.calendar import MILLIS_PER_DAY, epoch_day, hour_start
+from playmart.functions.calendar import MILLIS_PER_DAY, hour_start
 from playmart.model.events import days_late, plays, signed_in
 from playmart.operators.intervals import merge_intervals
 from playmart.schemas import DELIVERED_EVENTS, TOTAL_SECONDS, Table, by_day
-from playmart.sinks.changes import Change, append, overwrite, partitions_of
+from playmart.sinks.changes import Change, append, overwrite, partitions_of, upsert
 from playmart.sinks.warehouse import Warehouse
 from playmart.streaming.runner import start_stream
 
@@ -29,8 +29,10 @@ LATE_PLAYS = replace(DELIVERED_EVENTS, name="late_plays")
 LISTENING_SPELLS = Table(
     "listening_spells",
     {"user_id": "string", "start_ts": "bigint", "end_ts": "bigint", **_AMOUNTS},
+    key=("user_id", "end_ts"),
     partition_by=by_day("end_ts"),
     sort_by=("user_id", "start_ts"),
+    deleted_if="plays = 0",
 )
 
 
@@ -65,16 +67,23 @@ def track_listening_spells(
 ) -> StreamingQuery:
     """Group each user's plays into spells that end after ``gap_minutes`` without a play.
 
-    A late play may extend a stored spell or join two. Spells are stored by the day they end, and
-    a batch rewrites only the days that have a spell within its reach.
+    A late play may extend a stored spell or join two. Spells are stored by the day they end. A
+    batch merges only those of its own users from its first day on, and writes only what changed.
     """
     gap = gap_minutes * 60_000
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        within_reach = _days_within_reach(warehouse, batch, gap).__contains__
-        pieces = warehouse.read(LISTENING_SPELLS, within_reach).unionByName(batch)
-        spells = merge_intervals(pieces, ["user_id"], "start_ts", "end_ts", gap)
-        return [overwrite(LISTENING_SPELLS, spells, within_reach)]
+        (earliest,) = batch.agg(F.min("start_ts")).first()
+        if earliest is None:
+            return []
+        first_day, users = (earliest - gap) // MILLIS_PER_DAY, batch.select("user_id")
+        stored = warehouse.read(LISTENING_SPELLS, lambda day: day >= first_day, only=users)
+        spells = merge_intervals(stored.unionByName(batch), ["user_id"], "start_ts", "end_ts", gap)
+        earlier = stored.select(*LISTENING_SPELLS.key, F.col("plays").alias("stored_plays"))
+        # A spell that was absorbed is left without plays, which deletes it.
+        compared = spells.join(earlier, list(LISTENING_SPELLS.key), "full").fillna(0)
+        changed = compared.where(F.col("plays") != F.col("stored_plays"))
+        return [upsert(LISTENING_SPELLS, changed.drop("stored_plays"))]
 
     moments = (
         _one_play_each(signed_in(plays(events)))
@@ -84,23 +93,6 @@ def track_listening_spells(
     return start_stream("listening_spells", moments, warehouse, changes_for, interval)
 
 
-def _days_within_reach(warehouse: Warehouse, new_plays: DataFrame, gap: int) -> set[int]:
-    """The days on which a stored spell ends that comes within ``gap`` of a day with new plays."""
-    start, end = F.col("start_ts"), F.col("end_ts")
-    played = [day for (day,) in new_plays.select(epoch_day(start)).distinct().collect()]
-    if not played:
-        return set()
-    earliest = (min(played) * MILLIS_PER_DAY - gap) // MILLIS_PER_DAY
-    reaches = warehouse.read(LISTENING_SPELLS, lambda day: day >= earliest).select(
-        epoch_day(end), epoch_day(start - gap), epoch_day(end + gap)
-    )
-    return {
-        end_day
-        for end_day, first, last in reaches.distinct().collect()
-        if any(first <= day <= last for day in played)
-    }
-
-
 def _one_play_each(played: DataFrame) -> DataFrame:
     seconds = F.coalesce("length", F.lit(0)).cast(TOTAL_SECONDS)
     return played.withColumns({"plays": F.lit(1).cast("bigint"), "seconds": seconds})

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model.events import is_play
-from playmart.operators.joins import known_to
+from playmart.operators.joins import known_to, unknown_to
 from playmart.schemas import EVENT_FIELDS, REJECTED_LOG_LINES, STAGING_EVENTS, Table, by_day
 from playmart.sinks.changes import Change, append, partitions_of
 from playmart.sinks.warehouse import Warehouse
-from playmart.sources.files import stream_lines
 from playmart.sources.json_records import BLANK, parse_log_lines
-from playmart.streaming.runner import start_stream
+from playmart.streaming.runner import start_json_stream, start_stream
 
 INGESTED_EVENTS = Table("ingested_events", {"path": "string", **EVENT_FIELDS})
 FILE_LEDGER = Table(
@@ -26,9 +26,11 @@ FILE_LEDGER = Table(
     },
 )
 UNIQUE_EVENTS = replace(
-    STAGING_EVENTS, name="unique_events", partition_by=by_day("ts"), sort_by=("event_id",)
+    STAGING_EVENTS, name="unique_events", partition_by=by_day("ts"), sort_by=("ts", "event_id")
 )
 
+_DIGESTED_EVENTS = UNIQUE_EVENTS.with_columns(digest="binary")
+
 
 def ingest_log_files(
     folder: str, warehouse: Warehouse, interval: str | None = None
@@ -53,8 +55,10 @@ def ingest_log_files(
             append(FILE_LEDGER, ledger),
         ]
 
-    parsed = parse_log_lines(stream_lines(warehouse.spark, folder, ".json"), keep_blank=True)
-    return start_stream("log_files", parsed, warehouse, changes_for, interval, cache=True)
+    parse = partial(parse_log_lines, keep_blank=True)
+    return start_json_stream(
+        "log_files", folder, warehouse, parse, changes_for, interval, by_line=True
+    )
 
 
 def deduplicate_events(
@@ -63,17 +67,24 @@ def deduplicate_events(
     """Store each event once, under the id of its first delivery, however late a repeat comes.
 
     A repeat has the same time as its original, so a batch is compared only with the stored days
-    that it has events for. A hash narrows those down to a few suspects, and all fields decide.
+    that it has events for. Of those it reads one column: the SHA-256 of each event's fields.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        content = F.struct(*EVENT_FIELDS).alias("content")
-        digest = F.xxhash64(*EVENT_FIELDS).alias("digest")
-        stored = warehouse.read(UNIQUE_EVENTS, partitions_of(UNIQUE_EVENTS, batch))
-        suspects = known_to(stored.select(content, digest), batch.select(digest), ["digest"])
-        delivered = batch.groupBy(content).agg(F.min("event_id").alias("event_id"))
-        unseen = delivered.join(suspects, "content", "left_anti")
-        return [append(UNIQUE_EVENTS, unseen.select("event_id", "content.*"))]
+        stored = warehouse.read(_DIGESTED_EVENTS, partitions_of(UNIQUE_EVENTS, batch))
+        repeats = known_to(stored.select("digest"), batch.select(_digest()), ["digest"])
+        delivered = batch.groupBy(*EVENT_FIELDS).agg(F.min("event_id").alias("event_id"))
+        unseen = unknown_to(delivered.select("*", _digest()), repeats, ["digest"])
+        return [append(_DIGESTED_EVENTS, unseen)]
 
     deliveries = events.select(*STAGING_EVENTS.columns)
     return start_stream("unique_events", deliveries, warehouse, changes_for, interval)
+
+
+def _digest() -> Column:
+    """Text is hashed as its bytes, and adding 0 turns a negative zero into an ordinary one."""
+    fields = (
+        F.col(name).cast("binary") if data_type == "string" else F.col(name) + 0
+        for name, data_type in EVENT_FIELDS.items()
+    )
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)).alias("digest")

@@ -7,8 +7,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.sinks.changes import Change
+from playmart.operators.joins import unknown_to
+from playmart.schemas import Table
+from playmart.scratch import materialize
+from playmart.sinks.changes import Change, append
 from playmart.sinks.warehouse import Warehouse
+from playmart.sources import files, listing
 
 
 def start_stream(
@@ -20,6 +24,7 @@ def start_stream(
     *,
     cache: bool = False,
     stateful: bool = False,
+    before_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Commit the changes for each batch of ``source`` together with the batch's number.
 
@@ -44,6 +49,8 @@ def start_stream(
                 f"The checkpoint of {name} is at batch {batch_id}, "
                 f"but {warehouse.root} holds {committed} batches."
             )
+        if before_batch:
+            before_batch()
         try:
             changes = changes_for(batch.persist() if cache else batch)
             warehouse.commit(*changes, progress={job: batch_id + 1})
@@ -58,3 +65,45 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_json_stream(
+    name: str,
+    folder: str,
+    warehouse: Warehouse,
+    parse: Callable[[DataFrame], DataFrame],
+    changes_for: Callable[[DataFrame], Iterable[Change]],
+    interval: str | None = None,
+    *,
+    by_line: bool,
+) -> StreamingQuery:
+    """Stream the ``.json`` files of a folder, parsed whole or ``by_line``. Each is taken once.
+
+    The files that Spark's file source overlooks are loaded in commits of their own, which also
+    note their paths. They are looked for at the start and, with an ``interval``, with every batch.
+    """
+    if files.is_archive(folder):
+        raise ValueError("An archive cannot be streamed, since its parts may divide a file.")
+    spark, taken = warehouse.spark, Table(f"{name}_overlooked", {"path": "string"})
+    stream = files.stream_lines if by_line else files.stream_files
+    read = listing.lines_of if by_line else listing.with_bodies
+
+    def take_overlooked() -> None:
+        listed = files.overlooked_files(spark, folder, ".json")
+        if listed is not None:
+            new = materialize(unknown_to(listed, warehouse.read(taken), ["path"]), "overlooked")
+            if not new.isEmpty():
+                spread = new.repartition(spark.sparkContext.defaultParallelism)
+                parsed = materialize(parse(read(spread, folder)), "overlooked")
+                warehouse.commit(*changes_for(parsed), append(taken, new))
+
+    take_overlooked()
+    return start_stream(
+        name,
+        parse(stream(spark, folder, ".json")),
+        warehouse,
+        changes_for,
+        interval,
+        cache=True,
+        before_batch=take_overlooked if interval else None,
+    )

@@ -11,17 +11,15 @@ from playmart.functions.calendar import FirstWeekday
 from playmart.model import dimensions, facts, query_tables
 from playmart.model.events import plays
 from playmart.model.query_tables import QUERY_TABLES, REJECTED_EXPORT_ROWS
-from playmart.operators.joins import known_to
 from playmart.operators.keys import with_unique_id
-from playmart.operators.rows import lacking, present
-from playmart.plans.append_load import new_catalog_rows
+from playmart.operators.rows import present
+from playmart.plans.append_load import filed_catalog_rows, new_catalog_rows
 from playmart.plans.songplays import new_songplays
 from playmart.schemas import REJECTED_EVENTS, REJECTED_LOG_LINES, REJECTED_SONG_FILES, TIME, USERS
 from playmart.sinks.changes import Change, append, upsert
 from playmart.sinks.warehouse import Warehouse
-from playmart.sources.files import stream_files, stream_lines
 from playmart.sources.json_records import parse_log_lines, parse_song_files
-from playmart.streaming.runner import start_stream
+from playmart.streaming.runner import start_json_stream, start_stream
 
 # Users with the positions of their first and last play, by which late plays are put in order.
 USER_SPANS = USERS.with_columns(
@@ -37,7 +35,7 @@ def load_plays(
 ) -> StreamingQuery:
     """Append plays and their times and upsert their users, resolving against the stored catalog.
 
-    The catalog is read anew for every batch. Plays that it does not know yet can be filled in
+    Every batch sees the catalog as it is then. Plays that it does not know yet can be filled in
     later with ``plans.songplays.rematch``.
     """
     changes_for = partial(_play_changes, warehouse, first_weekday)
@@ -59,8 +57,9 @@ def load_log_files(
             append(REJECTED_LOG_LINES, lines.where(present("reason"))),
         ]
 
-    parsed = parse_log_lines(stream_lines(warehouse.spark, folder, ".json"))
-    return start_stream("plays_from_files", parsed, warehouse, changes_for, interval, cache=True)
+    return start_json_stream(
+        "plays_from_files", folder, warehouse, parse_log_lines, changes_for, interval, by_line=True
+    )
 
 
 def load_users(
@@ -92,17 +91,20 @@ def load_catalog(
 def load_song_files(
     folder: str, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Continue the exact load with the song and artist of each ``.json`` file that lands."""
+    """Continue the exact load with the song and artist of each ``.json`` file that lands.
+
+    As there, the record with the least path wins, so the order of arrival does not matter.
+    """
 
     def changes_for(files: DataFrame) -> list[Change]:
         records = with_unique_id(files.where(~present("reason")), "stage_song_id")
         return [
-            *new_catalog_rows(warehouse, records, order=["path"]),
+            *filed_catalog_rows(warehouse, records),
             append(REJECTED_SONG_FILES, files.where(present("reason"))),
         ]
 
-    parsed = parse_song_files(stream_files(warehouse.spark, folder, ".json"))
-    return start_stream("catalog_from_files", parsed, warehouse, changes_for, interval, cache=True)
+    name, parse = "catalog_from_files", parse_song_files
+    return start_json_stream(name, folder, warehouse, parse, changes_for, interval, by_line=False)
 
 
 def load_query_tables(
@@ -123,11 +125,11 @@ def load_query_tables(
 def _play_changes(
     warehouse: Warehouse, first_weekday: FirstWeekday, played: DataFrame
 ) -> list[Change]:
-    stored_spans = known_to(warehouse.read(USER_SPANS), played, USERS.key)
+    stored_spans = warehouse.read(USER_SPANS, only=played.select(*USERS.key))
     spans = dimensions.combine_user_spans(stored_spans, dimensions.user_spans(played))
     return [
-        new_songplays(warehouse, played, measure_index=False),
+        new_songplays(warehouse, played),
         append(TIME, dimensions.time_rows(facts.loadable_plays(played), first_weekday)),
         upsert(USER_SPANS, spans),
-        append(REJECTED_EVENTS, lacking(played, "ts", "user_id")),
+        append(REJECTED_EVENTS, facts.incomplete_plays(played)),
     ]

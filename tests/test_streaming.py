@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +15,7 @@ from playmart.model import dimensions, query_tables
 from playmart.plans.songplays import REMATCHABLE_SONGPLAYS
 from playmart.schemas import ARTISTS, DELIVERED_EVENTS, SONGS, STAGING_EVENTS, TIME, USERS
 from playmart.sinks.changes import overwrite
+from playmart.sinks.warehouse import Warehouse
 from playmart.sources.tables import read_table, stream_table
 from playmart.streaming import activity, ingest, star
 from tests.support import bag, frame, log_text, play, song, tuples, write_files
@@ -115,12 +117,35 @@ def test_raw_files_continue_the_star_as_they_land(warehouse, tmp_path):
 
     in_id_order = sorted(tuples(warehouse.read(schemas.SONGPLAYS), "songplay_id", "song_id"))
     assert [song_id for _, song_id in in_id_order] == ["S1", None, "S2"]
-    assert sorted(tuples(warehouse.read(SONGS), "song_id", "year")) == [("S1", 2001), ("S2", 2001)]
+    assert sorted(tuples(warehouse.read(SONGS), "song_id", "year")) == [("S1", 1), ("S2", 2001)]
     assert tuples(warehouse.read(USERS), "level") == [("paid",)]
     assert tuples(warehouse.read(schemas.REJECTED_SONG_FILES), "path") == [("3.json",)]
     assert tuples(warehouse.read(schemas.REJECTED_LOG_LINES), "path") == [("2.json",)]
 
 
+def test_the_streamed_catalog_does_not_depend_on_how_files_arrive(spark, tmp_path):
+    paths = ["c.json", "A/_a.json", "b.json"]
+    tree = {path: json.dumps(song(1, title=path, artist_name=path)) for path in paths}
+    for name, deliveries in {"at once": [paths], "one by one": [[path] for path in paths]}.items():
+        warehouse = Warehouse(spark, str(tmp_path / name / "star"))
+        for delivery in deliveries:
+            inbox = write_files(tmp_path / name / "inbox", {path: tree[path] for path in delivery})
+            star.load_song_files(inbox, warehouse).awaitTermination()
+        assert tuples(warehouse.read(SONGS), "title") == [("A/_a.json",)]
+        assert tuples(warehouse.read(ARTISTS), "name") == [("A/_a.json",)]
+
+
+def test_files_with_hidden_names_are_ingested_once(warehouse, tmp_path):
+    paths = ["A/_b.json", "A/a.json", "_late/c.json"]
+    for path in paths:
+        inbox = write_files(tmp_path / "logs", {path: log_text([play(1), play(2)])})
+        ingest.ingest_log_files(inbox, warehouse).awaitTermination()
+    ledger = warehouse.read(ingest.FILE_LEDGER)
+    assert sorted(tuples(ledger, "path", "plays")) == [(path, 2) for path in paths]
+    with pytest.raises(ValueError):
+        ingest.ingest_log_files(str(tmp_path / "packed.parquet"), warehouse)
+
+
 def in_ranges(rows):
     """Three consecutive ranges of a table's first column, and an empty batch between them."""
     position = rows[rows.columns[0]]
@@ -208,6 +233,26 @@ def test_an_old_play_finds_a_spell_of_several_days_and_leaves_later_days_alone(w
     assert sorted(tuples(warehouse.read(table), "start_ts", "plays")) == [(0, 201), (9 * DAY, 1)]
 
 
+def test_a_late_play_rewrites_no_spell_of_another_user(spark, warehouse, deliver):
+    table, job = activity.LISTENING_SPELLS, activity.track_listening_spells
+    deliver(job, STAGING_EVENTS, [play(n, ts=0, user_id=str(n)) for n in range(50)])
+    before = warehouse.folders(table)
+    deliver(job, STAGING_EVENTS, [play(50, ts=MINUTE, user_id="7")])
+    written = spark.read.parquet(*set(warehouse.folders(table)).difference(before))
+    assert sorted(tuples(written, "user_id", "end_ts", "plays")) == [("7", 0, 0), ("7", MINUTE, 2)]
+    assert warehouse.read(table).count() == 50
+
+
+def test_repeats_are_found_by_the_stored_digests_alone(warehouse, deliver):
+    deliver(ingest.deduplicate_events, STAGING_EVENTS, [play(1)])
+    (folder,) = map(Path, warehouse.folders(ingest.UNIQUE_EVENTS))
+    for file in folder.glob("*.parquet"):
+        pq.write_table(pq.ParquetFile(file).read(["event_id", "digest"]), file)
+        file.with_name(f".{file.name}.crc").unlink()
+    deliver(ingest.deduplicate_events, STAGING_EVENTS, [play(1) | {"event_id": 2}, play(3)])
+    assert sorted(tuples(warehouse.read(ingest.UNIQUE_EVENTS), "event_id")) == [(1,), (3,)]
+
+
 def test_a_checkpoint_that_does_not_fit_the_warehouse_is_refused(warehouse, deliver):
     warehouse.commit(progress={"stream/listening_spells": 5})
     with pytest.raises(StreamingQueryException, match="holds 5 batches"):
