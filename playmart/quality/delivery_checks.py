@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.model.events import days_late
@@ -56,33 +56,34 @@ def overlapping_files(log_lines: DataFrame) -> DataFrame:
 def daily_volumes(events: DataFrame, days: int = 7, tolerance: float = 2) -> DataFrame:
     """Rows per delivery day, against the median of the deliveries in the ``days`` before it.
 
-    A day is 'low' or 'high' if it is off by more than the factor ``tolerance``, and 'missing' if
-    it brought nothing although one of those days and a later one did.
+    A day is 'low' or 'high' if it is off by more than the factor ``tolerance``, and has
+    'no_baseline' if none of those days had a delivery. Every day that brought nothing between two
+    deliveries is 'missing', however long the outage.
     """
     delivered = (
         events.where(present("file_date"))
         .groupBy("file_date")
-        .agg(F.count("*").alias("n"), F.count_if(days_late() > 0).alias("late"))
+        .agg(F.count("*").alias("delivered_rows"), F.count_if(days_late() > 0).alias("late_rows"))
     )
-    (last_day,) = events.agg(F.max("file_date")).first()
-    age, rows, usual = F.col("age"), F.col("delivered_rows"), F.col("usual_rows")
+    # This window has one row per delivery day.
+    until = F.lead(F.date_sub("file_date", 1)).over(Window.orderBy("file_date"))
+    spans = delivered.select(F.sequence("file_date", F.coalesce(until, "file_date")).alias("days"))
+    calendar = spans.select(F.explode("days").alias("file_date"))
+    rows, usual = F.col("delivered_rows"), F.col("usual_rows")
     status = (
         F.when(rows == 0, "missing")
+        .when(usual.isNull(), "no_baseline")
         .when(rows * tolerance < usual, "low")
         .when(rows > usual * tolerance, "high")
         .otherwise("ok")
     )
-    return (
-        delivered.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-        .groupBy(F.date_add("file_date", age).alias("file_date"))
-        .agg(
-            F.sum(F.when(age == 0, F.col("n")).otherwise(0)).alias("delivered_rows"),
-            F.sum(F.when(age == 0, F.col("late")).otherwise(0)).alias("late_rows"),
-            F.median(F.when(age > 0, F.col("n"))).alias("usual_rows"),
-        )
-        .where(F.col("file_date") <= F.lit(last_day))
-        .withColumn("status", status)
+    baselines = (
+        delivered.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .groupBy(F.date_add("file_date", "age").alias("file_date"))
+        .agg(F.median(rows).alias("usual_rows"))
     )
+    counted = calendar.join(delivered, "file_date", "left").fillna(0)
+    return counted.join(baselines, "file_date", "left").withColumn("status", status)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ WITH delivered AS (
     FROM calendar LEFT JOIN delivered USING (file_date)
 )
 SELECT *, CASE WHEN delivered_rows = 0 THEN 'missing'
+               WHEN usual_rows IS NULL THEN 'no_baseline'
                WHEN delivered_rows * 2 < usual_rows THEN 'low'
                WHEN delivered_rows > usual_rows * 2 THEN 'high'
                ELSE 'ok' END AS status
 FROM compared
-WHERE delivered_rows > 0 OR usual_rows IS NOT NULL
