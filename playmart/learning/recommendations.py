@@ -21,7 +21,7 @@ from playmart.functions.calendar import start_of_day
 from playmart.learning.clustering import with_cluster
 from playmart.model.events import TRACK, plays, signed_in
 from playmart.operators.joins import lookup_join
-from playmart.operators.ordered import rows_before, scan
+from playmart.operators.ordered import rows_before, scan, sum_before
 from playmart.operators.ranking import top_k
 from playmart.operators.rows import stack
 from playmart.scratch import materialize
@@ -31,6 +31,11 @@ USER = ("user_id",)
 # The most rows of one user or track that a single task has to handle.
 SHARD_SIZE = 50_000
 
+RANK = 12
+ROWS_PER_BLOCK = 20_000_000
+IDS_PER_BLOCK = 500_000
+MIN_BLOCKS = 4
+
 
 def recommend(
     events: DataFrame,
@@ -46,7 +51,7 @@ def recommend(
     scores, tracks with more listeners overall come first.
     """
     earlier = signed_in(plays(events, *TRACK)).where(F.col("ts") < start_of_day(before))
-    heard = earlier.select(*USER, *TRACK).distinct()
+    heard = materialize(earlier.select(*USER, *TRACK).distinct(), "heard")
     heard = _with_shard(heard, USER, TRACK, "user", shard_size)
     heard = materialize(_with_shard(heard, TRACK, USER, "item", shard_size), "heard")
     if heard.isEmpty():
@@ -69,35 +74,43 @@ def _with_shard(
     """Give ``owner`` the integer id that ALS needs, and count its rows as ``<name>_rows``.
 
     A shared account or a hit gets several ids, so that its rows are solved in several tasks. Ids
-    are hashes: two owners that collide share a factor, but stay apart in the result.
+    are consecutive, so no two owners share one.
     """
-    rows = heard.groupBy(*owner).agg(F.count("*").alias(f"{name}_rows"))
-    shard = F.pmod(F.hash(*other), F.ceil(F.col(f"{name}_rows") / shard_size))
-    return lookup_join(heard, rows, owner, "inner").withColumn(name, F.hash(*owner, shard))
+    rows = materialize(heard.groupBy(*owner).agg(F.count("*").alias(f"{name}_rows")), name)
+    shards = F.ceil(F.col(f"{name}_rows") / shard_size)
+    numbered = scan(rows, [], owner, first_id=sum_before(shards))
+    shard_id = F.col("first_id") + F.pmod(F.hash(*other), shards)
+    return lookup_join(heard, numbered, owner, "inner").withColumn(name, shard_id).drop("first_id")
 
 
 def _learn_tastes(heard: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each user's ``taste``. Factors are scaled to one length, so that volume does not matter."""
-    blocks = heard.rdd.getNumPartitions()
+    rows, user_ids, item_ids = heard.agg(F.count("*"), F.max("user"), F.max("item")).first()
+    least_blocks = max(rows // ROWS_PER_BLOCK, MIN_BLOCKS)
     factorizer = ALS(
-        rank=12,
+        rank=RANK,
         maxIter=5,
         regParam=0.05,
         alpha=4.0,
         implicitPrefs=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=max(user_ids // IDS_PER_BLOCK, least_blocks),
+        numItemBlocks=max(item_ids // IDS_PER_BLOCK, least_blocks),
         seed=seed,
     )
     model = factorizer.fit(heard.withColumn("rating", F.lit(1)))
-    factors = materialize(model.userFactors, "factors")
+    factors = materialize(_user_factors(heard, model.userFactors), "factors")
     directions = Normalizer(inputCol="factor", outputCol="features").transform(
-        factors.select("id", array_to_vector(F.col("features")).alias("factor"))
+        factors.withColumn("factor", array_to_vector(F.col("factor")))
     )
     grouped = with_cluster(directions, "taste", tastes, [seed], iterations=8)
-    # The shards of a user are random parts of the same listening, so any one tells their taste.
-    users = heard.groupBy(*USER, "user_rows").agg(F.min("user").alias("id"))
-    return users.join(grouped, "id").select(*USER, "user_rows", "taste")
+    return grouped.select(*USER, "user_rows", "taste")
+
+
+def _user_factors(heard: DataFrame, shard_factors: DataFrame) -> DataFrame:
+    """Each user's ``factor``: the sum of those of all their shards."""
+    shards = heard.select(*USER, "user_rows", F.col("user").alias("id")).distinct()
+    total = F.array(*(F.sum(F.col("features")[axis]) for axis in range(RANK)))
+    return shards.join(shard_factors, "id").groupBy(*USER, "user_rows").agg(total.alias("factor"))
 
 
 def _charts(heard: DataFrame, users: DataFrame, k: int) -> DataFrame:

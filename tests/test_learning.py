@@ -11,6 +11,7 @@ import pytest
 
 from playmart.functions.calendar import start_of_day
 from playmart.learning import queries
+from playmart.learning import recommendations
 from playmart.learning.linking import RULES, link_probabilities, link_unresolved
 from playmart.learning.propensity import upgrade_chances
 from playmart.learning.recommendations import recommend
@@ -217,3 +218,14 @@ def test_evidence_is_worth_what_tracks_show_of_it_beyond_decoys():
     assert [learned[artist_only, band] for band in range(4)] == [0.99, 0, 0, 0]
     assert [learned[same_names, band] for band in range(4)] == [0.99, 0.75, 0.75, 0]
     assert learned[title_only, 0] == 0
+
+
+def test_shards_have_ids_of_their_own_and_all_shape_a_taste(spark):
+    heard = spark.range(300).selectExpr("string(greatest(id, 289)) AS user_id", "id AS song")
+    sharded = recommendations._with_shard(heard, ["user_id"], ["song"], "user", shard_size=100)
+    owners = sorted(bag(sharded, "user", "user_id"))
+    assert owners == list(enumerate(["289", "289", *map(str, range(289, 300))]))
+
+    ones = spark.range(13).selectExpr("id", f"array_repeat(1F, {recommendations.RANK}) AS features")
+    factors = dict(tuples(recommendations._user_factors(sharded, ones), "user_id", "factor"))
+    assert (factors["289"][0], factors["290"][0]) == (3, 1)
