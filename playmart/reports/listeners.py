@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_day
@@ -15,6 +15,7 @@ from playmart.model.events import (
     signed_in,
     total_seconds,
 )
+from playmart.operators.dedup import keep_last
 from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import first_after, last_before, rows_after, rows_before, scan
 from playmart.operators.rows import present, stack
@@ -55,6 +56,40 @@ def listening_profiles(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_balance(events: DataFrame) -> DataFrame:
+    """Free and paid users at the end of each UTC day, and the day's moves between the two.
+
+    Events are first reduced to a closing level per user and day, so the window of even the
+    busiest user has no more rows than there are days.
+    """
+    known = signed_in(events).where(F.col("level").isin("free", "paid"))
+    closes = keep_last(
+        known.withColumn("day", epoch_day(F.col("ts"))),
+        ["user_id", "day"],
+        EVENT_ORDER,
+        [(F.col("level") == "paid").alias("paid")],
+    )
+    paid, was_paid = F.col("paid"), F.col("was_paid")
+    own_days = Window.partitionBy("user_id").orderBy("day")
+    moves = (
+        closes.withColumn("was_paid", F.lag(paid).over(own_days))
+        .groupBy("day")
+        .agg(
+            F.count_if(was_paid.isNull() & ~paid).alias("new_free"),
+            F.count_if(was_paid.isNull() & paid).alias("new_paid"),
+            F.count_if(~was_paid & paid).alias("upgrades"),
+            F.count_if(was_paid & ~paid).alias("downgrades"),
+        )
+    )
+    net_upgrades, so_far = F.col("upgrades") - F.col("downgrades"), Window.orderBy("day")
+    return moves.select(
+        F.date_from_unix_date(F.col("day").try_cast("int")).alias("balance_date"),
+        *moves.columns[1:],
+        F.sum(F.col("new_free") - net_upgrades).over(so_far).alias("free_users"),
+        F.sum(F.col("new_paid") + net_upgrades).over(so_far).alias("paid_users"),
+    )
+
+
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's unbroken periods at one subscription level, which the users table overwrites."""
     level = F.col("level")

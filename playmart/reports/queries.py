@@ -47,6 +47,25 @@ def song_drilldown(
     return star.plays_of_song(*tables, song_id)
 
 
+def song_lookup(
+    spark: SparkSession, data_dir: str, song_ids: str = "SOJWVWMY7E5D0C052F,SOKJFWWY7E5D0C014C"
+) -> DataFrame:
+    """Look songs up in the stored catalog by their ids, whether or not they were ever played.
+
+    ``song_ids`` is separated by commas. All rows of a song are shown, even if they disagree.
+    """
+    return star.songs_by_id(read_table(spark, data_dir, SONGS), song_ids.split(","))
+
+
+def subscriber_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the free and paid users at the end of each day, and what moved those numbers.
+
+    A user keeps their last level however long they stay away. Newcomers, upgrades and downgrades
+    compare one day's close with the next, so a change that is undone within a day counts nowhere.
+    """
+    return listeners.daily_balance(_events(spark, data_dir))
+
+
 def artist_overview(spark: SparkSession, data_dir: str, artist_id: str | None = None) -> DataFrame:
     """Show each artist's details with their number of songs, plays and listeners.
 

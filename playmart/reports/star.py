@@ -6,6 +6,8 @@ repeated dimension rows never multiply plays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +119,11 @@ def reach_by_decade(songs: DataFrame, songplays: DataFrame) -> DataFrame:
     )
 
 
+def songs_by_id(songs: DataFrame, song_ids: Sequence[str]) -> DataFrame:
+    """Every stored row of the given songs. The filter reaches the scan, and skips sorted files."""
+    return songs.where(F.col("song_id").isin(*song_ids))
+
+
 def played_together(songplays: DataFrame, k: int = 10) -> DataFrame:
     """For each resolved song, the ``k`` songs that most often share a session with it."""
     memberships = songplays.where(present("song_id")).select(
