@@ -3,12 +3,14 @@
 Counting pairs basket by basket is linear in the data while baskets are small, but quadratic in a
 huge one. The largest baskets are therefore never expanded into pairs of items. Their members are
 grouped by which large baskets they are in; members of one such class are interchangeable, so only
-the first few of each class can reach anyone's top list.
+the first few of each class can reach anyone's top list. Where large baskets overlap and classes are
+many, a cheap first look gives each class a bar that its top list must reach, and whatever cannot
+reach the bar is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
@@ -129,21 +131,70 @@ def _contenders(signatures: DataFrame, k: int, tile_size: int) -> DataFrame:
     """
     seats = signatures.select(
         "item", "places", F.posexplode("places").alias("depth", "basket")
-    ).select("item", "basket", F.slice("places", 1, F.col("depth") + 1).alias("class"))
-    heads = materialize(top_k(seats, ["class"], ["item"], k + 1, "rank"), "heads")
-    heads = _with_size(heads)
-    met = _meet_members(
-        heads.where(F.col("rank") == 1).select("basket", "size", "class"),
-        heads.select("basket", "size", F.struct("item", "class").alias("item")),
-        tile_size,
-    ).select(
-        "class",
-        F.size(F.array_intersect("class", "other.class")).alias("shared"),
-        F.col("other.item").alias("other"),
-    )
-    best = top_k(met, ["class"], [F.desc("shared"), "other"], k + 1, "rank")
+    ).withColumn("class", F.slice("places", 1, F.col("depth") + 1))
+    heads = materialize(top_k(seats.drop("places"), ["class"], ["item"], k + 1, "rank"), "heads")
+    heads = heads.select("basket", "class", "rank", F.struct("item", "class").alias("member"))
+    bars = materialize(_bars(signatures, heads, k, tile_size), "bars")
+    hopeful = lookup_join(seats, bars, ["places"]).where(-F.size("class") <= F.col("bar.fewer"))
+    visitors = hopeful.groupBy("basket", "class").agg(F.max("bar").alias("bar"))
+    met = _meet_contenders(visitors, heads, k, tile_size)
+    best = top_k(met, ["class"], ["fewer", "other"], k + 1, "rank")
     return (
-        lookup_join(seats, best, ["class"], "inner")
+        lookup_join(hopeful.select("item", "class"), best, ["class"], "inner")
         .where(F.col("item") != F.col("other"))
         .select("item", "other")
     )
+
+
+def _standings(own_class: str, members: str, length: int) -> Column:
+    """The best members for a class, as ``fewer`` (minus the shared baskets) and ``other``."""
+
+    def standing(member: Column) -> Column:
+        shared = F.size(F.array_intersect(own_class, member["class"]))
+        return F.struct((-shared).alias("fewer"), member["item"].alias("other"))
+
+    return F.slice(F.sort_array(F.transform(members, standing)), 1, length)
+
+
+def _bars(signatures: DataFrame, heads: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """For each list of ``places``, a standing that ``k + 1`` items are known to reach.
+
+    They are sought on one tile only: the members of its smallest basket that are in most others.
+    """
+    popular = top_k(heads, ["basket"], [-F.size("class"), "member.item"], tile_size + k, "place")
+    panels = popular.groupBy("basket").agg(F.collect_list("member").alias("panel"))
+    lists = signatures.select("places").distinct().withColumn("basket", F.array_max("places"))
+    tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    no_bar = F.struct(F.lit(0).alias("fewer"), F.col("panel")[0]["item"].alias("other"))
+    bar = F.coalesce(F.get(_standings("places", "panel", k + 1), k), no_bar)
+    visits = lookup_join(lists.repartition(tasks, "places"), panels, ["basket"])
+    return visits.select("places", bar.alias("bar"))
+
+
+def _meet_contenders(visitors: DataFrame, heads: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """For each visiting ``class``, the members of its basket that reach its ``bar``.
+
+    A tile holds classes of one length, which bounds what they can share with anyone. A visitor
+    goes only to tiles where that bound reaches its bar, and takes at most ``k + 1`` from each.
+    """
+    tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shelf, tile = ["basket", "length"], ["basket", "length", "tile"]
+    heads = heads.withColumn("length", F.size("class"))
+    shelves = heads.groupBy(*shelf).agg(
+        F.ceil(F.count("*") / tile_size).alias("tiles"), F.min("member.item").alias("other")
+    )
+    packed = (
+        lookup_join(heads, shelves, shelf)
+        .withColumn("tile", F.pmod(F.xxhash64("member.item"), "tiles"))
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("member").alias("members"))
+    )
+    at_best = F.struct((-F.least("length", F.size("class"))).alias("fewer"), "other")
+    visits = (
+        lookup_join(visitors, shelves, ["basket"], "inner")
+        .where(at_best <= F.col("bar"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
+    )
+    reaching = F.filter(_standings("class", "members", k + 1), lambda one: one <= F.col("bar"))
+    return visits.repartition(tasks, *tile).join(packed, tile).select("class", F.inline(reaching))

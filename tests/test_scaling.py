@@ -2,9 +2,11 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.model import facts
 from playmart.model import queries as model
 from playmart.operators import cooccurrence, ordered
 from playmart.operators.joins import lookup_join
@@ -65,6 +67,39 @@ def test_huge_baskets_are_not_expanded_into_pairs(spark):
     ]
 
 
+def test_overlapping_large_baskets_give_few_pairs_and_exact_lists(spark, monkeypatch):
+    member = np.random.default_rng(0).random((600, 30)) < 0.5
+    rows = spark.createDataFrame(np.argwhere(member).tolist(), "item int, basket int")
+    pairs, meet = [], cooccurrence._meet_contenders
+
+    def counted(*arguments):
+        pairs.append((met := meet(*arguments)).count())
+        return met
+
+    monkeypatch.setattr(cooccurrence, "_meet_contenders", counted)
+    found = cooccurrence.top_companions(rows, k=10)
+    shared = member.astype(int) @ member.T * (1 - np.eye(600, dtype=int))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :10]
+    assert [row[2] for row in sorted(tuples(found))] == best.ravel().tolist()
+    assert pairs[0] < shared.sum() / 100
+
+
+def test_the_song_index_is_linear_in_shared_titles_and_in_names(spark):
+    """20,000 artists have the same intro, and one more has 3,000 names and 3,000 songs."""
+    credits = spark.range(23_000).selectExpr(
+        "string(least(id, 20000)) AS artist_id",
+        "concat('name ', id) AS name",
+        "string(id) AS song_id",
+        "if(id < 20000, 'Intro', concat('song ', id)) AS title",
+        "30 AS duration",
+    )
+    index = facts.index_catalog(credits.drop("name"), credits.select("artist_id", "name"))
+    assert [part.count() for part in index] == [20_000, 3_000, 3_000]
+    played = credits.select("name", "title", "duration").toDF(*facts.LOOKUP_KEY)
+    found = facts.played_index(played, index)
+    assert bag(found, "artist", "song_id") == bag(credits, "name", "song_id")
+
+
 def test_the_play_filter_and_the_column_choice_reach_the_scan(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(model.time_per_play(spark, sample_dir))
