@@ -64,6 +64,8 @@ def index_catalog(songs: DataFrame, artists: DataFrame) -> SongIndex:
     """
     names = _names(artists).dropna().distinct()
     prolific = names.groupBy("artist_id").count().where(F.col("count") > MAX_SPELLED_NAMES)
+    if prolific.isEmpty():
+        return SongIndex(catalog_index(songs, names), names.limit(0), _titles(songs).limit(0))
     their_songs = known_to(_titles(songs), prolific, ["artist_id"])
     return SongIndex(
         catalog_index(songs, unknown_to(names, prolific, ["artist_id"])),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from playmart.schemas import (
     Table,
 )
 from playmart.scratch import materialize
+from playmart.session import side_by_side
 from playmart.sinks.changes import Change, append, overwrite, upsert
 from playmart.sinks.warehouse import Warehouse
 
@@ -48,10 +51,10 @@ def append_load(
     before[USERS.name] = dimensions.current_users(before[USERS.name])
 
     def add_plays(_: Warehouse) -> list[Change]:
+        planned = (partial(plan, warehouse, events) for plan in (_merged_users, new_songplays))
         return [
-            _merged_users(warehouse, events),
+            *side_by_side(warehouse.spark, planned),
             append(TIME, dimensions.time_rows(facts.loadable_plays(events), first_weekday)),
-            new_songplays(warehouse, events),
             append(REJECTED_EVENTS, facts.incomplete_plays(events)),
         ]
 

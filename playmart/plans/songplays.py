@@ -13,6 +13,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.ordered import with_consecutive_id
 from playmart.schemas import ARTISTS, SECONDS, SONGPLAYS, SONGS, Partitioning, Table
 from playmart.scratch import materialize
+from playmart.session import side_by_side
 from playmart.sinks.changes import Change, PartitionFilter, append, overwrite, partitions_of
 from playmart.sinks.warehouse import Warehouse
 
@@ -65,15 +66,18 @@ def song_index(warehouse: Warehouse) -> facts.SongIndex:
 def new_songplays(warehouse: Warehouse, events: DataFrame) -> Change:
     """Append one row per play, resolved against the stored catalog, under the next unused ids."""
     played = facts.loadable_plays(events)
-    index = facts.played_index(played, song_index(warehouse))
     stored_up_to = warehouse.highest_id(REMATCHABLE_SONGPLAYS) or 0
-    numbered = with_consecutive_id(played, "songplay_id", ["event_id"], stored_up_to)
-    rows = facts.resolve(numbered, index, measure_index=False)
-    return append(
-        REMATCHABLE_SONGPLAYS,
-        rows.withColumn("matched_late", F.lit(False)),
-        highest_id=stored_up_to + played.count(),
+    index, numbered, count = side_by_side(
+        warehouse.spark,
+        [
+            lambda: facts.played_index(played, song_index(warehouse)),
+            lambda: with_consecutive_id(played, "songplay_id", ["event_id"], stored_up_to),
+            played.count,
+        ],
     )
+    rows = facts.resolve(numbered, index, measure_index=False)
+    on_time = rows.withColumn("matched_late", F.lit(False))
+    return append(REMATCHABLE_SONGPLAYS, on_time, highest_id=stored_up_to + count)
 
 
 def rematch(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A complete listing of a folder, made by the executors.
+"""A complete listing of a folder, with the work of a large tree shared among the executors.
 
 Spark's own readers pass over empty files and over names that start with '.' or '_'. A delivery
 may hold such files, so they are found and read here.
@@ -32,8 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ESCAPED = ".escaped"
 
-# One task walks the top of the tree until it has this many folders to share out.
-FOLDERS_TO_SHARE = 256
+# The top of a tree is walked at once, up to this many entries. The rest is shared out to tasks.
+TOP_ENTRIES = 20_000
 
 _FILLER = "~."
 _HIDDEN_FROM_SPARK = re.compile(
@@ -67,11 +67,13 @@ def list_files(
         path = delivered(stored)
         return "~" in stored or any(path[: len(p)] == p[: len(path)] for p in prefixes)
 
-    def walk(pending: deque[str], until_pending: float) -> Iterator[pa.RecordBatch]:
+    def walk(pending: deque[str], max_entries: float) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_file_system(folder)
-        while 0 < len(pending) < until_pending:
+        while pending:
+            entries = file_system.get_file_info(FileSelector(f"{root}/{pending[0]}".rstrip("/")))
+            if (max_entries := max_entries - len(entries)) < 0:
+                break
             parent, rows = pending.popleft(), []
-            entries = file_system.get_file_info(FileSelector(f"{root}/{parent}".rstrip("/")))
             checksums = {f".{entry.base_name}.crc" for entry in entries}
             for entry in entries:
                 stored = parent + entry.base_name
@@ -86,23 +88,19 @@ def list_files(
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=_ENTRY)
         yield pa.RecordBatch.from_pylist([{"stored_as": stored} for stored in pending], _ENTRY)
 
-    def walk_top(starts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in starts:
-            yield from walk(deque([""]), FOLDERS_TO_SHARE)
-
     def walk_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["path"].is_valid()).cast(_ENTRY)
             folders = batch["stored_as"].filter(batch["path"].is_null())
             yield from walk(deque(folders.to_pylist()), float("inf"))
 
-    schema = from_arrow_schema(_ENTRY)
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(walk_top, schema)
-        .repartition(spark.sparkContext.defaultParallelism, "stored_as")
-        .mapInArrow(walk_shared, schema)
-    )
+    remaining, schema = deque([""]), from_arrow_schema(_ENTRY)
+    top = pa.Table.from_batches(walk(remaining, TOP_ENTRIES)).combine_chunks()
+    listed = spark.createDataFrame(top, schema)
+    if not remaining:
+        return listed
+    shared = listed.repartition(spark.sparkContext.defaultParallelism, "stored_as")
+    return shared.mapInArrow(walk_shared, schema)
 
 
 def with_bodies(listed: DataFrame, folder: str) -> DataFrame:

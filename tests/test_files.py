@@ -69,7 +69,7 @@ def test_no_file_is_skipped_or_read_twice_for_its_name(spark, tmp_path):
 
 
 def test_a_prefix_selects_files_literally(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("playmart.sources.listing.FOLDERS_TO_SHARE", 2)
+    monkeypatch.setattr("playmart.sources.listing.TOP_ENTRIES", 10)
     tree, prefixes = TREE | HIDDEN, ["", "A/", "A/_", "a", "deep/e", "deep/er/b 100%", "d*", "_"]
     folder = write_files(tmp_path, tree)
     assert bag(files_by_prefix(spark, folder, prefixes)) == Counter(
