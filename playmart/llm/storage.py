@@ -8,14 +8,13 @@ but can neither lose nor double a record. Readers go by the manifest.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.filesystem import list_names, make_folder, qualified
+from playmart.sources.listing import arrow_file_system
 
 _MANIFEST = "manifest"
 _BUFFER_BYTES = 1 << 20
@@ -45,16 +44,10 @@ def new_file_name(ending: str) -> str:
 
 
 def create_file(folder: str, name: str) -> pa.NativeFile:
-    file_system, path = _locate(folder, name)
+    file_system, path = arrow_file_system(f"{folder}/{name}")
     return file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
-    file_system, path = _locate(folder, name)
+    file_system, path = arrow_file_system(f"{folder}/{name}")
     return file_system.open_input_file(path)
-
-
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    scheme = "s3" if scheme == "s3a" else scheme
-    return FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}/{name}")
