@@ -22,8 +22,12 @@ SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    return run_command(_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
     """Run one command. The exit status is 1 if it checks something and the check fails."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(parser.parse_args(argv))
     run, output = arguments.pop("run"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
@@ -44,28 +48,28 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        _add_command(commands, name, command, inspect.getdoc(command))
+        add_command(commands, name, command, inspect.getdoc(command))
 
     streams = commands.add_parser("stream", help="Work off an inbox, or watch it with --interval.")
     jobs = streams.add_subparsers(required=True, metavar="JOB")
     for name, stream in STREAMS.items():
-        _add_command(jobs, name, stream.run, inspect.getdoc(stream.start))
+        add_command(jobs, name, stream.run, inspect.getdoc(stream.start))
 
     queries = commands.add_parser("query", help="Show the result of a query, or write it.")
     names = queries.add_subparsers(required=True, metavar="NAME")
     for name, query in sorted(all_queries().items()):
-        _add_command(names, name, query, inspect.getdoc(query))
+        add_command(names, name, query, inspect.getdoc(query))
     return parser
 
 
-def _add_command(commands, name: str, run: Callable, description: str) -> None:
+def add_command(commands, name: str, run: Callable, description: str) -> None:
     """Offer the parameters of ``run`` as arguments; those with a default become options."""
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(run=run)
     types = get_type_hints(run)
     _session, *parameters = inspect.signature(run).parameters.values()
     for parameter in parameters:
-        convert = int if types[parameter.name] is int else str
+        convert = types[parameter.name] if types[parameter.name] in (int, float) else str
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=convert)
         else:
