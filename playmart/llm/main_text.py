@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,7 +41,15 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+
+# Headings that announce a box of readers' comments, adverts or other articles.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? )?comments?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisements?)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 # Class names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -80,7 +88,8 @@ def main_text(html: str) -> str:
     best = max(page.elements, key=tally.score)
     if not tally.score(best):
         return ""
-    kept = _with_siblings(_whole_article(best), page, tally)
+    article = _whole_article(best)
+    kept = _with_siblings(article, page, tally) | _beyond_wrappers(article, page, tally)
     for element in page.elements:
         is_menu = element.tag in _MENU_TAGS and tally.link_density(element) > MENU_LINK_DENSITY
         if element.parent in kept and not is_menu:
@@ -135,19 +144,42 @@ def _furniture(page: Page) -> set[Element]:
     and the headings in the header that opens an article.
     """
     wrappers = _wrappers(page)
-    openers = {element for before, element in pairwise(page.elements) if before.tag == "article"}
+    openers = {element for before, element in pairwise(page.elements) if element.parent is before}
+    announced = _announced_boxes(page, openers)
     furniture: set[Element] = set()
+    own_header: set[Element] = set()
     for element in page.elements[1:]:
-        parent = element.parent
-        if parent in furniture:
-            in_own_header = parent.tag == "header" and parent in openers
-            if not (in_own_header and element.tag in HEADINGS) or parent.parent in furniture:
+        if element.parent in own_header and not _is_marked_furniture(element):
+            if element.tag not in HEADINGS:
                 furniture.add(element)
-        elif element not in wrappers and _is_marked_furniture(element):
+                own_header.add(element)
+        elif element.parent in furniture:
+            furniture.add(element)
+        elif element not in wrappers and (element in announced or _is_marked_furniture(element)):
             furniture.add(element)
+            if _is_article_header(element, openers):
+                own_header.add(element)
     return furniture
 
 
+def _announced_boxes(page: Page, openers: set[Element]) -> set[Element]:
+    """The boxes that open with a heading such as '12 comments', whatever their markup says."""
+    boxes = set()
+    for paragraph in filter(None, page.paragraphs):
+        heading = paragraph[0][0].block
+        if heading.tag in HEADINGS and heading.tag != "h1" and heading in openers:
+            title = " ".join("".join(text for _, text in paragraph).split())
+            if heading.parent.tag in ("div", "section") and _FURNITURE_HEADING.fullmatch(title):
+                boxes.add(heading.parent)
+    return boxes
+
+
+def _is_article_header(element: Element, openers: set[Element]) -> bool:
+    words = _name_words(element) | {element.tag}
+    opens_article = element in openers and element.parent.tag in ("article", "main")
+    return "header" in words and (opens_article or not words.isdisjoint(_ARTICLE_WORDS))
+
+
 def _wrappers(page: Page) -> set[Element]:
     """The elements that hold the body or ``main``, or a headline and most of the page's prose."""
     prose: Counter[Element | None] = Counter()
@@ -179,7 +211,7 @@ def _is_marked_furniture(element: Element) -> bool:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = [element.attributes[name] for name in ("class", "id") if name in element.attributes]
+    names = filter(None, map(element.attributes.get, ("class", "id", "itemprop")))
     return {word.lower() for name in names for word in _NAME_WORD.findall(_MODIFIER.sub("", name))}
 
 
@@ -204,7 +236,39 @@ def _with_siblings(best: Element, page: Page, tally: _Tally) -> set[Element]:
         if best.tag in ("article", "main"):
             alike = sibling.tag == best.tag and _name_words(sibling) == _name_words(best)
             return alike and tally.score(sibling) >= enough
-        return sibling.tag in _PROSE_TAGS or tally.score(sibling) >= enough
+        same_class = bool(best.attributes.get("class")) and _look(sibling) == _look(best)
+        return same_class or sibling.tag in _PROSE_TAGS or tally.score(sibling) >= enough
 
     siblings = (element for element in page.elements if element.parent is best.parent)
     return {best, *filter(continues, siblings)}
+
+
+def _beyond_wrappers(best: Element, page: Page, tally: _Tally) -> set[Element]:
+    """What continues the best container outside of the ancestors that hold no other text.
+
+    That is the headline right before them, and good containers that are wrapped in the same way.
+    """
+    nest = [best]
+    while nest[-1].parent and tally.characters[nest[-1].parent] == tally.characters[best]:
+        nest.append(nest[-1].parent)
+    outermost = nest[-1]
+    if outermost is best or best.tag in ("article", "main"):
+        return set()
+
+    levels_left = {outermost.parent: len(nest)}
+    for element in page.elements:
+        if (level := levels_left.get(element.parent)) and _look(element) == _look(nest[level - 1]):
+            levels_left[element] = level - 1
+    enough = SIBLING_SHARE * tally.score(best)
+    parts = {part for part, left in levels_left.items() if not left and tally.score(part) >= enough}
+
+    with_text = [element for element in page.elements if tally.characters[element]]
+    earlier = takewhile(lambda element: element is not outermost, with_text)
+    previous = [element for element in earlier if element.parent is outermost.parent][-1:]
+    if previous == [element for element in with_text if element.tag == "h1"][-1:]:
+        parts.update(previous)
+    return {part for part in parts if tally.link_density(part) <= MAX_SIBLING_LINK_DENSITY}
+
+
+def _look(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")

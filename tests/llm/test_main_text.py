@@ -36,6 +36,9 @@ PAGES = "page_id long, html string, text string"
         f'<div role="complementary">{CHATTER}</div>',
         f'<div style="display: none">{CHATTER}</div>',
         f"<div>{LINKS}</div>",
+        f"<section><h3>12 Comments</h3><div>{CHATTER}</div></section>",
+        f"<div class=x7><h2><span>Leave a reply</span></h2>{CHATTER}</div>",
+        f'<div itemprop="comment">{CHATTER}</div>',
         f"<script>let a = '{CHATTER}';</script><style>p {{ margin: 0 }}</style><!-- {CHATTER} -->",
     ],
     ids=lambda markup: markup[:24],
@@ -59,8 +62,15 @@ def test_furniture_is_dropped_around_and_inside_the_article(furniture):
         ("<article><table><tr><td>a<td>b<tr><td>c<td>d</table>", "a b c d"),
         ("<title>Only a title</title><nav>Home</nav>", ""),
         ("no markup", "no markup"),
+        (f"<div><div>{STORY}</div></div><nav>x</nav><div><div><p>{FIRST}", f"{TOLD} {FIRST}"),
+        (f"<div><h1>Flood</h1><div><div>{STORY}</div></div></div>", f"Flood {TOLD}"),
+        (f"<div class=part>{STORY}</div><div class=part><p>End.</div>", f"{TOLD} End."),
+        (f"<div><div class=post-header><h1>Flood</h1>Print</div>{STORY}</div>", f"Flood {TOLD}"),
+        (f"<main><header><div><h1><b>Flood</b></h1></div></header>{STORY}</main>", f"Flood {TOLD}"),
+        (f"<p>Weather today</p><div><div>{STORY}</div></div><p>Imprint</p>", TOLD),
+        (f"<article><h1>Comments</h1>{STORY}</article>", f"Comments {TOLD}"),
     ],
-    ids=range(11),
+    ids=range(18),
 )
 def test_layouts(page, expected):
     assert main_text(page) == expected
