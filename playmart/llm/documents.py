@@ -14,15 +14,21 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
-def take_documents(documents: DataFrame, decisions: DataFrame, times: Column) -> DataFrame:
+def take_documents(
+    documents: DataFrame, decisions: DataFrame, times: Column, *apart_by: Column
+) -> DataFrame:
     """Each document as many ``times`` as its row of ``decisions``, found by ``key``, says.
 
     Only the exceptions to "once" are joined, so texts are not shuffled when those are few.
-    Rows that share a key are taken as often as their decisions say together.
+    Rows that share a key are taken as often as their decisions say together, unless they differ in
+    ``apart_by``: whatever else the decisions rest on, as named expressions over both tables.
     """
-    totals = decisions.groupBy("key").agg(F.count("*").alias("rows"), F.sum(times).alias("times"))
+    totals = decisions.groupBy(F.struct("key", *apart_by).alias("key")).agg(
+        F.count("*").alias("rows"), F.sum(times).alias("times")
+    )
     exceptions = materialize(totals.where(F.col("rows") != F.col("times")), "exceptions")
-    keyed = documents.select(document_key().alias("key"), F.struct("*").alias("document"))
+    key = F.struct(document_key().alias("key"), *apart_by).alias("key")
+    keyed = documents.select(key, F.struct("*").alias("document"))
     marked = lookup_join(keyed, broadcast_if_few(exceptions), ["key"])
     repeated = F.coalesce("rows", F.lit(1)) > 1
     if not exceptions.where(repeated).isEmpty():

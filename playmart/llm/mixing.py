@@ -72,7 +72,8 @@ def plan_mixture(
 
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """Each row as often as ``plan_mixture`` takes it, with all of its columns."""
-    return take_documents(documents, plan_mixture(documents, weights, **options), F.col("times"))
+    plan = plan_mixture(documents, weights, **options)
+    return take_documents(documents, plan, F.col("times"), _origin())
 
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:

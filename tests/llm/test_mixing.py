@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm.knapsack import fit_budget, nearest_sum
-from playmart.llm.mixing import cycling_weights, plan_mixture
+from playmart.llm.mixing import cycling_weights, mix_sources, plan_mixture
 from playmart.llm.queries import source_mixture
 from tests.llm.support import prose, table
 from tests.support import bag, tuples
@@ -90,6 +90,12 @@ def test_sources_without_weight_are_not_taken(spark):
     assert sorted(tuples(plan, "doc_id", "target", "taken")) == [(1, 6.0, 6), (2, 0.0, 0)]
 
 
+def test_one_text_and_id_in_several_sources_is_taken_as_each_source_says(spark):
+    documents = table(spark, DOCUMENTS, [(None, "a b", source) for source in ("x", None, "z")])
+    weights = table(spark, "source string, weight double", [("x", 1.0), (None, 2.0)])
+    assert bag(mix_sources(documents, weights), "source") == {("x",): 1, (None,): 2}
+
+
 def test_no_documents(spark):
     documents = table(spark, DOCUMENTS)
     assert plan_mixture(documents, cycling_weights(documents)).count() == 0
