@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.llm.batches import binary_rows, matrix_of
 from playmart.llm.binary_codes import Codebook, learn_codebook
 from playmart.llm.links import (
+    ROUNDING_MARGIN,
     candidate_groups,
     collapse_copies,
     distinct_nodes,
@@ -28,6 +31,30 @@ MAX_FILTERED_BUCKET = 128
 _ROWS_PER_ENCODING = 2_048
 
 
+@dataclass(frozen=True)
+class CosineMetric:
+    """Compares vectors of equal length by their cosine; the angle between them is a distance."""
+
+    threshold: float
+
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        vectors, lengths = _padded(payloads)
+        norms = np.linalg.norm(vectors, axis=1)
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        return (cosines >= self.threshold) & (lengths[left, None] == lengths[right])
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        """The median of each component, which a few stray vectors do not move."""
+        return np.median(_unit_vectors(payloads, _usual_length(payloads)), axis=0).tobytes()
+
+    def near(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        direction = np.frombuffer(centre)
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + ROUNDING_MARGIN
+        projections = _unit_vectors(payloads, len(direction)) @ direction
+        fits = pc.list_value_length(payloads).to_numpy() == len(direction)
+        return fits & (projections > half_angle_cosine * np.linalg.norm(direction))
+
+
 def deduplicate_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -53,14 +80,9 @@ def deduplicate_embeddings(
     codebook = _fit(nodes, threshold, target_recall, sample_size, seed)
     groups = candidate_groups(materialize(_close_entries(nodes, codebook), "close-entries"))
 
-    def linked(payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        vectors, lengths = _padded(payloads)
-        norms = np.linalg.norm(vectors, axis=1)
-        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-        return (cosines >= threshold) & (lengths[left, None] == lengths[right])
-
     candidates = nodes.join(broadcast_if_few(groups), "node")
-    verified = verify_groups(candidates.withColumn("bytes", 8 * F.size("payload")), linked)
+    sized = candidates.withColumn("bytes", 8 * F.size("payload"))
+    verified = verify_groups(sized, CosineMetric(threshold))
     return with_classes(items, verified).select(
         F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"), "kept"
     )
@@ -85,11 +107,7 @@ def _fit(
     draw = F.xxhash64("fingerprint", F.lit(seed))
     drawn = nodes.where(F.pmod(draw, F.lit(population)) < 2 * sample_size).orderBy(draw)
     sample = drawn.select("payload").limit(sample_size).toArrow()["payload"].combine_chunks()
-    if len(sample):
-        usual_length = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
-        vectors = _unit_vectors(sample, usual_length)
-    else:
-        vectors = np.ones((1, 1))
+    vectors = _unit_vectors(sample, _usual_length(sample)) if len(sample) else np.ones((1, 1))
     return learn_codebook(vectors, population, threshold, target_recall, seed)
 
 
@@ -143,6 +161,10 @@ def _may_have_neighbour(buckets: np.ndarray, sketches: np.ndarray, radius: int)
     return kept
 
 
+def _usual_length(vectors: pa.Array) -> int:
+    return pc.mode(pc.list_value_length(vectors))[0]["mode"].as_py()
+
+
 def _padded(vectors: pa.Array, min_length: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The vectors as the rows of a matrix of doubles, and their own lengths.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from playmart.llm.batches import as_list, binary_rows, chunks, matrix_of, utf8
 from playmart.llm.documents import document_key, take_documents
 from playmart.llm.links import (
+    ROUNDING_MARGIN,
     candidate_groups,
     collapse_copies,
     distinct_nodes,
@@ -61,6 +62,30 @@ class Forest:
         raise ValueError("The forest needs more trees to reach its target recall.")
 
 
+@dataclass(frozen=True)
+class JaccardMetric:
+    """Compares UTF-8 texts by their sets of shingles; one minus the similarity is a distance."""
+
+    threshold: float
+    shingle_words: int
+
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return _similarities(self._sets(payloads), left, right) >= self.threshold
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        """The shingles that most of the texts have."""
+        shingles, holders = np.unique(np.concatenate(self._sets(payloads)), return_counts=True)
+        return shingles[2 * holders > len(payloads)].tobytes()
+
+    def near(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        sets = [np.frombuffer(centre, np.uint64), *self._sets(payloads)]
+        (similarities,) = _similarities(sets, np.arange(1), np.arange(1, len(sets)))
+        return similarities >= (1 + self.threshold) / 2 + ROUNDING_MARGIN
+
+    def _sets(self, payloads: pa.Array) -> list[np.ndarray]:
+        return [shingle_set(text, self.shingle_words) for text in as_list(payloads)]
+
+
 def jaccard_join(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, forest: Forest = Forest()
 ) -> DataFrame:
@@ -85,13 +110,8 @@ def jaccard_join(
     bucket = F.substring("label", 1, _DIGIT_BYTES * (1 + prefix))
     groups = candidate_groups(leaves.select(bucket.alias("bucket"), "node"))
 
-    def linked(payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        sets = [shingle_set(text, shingle_words) for text in as_list(payloads)]
-        sizes = np.array([len(shingles) for shingles in sets])
-        shared = overlaps(sets, left, right)
-        return shared / (sizes[left, None] + sizes[right] - shared) >= threshold
-
-    verified = verify_groups(_with_texts(groups, nodes, texts), linked)
+    metric = JaccardMetric(threshold, shingle_words)
+    verified = verify_groups(_with_texts(groups, nodes, texts), metric)
     classes = with_classes(items.withColumn("id", F.col("key.id")), verified)
     return classes.select(F.col("id").alias("doc_id"), "key", "class_id", "n_links", "kept")
 
@@ -104,6 +124,12 @@ def drop_near_duplicates(
     return take_documents(documents, classes.where(F.col("n_links") > 0), F.col("kept").cast("int"))
 
 
+def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    sizes = np.array([len(shingles) for shingles in sets])
+    shared = overlaps(sets, left, right)
+    return shared / (sizes[left, None] + sizes[right] - shared)
+
+
 def _sketches(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """The ``signature`` of each text, and a ``fingerprint`` of its shingles if it has any."""
 

@@ -5,19 +5,22 @@ No step makes a row for each pair:
 1. Exact copies become one *node* that knows their number.
 2. Nodes that share a bucket are put into a common *group*. Most buckets of a cluster of near
    copies end up in the same group, so a node is sent to few groups however many buckets it has.
-3. A group is compared as a matrix. A large one is cut into blocks, and each pair of blocks is a
-   *tile* of bounded size that any task can take.
-4. A tile reports for each node how many links it has there, and one edge that stands for them all
-   in the search for connected components.
+3. In a large group, the nodes within half the linking distance of its centre are a *clique*. By
+   the triangle inequality all of them are linked, so they are counted and never compared.
+4. The other pairs of a group are compared as a matrix. A large one is cut into blocks, and each
+   pair of blocks is a *tile* of bounded size that any task can take.
+5. A clique or tile reports for each node how many links it has there, and one edge that stands for
+   them all in the search for connected components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components
@@ -27,10 +30,23 @@ from playmart.scratch import materialize
 BLOCK_ROWS = 1_024
 BLOCK_BYTES = 4 << 20
 
+# Cliques stay this far inside their bound, so that rounding cannot let a false link in.
+ROUNDING_MARGIN = 1e-9
+
 _MATRIX_CELLS = 1 << 22
 
-# Given the payloads of a tile and two sets of its row numbers: which pairs of them are linked?
-Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+
+class Metric(Protocol):
+    """How payloads are compared: by a distance that obeys the triangle inequality."""
+
+    def linked(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For two sets of row numbers: which pairs of them are within the linking distance."""
+
+    def centre(self, payloads: pa.Array) -> bytes:
+        """A point amid most of the payloads. A poor choice costs time but changes no result."""
+
+    def near(self, payloads: pa.Array, centre: bytes) -> np.ndarray:
+        """Which payloads are within half the linking distance of a centre."""
 
 
 def collapse_copies(items: DataFrame) -> DataFrame:
@@ -77,32 +93,26 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
     return materialize(grouped.agg(F.collect_set("group").alias("groups")), "groups")
 
 
-def verify_groups(candidates: DataFrame, linked: Comparison) -> DataFrame:
-    """Compare the nodes of each group; returns a ``node``, its ``links`` and a ``root`` per tile.
+def verify_groups(candidates: DataFrame, metric: Metric, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Link the nodes of each group; returns a ``node``, its ``links`` and a ``root``.
 
     ``candidates`` has ``node``, ``copies``, ``groups``, a ``payload`` and its size in ``bytes``.
+    A node gets one row for its clique and one for each tile in which it has links.
     """
     candidates = materialize(
         candidates.select("node", "copies", "groups", "payload", "bytes"), "candidates"
     )
-    members = candidates.withColumn("group", F.explode("groups"))
-    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)
-    sizes = members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    crowded = broadcast_if_few(materialize(sizes.where(F.col("blocks") > 1), "crowded-groups"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiled = (
-        lookup_join(members, crowded, ["group"])
-        .withColumn("block", F.pmod("node", blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("bytes", "blocks", "other")
-    )
+    group = F.explode("groups").alias("group")
+    cliques = _cliques(candidates.select("*", group), metric, block_rows)
+    membership = broadcast_if_few(cliques.select("node", F.col("root").alias("clique")))
+    members = lookup_join(candidates, membership, ["node"]).select("*", group)
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, linked)
+        return _verify_tile(tile, metric)
 
-    tiles = tiled.groupBy("group", "left", "right")
-    return materialize(tiles.applyInArrow(verify, "node long, links long, root long"), "tiles")
+    tiles = _tiled(members, block_rows).groupBy("group", "left", "right")
+    compared = materialize(tiles.applyInArrow(verify, "node long, links long, root long"), "tiles")
+    return compared.unionByName(cliques)
 
 
 def with_classes(items: DataFrame, verified: DataFrame) -> DataFrame:
@@ -155,15 +165,95 @@ def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     return counts
 
 
-def _verify_tile(tile: pa.Table, linked: Comparison) -> pa.Table:
+def _blocks(rows: Column, size: Column, block_rows: int) -> Column:
+    return F.least(F.ceil(F.greatest(rows / block_rows, size / BLOCK_BYTES)), rows)
+
+
+def _cliques(members: DataFrame, metric: Metric, block_rows: int) -> DataFrame:
+    """Each ``node`` near the centre of a large group, its ``links`` there and their least node.
+
+    The centre is taken from one block, which is a random sample of its group. A node that is near
+    the centres of several groups joins the clique of the largest.
+    """
+    blocks = _blocks(F.count("*"), F.sum("bytes"), block_rows).alias("blocks")
+    crowded = members.groupBy("group").agg(blocks).where(F.col("blocks") > 1)
+    crowded = materialize(crowded, "crowded-groups")
+    if crowded.isEmpty():
+        return crowded.select("group", "blocks", "group").toDF("node", "links", "root").limit(0)
+    blocked = lookup_join(members, broadcast_if_few(crowded), ["group"], "inner").select(
+        "group", "blocks", "node", "copies", "payload", F.pmod("node", "blocks").alias("block")
+    )
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = pa.array([metric.centre(block["payload"].combine_chunks())], pa.binary())
+        return block.select(["group", "blocks"]).slice(0, 1).append_column("centre", centre)
+
+    def keep_near(block: pa.Table, centres: pa.Table) -> pa.Table:
+        near = np.zeros(len(block), bool)
+        if len(block) and len(centres):
+            near = metric.near(block["payload"].combine_chunks(), centres["centre"][0].as_py())
+        return block.select(["group", "blocks", "node", "copies"]).filter(near)
+
+    samples = blocked.where(F.col("block") == 0).groupBy("group")
+    centres = samples.applyInArrow(find_centre, "group long, blocks long, centre binary")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    centres = materialize(centres, "centres").select("group", every_block, "centre")
+    near = (
+        blocked.groupBy("group", "block")
+        .cogroup(centres.groupBy("group", "block"))
+        .applyInArrow(keep_near, "group long, blocks long, node long, copies long")
+        .groupBy("node", "copies")
+        .agg(F.max(F.struct("blocks", "group"))["group"].alias("group"))
+    )
+    near = materialize(near, "near-centres")
+    totals = near.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    cliques = lookup_join(near, totals, ["group"]).select("node", links, "root")
+    return materialize(cliques.where(F.col("links") > 0), "cliques")
+
+
+def _tiled(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each member once for every tile, of a ``left`` and a ``right`` block, that it belongs to.
+
+    The largest clique of a group fills *inner* blocks, which meet only the *outer* ones.
+    """
+    parts = members.groupBy("group", "clique").agg(
+        F.count("*").alias("rows"), F.sum("bytes").alias("bytes")
+    )
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("rows", "bytes", "clique")))
+    core_rows, core_bytes = (F.coalesce(core[name], F.lit(0)) for name in ("rows", "bytes"))
+    layouts = parts.groupBy("group").agg(
+        core["clique"].alias("core"),
+        _blocks(core_rows, core_bytes, block_rows).alias("inner"),
+        _blocks(F.sum("rows") - core_rows, F.sum("bytes") - core_bytes, block_rows).alias("outer"),
+    )
+    cut = materialize(layouts.where((F.col("inner") > 1) | (F.col("outer") != 1)), "layouts")
+
+    inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(1))
+    in_core = F.col("clique") == F.col("core")
+    block = F.when(in_core, outer + F.pmod("node", inner)).otherwise(F.pmod("node", outer))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    return (
+        lookup_join(members, broadcast_if_few(cut), ["group"])
+        .where(partners > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+        .withColumn("clique", F.coalesce("clique", "node"))
+        .drop("bytes", "core", "inner", "outer", "other")
+    )
+
+
+def _verify_tile(tile: pa.Table, metric: Metric) -> pa.Table:
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     group, left_block, right_block = (tile[name][0].as_py() for name in ("group", "left", "right"))
     left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
 
-    # A pair with several groups in common is counted in the least of them.
+    # A pair is counted once: by its clique, or else in the least of its common groups.
+    cliques = tile["clique"].to_numpy()
     earlier = [groups[groups < group] for groups in tile["groups"].to_numpy()]
-    matrix = linked(tile["payload"].combine_chunks(), left, right)
-    matrix &= overlaps(earlier, left, right) == 0
+    matrix = metric.linked(tile["payload"].combine_chunks(), left, right)
+    matrix &= (cliques[left, None] != cliques[right]) & (overlaps(earlier, left, right) == 0)
     rows, columns = np.nonzero(np.triu(matrix, 1) if left_block == right_block else matrix)
     ends = np.concatenate([left[rows], right[columns]])
     partners = np.concatenate([right[columns], left[rows]])
