@@ -6,6 +6,9 @@ texts under any prefix are neighbours, and a crowded branch simply spans several
 Matching starts with whole labels, and the prefix that must match is shortened until the target
 recall is reached for the similarities that the corpus shows. Texts under a common prefix are then
 compared exactly.
+
+A passage that many texts share puts a fixed part of them all under one prefix, however unlike they
+are otherwise. So the texts of crowded branches are first told apart by ``rare_shingles``.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import as_list, binary_rows, chunks, matrix_of, utf8
+from playmart.llm.batches import as_list, binary_rows, matrix_of, utf8
 from playmart.llm.documents import document_key, take_documents
 from playmart.llm.links import (
+    BLOCK_ROWS,
     ROUNDING_MARGIN,
     candidate_groups,
     collapse_copies,
@@ -32,22 +36,26 @@ from playmart.llm.links import (
     verify_groups,
     with_classes,
 )
-from playmart.llm.minhash import shingle_set, signatures
+from playmart.llm.minhash import shingle_set, shingled, signatures
+from playmart.llm.rare_shingles import rare_shingle_buckets
 from playmart.operators.joins import broadcast_if_few, lookup_join
 from playmart.scratch import materialize
 
-_CHUNK_BYTES = 1 << 19
 _DIGIT_BYTES = 2
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The number of trees, the MinHash digits in a label, and the share of links to be found."""
+    """The number of trees, the MinHash digits in a label, and the share of links to be found.
+
+    A branch with more than ``crowded_above`` texts is divided, which loses none of its links.
+    """
 
     trees: int = 32
     depth: int = 8
     target_recall: float = 0.99999
     seed: int = 0
+    crowded_above: int = 256
 
     def recall(self, similarity: float, prefix: int) -> float:
         """The chance that two texts share a prefix of this length in at least one tree."""
@@ -87,13 +95,18 @@ class JaccardMetric:
 
 
 def jaccard_join(
-    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, forest: Forest = Forest()
+    documents: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    forest: Forest = Forest(),
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of ``threshold``.
 
     Returns one row per document: ``doc_id``, its ``key``, ``n_links`` (the other documents linked
     to it directly), ``class_id`` (the least ``doc_id`` that links lead to) and ``kept``, which
     holds for one row with that id. A pair exactly at the threshold is linked, and none below it.
+    A task compares about ``block_rows`` texts with as many others at a time.
 
     Null and empty texts link with nothing. A text of fewer words than a shingle links only with
     those of the same words, and one without words only with its exact copies. Long texts are
@@ -107,11 +120,12 @@ def jaccard_join(
     shortest = forest.prefix_for({threshold: 1})
     leaves = materialize(_branching_leaves(nodes, forest, shortest), "leaves")
     prefix = forest.prefix_for(_link_similarities(leaves, items, threshold, forest))
-    bucket = F.substring("label", 1, _DIGIT_BYTES * (1 + prefix))
-    groups = candidate_groups(leaves.select(bucket.alias("bucket"), "node"))
+    bucket = F.xxhash64(F.substring("label", 1, _DIGIT_BYTES * (1 + prefix)))
+    branches = leaves.select(bucket.alias("bucket"), "node")
 
     metric = JaccardMetric(threshold, shingle_words)
-    verified = verify_groups(_with_texts(groups, nodes, texts), metric)
+    groups = candidate_groups(_divide_crowds(branches, nodes, texts, metric, forest.crowded_above))
+    verified = verify_groups(_with_texts(groups, nodes, texts), metric, block_rows)
     classes = with_classes(items.withColumn("id", F.col("key.id")), verified)
     return classes.select(F.col("id").alias("doc_id"), "key", "class_id", "n_links", "kept")
 
@@ -134,18 +148,16 @@ def _sketches(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame
     """The ``signature`` of each text, and a ``fingerprint`` of its shingles if it has any."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in chunks(batch["payload"], _CHUNK_BYTES):
-                sets = [shingle_set(text, shingle_words) for text in as_list(batch["payload"][run])]
-                fingerprints = [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets]
-                digits = signatures(sets, forest.trees * forest.depth, forest.seed)
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"][run],
-                        "fingerprint": pa.array(fingerprints, pa.binary()),
-                        "signature": binary_rows(digits),
-                    }
-                )
+        for rows, sets in shingled(batches, shingle_words):
+            fingerprints = [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets]
+            digits = signatures(sets, forest.trees * forest.depth, forest.seed)
+            yield pa.record_batch(
+                {
+                    "key": rows["key"],
+                    "fingerprint": pa.array(fingerprints, pa.binary()),
+                    "signature": binary_rows(digits),
+                }
+            )
 
     key = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(sketch, f"key {key}, fingerprint binary, signature binary")
@@ -219,8 +231,25 @@ def _link_similarities(
     return histogram or {threshold: 1}
 
 
-def _with_texts(groups: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text for each node that has groups, even if the row that it came from is repeated."""
-    wanted = nodes.select("key", "node", "copies").join(broadcast_if_few(groups), "node")
+def _divide_crowds(
+    branches: DataFrame, nodes: DataFrame, texts: DataFrame, metric: JaccardMetric, above: int
+) -> DataFrame:
+    """Put the buckets of their texts' rarest shingles in place of the branches ``above`` a size."""
+    crowded = branches.groupBy("bucket").count().where(F.col("count") > above).select("bucket")
+    crowded = materialize(crowded, "crowded-branches")
+    if crowded.isEmpty():
+        return branches
+    crowded = broadcast_if_few(crowded)
+    crowd = lookup_join(branches, crowded, ["bucket"], "left_semi").select("node").distinct()
+    crowd = _with_texts(materialize(crowd, "crowd"), nodes, texts).select("node", "payload")
+    crowd = materialize(crowd, "crowd-texts")
+    divided = rare_shingle_buckets(crowd, metric.threshold, metric.shingle_words)
+    others = lookup_join(branches, crowded, ["bucket"], "left_anti")
+    return others.unionByName(materialize(divided, "rare-shingles"))
+
+
+def _with_texts(chosen: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each ``chosen`` node, even if the row that it came from is repeated."""
+    wanted = nodes.select("key", "node", "copies").join(broadcast_if_few(chosen), "node")
     found = lookup_join(texts, broadcast_if_few(materialize(wanted, "wanted")), ["key"], "inner")
     return found.dropDuplicates(["node"]).withColumn("bytes", F.length("payload"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-from playmart.llm.batches import offsets_of
+from playmart.llm.batches import as_list, chunks, offsets_of
 from playmart.llm.words import split_words
 
+_CHUNK_BYTES = 1 << 19
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,6 +31,16 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
+def shingled(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Runs of rows of a bounded size, with the ``shingle_set`` of each row's ``payload``."""
+    for batch in batches:
+        for run in chunks(batch["payload"], _CHUNK_BYTES):
+            rows = batch[run]
+            yield rows, [shingle_set(text, shingle_words) for text in as_list(rows["payload"])]
+
+
 def signatures(sets: Sequence[np.ndarray], length: int, seed: int) -> np.ndarray:
     """For each set, 16 bits of its least member under each of ``length`` random permutations."""
     filled = [members if len(members) else np.zeros(1, np.uint64) for members in sets]

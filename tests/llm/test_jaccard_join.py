@@ -5,12 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playmart.llm import links
-from playmart.llm.jaccard_join import Forest, jaccard_join
+from playmart.llm.jaccard_join import Forest, JaccardMetric, jaccard_join
 from playmart.llm.minhash import signatures
 from playmart.llm.queries import near_duplicate_documents
+from playmart.llm.rare_shingles import rare_shingle_buckets
 from tests.llm.support import TEXTS, classes_of, invented_words, prose, stored_rows, table, words_of
-from tests.support import bag
+from tests.support import bag, tuples
 
 RESULT = ("doc_id", "n_links", "class_id", "kept")
 
@@ -30,8 +30,8 @@ def brute_force(documents: list[tuple]) -> Counter:
     return Counter(classes_of([doc_id for doc_id, _ in documents], pairs))
 
 
-def test_odd_rows_and_crowded_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(links, "BLOCK_ROWS", 40)
+@pytest.mark.parametrize("crowded_above", [1, 256])
+def test_odd_rows_and_crowded_groups_match_brute_force(spark, crowded_above):
     rng, chain, long_text = random.Random(5), invented_words(2, 700), prose(3, 60_000)
 
     def near_copy() -> str:
@@ -50,7 +50,37 @@ def test_odd_rows_and_crowded_groups_match_brute_force(spark, monkeypatch):
     documents = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     documents += [documents[0], documents[-1], (None, "a b"), (None, "alone")]
     documents.append((documents[1][0], "another text under the same id"))
-    assert bag(jaccard_join(table(spark, TEXTS, documents)), *RESULT) == brute_force(documents)
+    forest = Forest(crowded_above=crowded_above)
+    joined = jaccard_join(table(spark, TEXTS, documents), forest=forest, block_rows=40)
+    assert bag(joined, *RESULT) == brute_force(documents)
+
+
+def test_texts_that_share_only_a_passage_are_not_all_compared(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingMetric(JaccardMetric):
+        def linked(self, payloads, left, right):
+            compared.add(len(left) * len(right))
+            return super().linked(payloads, left, right)
+
+    monkeypatch.setattr("playmart.llm.jaccard_join.JaccardMetric", CountingMetric)
+    texts = [f"{prose(0, 75)} {prose(seed, 25)}" for seed in range(1, 1_001)]
+    texts += [f"{text} {prose(2_000 + n, 5 + n)}" for n, text in enumerate(texts[:30])]
+    documents = list(enumerate(texts))
+    joined = jaccard_join(table(spark, TEXTS, documents), forest=Forest(crowded_above=16))
+    assert bag(joined, *RESULT) == brute_force(documents)
+    assert 0 < compared.value < len(texts) ** 2 / 100
+
+
+def test_texts_at_the_threshold_share_a_bucket_although_their_rarest_shingles_differ(spark):
+    def text(seed: int, own: int) -> bytes:
+        return f"{prose(seed, 4 * seed + 4)} {prose(100 + seed, own)}".encode()
+
+    seeds = range(1, 40)
+    rows = [row for seed in seeds for row in [(seed, text(seed, 0)), (-seed, text(seed, seed))]]
+    buckets = rare_shingle_buckets(spark.createDataFrame(rows, "node long, payload binary"), 0.8, 5)
+    entries = set(tuples(buckets, "bucket", "node"))
+    assert {abs(node) for bucket, node in entries if (bucket, -node) in entries} == set(seeds)
 
 
 def test_sample_matches_brute_force(spark, sample_dir):
