@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.llm.batches import binary_rows, matrix_of
 from playmart.llm.binary_codes import Codebook, learn_codebook
 from playmart.llm.links import (
+    BLOCK_ROWS,
     ROUNDING_MARGIN,
     candidate_groups,
     collapse_copies,
@@ -61,6 +62,7 @@ def deduplicate_embeddings(
     target_recall: float = 0.99,
     sample_size: int = 8_192,
     seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
@@ -69,6 +71,7 @@ def deduplicate_embeddings(
     with that id. The codes are fitted on at most ``sample_size`` distinct vectors, and every vector
     is indexed. A pair at the threshold is found with a chance of ``target_recall``, a closer one
     more surely. Cosines are taken in double precision, and no pair below the threshold is linked.
+    A task compares about ``block_rows`` vectors with as many others at a time.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing. Vectors of different lengths do not link. Repeated rows are copies like any other, and
@@ -82,7 +85,7 @@ def deduplicate_embeddings(
 
     candidates = nodes.join(broadcast_if_few(groups), "node")
     sized = candidates.withColumn("bytes", 8 * F.size("payload"))
-    verified = verify_groups(sized, CosineMetric(threshold))
+    verified = verify_groups(sized, CosineMetric(threshold), block_rows)
     return with_classes(items, verified).select(
         F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"), "kept"
     )

@@ -3,7 +3,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from playmart.llm import links
 from playmart.llm.binary_codes import fit_rotation, learn_codebook
 from playmart.llm.embedding_dedup import deduplicate_embeddings
 from tests.llm.support import classes_of, table
@@ -40,14 +39,13 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert ours.sum() >= 0.97 * exact.sum()
 
 
-def test_a_third_of_the_rows_in_one_cluster_are_counted_exactly(spark, monkeypatch):
-    monkeypatch.setattr(links, "BLOCK_ROWS", 100)
+def test_a_third_of_the_rows_in_one_cluster_are_counted_exactly(spark):
     rng = np.random.default_rng(2)
     base = unit(rng.normal(size=(1_200, 32)))
     copies = base[:1].repeat(300, axis=0)
     vectors = rng.permutation(np.vstack([base, copies, turned(copies, 0.985, rng)]))
-    result = deduplicate_embeddings(table(spark, VECTORS, enumerate(vectors.tolist())))
-    assert bag(result) == Counter(brute_force(vectors))
+    embeddings = table(spark, VECTORS, enumerate(vectors.tolist()))
+    assert bag(deduplicate_embeddings(embeddings, block_rows=100)) == Counter(brute_force(vectors))
 
 
 def test_odd_rows(spark):
