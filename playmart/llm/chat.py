@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.ordered import rows_before, scan
+from playmart.operators.ordered import scan, sum_before
 from playmart.scratch import materialize
 
 START = "<|im_start|>"
@@ -32,14 +32,18 @@ _ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", max_turns_per_part: int = 2_048
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    max_turns_per_part: int = 2_048,
+    max_bytes_per_part: int = 4 << 20,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the formatted ``text`` and ``loss_spans``: the
     ``start`` (from 0) and ``length``, in code points, of each text of ``trained_role``.
-    A conversation of more than ``max_turns_per_part`` turns continues in further rows, so that
-    none has to fit one task; no turn and no part of a text is dropped.
+    A part holds at most ``max_turns_per_part`` turns and, besides its first turn, at most
+    ``max_bytes_per_part`` of roles and texts. A longer conversation continues in further rows, so
+    that none has to fit one task; no turn and no part of a text is dropped.
 
     A null text or role counts as empty. Turns without a number come last, ties go by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
@@ -54,7 +58,7 @@ def format_conversations(
     )
     part = ["conv_id", "part", "n_parts"]
     return (
-        _with_parts(cleaned, max_turns_per_part)
+        _with_parts(cleaned, max_turns_per_part, max_bytes_per_part)
         .groupBy(*part)
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
         .select(*part, _pieces(_merged(F.col("turns")), trained_role).alias("pieces"))
@@ -98,18 +102,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only the turns of overlong conversations are ranked."""
+def _with_parts(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the turns of overlong conversations are ranked.
+
+    A part has ``max_turns`` places. A turn takes one or, by its share of ``max_bytes``, up to all
+    of them, and belongs to the part in which it ends. So no part is empty.
+    """
+    share = (F.octet_length("role") + F.octet_length("text")) / max_bytes
+    places = F.greatest(F.ceil(F.least(share, F.lit(1.0)) * max_turns), F.lit(1))
     conversation = F.struct("conv_id").alias("conversation")
-    counted = turns.groupBy(conversation).agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
+    counted = turns.groupBy(conversation).agg(F.ceil(F.sum(places) / max_turns).alias("n_parts"))
     overlong = materialize(counted.where(F.col("n_parts") > 1), "overlong-conversations")
     whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if overlong.isEmpty():
         return turns.withColumns(whole)
     marked = lookup_join(turns.select("*", conversation), overlong, ["conversation"])
     to_cut = materialize(marked.where(F.col("n_parts").isNotNull()), "overlong-turns")
-    cut = scan(to_cut, ["conv_id"], _ORDER, part=rows_before())
-    return cut.withColumn("part", F.floor(F.col("part") / max_turns)).unionByName(
+    cut = scan(to_cut, ["conv_id"], _ORDER, part=sum_before(places))
+    return cut.withColumn("part", F.ceil((F.col("part") + places) / max_turns) - 1).unionByName(
         marked.where(F.col("n_parts").isNull()).withColumns(whole)
     )
 

@@ -62,6 +62,16 @@ def test_every_turn_is_read_back(spark, max_turns):
     assert max(text.count("<|im_start|>") + text.count("<|im_sep|>") for text in texts) <= max_turns
 
 
+def test_a_conversation_of_long_turns_is_cut_by_its_bytes(spark):
+    # Made-up turns, of which the fourth alone is larger than a part.
+    rows = [(1, n, "assistant", prose(n, 3_000 if n == 3 else 10 * n)) for n in range(40)]
+    formatted = format_conversations(table(spark, TURNS, rows), max_bytes_per_part=5_000)
+    assert bag(digest_conversations(formatted).drop("formatted_chars")) == expected_digests(rows)
+    parts = sorted(tuples(formatted, "part", "n_parts", "text"))
+    assert [part[:2] for part in parts] == [(n, len(parts)) for n in range(len(parts))]
+    assert max(sum(map(len, text.split("<|im_sep|>")[1:])) for *_, text in parts) <= 5_000
+
+
 def test_sample_conversations_need_no_python(spark, sample_dir):
     rows = stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     digests = digest_conversations(format_conversations(table(spark, TURNS, rows)))
