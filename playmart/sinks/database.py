@@ -13,13 +13,16 @@ from playmart.schemas import Table
 from playmart.sinks.changes import Change
 from playmart.sinks.warehouse import Warehouse
 
+_VERSIONS = "__versions"
+
 
 class Database(Warehouse):
     """Opens the database ``name``, creating it if it is missing.
 
     A new database gets a folder of its own under ``parent``, or else under the catalog's default
     location. Every commit points the catalog's tables at the committed files; no rows are copied.
-    To SQL clients the tables are for reading only.
+    To SQL clients the tables are for reading only. A table that takes upserts becomes a view of the
+    newest row of each key in ``<table>__versions``, so an upsert writes only its own rows.
     """
 
     def __init__(self, spark: SparkSession, name: str, parent: str | None = None) -> None:
@@ -43,12 +46,7 @@ class Database(Warehouse):
 
     def create_tables(self, *tables: Table) -> None:
         """Declare the tables that the catalog lacks; existing ones stay as they are."""
-        for table in tables:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._identifier(table.name)} ({table.ddl}) "
-                "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :folder",
-                {"folder": self._location(table)},
-            )
+        self.refresh(*(table for table in tables if not self._is_declared(table.name)))
 
     def table(self, name: str) -> DataFrame:
         """A table as SQL users see it."""
@@ -56,7 +54,8 @@ class Database(Warehouse):
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name)}").collect()
-        return [entry.tableName for entry in listed if not entry.isTemporary]
+        names = (entry.tableName for entry in listed if not entry.isTemporary)
+        return [name for name in names if not name.endswith(_VERSIONS)]
 
     def describe(self) -> DataFrame:
         """One row per table and column that the catalog shows, with the table's ``row_count``."""
@@ -69,25 +68,48 @@ class Database(Warehouse):
     def refresh(self, *tables: Table) -> None:
         """Bring the catalog's entries in line with the last commit."""
         for table in tables:
-            identifier = self._identifier(table.name)
-            declared = self.spark.catalog.tableExists(identifier)
-            if declared and self.table(table.name).dtypes == list(table.columns.items()):
-                self.spark.sql(
-                    f"ALTER TABLE {identifier} SET LOCATION :folder",
-                    {"folder": self._location(table)},
-                )
+            versions = table.name + _VERSIONS
+            if len(self._layers(table)) > 1 or table.deleted_if or self._is_declared(versions):
+                if not self._is_declared(versions):
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table.name)}")
+                self._point_at_files(versions, table)
+                self._show_newest(versions, table)
             else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-                self.create_tables(table)
+                self._point_at_files(table.name, table)
 
     def drop(self, *tables: Table) -> None:
         for table in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(table.name)}")
+            name = table.name
+            if self._is_declared(name + _VERSIONS):
+                self.spark.sql(f"DROP VIEW IF EXISTS {self._identifier(name)}")
+                name += _VERSIONS
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
         super().drop(*tables)
 
-    def _first_layer_to_merge(self, table: Table) -> int | None:
-        """SQL users read the files as they are, so no superseded row may stay in them."""
-        return 0
+    def _is_declared(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._identifier(name))
+
+    def _point_at_files(self, name: str, table: Table) -> None:
+        identifier = self._identifier(name)
+        if self._is_declared(name) and self.table(name).dtypes == list(table.columns.items()):
+            statement = f"ALTER TABLE {identifier} SET LOCATION :folder"
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
+            statement = (
+                f"CREATE TABLE {identifier} ({table.ddl}) "
+                "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :folder"
+            )
+        self.spark.sql(statement, {"folder": self._location(table)})
+
+    def _show_newest(self, versions: str, table: Table) -> None:
+        rows = self._identifier(versions)
+        if len(self._layers(table)) > 1:
+            layers = {folder.path.split("/")[1]: folder.layer for folder in self._folders(table)}
+            rows = f"({_newest_rows_sql(rows, table, layers)})"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._identifier(table.name)} AS "
+            f"SELECT * FROM {rows} WHERE NOT ({table.deleted_if or False})"
+        )
 
     def _identifier(self, table_name: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(table_name)}"
@@ -131,6 +153,22 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _newest_rows_sql(versions: str, table: Table, layers: Mapping[str, int]) -> str:
+    """The row of each key from the folder with the highest of the ``layers``.
+
+    An unknown folder counts as the newest, so the view stays right until it is declared anew.
+    """
+    folder = "substring_index(substring_index(_metadata.file_path, '/data/', -1), '/', 1)"
+    known = " ".join(f"WHEN '{name}' THEN {layer}" for name, layer in layers.items())
+    layer = f"CASE {folder} {known} ELSE {max(layers.values()) + 1} END"
+    key, columns = (", ".join(map(_quoted, names)) for names in (table.key, table.columns))
+    shown = (_quoted(n) if n in table.key else f"_newest.{_quoted(n)}" for n in table.columns)
+    return (
+        f"SELECT {', '.join(shown)} FROM (SELECT {key}, max_by(struct({columns}), {layer}) "
+        f"AS _newest FROM {versions} GROUP BY {key})"
+    )
+
+
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     columns = F.array(
         *(

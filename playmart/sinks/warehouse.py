@@ -15,7 +15,7 @@ import json
 import logging
 import threading
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -39,6 +39,9 @@ log = logging.getLogger(__name__)
 MAX_UPSERT_LAYERS = 16
 MUCH_LARGER = 2
 
+# The appends to a partition are merged by the same rule, so a record does not grow with each batch.
+MAX_APPENDED_FOLDERS = 16
+
 _BY_REJECTION = Partitioning("rejected", "int(reason IS NOT NULL)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _publishing = threading.Lock()
@@ -106,8 +109,7 @@ class Warehouse:
         """The table with any further columns that its files have, which a rewrite must keep."""
         if not (folders := self.folders(table)):
             return table
-        files = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
-        return table.with_columns(**{**dict(files.dtypes), **table.columns})
+        return table.with_columns(**{**dict(self._all_columns(folders).dtypes), **table.columns})
 
     def folders(self, table: Table, partitions: PartitionFilter | None = None) -> list[str]:
         """The folders that hold the table now."""
@@ -131,12 +133,15 @@ class Warehouse:
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then publish them and the ``progress`` in one step."""
         seen = self._latest().tables
+        appended = (t for c in changes if c.mode == "append" for t in (c.table, c.rejects) if t)
+        merged = {t.name: self._merge_appends(t, seen.get(t.name, [])) for t in appended}
         changes = [self._merged(c) if c.mode == "upsert" else c for c in changes]
         written = side_by_side(self.spark, (partial(self._write, change) for change in changes))
         names = [name for tables in written for name in tables]
         with self._next_record() as record:
             if changed := [name for name in names if record.tables.get(name) != seen.get(name)]:
                 raise ConcurrentChangeError(f"{changed} in {self.root} changed during this commit.")
+            record.tables.update(merged)
             for change, tables in zip(changes, written):
                 for name, paths in tables.items():
                     folders = _folders_after(change, record.tables.get(name, []), paths)
@@ -189,28 +194,48 @@ class Warehouse:
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*locations)
 
-    def _first_layer_to_merge(self, table: Table) -> int | None:
-        layers = self._layers(table)
-        if len(layers) < MAX_UPSERT_LAYERS:
-            return None
+    def _all_columns(self, locations: Iterable[str]) -> DataFrame:
+        return self.spark.read.parquet(*locations, mergeSchema=True, recursiveFileLookup=True)
+
+    def _first_to_merge(self, parts: Sequence[list[str]], at_least: int) -> int:
+        """Where the newest parts begin that follow one much larger than all of them together."""
         newer_bytes = 0
-        for layer, locations in reversed(layers.items()):
+        for newer, locations in enumerate(reversed(parts)):
             size = sum(filesystem.total_bytes(self.spark, location) for location in locations)
-            if 0 < MUCH_LARGER * newer_bytes < size:
-                return layer + 1
+            if newer >= at_least and MUCH_LARGER * newer_bytes < size:
+                return len(parts) - newer
             newer_bytes += size
         return 0
 
     def _merged(self, upsert: Change) -> Change:
         """The upsert together with the layers that it is due to be merged with, if any."""
-        table, first = upsert.table, self._first_layer_to_merge(upsert.table)
-        if first is None:
+        table, layers = upsert.table, self._layers(upsert.table)
+        if len(layers) < MAX_UPSERT_LAYERS:
             return upsert
-        newer = [self._scan(table, at) for n, at in self._layers(table).items() if n >= first]
-        rows = _newest_rows(table, [*newer, upsert.rows])
+        numbers, parts = zip(*layers.items())
+        first = self._first_to_merge(parts, at_least=1)
+        rows = _newest_rows(table, [*(self._scan(table, at) for at in parts[first:]), upsert.rows])
         if first == 0:
             return overwrite(table, _undeleted(table, rows))
-        return replace(upsert, rows=rows, replaces_layers_from=first)
+        return replace(upsert, rows=rows, replaces_layers_from=numbers[first])
+
+    def _merge_appends(self, table: Table, stored: list[_Folder]) -> list[_Folder]:
+        """The same rows, with the newest folders merged in each partition that has too many."""
+        places: dict[tuple[int, str], list[_Folder]] = {}
+        for folder in stored:
+            if folder.path.startswith("data/"):
+                subfolder = "".join(folder.path.split("/")[2:])
+                places.setdefault((folder.layer, subfolder), []).append(folder)
+        for (layer, subfolder), folders in places.items():
+            if len(folders) >= MAX_APPENDED_FOLDERS:
+                parts = [[self._locate(folder)] for folder in folders]
+                small = folders[self._first_to_merge(parts, at_least=2) :]
+                path = f"data/{table.name}-{filesystem.unique_name()}/{subfolder}".rstrip("/")
+                rows = self._all_columns(map(self._locate, small))
+                packed = rows.orderBy(*table.sort_by) if table.sort_by else rows.hint("rebalance")
+                packed.write.parquet(f"{self.root}/{path}")
+                stored = [*(f for f in stored if f not in small), _Folder(path, layer)]
+        return stored
 
     def _write(self, change: Change) -> dict[str, list[str]]:
         """Write the rows of a change, and return the new folders of each table that it fills."""

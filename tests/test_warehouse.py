@@ -125,6 +125,37 @@ def test_small_upserts_are_merged_with_each_other_and_not_with_a_large_table(
     assert len(stored) == 20_000 and stored[:6] == list(enumerate("abcdee"))
 
 
+@pytest.mark.parametrize("table", [NOTES, replace(BY_TENS, sort_by=("id",))])
+def test_small_appends_are_merged_with_each_other_and_keep_every_column(
+    spark, warehouse, notes, monkeypatch, table
+):
+    monkeypatch.setattr("playmart.sinks.warehouse.MAX_APPENDED_FOLDERS", 3)
+    wide = table.with_columns(author="string")
+    many = spark.range(20_000).selectExpr("0", "sha1(string(id))").toDF(*NOTES.columns)
+    warehouse.commit(append(table, many))
+    (large,) = warehouse.folders(table)
+    warehouse.commit(append(wide, notes("signed", 1).withColumn("author", F.lit("me"))))
+    for _ in range(5):
+        warehouse.commit(append(table, notes("again", 2, None)))
+    assert large in warehouse.folders(table)
+    assert len(warehouse.folders(table)) <= (6 if table.partition_by else 3)
+    added = bag(warehouse.read(wide).where("id IS DISTINCT FROM 0"))
+    assert added == {(1, "signed", "me"): 1, (2, "again", None): 5, (None, "again", None): 5}
+    if table.partition_by:
+        assert warehouse.read(table, lambda tens: tens is None).count() == 5
+
+
+def test_merging_keeps_rejects_apart_from_their_table(warehouse, notes, monkeypatch):
+    monkeypatch.setattr("playmart.sinks.warehouse.MAX_APPENDED_FOLDERS", 2)
+    rejects = COPIES.with_columns(reason="string")
+    for n in range(1, 4):
+        rows = notes("a", n, -n).withColumn("reason", F.when(F.col("id") < 0, "negative"))
+        warehouse.commit(append(NOTES, rows, rejects=rejects))
+    assert sorted(tuples(warehouse.read(NOTES), "id")) == [(1,), (2,), (3,)]
+    assert sorted(tuples(warehouse.read(rejects), "id")) == [(-3,), (-2,), (-1,)]
+    assert len(warehouse.folders(NOTES)) == len(warehouse.folders(rejects)) == 2
+
+
 def test_the_newest_commit_is_found_from_any_starting_point(spark, warehouse):
     for number in range(1, 20):
         warehouse.commit(progress={"job": number})
@@ -164,6 +195,26 @@ def test_sql_sees_no_row_that_an_upsert_has_superseded(spark, notes):
     assert sorted(tuples(database.table("notes"))) == [(1, "old"), (2, "new")]
 
 
+def test_upserts_to_a_database_leave_its_stored_files_alone(spark, notes, tmp_path, monkeypatch):
+    monkeypatch.setattr("playmart.sinks.warehouse.MAX_UPSERT_LAYERS", 3)
+    database = Database(spark, f"d{unique_name()}", str(tmp_path / "data" / "with space"))
+    table = replace(NOTES, deleted_if="text = 'gone'")
+    many = spark.range(20_000).selectExpr("id", "sha1(string(id))").toDF(*NOTES.columns)
+    database.commit(append(NOTES, many))
+    (large,) = database.folders(table)
+    for n, text in enumerate(["a", "gone", "c", "d"]):
+        database.commit(upsert(table, notes(text, n, n + 1)))
+    assert database.folders(table)[0] == large and database.table_names() == ["notes"]
+
+    looked_up = spark.sql(f"SELECT * FROM {database.name}.notes WHERE id < 5")
+    assert sorted(tuples(looked_up)) == [(0, "a"), (2, "c"), (3, "d"), (4, "d")]
+    assert "LessThan(id,5)" in looked_up._jdf.queryExecution().executedPlan().toString()
+    database.commit(overwrite(NOTES, notes("anew", 1)))
+    assert tuples(database.table("notes")) == [(1, "anew")]
+    database.drop(table)
+    assert spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary").isEmpty()
+
+
 def test_a_reset_empties_its_own_database_and_no_other(spark, notes):
     ours, theirs = (Database(spark, f"d{unique_name()}") for _ in range(2))
     for database in (ours, theirs):
