@@ -80,14 +80,19 @@ def rows_after() -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cut_by: Sequence[str] = (),
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over the rows of the same ``keys`` in ``order``.
 
     ``rows`` is read up to three times (for the cuts, the slice summaries and the result) but
-    shuffled only once, so pass a table scan or a materialized result.
+    shuffled only once, so pass a table scan or a materialized result. The cuts become part of the
+    plan. If ``order`` has wide values, ``cut_by`` names narrow columns that never descend in it.
     """
-    sliced, in_cut_group = slice_groups(rows, keys, order)
+    sliced, in_cut_group = slice_groups(rows, keys, cut_by or order)
     within_slices = sliced.withColumns(
         {
             name: measure.running(measure.value, [*keys, SLICE], order)
