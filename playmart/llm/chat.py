@@ -29,6 +29,7 @@ END = "<|im_end|>\n"
 LINE_BREAK_IN_ROLE = "<|nl|>"
 
 _ORDER = ("unnumbered", "turn", "role", "text")
+_CUT_CHARACTERS = 128
 
 
 def format_conversations(
@@ -87,11 +88,20 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped."""
-    texts = F.transform(
-        loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+    """All text under the loss mask, unescaped.
+
+    The text is put into UTF-32 once, where a span is found without counting from the beginning.
+    """
+
+    def under(span: Column, wide: Column) -> Column:
+        # Decoding starts a character early, since it would drop a leading byte-order mark.
+        early = F.substring(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
+        return unescape(F.substr(F.decode(early, "UTF-32"), F.lit(2)))
+
+    def under_all(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: under(span, wide)), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), under_all)[0]
 
 
 def escape(text: Column) -> Column:
@@ -118,12 +128,20 @@ def _with_parts(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
         return turns.withColumns(whole)
     marked = lookup_join(turns.select("*", conversation), overlong, ["conversation"])
     to_cut = materialize(marked.where(F.col("n_parts").isNotNull()), "overlong-turns")
-    cut = scan(to_cut, ["conv_id"], _ORDER, part=sum_before(places))
+    cut_by = ["unnumbered", "turn", "beginning"]
+    to_cut = to_cut.withColumn("beginning", _beginning())
+    cut = scan(to_cut, ["conv_id"], _ORDER, cut_by, part=sum_before(places)).drop("beginning")
     return cut.withColumn("part", F.ceil((F.col("part") + places) / max_turns) - 1).unionByName(
         marked.where(F.col("n_parts").isNull()).withColumns(whole)
     )
 
 
+def _beginning() -> Column:
+    """A value of bounded size that never descends in the order of ``role`` and ``text``."""
+    role, text = (F.substring(name, 1, _CUT_CHARACTERS) for name in ("role", "text"))
+    return F.array(role, F.when(F.length(role) < _CUT_CHARACTERS, text).otherwise(""))
+
+
 def _merged(turns: Column) -> Column:
     """Blocks of a ``role`` and the ``texts`` of its adjacent turns."""
 

@@ -72,6 +72,15 @@ def test_a_conversation_of_long_turns_is_cut_by_its_bytes(spark):
     assert max(sum(map(len, text.split("<|im_sep|>")[1:])) for *_, text in parts) <= 5_000
 
 
+def test_tied_turns_go_by_their_whole_texts_and_keep_a_byte_order_mark(spark):
+    # Made-up turns under one number, which differ only at their ends.
+    opening = f"\N{ZERO WIDTH NO-BREAK SPACE}{prose(1, 60)}"
+    rows = [(1, 0, "assistant", f"{opening} {n}") for n in range(50)]
+    rows += [(1, 0, f"{opening} {n}", f"{99 - n}") for n in range(50)]
+    formatted = format_conversations(table(spark, TURNS, rows), max_turns_per_part=7)
+    assert bag(digest_conversations(formatted).drop("formatted_chars")) == expected_digests(rows)
+
+
 def test_sample_conversations_need_no_python(spark, sample_dir):
     rows = stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     digests = digest_conversations(format_conversations(table(spark, TURNS, rows)))
