@@ -14,6 +14,7 @@ from playmart.llm.batches import as_list, offsets_of
 _PIECES_PER_CALL = 64
 _CALLS_PER_BATCH = 64
 _WINDOW_BYTES = 1 << 16
+_REMEMBERED_BYTES = 4 << 20
 
 
 def is_plain_byte_level(definition: str) -> bool:
@@ -40,7 +41,8 @@ class TextEncoder:
     """Gives each text the ids that the tokenizer gives it without special tokens, as bytes.
 
     With ``by_pieces``, which needs ``is_plain_byte_level``, texts are cut where the tokenizer would
-    split them anyway. The library then sees each distinct piece of a batch only once.
+    split them anyway. The library then sees each distinct piece of a batch only once, and those of
+    the first batches, up to a bounded size, never again.
     """
 
     def __init__(self, definition: str, id_type: str, by_pieces: bool):
@@ -49,6 +51,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._id_type = np.dtype(id_type)
         self._by_pieces = by_pieces
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -59,10 +62,21 @@ class TextEncoder:
         joined = b"".join(texts)
         text_offsets = offsets_of([len(text) for text in texts])
         cuts = _cuts(np.frombuffer(joined, np.uint8), text_offsets)
-        pieces = _cut_up(joined, cuts).dictionary_encode()
-        ids, piece_offsets = _contents(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        ids, piece_offsets = _contents(self._look_up(_cut_up(joined, cuts)))
         return as_list(_cut_up(ids, piece_offsets[cuts.searchsorted(text_offsets)]))
 
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Known pieces go first, so they keep their dictionary places."""
+        known, ids = len(self._known_pieces), self._known_ids
+        numbered = pa.concat_arrays([self._known_pieces, pieces]).dictionary_encode()
+        distinct = numbered.dictionary
+        if len(distinct) > known:
+            unknown = distinct.take(np.arange(known, len(distinct)))
+            ids = pa.concat_arrays([ids, self._encode_pieces(unknown)])
+        if distinct.nbytes <= _REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = distinct, ids
+        return ids.take(numbered.indices[known:])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Pieces that would be cut apart again in any order are encoded many to a call."""
         content, offsets = _contents(pieces)

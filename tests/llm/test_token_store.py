@@ -43,6 +43,16 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, plain_ids, text
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
+def test_pieces_that_are_too_many_to_remember_are_encoded_all_the_same(
+    tokenizer_path, plain_ids, monkeypatch
+):
+    monkeypatch.setattr("playmart.llm.tokenizing._REMEMBERED_BYTES", 1_000)
+    encoder = TextEncoder(tokenizer_path.read_text(), "<u2", by_pieces=True)
+    for text in [prose(1, 20), prose(1, 500), prose(2, 500), prose(1, 30), "", prose(1, 10)]:
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u2").tolist() == plain_ids(text)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer_path):
     assert is_plain_byte_level(tokenizer_path.read_text())
     assert not is_plain_byte_level(tokenizer_path.with_name("word_bpe_49k.json").read_text())
