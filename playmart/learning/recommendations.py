@@ -59,8 +59,10 @@ def recommend(
 
     users = materialize(_learn_tastes(heard, tastes, seed), "tastes")
     wanted = _first_ranks(users, F.col("user_rows") + k, shard_size)
-    offers = lookup_join(wanted, _charts(heard, users, k), ["taste", "rank"], "inner")
-    unheard = offers.join(heard, [*USER, *TRACK], "left_anti")
+    # Spark takes ``wanted`` to be as small as ``users``, and ``heard`` as its packed files. Both
+    # have a row for each track that a user heard, so neither may be broadcast through the driver.
+    offers = lookup_join(wanted.hint("merge"), _charts(heard, users, k), ["taste", "rank"], "inner")
+    unheard = offers.join(heard.hint("merge"), [*USER, *TRACK], "left_anti")
     lists = top_k(unheard, USER, ["rank"], k, "list_position")
     # There is one row per taste to broadcast.
     members = F.broadcast(users.groupBy("taste").agg(F.count("*").alias("members")))

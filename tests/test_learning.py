@@ -229,3 +229,11 @@ def test_shards_have_ids_of_their_own_and_all_shape_a_taste(spark):
     ones = spark.range(13).selectExpr("id", f"array_repeat(1F, {recommendations.RANK}) AS features")
     factors = dict(tuples(recommendations._user_factors(sharded, ones), "user_id", "factor"))
     assert (factors["289"][0], factors["290"][0]) == (3, 1)
+
+
+def test_recommendations_broadcast_no_table_that_grows_with_the_plays(spark):
+    events = [play(n, user_id=str(n % 4), song=f"Song {n % 9}") for n in range(20)]
+    lists = recommend(frame(spark, STAGING_EVENTS, events), CUTOFF_DAY)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    broadcast_joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [join for join in broadcast_joins if "rank#" in join or "user_id#" in join]
