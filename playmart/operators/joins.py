@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
+# Hashes are broadcast as bits in a bounded table, which lets most rows pass when it holds more.
+MAX_BROADCAST_HASHES = 32 * MAX_BROADCAST_ROWS
+
 _KEY_HASH = "_key_hash"
 
 
@@ -54,3 +57,27 @@ def known_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
 def unknown_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``. A key with a null occurs nowhere."""
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def set_apart(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key_hash`` may be among ``hashes``, and the others, without a shuffle.
+
+    ``hashes`` is a stored column of 64-bit integers, broadcast as a Bloom filter. Only the first
+    part then needs an exact comparison. If the hashes are too many, that part holds all rows.
+    """
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return rows, rows.limit(0)
+    word, bits = _filter_bits(F.col(*hashes.columns))
+    listed = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _filter_bits(key_hash)
+    is_listed = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti")
+
+
+def _filter_bits(key_hash: Column) -> tuple[Column, Column]:
+    """The number of a 64-bit word, and up to three bits in it that stand for a hash."""
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (F.shiftright(key_hash, shift) for shift in (46, 52, 58))
+    )
+    return F.pmod(key_hash, MAX_BROADCAST_ROWS), first.bitwiseOR(second).bitwiseOR(third)

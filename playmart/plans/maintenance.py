@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import FirstWeekday
 from playmart.model import dimensions, facts
 from playmart.operators.dedup import keep_first
-from playmart.operators.joins import known_to, lookup_join, unknown_to
+from playmart.operators.joins import known_to, lookup_join, set_apart, unknown_to
 from playmart.operators.keys import highest_id, with_unique_id
 from playmart.operators.rows import present, stack
 from playmart.plans.songplays import LAYOUT_SLICES, REMATCHABLE_SONGPLAYS, rematch, sliced_songplays
@@ -29,7 +29,7 @@ from playmart.schemas import (
     Table,
 )
 from playmart.scratch import materialize
-from playmart.session import side_by_side
+from playmart.session import side_by_side, small_scan_tasks
 from playmart.sinks.changes import Change, append, overwrite
 from playmart.sinks.database import Database
 from playmart.sinks.warehouse import Warehouse
@@ -71,13 +71,18 @@ def remove_repeated_plays(warehouse: Warehouse) -> None:
     """Keep one whole row of each play: a resolved one if there is any, and then the first loaded.
 
     Plays are told apart by the track that they name. Where the fact has none, the ids count.
+    Only plays that share their hash with another are shuffled and compared; the rest are copied.
     """
     fact = warehouse.as_stored(REMATCHABLE_SONGPLAYS)
     names_no_track = F.coalesce(*(F.col(name).cast("string") for name in facts.LOOKUP_KEY)).isNull()
     stored = warehouse.read(fact).withColumn("_ids", F.when(names_no_track, F.struct(*facts.IDS)))
     play = [*(name for name in SONGPLAY_FIELDS if name not in facts.IDS), *facts.LOOKUP_KEY, "_ids"]
-    kept = keep_first(stored, play, [F.col("song_id").isNull(), "songplay_id"])
-    warehouse.commit(overwrite(fact, kept))
+    play_hash = F.xxhash64(*play)
+    shared = stored.groupBy(play_hash.alias("hash")).count().where("count > 1").select("hash")
+    alike, single = set_apart(stored, play_hash, materialize(shared, "repeats"))
+    kept = keep_first(alike, play, [F.col("song_id").isNull(), "songplay_id"])
+    with small_scan_tasks(warehouse.spark):
+        warehouse.commit(overwrite(fact, stack([single, kept])))
 
 
 def keep_up_fact(warehouse: Warehouse, late_songs: DataFrame, slices: int = 16) -> None:

@@ -9,18 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.model import facts
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import known_to, lookup_join, set_apart
 from playmart.operators.ordered import with_consecutive_id
+from playmart.operators.rows import stack
 from playmart.schemas import ARTISTS, SECONDS, SONGPLAYS, SONGS, Partitioning, Table
 from playmart.scratch import materialize
-from playmart.session import side_by_side
-from playmart.sinks.changes import Change, PartitionFilter, append, overwrite, partitions_of
+from playmart.session import side_by_side, small_scan_tasks
+from playmart.sinks.changes import Change, PartitionFilter, append, overwrite
 from playmart.sinks.warehouse import Warehouse
 
 # Noted with a commit: the slices of the last layout, and the catalog that the index was made from.
 LAYOUT_SLICES = "layout/slices"
 _INDEXED_CATALOG = "song_index/catalog"
 
+# A larger song index is unlikely to be broadcast, so only plays that it may know are joined to it.
+SMALL_INDEX_ROWS = 200_000
+
+_TITLE = ("song", "length")
 _TRACK = {"artist": "string", "song": "string", "length": SECONDS}
 _IDS = dict.fromkeys(facts.IDS, "string")
 _INDEX_TABLES = (
@@ -37,10 +42,11 @@ _BY_MONTH_AND_WAITING = Partitioning(
 )
 
 # The fact of all exact-match loads. It remembers what was played, and keeps the waiting plays of
-# each month in a partition of their own, numbered like -202411.
-REMATCHABLE_SONGPLAYS = replace(SONGPLAYS, partition_by=_BY_MONTH_AND_WAITING).with_columns(
-    event_id="bigint", **_TRACK, matched_late="boolean"
-)
+# each month in a partition of their own, numbered like -202411. Each step of its upkeep writes it
+# anew, so it is packed tightly.
+REMATCHABLE_SONGPLAYS = replace(
+    SONGPLAYS, partition_by=_BY_MONTH_AND_WAITING, compression="zstd"
+).with_columns(event_id="bigint", **_TRACK, matched_late="boolean")
 
 
 def sliced_songplays(slices: int) -> Table:
@@ -67,15 +73,26 @@ def new_songplays(warehouse: Warehouse, events: DataFrame) -> Change:
     """Append one row per play, resolved against the stored catalog, under the next unused ids."""
     played = facts.loadable_plays(events)
     stored_up_to = warehouse.highest_id(REMATCHABLE_SONGPLAYS) or 0
+    catalog = song_index(warehouse)
+    titles = stack([catalog.spelled_out, catalog.aliased_songs]).select(*_TITLE)
+    is_large = titles.count() > SMALL_INDEX_ROWS
+    # Plays that tie in this order are set apart together, so no number is given twice.
+    order = ["event_id", *_TITLE] if is_large else ["event_id"]
     index, numbered, count = side_by_side(
         warehouse.spark,
         [
-            lambda: facts.played_index(played, song_index(warehouse)),
-            lambda: with_consecutive_id(played, "songplay_id", ["event_id"], stored_up_to),
+            lambda: facts.played_index(played, catalog),
+            lambda: with_consecutive_id(played, "songplay_id", order, stored_up_to),
             played.count,
         ],
     )
-    rows = facts.resolve(numbered, index, measure_index=False)
+    if is_large:
+        title_hash = F.xxhash64(*_TITLE)
+        hopeful, unknown = set_apart(numbered, title_hash, titles.select(title_hash.alias("hash")))
+        unresolved = unknown.withColumn("start_time", F.col("ts"))
+        rows = stack([facts.resolve(hopeful, index, measure_index=False), unresolved])
+    else:
+        rows = facts.resolve(numbered, index, measure_index=False)
     on_time = rows.withColumn("matched_late", F.lit(False))
     return append(REMATCHABLE_SONGPLAYS, on_time, highest_id=stored_up_to + count)
 
@@ -84,23 +101,38 @@ def rematch(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Fill in the waiting plays that new song records match; returns all plays filled in late.
 
     Only partitions with such a play are rewritten, in the layout that they have. A resolved play
-    never changes.
+    never changes. Plays that no record can match, going by a hash of their track, are copied
+    without a shuffle.
     """
     index = facts.record_index(records).select(*facts.LOOKUP_KEY, F.struct(*facts.IDS).alias("ids"))
     index = materialize(index, "late-songs")
+    track_hash = F.xxhash64(*facts.LOOKUP_KEY)
+    offered = index.select(track_hash.alias("hash"))
     found = F.expr(_WAITS) & F.col("ids").isNotNull()
     filled_in = {name: F.col("ids")[name] for name in facts.IDS} | {"matched_late": F.lit(True)}
 
     def rewrite(fact: Table, may_wait: PartitionFilter) -> Change:
         waiting = warehouse.read(fact, may_wait).where(_WAITS)
-        changed = partitions_of(fact, lookup_join(waiting, index, facts.LOOKUP_KEY, "left_semi"))
-        rows = lookup_join(warehouse.read(fact, changed), index, facts.LOOKUP_KEY).withColumns(
+        partition = F.expr(fact.partition_by.expression).alias("partition")
+        places = waiting.select(track_hash.alias("hash"), partition).distinct()
+        matched = materialize(known_to(places, offered, ["hash"]), "late-tracks")
+        partitions = matched.select("partition").distinct().collect()
+        changed = {value for (value,) in partitions}.__contains__
+        awaited = materialize(matched.select("hash").distinct(), "late-tracks")
+        songs, _ = set_apart(index, track_hash, awaited)
+
+        stored = warehouse.read(fact, changed)
+        hopeful, copied = set_apart(stored, F.when(F.expr(_WAITS), track_hash), awaited)
+        rows = lookup_join(hopeful, songs, facts.LOOKUP_KEY).withColumns(
             {name: F.when(found, value).otherwise(F.col(name)) for name, value in filled_in.items()}
         )
-        return overwrite(fact, rows, changed)
+        if fact.sort_by:
+            rows = rows.repartitionByRange(F.expr(fact.partition_by.expression), *fact.sort_by)
+        return overwrite(fact, stack([copied, rows]), changed, sort_across_files=False)
 
     changes = [rewrite(REMATCHABLE_SONGPLAYS, lambda month: month is None or month <= 0)]
     if slices := warehouse.progress(LAYOUT_SLICES):
         changes.append(rewrite(sliced_songplays(slices), lambda _: True))
-    warehouse.commit(*changes)
+    with small_scan_tasks(warehouse.spark):
+        warehouse.commit(*changes)
     return warehouse.read(REMATCHABLE_SONGPLAYS).where("matched_late")

@@ -21,7 +21,7 @@ class Table:
     ``key`` identifies a row for upserts. ``partition_by`` divides the rows into folders, so that a
     job can read or replace some of them alone. ``sort_by`` orders the rows across and within files,
     so that filters on its leading columns skip files. An upserted row that meets the SQL condition
-    ``deleted_if`` removes its key.
+    ``deleted_if`` removes its key. ``compression`` is a Parquet codec in place of the session's.
     """
 
     name: str
@@ -30,6 +30,7 @@ class Table:
     partition_by: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     deleted_if: str | None = None
+    compression: str | None = None
 
     @property
     def ddl(self) -> str:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,3 +48,20 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Read files in small pieces meanwhile, so that a task can sort its rows without spilling.
+
+    Rows take over ten times their packed size in memory. A size set for the session is kept.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

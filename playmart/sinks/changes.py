@@ -24,6 +24,7 @@ class Change:
     rejects: Table | None = None
     highest_id: int | None = None
     replaces_layers_from: int | None = None
+    sort_across_files: bool = True
 
 
 def overwrite(
@@ -31,12 +32,16 @@ def overwrite(
     rows: DataFrame,
     partitions: PartitionFilter | None = None,
     rejects: Table | None = None,
+    sort_across_files: bool = True,
 ) -> Change:
     """Put ``rows`` in place of the whole table, or of the chosen ``partitions``.
 
     With ``rejects``, rows that have a ``reason`` go to that table instead, in the same pass.
+    Without ``sort_across_files``, a sorted table is sorted inside each file, with no shuffle.
     """
-    return Change("overwrite", table, rows, partitions, rejects)
+    return Change(
+        "overwrite", table, rows, partitions, rejects, sort_across_files=sort_across_files
+    )
 
 
 def append(

@@ -233,7 +233,7 @@ class Warehouse:
                 path = f"data/{table.name}-{filesystem.unique_name()}/{subfolder}".rstrip("/")
                 rows = self._all_columns(map(self._locate, small))
                 packed = rows.orderBy(*table.sort_by) if table.sort_by else rows.hint("rebalance")
-                packed.write.parquet(f"{self.root}/{path}")
+                packed.write.parquet(f"{self.root}/{path}", compression=table.compression)
                 stored = [*(f for f in stored if f not in small), _Folder(path, layer)]
         return stored
 
@@ -252,10 +252,16 @@ class Warehouse:
         if split:
             rows = rows.withColumn(split.name, F.expr(split.expression))
         if table.sort_by:
-            # Ranges, unlike hashing, let a large partition or a hot key spread over many files.
             order = [split.name, *table.sort_by] if split else table.sort_by
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=split.name if split else None)
+            if change.sort_across_files:
+                # Ranges, unlike hashing, let a large partition or a hot key spread over many files.
+                rows = rows.repartitionByRange(*order)
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(
+            f"{self.root}/{path}",
+            partitionBy=split.name if split else None,
+            compression=table.compression,
+        )
 
         if not split:
             return {table.name: [path]}

@@ -85,6 +85,18 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuples(rows, *columns))
 
 
+def count_inputs(monkeypatch: pytest.MonkeyPatch, module, name: str) -> list[int]:
+    """A list that gets the row count of the first argument of each call to a module's function."""
+    counts, function = [], getattr(module, name)
+
+    def counted(rows: DataFrame, *arguments, **options):
+        counts.append(rows.count())
+        return function(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, name, counted)
+    return counts
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

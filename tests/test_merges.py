@@ -23,7 +23,7 @@ from playmart.schemas import (
 )
 from playmart.sinks.changes import overwrite
 from playmart.sources.tables import read_table, working_copy
-from tests.support import bag, frame, log_text, play, song, tuples, write_files
+from tests.support import bag, count_inputs, frame, log_text, play, song, tuples, write_files
 
 
 @pytest.fixture
@@ -264,3 +264,57 @@ def test_layout_splits_a_hot_slice_and_sorts_the_dimensions(spark, awkward_dir,
         files = list(Path(*warehouse.folders(table)).glob("*.parquet"))
         keys = [pq.read_table(file).column(*table.key).to_pylist() for file in files]
         assert files and all(in_file == sorted(in_file) for in_file in keys)
+
+
+@pytest.mark.parametrize(("most_hashes", "compared", "joined"), [(1, 2, 1), (0, 13, 12)])
+def test_upkeep_compares_only_the_plays_that_may_change(
+    spark, stored, records, monkeypatch, most_hashes, compared, joined
+):
+    fact, late = songplays.REMATCHABLE_SONGPLAYS, play(11, song="Tide", artist="Reed", level=None)
+    unknown = [play(n, song="Unknown") for n in range(10)]
+    events = [*unknown, play(10), late, late | {"event_id": 12}]
+    stored.drop(fact)
+    stored.commit(songplays.new_songplays(stored, frame(spark, STAGING_EVENTS, events)))
+
+    monkeypatch.setattr("playmart.operators.joins.MAX_BROADCAST_HASHES", most_hashes)
+    deduplicated = count_inputs(monkeypatch, maintenance, "keep_first")
+    looked_up = count_inputs(monkeypatch, songplays, "lookup_join")
+    maintenance.keep_up_fact(stored, records, slices=2)
+
+    assert (max(deduplicated), max(looked_up)) == (compared, joined)
+    song_ids = sorted(tuples(stored.read(fact), "event_id", "song_id"))
+    assert song_ids == list(enumerate([*[None] * 10, "S1", "S2"]))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != "16m"
+
+
+def test_rematch_keeps_the_layout_of_the_fact(spark, stored, records):
+    places = [{"location": f"Town {n % 5}", "level": ("paid", "free")[n % 2]} for n in range(30)]
+    late = {"song": "Tide", "artist": "Reed"}
+    events = [play(n, **place, **({} if n % 3 else late)) for n, place in enumerate(places)]
+    stored.drop(SONGPLAYS)
+    stored.commit(songplays.new_songplays(stored, frame(spark, STAGING_EVENTS, events)))
+    maintenance.keep_up_fact(stored, records, slices=2)
+
+    placed = maintenance.fact_placement(stored)
+    assert bag(placed, "song_id") == {("S1",): 20, ("S2",): 10}
+    assert len(bag(placed, "location", "slice_id")) == 5
+    in_files = sorted(tuples(placed, "file_name", "row_in_file", "level"))
+    levels = [(file_name, level) for file_name, _, level in in_files]
+    assert levels == sorted(levels)
+
+
+def test_a_large_song_index_is_joined_only_to_the_plays_it_may_know(spark, stored, monkeypatch):
+    others = [play(1, song="Unknown"), play(2, artist="Reed"), play(3, song=None)]
+    monkeypatch.setattr(songplays, "SMALL_INDEX_ROWS", 0)
+    resolved = count_inputs(monkeypatch, songplays.facts, "resolve")
+    change = songplays.new_songplays(stored, frame(spark, STAGING_EVENTS, [play(1), *others]))
+    rows = change.rows.selectExpr("songplay_id", "event_id", "song_id", "start_time = ts", "artist")
+    assert resolved == [2]
+    assert sorted(rows.collect()) == [
+        (41, 1, "S1", True, "Nova"),
+        (42, 1, None, True, "Nova"),
+        (43, 2, None, True, "Reed"),
+        (44, 3, None, True, "Nova"),
+    ]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "_slice" in line for line in plan.splitlines())
