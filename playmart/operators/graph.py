@@ -11,7 +11,8 @@ from playmart.scratch import materialize
 
 ITERATIONS_PER_WRITE = 5
 
-# Scores take 16 bytes a node. Up to this many are broadcast, so that the edges are never shuffled.
+# Broadcasting the scores spares the edges their shuffle, but takes every node through the driver in
+# every iteration. This bounds the nodes that are sent in all iterations together.
 MAX_BROADCAST_NODES = 4_000_000
 
 _HUB = -1
@@ -81,10 +82,11 @@ def page_rank(
     flows = materialize(_flows(numbered, edges, scores), "flows")
     restart = F.when(F.col("id") == _HUB, 1 - damping).otherwise(0.0)
     received = F.sum(F.col("share") * (damping * F.col("score") + restart))
+    # A hash join never sorts the edges, and the iterations between two writes share their shuffle.
+    strategy = "broadcast" if size * iterations <= MAX_BROADCAST_NODES else "shuffle_hash"
     for iteration in range(1, iterations + 1):
-        sent = F.broadcast(scores) if size <= MAX_BROADCAST_NODES else scores
         scores = (
-            lookup_join(flows, sent, ["id"])
+            lookup_join(flows, scores.hint(strategy), ["id"])
             .groupBy(F.col("target").alias("id"))
             .agg(received.alias("score"))
         )

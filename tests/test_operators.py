@@ -181,3 +181,16 @@ def test_companions_are_exact_whichever_baskets_count_as_large(
         for rank, (fewer, other) in enumerate(others[:3], start=1):
             expected.append((item, rank, other, -fewer, -fewer / len(own | baskets[other])))
     assert bag(found) == Counter(expected)
+
+
+@pytest.mark.parametrize(("iterations", "shuffled"), [(2, 0), (3, 3)])
+def test_page_rank_bounds_the_scores_broadcast_in_all_iterations(
+    spark, monkeypatch, iterations, shuffled
+):
+    monkeypatch.setattr("playmart.operators.graph.MAX_BROADCAST_NODES", 20)
+    nodes = spark.range(10).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 10 AS target", "1 AS weight")
+    scores = page_rank(nodes, ring, iterations)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == shuffled
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(10), 0.1))
