@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model.events import is_play
-from playmart.operators.joins import known_to, unknown_to
+from playmart.operators.joins import set_apart, unknown_to
+from playmart.operators.rows import stack
 from playmart.schemas import EVENT_FIELDS, REJECTED_LOG_LINES, STAGING_EVENTS, Table, by_day
+from playmart.scratch import materialize
 from playmart.sinks.changes import Change, append, partitions_of
 from playmart.sinks.warehouse import Warehouse
 from playmart.sources.json_records import BLANK, parse_log_lines
@@ -29,7 +31,7 @@ UNIQUE_EVENTS = replace(
     STAGING_EVENTS, name="unique_events", partition_by=by_day("ts"), sort_by=("ts", "event_id")
 )
 
-_DIGESTED_EVENTS = UNIQUE_EVENTS.with_columns(digest="binary")
+_DIGESTED_EVENTS = replace(UNIQUE_EVENTS, compression="zstd").with_columns(digest="binary")
 
 
 def ingest_log_files(
@@ -68,19 +70,44 @@ def deduplicate_events(
 
     A repeat has the same time as its original, so a batch is compared only with the stored days
     that it has events for. Of those it reads one column: the SHA-256 of each event's fields.
+    Only events whose digest begins like another one are compared in full; the rest are new.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
         stored = warehouse.read(_DIGESTED_EVENTS, partitions_of(UNIQUE_EVENTS, batch))
-        repeats = known_to(stored.select("digest"), batch.select(_digest()), ["digest"])
-        delivered = batch.groupBy(*EVENT_FIELDS).agg(F.min("event_id").alias("event_id"))
-        unseen = unknown_to(delivered.select("*", _digest()), repeats, ["digest"])
-        return [append(_DIGESTED_EVENTS, unseen)]
+        suspects = materialize(_possible_repeats(batch, stored), "repeats")
+        alike, single = set_apart(batch, F.xxhash64(*EVENT_FIELDS), suspects.select("hash"))
+        earlier, _ = set_apart(stored, _prefix(F.col("digest")), suspects.select("prefix"))
+        delivered = alike.groupBy(*EVENT_FIELDS).agg(F.min("event_id").alias("event_id"))
+        unseen = unknown_to(delivered.select("*", _digest()), earlier, ["digest"])
+        return [append(_DIGESTED_EVENTS, stack([single.select("*", _digest()), unseen]))]
 
     deliveries = events.select(*STAGING_EVENTS.columns)
     return start_stream("unique_events", deliveries, warehouse, changes_for, interval)
 
 
+def _possible_repeats(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The digest ``prefix`` of each event of the batch that shares it with another row.
+
+    Its ``hash`` finds the event in the batch again at less cost than a digest.
+    """
+    arrived = batch.select(
+        _prefix(_digest()).alias("prefix"), F.xxhash64(*EVENT_FIELDS).alias("hash")
+    )
+    return (
+        stack([arrived, stored.select(_prefix(F.col("digest")).alias("prefix"))])
+        .groupBy("prefix")
+        .agg(F.count("*").alias("copies"), F.collect_set("hash").alias("hashes"))
+        .where(F.col("copies") > 1)
+        .select("prefix", F.explode("hashes").alias("hash"))
+    )
+
+
+def _prefix(digest: Column) -> Column:
+    """The first seven bytes of a digest as an integer."""
+    return F.conv(F.hex(F.substring(digest, 1, 7)), 16, 10).cast("bigint")
+
+
 def _digest() -> Column:
     """Text is hashed as its bytes, and adding 0 turns a negative zero into an ordinary one."""
     fields = (

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.model import dimensions, query_tables
@@ -18,7 +19,7 @@ from playmart.sinks.changes import overwrite
 from playmart.sinks.warehouse import Warehouse
 from playmart.sources.tables import read_table, stream_table
 from playmart.streaming import activity, ingest, star
-from tests.support import bag, frame, log_text, play, song, tuples, write_files
+from tests.support import bag, count_inputs, frame, log_text, play, song, tuples, write_files
 
 MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
 
@@ -257,3 +258,31 @@ def test_a_checkpoint_that_does_not_fit_the_warehouse_is_refused(warehouse, deli
     warehouse.commit(progress={"stream/listening_spells": 5})
     with pytest.raises(StreamingQueryException, match="holds 5 batches"):
         deliver(activity.track_listening_spells, STAGING_EVENTS, [play(1)])
+
+
+@pytest.mark.parametrize(
+    ("changes", "compared"),
+    [
+        ({}, [1, 1]),
+        ({"playmart.operators.joins.MAX_BROADCAST_HASHES": 0}, [9, 2]),
+        ({"playmart.streaming.ingest._prefix": lambda d: F.length(d).cast("bigint")}, [9, 2]),
+    ],
+    ids=["few repeats", "too many to broadcast", "all prefixes equal"],
+)
+def test_only_possible_repeats_are_compared_in_full(
+    warehouse, deliver, monkeypatch, changes, compared
+):
+    for name, value in changes.items():
+        monkeypatch.setattr(name, value)
+    counts = count_inputs(monkeypatch, ingest, "unknown_to")
+    events = [play(n, registration=0.0) for n in range(9)]
+    deliver(
+        ingest.deduplicate_events,
+        STAGING_EVENTS,
+        [*events, events[0] | {"event_id": 9, "registration": -0.0}],
+        [events[1] | {"event_id": 10}, play(11)],
+    )
+    assert counts == compared
+    assert bag(warehouse.read(ingest.UNIQUE_EVENTS), "event_id") == {
+        (n,): 1 for n in [*range(9), 11]
+    }
