@@ -36,14 +36,14 @@ from playmart.llm.storage import (
     read_manifest,
 )
 from playmart.llm.token_blocks import Block, pack_block, unpack_block
-from playmart.llm.tokenizing import TextEncoder, is_plain_byte_level
+from playmart.llm.tokenizing import is_plain_byte_level, worker_encoder
 from playmart.operators.ordered import scan, sum_before
 from playmart.scratch import materialize
 
 BLOCKS_PER_READING_TASK = 64
 
 _FREQUENCIES = "frequencies.json"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 19
 _CHECKPOINTS = pa.schema(
     {"file": pa.string(), **dict.fromkeys(["offset", "bytes", "documents", "tokens"], pa.int64())}
 )
@@ -86,6 +86,8 @@ def write_tokens(
     publish_text(spark, f"{folder}/{_FREQUENCIES}", json.dumps(frequencies.tolist()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All texts are tokenized by now, and the shard needs the memory.
+        worker_encoder.cache_clear()
         blocks = _blocks(batches, id_type, block_tokens)
         if first := next(blocks, None):
             yield _write_shard(chain([first], blocks), folder, Coder(frequencies))
@@ -145,7 +147,7 @@ def _tokenize(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = TextEncoder(shared.value, id_type, by_pieces)
+        encoder = worker_encoder(shared.value, id_type, by_pieces)
         counts = np.zeros(id_count, np.int64)
         for batch in batches:
             for run in chunks(batch["text"], _CHUNK_BYTES):

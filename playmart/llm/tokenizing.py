@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playmart.llm.batches import as_list, offsets_of
@@ -14,7 +16,10 @@ from playmart.llm.batches import as_list, offsets_of
 _PIECES_PER_CALL = 64
 _CALLS_PER_BATCH = 64
 _WINDOW_BYTES = 1 << 16
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_BYTES = 28 << 20
+_SLOT_BITS = 22
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def is_plain_byte_level(definition: str) -> bool:
@@ -41,8 +46,8 @@ class TextEncoder:
     """Gives each text the ids that the tokenizer gives it without special tokens, as bytes.
 
     With ``by_pieces``, which needs ``is_plain_byte_level``, texts are cut where the tokenizer would
-    split them anyway. The library then sees each distinct piece of a batch only once, and those of
-    the first batches, up to a bounded size, never again.
+    split them anyway. The library then sees only the pieces that are not remembered, once a batch.
+    The memory is bounded: when it is full, the pieces that did not recur make room.
     """
 
     def __init__(self, definition: str, id_type: str, by_pieces: bool):
@@ -51,7 +56,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._id_type = np.dtype(id_type)
         self._by_pieces = by_pieces
-        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+        self._forget_all()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -66,16 +71,38 @@ class TextEncoder:
         return as_list(_cut_up(ids, piece_offsets[cuts.searchsorted(text_offsets)]))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece. Known pieces go first, so they keep their dictionary places."""
-        known, ids = len(self._known_pieces), self._known_ids
-        numbered = pa.concat_arrays([self._known_pieces, pieces]).dictionary_encode()
-        distinct = numbered.dictionary
-        if len(distinct) > known:
-            unknown = distinct.take(np.arange(known, len(distinct)))
-            ids = pa.concat_arrays([ids, self._encode_pieces(unknown)])
-        if distinct.nbytes <= _REMEMBERED_BYTES:
-            self._known_pieces, self._known_ids = distinct, ids
-        return ids.take(numbered.indices[known:])
+        """The ids of each piece. A slot only suggests a known piece; their bytes must be equal."""
+        places = self._place_of_slot.take(_slots(pieces))
+        missing = np.flatnonzero(pc.not_equal(self._known_pieces.take(places), pieces))
+        if len(missing):
+            numbered = pieces.take(missing).dictionary_encode()
+            places[missing] = len(self._known_pieces) + numbered.indices.to_numpy()
+            self._remember(numbered.dictionary, self._encode_pieces(numbered.dictionary))
+        ids = self._known_ids.take(places)
+        np.frombuffer(self._recurred, bool)[np.delete(places, missing)] = True
+        while self._known_pieces.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_rare()
+        return ids
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        self._place_of_slot[_slots(pieces)] = len(self._known_pieces) + np.arange(len(pieces))
+        self._known_pieces.extend(pieces)
+        self._known_ids.extend(ids)
+        self._recurred += bytes(len(pieces))
+
+    def _forget_rare(self) -> None:
+        kept = np.flatnonzero(self._recurred)
+        pieces, ids = self._known_pieces.take(kept), self._known_ids.take(kept)
+        self._forget_all()
+        self._remember(pieces, ids)
+
+    def _forget_all(self) -> None:
+        """Free slots point to place 0, the empty piece."""
+        self._place_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._known_pieces, self._known_ids = _ByteStrings(), _ByteStrings()
+        self._recurred = bytearray()
+        empty = pa.array([b""], pa.large_binary())
+        self._remember(empty, empty)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Pieces that would be cut apart again in any order are encoded many to a call."""
@@ -104,6 +131,47 @@ class TextEncoder:
         ]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, id_type: str, by_pieces: bool) -> TextEncoder:
+    """One encoder for the tasks that a Python worker runs in turn, so that none starts afresh."""
+    return TextEncoder(definition, id_type, by_pieces)
+
+
+class _ByteStrings:
+    """Byte strings that, unlike an Arrow array, can be added to without copying them all."""
+
+    def __init__(self):
+        self._content, self._offsets = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        content, offsets = _contents(values)
+        self._offsets += (offsets[1:] + len(self._content)).data
+        self._content += content[: offsets[-1]].data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return _cut_up(self._content, np.frombuffer(self._offsets, np.int64)).take(places)
+
+
+def _slots(pieces: pa.Array) -> np.ndarray:
+    """A hash of the length and of the first and last eight bytes of each piece."""
+    content, offsets = _contents(pieces)
+    padded = np.append(content, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(content) + 1, "<u8", padded, strides=1)
+    lengths = np.diff(offsets)
+    hashes = (eight_from[offsets[:-1]] & _BYTE_MASKS.take(lengths, mode="clip")) * _HASH_FACTOR
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] += eight_from[offsets[long + 1] - 8] + lengths[long].astype(np.uint64)
+    hashes ^= hashes >> 32
+    return (hashes * _HASH_FACTOR >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _cuts(text: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Byte positions that no byte-level token spans.
 

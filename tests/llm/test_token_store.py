@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from playmart.llm import tokenizing
 from playmart.llm.queries import default_tokenizer_file, stored_token_ids
 from playmart.llm.rans import Coder, normalise
 from playmart.llm.token_blocks import Block, pack_block, unpack_block
@@ -36,6 +37,19 @@ def encoder(tokenizer_path) -> TextEncoder:
     return TextEncoder(tokenizer_path.read_text(), "<u2", by_pieces=True)
 
 
+@pytest.fixture
+def library_input(monkeypatch) -> list[bytes]:
+    """The texts that encoders hand to the tokenizers library."""
+    seen, encode_each = [], TextEncoder._encode_each
+
+    def record(self, texts):
+        seen.extend(texts)
+        return encode_each(self, texts)
+
+    monkeypatch.setattr(TextEncoder, "_encode_each", record)
+    return seen
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=30).map("".join), min_size=1))
 def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, plain_ids, texts):
@@ -53,6 +67,41 @@ def test_pieces_that_are_too_many_to_remember_are_encoded_all_the_same(
         assert np.frombuffer(ids, "<u2").tolist() == plain_ids(text)
 
 
+def test_recurring_words_are_remembered_after_the_memory_has_filled(
+    tokenizer_path, plain_ids, library_input, monkeypatch
+):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5_000)
+    encoder = TextEncoder(tokenizer_path.read_text(), "<u2", by_pieces=True)
+    texts = [prose(n, 40) + (" latecomers" if n >= 20 else "") for n in range(40)]
+    for text in texts:
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u2").tolist() == plain_ids(text)
+    assert b"".join(library_input).count(b" latecomers") <= 2
+
+    library_input.clear()
+    encoder.encode([texts[0].encode()])
+    assert len(b"".join(library_input)) == len(texts[0])
+
+
+def test_the_next_task_of_a_worker_encodes_no_word_again(tokenizer_path, library_input):
+    def task() -> list[bytes]:
+        encoder = tokenizing.worker_encoder(tokenizer_path.read_text(), "<u2", True)
+        return encoder.encode([prose(1, 50).encode()])
+
+    first = task()
+    library_input.clear()
+    assert task() == first
+    assert not library_input
+
+
+def test_pieces_with_one_hash_keep_their_own_ids(tokenizer_path, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_slots", lambda pieces: np.zeros(len(pieces), np.int64))
+    encoder = TextEncoder(tokenizer_path.read_text(), "<u4", by_pieces=True)
+    for text in ["", "a", "a\0", "a", prose(1, 50), prose(1, 80), "".join(SCRAPS), "x" * 5_000]:
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer_path):
     assert is_plain_byte_level(tokenizer_path.read_text())
     assert not is_plain_byte_level(tokenizer_path.with_name("word_bpe_49k.json").read_text())
